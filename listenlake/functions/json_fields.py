@@ -23,12 +23,10 @@ def json_object(text: Column, fields: Iterable[str]) -> Column:
     is parsed as the first element of an array, and counts only if the next element is an end
     mark that the text itself cannot contain: its own hash.
     """
-    mark = F.xxhash64(text)
+    mark = F.xxhash64(text).cast("string")
     element = T.StructType([T.StructField(name, T.VariantType()) for name in fields])
-    enclosed = F.concat(
-        F.lit("["), text, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]")
-    )
-    parsed = F.from_json(enclosed, T.ArrayType(element.add(_END_MARK, "long")), _STANDARD_JSON)
+    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+    parsed = F.from_json(enclosed, T.ArrayType(element.add(_END_MARK, "string")), _STANDARD_JSON)
     whole = F.filter(F.array(parsed), lambda values: F.get(values, 1)[_END_MARK] == mark)
     return F.get(F.get(whole, 0), 0)
 

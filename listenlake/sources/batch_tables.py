@@ -82,14 +82,17 @@ class PartitionedTable:
 class KeyedTable:
     """One row per key, hashed into buckets so that an upsert rewrites only those it touches.
 
-    ``buckets`` must stay the same for the life of the table.
+    ``buckets`` only applies to a new table; an existing one keeps its own number.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: str, buckets: int = DEFAULT_BUCKETS
     ):
         self._table = PartitionedTable(spark, path, f"{schema}, bucket int", "bucket")
-        self._bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+        layout = Journal(spark, f"{path}/_batches/buckets")
+        if not layout.steps():
+            layout.record(str(buckets))
+        self._bucket = F.pmod(F.xxhash64(key), F.lit(int(layout.steps()[0]))).cast("int")
 
     def read(self) -> DataFrame:
         """Scan the table."""

@@ -1,11 +1,14 @@
-"""Comparing Spark results with DuckDB's, whatever the order of the rows."""
+"""Building small inputs, and comparing results whatever the order of their rows."""
 
 import math
 from collections import Counter
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from listenlake.sources.tables import SCHEMAS
 
@@ -37,9 +40,21 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return connect(data_dir).sql(sql).fetchall()
 
 
-def rows_of(df: DataFrame) -> list[tuple]:
-    """The rows of a small DataFrame in a fixed order, nulls first."""
-    return in_order(df.collect())
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small DataFrame. Going through Arrow spares starting Python workers for every scan."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def final_plan(df: DataFrame) -> str:
+    """The physical plan, as adaptive execution left it if the DataFrame has been collected."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files of the tables below a folder. A rewritten file gets a new name."""
+    return {path for path in folder.rglob("*.parquet") if "_batches" not in path.parts}
 
 
 def in_order(rows) -> list[tuple]:

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from listenlake.plans.index import all_queries
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, final_plan
 
 QUERIES = all_queries()
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
@@ -19,7 +19,7 @@ def check(spark, name: str, data_dir: str) -> None:
         assert_matches_sql(result, data_dir, query.sql)
     else:
         assert result.collect() == []
-    assert not UNSCALABLE.search(result._jdf.queryExecution().executedPlan().toString())
+    assert not UNSCALABLE.search(final_plan(result))
 
 
 @pytest.fixture(scope="module")
