@@ -9,7 +9,8 @@ from listenlake.operators.entities import Entity
 from listenlake.operators.events import plays_of
 from listenlake.operators.joins import as_of_join, lookup
 from listenlake.operators.ranking import keep_first
-from listenlake.operators.running import max_before, min_after, running, sum_before
+from listenlake.operators.running import blocks_of_hot, max_before, min_after, running, sum_before
+from listenlake.operators.skew import hot_keys
 from listenlake.sources.workspace import materialize
 
 
@@ -45,20 +46,18 @@ def version_history(snapshot: DataFrame, updates: DataFrame, entity: Entity) ->
         .select(key, F.col("updated_at").alias("valid_from"), F.struct(*values).alias("state"))
     )
     hour = floor_time(F.coalesce("valid_from", F.expr("TIMESTAMP_NTZ '0001-01-01'")), "1 hour")
+    blocks = blocks_of_hot(key, hot_keys(updates, key), hour)
+    timeline = ([key], blocks, ["valid_from"])
     changes = (
-        running(
-            versions, [key], hour, ["valid_from"], prior=max_before(F.struct("valid_from", "state"))
-        )
+        running(versions, *timeline, prior=max_before(F.struct("valid_from", "state")))
         .where(~F.col("prior.state").eqNullSafe(F.col("state")))
         .drop("prior")
     )
+    if blocks is not None:
+        # A scan in blocks reads its input twice.
+        changes = materialize(changes, "versions")
     periods = running(
-        materialize(changes, "versions"),
-        [key],
-        hour,
-        ["valid_from"],
-        earlier=sum_before(F.lit(1)),
-        valid_to=min_after("valid_from"),
+        changes, *timeline, earlier=sum_before(F.lit(1)), valid_to=min_after("valid_from")
     )
     return periods.select(
         key,

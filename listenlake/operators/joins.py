@@ -8,7 +8,8 @@ from pyspark.sql.types import IntegralType, StructField
 
 from listenlake.functions.columns import named
 from listenlake.functions.times import floor_time
-from listenlake.operators.running import max_before, running
+from listenlake.operators.running import blocks_of_hot, max_before, running
+from listenlake.operators.skew import hot_keys
 
 
 def lookup(
@@ -49,9 +50,11 @@ def as_of_join(
 ) -> DataFrame:
     """Attach to each row the version of its key with the greatest ``since`` at or before ``time``.
 
-    A null ``since`` means since always. Rows and versions are merged into one timeline per key
-    and scanned in blocks, so the cost is their sum where a range join would pay their product.
+    A null ``since`` means since always. Rows and versions are merged into one timeline per key,
+    so the cost is their sum where a range join would pay their product. The timeline of a hot key
+    is scanned in blocks of time.
     """
+    hot = sorted({*hot_keys(rows, key), *hot_keys(versions, key)})
     attributes = [name for name in versions.columns if name not in (key, since)]
     start = F.coalesce(since, F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'"))
     timeline = versions.select(
@@ -60,9 +63,8 @@ def as_of_join(
         F.lit(False).alias("_is_row"),
         F.struct(start.alias(since), *attributes).alias("_version"),
     ).unionByName(rows.withColumn("_is_row", F.lit(True)), allowMissingColumns=True)
-    scanned = running(
-        timeline, [key], floor_time(time, block), [time, "_is_row"], in_force=max_before("_version")
-    )
+    blocks = blocks_of_hot(key, hot, floor_time(time, block))
+    scanned = running(timeline, [key], blocks, [time, "_is_row"], in_force=max_before("_version"))
     return scanned.where("_is_row").select(
         *rows.columns, *[F.col("in_force")[name].alias(name) for name in attributes]
     )

@@ -44,18 +44,34 @@ def min_after(value: ColumnOrName) -> Scan:
     return Scan(F.min, F.least, value, backward=True)
 
 
+def blocks_of_hot(key: str, hot: Sequence, block: Column) -> Column | None:
+    """The ``block`` argument of ``running`` that cuts only the groups of the ``hot`` keys."""
+    return F.when(F.col(key).isin(*hot), block) if hot else None
+
+
 def running(
-    df: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], **scans: Scan
+    df: DataFrame, keys: Sequence[str], block: Column | None, order: Sequence[str], **scans: Scan
 ) -> DataFrame:
-    """Add one column per scan, taken per ``keys`` along the ascending ``order``.
+    """Add one column per scan, taken per non-null ``keys`` along the ascending ``order``.
 
-    Keys and ``block`` must not be null, and ``block`` must never fall along the order: the hour
-    of a timestamp, for example, or the column that ``range_blocks`` adds.
+    ``block`` must never fall along the order: the hour of a timestamp, for example, or the column
+    that ``range_blocks`` adds. A group in which it is null throughout is scanned whole, as are
+    all groups if it is ``None``.
     """
+    if block is None:
+        nothing = F.lit(None)
+        return df.withColumns(
+            {
+                name: scan.combine(nothing, scan.over(scan.value, keys, order))
+                for name, scan in scans.items()
+            }
+        )
     rows = df.withColumn("_block", block)
     block_keys = [*keys, "_block"]
-    totals = rows.groupBy(*block_keys).agg(
-        *[scan.aggregate(scan.value).alias(name) for name, scan in scans.items()]
+    totals = (
+        rows.where(F.col("_block").isNotNull())
+        .groupBy(*block_keys)
+        .agg(*[scan.aggregate(scan.value).alias(name) for name, scan in scans.items()])
     )
     carried = totals.select(
         *block_keys,

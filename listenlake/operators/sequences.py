@@ -1,7 +1,7 @@
 """What follows a play within its session: the reactions to it, and the next song.
 
-Both are settled inside each user's time slice first. Only the rows at the edges of the slices
-meet in a window per session, so an account that never stops playing is spread over many tasks.
+Both are settled inside each lane (see ``sessions``). For a busy account, only the rows at the edges
+of its lanes then meet in a window per session, so it stays spread over many tasks.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,84 +12,100 @@ from listenlake.functions.numbers import quotient
 from listenlake.functions.times import MICROS_PER_MILLI, micros_between
 from listenlake.operators.events import plays_of
 from listenlake.operators.joins import with_group_total
-from listenlake.operators.sessions import SESSION_GAP, SLICE_KEYS, session_slices, with_slice
+from listenlake.operators.sessions import (
+    LANE_KEYS,
+    SESSION_GAP,
+    in_lanes,
+    lane_order,
+    session_slices,
+    so_far,
+)
+from listenlake.operators.skew import hot_keys
 from listenlake.sources.workspace import materialize
 
+# The columns that name the play which a row belongs to, and where that play has them.
+_OWNER = {"play_id": "event_id", "play_ts": "event_ts"}
+
 
 def play_outcomes(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """One row per play with its ``pauses``, whether it was skipped or liked, and when skipped.
 
     A pause, skip or like belongs to the nearest earlier play of the same song in its session.
     """
-    in_slice = (
-        Window.partitionBy(*SLICE_KEYS, "song_id")
-        .orderBy("event_ts", "event_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    busy_users = hot_keys(events, "user_id")
+    outcomes = _outcomes_in_lanes(in_lanes(events, busy_users, gap))
+    if busy_users:
+        outcomes = _joined_across_lanes(outcomes)
+    return outcomes.where(F.col("play_id").isNotNull()).select(
+        F.col("play_id").alias("event_id"),
+        F.col("play_ts").alias("event_ts"),
+        "user_id",
+        "song_id",
+        "pauses",
+        F.col("skip_ts").isNotNull().alias("skipped"),
+        "liked",
+        "skip_ts",
+        quotient(micros_between("play_ts", "skip_ts"), MICROS_PER_MILLI).alias("skip_after_ms"),
     )
-    play_columns = {"play_id": "event_id", "play_ts": "event_ts"}
+
+
+def _outcomes_in_lanes(events: DataFrame) -> DataFrame:
+    """One row per play, plus one without a play for the reactions that precede a song's first."""
+    keys = [*LANE_KEYS, "session_no", "song_id"]
+    by_song = Window.partitionBy(*keys).orderBy("event_ts", "event_id")
     owner = {
-        name: F.last(F.when(is_action("play"), F.col(source)), ignorenulls=True).over(in_slice)
-        for name, source in play_columns.items()
+        name: F.last(F.when(is_action("play"), F.col(source)), True).over(so_far(by_song))
+        for name, source in _OWNER.items()
     }
-    is_last = F.lead("event_id").over(
-        Window.partitionBy(*SLICE_KEYS, "song_id").orderBy("event_ts", "event_id")
-    )
-    # One row per play, plus one without a play for the reactions that lead a slice.
-    pieces = (
-        with_slice(events, gap)
-        .join(session_slices(events, gap).select(*SLICE_KEYS, "session_no"), SLICE_KEYS, "left")
-        .withColumns({**owner, "ends_slice": is_last.isNull()})
-        .groupBy(*SLICE_KEYS, "song_id", "session_no", *play_columns)
+    return (
+        events.withColumns({**owner, "ends_lane": F.lead("event_id").over(by_song).isNull()})
+        .groupBy(*keys, *_OWNER)
         .agg(
             F.count_if(is_action("pause")).alias("pauses"),
             F.bool_or(is_action("like")).alias("liked"),
             F.min(F.when(is_action("skip"), F.col("event_ts"))).alias("skip_ts"),
-            F.bool_or("ends_slice").alias("ends_slice"),
+            F.bool_or("ends_lane").alias("ends_lane"),
         )
     )
-    # Pieces in the interior of a slice keep a window partition of their own.
-    interior = F.when(F.col("play_id").isNotNull() & ~F.col("ends_slice"), F.col("slice"))
-    lane = ["user_id", "session_no", "song_id", "interior"]
-    across_slices = (
-        Window.partitionBy(*lane)
-        .orderBy("slice", F.asc_nulls_first("play_ts"), "play_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+
+
+def _joined_across_lanes(outcomes: DataFrame) -> DataFrame:
+    """Hand the reactions that lead a lane to the song's last play in an earlier lane."""
+    # Plays in the interior of a lane are settled, and keep a window partition of their own.
+    interior = F.when(F.col("play_id").isNotNull() & ~F.col("ends_lane"), F.col("lane"))
+    keys = ["user_id", "session_no", "song_id", "interior"]
+    edges = Window.partitionBy(*keys).orderBy("lane", F.asc_nulls_first("play_ts"), "play_id")
     return (
-        pieces.withColumn("interior", interior)
-        .withColumns({c: F.last(c, ignorenulls=True).over(across_slices) for c in play_columns})
-        .where(F.col("play_id").isNotNull())
-        .groupBy(*lane, *play_columns)
+        outcomes.withColumn("interior", interior)
+        .withColumns({name: F.last(name, True).over(so_far(edges)) for name in _OWNER})
+        .groupBy(*keys, *_OWNER)
         .agg(
             F.sum("pauses").alias("pauses"),
             F.bool_or("liked").alias("liked"),
             F.min("skip_ts").alias("skip_ts"),
         )
-        .select(
-            F.col("play_id").alias("event_id"),
-            F.col("play_ts").alias("event_ts"),
-            "user_id",
-            "song_id",
-            "pauses",
-            F.col("skip_ts").isNotNull().alias("skipped"),
-            "liked",
-            "skip_ts",
-            quotient(micros_between("play_ts", "skip_ts"), MICROS_PER_MILLI).alias("skip_after_ms"),
-        )
     )
 
 
 def song_changes(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """One row per play that follows a play of another song in the same session."""
-    in_slice = Window.partitionBy(*SLICE_KEYS).orderBy("event_ts", "event_id")
-    inner = with_slice(plays_of(events), gap).select(
+    busy_users = hot_keys(events, "user_id")
+    same_session = F.lag("session_no").over(lane_order()) == F.col("session_no")
+    changes = plays_of(in_lanes(events, busy_users, gap)).select(
         "user_id",
-        F.lag("song_id").over(in_slice).alias("from_song_id"),
+        F.when(same_session, F.lag("song_id").over(lane_order())).alias("from_song_id"),
         F.col("song_id").alias("to_song_id"),
     )
+    if busy_users:
+        busy_events = events.where(F.col("user_id").isin(busy_users))
+        changes = changes.unionByName(_changes_across_lanes(busy_events, gap))
+    return changes.where(F.col("from_song_id") != F.col("to_song_id"))
+
+
+def _changes_across_lanes(events: DataFrame, gap: str) -> DataFrame:
     play = F.when(is_action("play"), F.struct("event_ts", "event_id", "song_id"))
     in_session = Window.partitionBy("user_id", "session_no").orderBy("slice")
-    crossing = (
+    return (
         session_slices(events, gap, F.min(play).alias("first"), F.max(play).alias("last"))
         .where(F.col("first").isNotNull())
         .select(
@@ -98,7 +114,6 @@ def song_changes(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
             F.col("first.song_id").alias("to_song_id"),
         )
     )
-    return inner.unionByName(crossing).where(F.col("from_song_id") != F.col("to_song_id"))
 
 
 def song_transitions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
@@ -109,7 +124,7 @@ def song_transitions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
         .agg(F.count("*").alias("transitions"), listeners())
     )
     return (
-        with_group_total(materialize(counted, "transitions"), ["from_song_id"], "transitions", "all")
-        .withColumn("probability", F.col("transitions") / F.col("all"))
-        .drop("all")
+        materialize(counted, "transitions")
+        .transform(with_group_total, ["from_song_id"], "transitions", "leaving")
+        .select(*counted.columns, (F.col("transitions") / F.col("leaving")).alias("probability"))
     )

@@ -1,18 +1,27 @@
 """Listening sessions: runs of a user's events with no gap longer than a limit.
 
-No step sorts a user's events in one task. Time is cut into slices as long as the gap, so all of
-a user's events in one slice belong to one session. Events are aggregated per user and slice, and
-only these summaries, at most 48 a day with the default gap, pass through a window per user.
+Time is cut into *slices* as long as the gap, so all of a user's events in one slice belong to one
+session. Sessions can then be found from one summary per user and slice, at most 48 a day with the
+default gap, without sorting the events.
+
+Work that does need the events in order sorts them per *lane*. An ordinary user is one lane. A busy
+account, such as a bot or a shared login, has a lane for each slice and so is spread over many
+tasks; its slice summaries tell each lane which session it continues.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from listenlake.functions.measures import action_counts, seconds_played
 from listenlake.functions.times import floor_time, interval
+from listenlake.operators.events import plays_of
+from listenlake.operators.skew import hot_keys, without_note
 
 SESSION_GAP = "30 minutes"
 SLICE_KEYS = ["user_id", "slice"]
+LANE_KEYS = ["user_id", "lane"]
 
 
 def with_slice(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
@@ -20,22 +29,93 @@ def with_slice(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     return events.withColumn("slice", floor_time("event_ts", gap))
 
 
-def _slices_so_far() -> WindowSpec:
-    by_time = Window.partitionBy("user_id").orderBy("slice")
-    return by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def lane_order() -> WindowSpec:
+    """The events of a lane by time, then id."""
+    return Window.partitionBy(*LANE_KEYS).orderBy("event_ts", "event_id")
+
+
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The rows of an ordered window up to and including the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _slice_order() -> WindowSpec:
+    return Window.partitionBy("user_id").orderBy("slice")
+
+
+def _opens_session(start: str, end: str, window: WindowSpec, gap: str) -> Column:
+    return F.coalesce(F.col(start) > F.lag(end).over(window) + interval(gap), F.lit(True))
+
+
+def _at_opening(value: str, window: WindowSpec) -> Column:
+    """``value`` in the row that opened the current session."""
+    opening = F.when(F.col("opens_session"), F.col(value))
+    return F.last(opening, ignorenulls=True).over(so_far(window))
 
 
 def session_slices(events: DataFrame, gap: str = SESSION_GAP, *measures: Column) -> DataFrame:
     """One row per user and slice: ``first_ts``, ``last_ts``, the measures and ``session_no``."""
-    slices = (
+    return (
         with_slice(events, gap)
         .groupBy(*SLICE_KEYS)
         .agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"), *measures)
+        .withColumn("opens_session", _opens_session("first_ts", "last_ts", _slice_order(), gap))
+        .withColumn("session_no", F.count_if("opens_session").over(so_far(_slice_order())))
     )
-    previous_end = F.lag("last_ts").over(Window.partitionBy("user_id").orderBy("slice"))
-    opens = F.coalesce(F.col("first_ts") > previous_end + interval(gap), F.lit(True))
-    return slices.withColumn("opens_session", opens).withColumn(
-        "session_no", F.count_if("opens_session").over(_slices_so_far())
+
+
+def in_lanes(events: DataFrame, busy_users: Sequence[int], gap: str = SESSION_GAP) -> DataFrame:
+    """Add ``lane``, ``session_no``, ``session_start``, ``event_no`` and ``session_key``.
+
+    ``lane`` is the slice for ``busy_users`` and null for the others. ``session_key`` is the id of
+    one of the session's events, which tells sessions apart in a single number.
+    """
+    is_busy = F.col("user_id").isin(*busy_users)
+    lane = F.when(is_busy, floor_time("event_ts", gap)) if busy_users else F.lit(None)
+    order = lane_order()
+    numbered = (
+        without_note(events, "user_id")
+        .withColumn("lane", lane)
+        .withColumns(
+            {
+                "opens_session": _opens_session("event_ts", "event_ts", order, gap),
+                "place": F.row_number().over(order).cast("long"),
+            }
+        )
+        .select(
+            *events.columns,
+            "lane",
+            F.count_if("opens_session").over(so_far(order)).alias("session_no"),
+            _at_opening("event_ts", order).alias("session_start"),
+            (F.col("place") - _at_opening("place", order) + 1).alias("event_no"),
+            _at_opening("event_id", order).alias("session_key"),
+        )
+    )
+    if not busy_users:
+        return numbered
+    inherited = ("session_no", "session_start", "session_key")
+    return (
+        numbered.join(_continued_sessions(events.where(is_busy), gap), LANE_KEYS, "left")
+        .withColumns({name: F.coalesce(f"continued.{name}", name) for name in inherited})
+        .withColumn("event_no", F.col("event_no") + F.zeroifnull("continued.earlier_events"))
+        .select(*numbered.columns)
+    )
+
+
+def _continued_sessions(events: DataFrame, gap: str) -> DataFrame:
+    """Per lane of a busy user: the session that it is part of, and that session's earlier events."""
+    order = _slice_order()
+    measures = (F.count("*").alias("events"), F.min("event_id").alias("any_event_id"))
+    continued = F.struct(
+        "session_no",
+        _at_opening("first_ts", order).alias("session_start"),
+        _at_opening("any_event_id", order).alias("session_key"),
+        (F.col("earlier") - _at_opening("earlier", order)).alias("earlier_events"),
+    )
+    return (
+        session_slices(events, gap, *measures)
+        .withColumn("earlier", F.sum("events").over(so_far(order)) - F.col("events"))
+        .select("user_id", F.col("slice").alias("lane"), continued.alias("continued"))
     )
 
 
@@ -44,31 +124,14 @@ def sessionize(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
 
     Events are ordered by time, then id. A pause of exactly ``gap`` does not end a session.
     """
+    return in_lanes(events, hot_keys(events, "user_id"), gap).drop("lane", "session_key")
 
-    def at_opening(value: str) -> Column:
-        return F.max(F.when(F.col("opens_session"), F.col(value))).over(_slices_so_far())
 
-    slices = (
-        session_slices(events, gap, F.count("*").alias("events"))
-        .withColumn("earlier", F.sum("events").over(_slices_so_far()) - F.col("events"))
-        .select(
-            *SLICE_KEYS,
-            "session_no",
-            at_opening("first_ts").alias("session_start"),
-            (F.col("earlier") - at_opening("earlier")).alias("earlier_in_session"),
-        )
-    )
-    in_slice = F.row_number().over(Window.partitionBy(*SLICE_KEYS).orderBy("event_ts", "event_id"))
-    return (
-        with_slice(events, gap)
-        .join(slices, SLICE_KEYS, "left")
-        .select(
-            *events.columns,
-            "session_no",
-            "session_start",
-            (F.col("earlier_in_session") + in_slice).alias("event_no"),
-        )
-    )
+def session_plays(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """One row per ``session_key`` and ``song_id`` that was played in that session."""
+    plays = plays_of(in_lanes(events, hot_keys(events, "user_id"), gap))
+    # With the user among the keys, rows that are partitioned by user need no further shuffle.
+    return plays.select("user_id", "session_key", "song_id").distinct().drop("user_id")
 
 
 def session_spans(
@@ -112,4 +175,5 @@ def covered_slices(sessions: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     lies in into an equi-join on user and slice.
     """
     started = sessions.withColumn("slice", floor_time("session_start", gap))
-    return started.withColumn("slice", F.explode(F.sequence("slice", "session_end", interval(gap))))
+    slices = F.sequence("slice", "session_end", interval(gap))
+    return started.withColumn("slice", F.explode(slices))

@@ -20,7 +20,7 @@ components AS (
 
 def similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each song's ten closest partners by shared sessions, relative to their popularity."""
-    return affinity.similar_songs(Inputs(spark, data_dir).events)
+    return affinity.similar_songs(Inputs(spark, data_dir).events_by("user_id"))
 
 
 SIMILAR_SONGS_SQL = f"""
@@ -62,7 +62,7 @@ HAVING count(*) * 10 >= (a.size + b.size - count(*)) * 3
 
 def song_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank songs by how listening flows toward them through consecutive plays."""
-    return affinity.song_influence_rank(Inputs(spark, data_dir).events)
+    return affinity.song_influence_rank(Inputs(spark, data_dir).events_by("user_id"))
 
 
 def _rank_step(step: int) -> str:
@@ -114,7 +114,7 @@ FROM nodes JOIN components USING (id)
 def frequent_artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of artists that are often played in one session, as seeds for mixes."""
     inputs = Inputs(spark, data_dir)
-    return affinity.frequent_artist_sets(inputs.events, inputs.songs)
+    return affinity.frequent_artist_sets(inputs.events_by("user_id"), inputs.songs)
 
 
 FREQUENT_ARTIST_SETS_SQL = f"""

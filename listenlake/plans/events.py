@@ -36,7 +36,7 @@ SESSION_EVENTS = sql.with_sessions(f"({CLEAN_ACTIVITY_SQL})")
 
 def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's listening session, split at gaps over 30 minutes, and its place in it."""
-    numbered = sessions.sessionize(Inputs(spark, data_dir).events)
+    numbered = sessions.sessionize(Inputs(spark, data_dir).events_by("user_id"))
     return numbered.select("event_id", "user_id", "event_ts", "session_no", "event_no")
 
 
@@ -49,7 +49,7 @@ FROM ({SESSION_EVENTS})
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's start, end, actions, distinct songs and seconds played."""
-    return sessions.session_summary(Inputs(spark, data_dir).events)
+    return sessions.session_summary(Inputs(spark, data_dir).events_by("user_id"))
 
 
 SESSION_SUMMARY_SQL = f"""
@@ -62,7 +62,8 @@ GROUP BY user_id, session_no
 
 def play_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play with the pauses, skips and likes that belong to it."""
-    return sequences.play_outcomes(Inputs(spark, data_dir).events).drop("event_ts", "skip_ts")
+    outcomes = sequences.play_outcomes(Inputs(spark, data_dir).events_by("user_id"))
+    return outcomes.drop("event_ts", "skip_ts")
 
 
 PLAY_OUTCOMES_SQL = f"""
@@ -82,7 +83,7 @@ GROUP BY user_id, session_no, song_id, play_no
 
 def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which song follows which within sessions, as next-song probabilities."""
-    return sequences.song_transitions(Inputs(spark, data_dir).events)
+    return sequences.song_transitions(Inputs(spark, data_dir).events_by("user_id"))
 
 
 SONG_TRANSITIONS_SQL = f"""

@@ -10,6 +10,7 @@ from listenlake.operators import dimensions
 from listenlake.operators.cleaning import empty_as_null
 from listenlake.operators.entities import ARTIST, SONG, USER, Entity
 from listenlake.operators.events import clean_activity
+from listenlake.operators.skew import note_hot_keys
 from listenlake.sources.tables import read_table
 
 
@@ -42,6 +43,10 @@ class Inputs:
         """One valid row per event id."""
         return clean_activity(self.activity)
 
+    def events_by(self, key: str) -> DataFrame:
+        """The events for work that sorts them per ``key``, whose hot values are counted raw."""
+        return clean_activity(note_hot_keys(self.activity, key))
+
     @cached_property
     def artists(self) -> DataFrame:
         """One row per artist id."""

@@ -36,7 +36,7 @@ def cluster_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """A genre for every untagged song, and a second opinion on every tagged one."""
     inputs = Inputs(spark, data_dir)
-    return genres.infer_genres(inputs.songs, inputs.events)
+    return genres.infer_genres(inputs.songs, inputs.events_by("user_id"))
 
 
 def forecast_genre_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +48,4 @@ def forecast_genre_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for every played song, learned from the order of plays in sessions."""
-    return embeddings.song_embeddings(Inputs(spark, data_dir).events)
+    return embeddings.song_embeddings(Inputs(spark, data_dir).events_by("user_id"))

@@ -12,19 +12,14 @@ from listenlake.operators.graph import pagerank, with_components
 from listenlake.operators.itemsets import frequent_itemsets
 from listenlake.operators.joins import lookup
 from listenlake.operators.sequences import song_transitions
-from listenlake.operators.sessions import sessionize
+from listenlake.operators.sessions import session_plays
 from listenlake.operators.set_similarity import nearest_sets, set_fingerprint, similar_sets
 from listenlake.sources.workspace import materialize
 
 
-def _session_plays(events: DataFrame) -> DataFrame:
-    session = F.struct("user_id", "session_no").alias("session")
-    return plays_of(sessionize(events)).select("song_id", session)
-
-
 def similar_songs(events: DataFrame, k: int = 10, min_sessions: int = 2) -> DataFrame:
     """Each song's ``k`` closest partners by the Jaccard similarity of the sessions they are in."""
-    members = materialize(_session_plays(events).toDF("id", "token").distinct(), "song-sessions")
+    members = materialize(session_plays(events).toDF("token", "id"), "song-sessions")
     return nearest_sets(members, k, min_sessions).toDF(
         "song_id", "position", "similar_song_id", "shared_sessions", "similarity"
     )
@@ -95,8 +90,8 @@ def frequent_artist_sets(
 ) -> DataFrame:
     """The sets of artists that are played together in many sessions."""
     members = materialize(
-        with_song(_session_plays(events), songs, "artist_id", how="inner")
-        .select(F.col("session").alias("basket"), F.col("artist_id").alias("item"))
+        with_song(session_plays(events), songs, "artist_id", how="inner")
+        .select(F.col("session_key").alias("basket"), F.col("artist_id").alias("item"))
         .distinct(),
         "session-artists",
     )

@@ -1,13 +1,16 @@
 """Session settings. The library works on any session; these are the ones it runs best on."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -27,6 +30,29 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def executor_heap_bytes(spark: SparkSession) -> int:
+    """The heap of one executor, which in local mode is that of the session's own JVM."""
+    context = spark.sparkContext._jsc.sc()
+    if context.isLocal():
+        return spark._jvm.Runtime.getRuntime().maxMemory()
+    return context.executorMemory() * 2**20
+
+
+def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Do ``work`` for a few independent items at once, so that their Spark jobs share the cluster.
+
+    Every item is given the chance to finish before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in futures]
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block, then restore the caller's."""
