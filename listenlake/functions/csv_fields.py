@@ -25,7 +25,9 @@ def split_fields(line: ColumnOrName) -> Column:
             .otherwise(field)
         )
 
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1), value)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    pieces = F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, ","))
+    return F.transform(pieces, value)
 
 
 def field_named(header: ColumnOrName, fields: ColumnOrName, name: str) -> Column:

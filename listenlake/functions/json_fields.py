@@ -1,55 +1,73 @@
-"""Strict decoding of JSON messages, where one bad field must not spoil the others."""
+"""Strict decoding of JSON messages, where one bad field must not spoil the others.
 
-from collections.abc import Iterable
+This relies on ``spark.sql.json.enablePartialResults``, which is on by default.
+"""
+
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from listenlake.functions.times import to_utc
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_mark"
 _ISO_8601 = (
-    r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2})(:[0-9]{2}(?:[.,][0-9]+)?)?"
-    r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)\z"
+    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]+)?)?"
+    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)\z"
 )
 
 
-def json_object(text: Column, fields: Iterable[str]) -> Column:
-    """A struct with one variant per top-level field; null unless ``text`` is one whole object.
+class JsonType(NamedTuple):
+    """The Spark type that a field is parsed as, and how its value is made from that."""
+
+    parsed_as: str
+    decode: Callable[[Column], Column] = lambda parsed: parsed
+
+
+def json_object(text: Column, fields: Mapping[str, JsonType]) -> Column:
+    """A struct of the parsed top-level fields; null unless ``text`` is one whole object.
 
     Spark stops reading after the first value and would accept whatever trails it. So the text
     is parsed as the first element of an array, and counts only if the next element is an end
     mark that the text itself cannot contain: its own hash.
     """
-    mark = F.xxhash64(text).cast("string")
-    element = T.StructType([T.StructField(name, T.VariantType()) for name in fields])
-    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
-    parsed = F.from_json(enclosed, T.ArrayType(element.add(_END_MARK, "string")), _STANDARD_JSON)
+    mark = F.xxhash64(text)
+    members = "".join(f"`{name}`: {kind.parsed_as}, " for name, kind in fields.items())
+    enclosed = F.concat(
+        F.lit("["), text, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]")
+    )
+    parsed = F.from_json(enclosed, f"array<struct<{members}{_END_MARK}: bigint>>", _STANDARD_JSON)
     whole = F.filter(F.array(parsed), lambda values: F.get(values, 1)[_END_MARK] == mark)
     return F.get(F.get(whole, 0), 0)
 
 
-def json_integer(field: Column, to: str = "bigint") -> Column:
-    """A JSON integer that fits the type; null for anything else, ``12.0`` and ``"12"`` too."""
-    return F.when(F.schema_of_variant(field) == "BIGINT", field.try_cast(to))
-
-
-def json_string(field: Column) -> Column:
-    """A JSON string; null for anything else."""
-    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
+def _only_string(variant: Column) -> Column:
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
 
-def json_number_text(field: Column) -> Column:
-    """A JSON number or string as text, for values that senders write either way."""
-    kind = F.schema_of_variant(field)
-    return F.when(kind.rlike(r"\A(STRING|BIGINT|DECIMAL|DOUBLE)"), field.cast("string"))
+def _number_or_string(variant: Column) -> Column:
+    kind = F.schema_of_variant(variant)
+    return F.when(kind.rlike(r"\A(STRING|BIGINT|DECIMAL|DOUBLE)"), variant.cast("string"))
 
 
-def json_time(field: Column) -> Column:
-    """An ISO 8601 string with ``Z`` or an offset, in UTC; null for anything else."""
-    text = field.try_cast("string")
+def _utc_time(text: Column) -> Column:
+    # Spark's cast takes the usual form. Only the rare others pay for being rewritten to it.
     with_seconds = F.regexp_replace(text, r"(?<=T[0-9]{2}:[0-9]{2})(?!:)", ":00")
-    instant = F.translate(with_seconds, ",", ".").try_cast("timestamp_ltz")
+    forms = (text, F.translate(with_seconds, ",", "."))
+    instant = F.coalesce(*[form.try_cast("timestamp_ltz") for form in forms])
     return F.when(text.rlike(_ISO_8601), to_utc(instant))
+
+
+# JSON integers that fit the type; ``12.0`` and ``"12"`` give null like any other value.
+LONG, INT = JsonType("bigint"), JsonType("int")
+
+# A JSON string. Parsed as a Spark string, any other value would come through as its source text.
+STRING = JsonType("variant", _only_string)
+
+# A number or a string as text, for values that senders write either way.
+NUMBER_TEXT = JsonType("variant", _number_or_string)
+
+# An ISO 8601 string with ``Z`` or an offset, as a zone-less UTC timestamp.
+TIME = JsonType("string", _utc_time)

@@ -10,7 +10,8 @@ _WHOLE_PART = r"\A\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z"
 
 def whole_number(text: ColumnOrName, to: str = "int") -> Column:
     """Read signed digits, cutting off any fraction; other text and overflow give null."""
-    return F.regexp_extract(text, _WHOLE_PART, 1).try_cast(to)
+    # A cast that fails costs an exception, so text without a match never reaches it.
+    return F.nullif(F.regexp_extract(text, _WHOLE_PART, 1), F.lit("")).try_cast(to)
 
 
 def capped_ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:

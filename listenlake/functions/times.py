@@ -33,6 +33,11 @@ def length_in_micros(length: str) -> Column:
     return micros_between(_epoch(), _epoch() + interval(length))
 
 
+def epoch_seconds(utc: ColumnOrName) -> Column:
+    """The whole seconds from the start of 1970 to a zone-less UTC timestamp."""
+    return (as_column(utc) - _epoch()).cast("long")
+
+
 def to_instant(utc: ColumnOrName) -> Column:
     """A zone-less UTC timestamp as an instant, the only type that watermarks accept."""
     return F.timestamp_micros(micros_between(_epoch(), utc))

@@ -21,6 +21,7 @@ from listenlake.plans.warehouse import SONG_VERSIONS, USER_DIMENSION_SQL
 from listenlake.sources.files import read_parquet
 from listenlake.sources.storage import Location
 from listenlake.sources.tables import read_table
+from listenlake.sources.workspace import materialize
 from listenlake.streaming import jobs, joins, messages, windows
 from listenlake.streaming.replay import Replay
 from listenlake.streaming.sinks import stream_to_parquet
@@ -283,10 +284,8 @@ GROUP BY user_id, session_no HAVING session_end + INTERVAL 30 MINUTE <= (FROM wa
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach song and user attributes and completion to events as they arrive."""
     inputs, replay = Inputs(spark, data_dir), _replay(spark, data_dir, "user_activity")
-    tables = (standardize_events(replay.stream), inputs.songs, inputs.users)
-    path = f"{replay.folder}/enriched"
-    replay.through(lambda: jobs.enrich_to_parquet(*tables, path, replay.run))
-    return _read_sink(path, joins.stream_enrich(*tables))
+    songs, users = materialize(inputs.songs, "songs"), materialize(inputs.users, "users")
+    return _sink(replay, joins.stream_enrich(standardize_events(replay.stream), songs, users))
 
 
 STREAM_ENRICH_SQL = f"""

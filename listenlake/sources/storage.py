@@ -14,6 +14,10 @@ class Location:
         """Whether anything is stored here."""
         return self._fs.exists(self._path)
 
+    def is_mounted(self) -> bool:
+        """Whether this is a path of the operating system, as opposed to HDFS or an object store."""
+        return self._fs.getUri().getScheme() == "file"
+
     def children(self) -> list[str]:
         """The names in this folder, sorted; none if it does not exist."""
         if not self.exists():

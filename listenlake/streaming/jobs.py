@@ -15,7 +15,6 @@ from listenlake.sources.batch_tables import DEFAULT_BUCKETS, KeyedTable
 from listenlake.sources.files import read_parquet
 from listenlake.sources.tables import EVENT_SCHEMA
 from listenlake.streaming import messages as decoding
-from listenlake.streaming.joins import stream_enrich
 from listenlake.streaming.sinks import Run, fan_out, for_each_batch
 from listenlake.streaming.sources import tail_parquet
 from listenlake.streaming.windows import (
@@ -43,13 +42,6 @@ def route_topics(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
     return fan_out(decoding.routed_messages(messages), outputs, run)
 
 
-def enrich_to_parquet(
-    events: DataFrame, songs: DataFrame, users: DataFrame, path: str, run: Run
-) -> StreamingQuery:
-    """Append enriched events. Each micro-batch is joined as a batch, so hot keys get split."""
-    return fan_out(events, {path: lambda batch: stream_enrich(batch, songs, users)}, run)
-
-
 def summarize_sessions(
     spark: SparkSession,
     activity_path: str,

@@ -15,7 +15,11 @@ from listenlake.operators.dimensions import with_song, with_user
 
 
 def stream_enrich(events: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
-    """Attach song and user attributes and completion, to a stream or to one micro-batch."""
+    """Attach song and user attributes and completion to live events.
+
+    Every micro-batch reads the two dimensions anew, so they should be stored tables. The join has
+    no state, which lets adaptive execution split a hit song as it does in a batch.
+    """
     song_columns = ["artist_id", "genre", "length_category"]
     user_columns = ["user_segment", "user_country"]
     return (

@@ -3,20 +3,21 @@
 Everything here is stateless, and works on stored messages as well as on streams.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions.columns import names_of_true
 from listenlake.functions.json_fields import (
-    json_integer,
-    json_number_text,
+    INT,
+    LONG,
+    NUMBER_TEXT,
+    STRING,
+    TIME,
+    JsonType,
     json_object,
-    json_string,
-    json_time,
 )
 from listenlake.functions.text import folded
 from listenlake.operators.events import EVENT_COLUMNS, validity_rules
@@ -26,12 +27,12 @@ REJECT_COLUMNS = ("message_id", "topic", "received_at", "reason", "value")
 
 
 class Topic(NamedTuple):
-    """A topic's fields with their decoders, and which of them identify and date a record."""
+    """A topic's fields with their types, and which of them identify and date a record."""
 
     name: str
     key: str
     time: str
-    fields: Mapping[str, Callable[[Column], Column]]
+    fields: Mapping[str, JsonType]
 
 
 USER_ACTIVITY = Topic(
@@ -39,12 +40,12 @@ USER_ACTIVITY = Topic(
     key="event_id",
     time="event_ts",
     fields={
-        "event_id": json_integer,
-        "event_ts": json_time,
-        "user_id": json_integer,
-        "song_id": json_integer,
-        "action": json_string,
-        "listened_sec": partial(json_integer, to="int"),
+        "event_id": LONG,
+        "event_ts": TIME,
+        "user_id": LONG,
+        "song_id": LONG,
+        "action": STRING,
+        "listened_sec": INT,
     },
 )
 SONG_METADATA = Topic(
@@ -52,12 +53,12 @@ SONG_METADATA = Topic(
     key="song_id",
     time="updated_at",
     fields={
-        "song_id": json_integer,
-        "song_title": json_string,
-        "artist_id": json_integer,
-        "genre": json_string,
-        "duration_sec": json_number_text,
-        "updated_at": json_time,
+        "song_id": LONG,
+        "song_title": STRING,
+        "artist_id": LONG,
+        "genre": STRING,
+        "duration_sec": NUMBER_TEXT,
+        "updated_at": TIME,
     },
 )
 ARTIST_METADATA = Topic(
@@ -65,10 +66,10 @@ ARTIST_METADATA = Topic(
     key="artist_id",
     time="updated_at",
     fields={
-        "artist_id": json_integer,
-        "artist_name": json_string,
-        "country": json_string,
-        "updated_at": json_time,
+        "artist_id": LONG,
+        "artist_name": STRING,
+        "country": STRING,
+        "updated_at": TIME,
     },
 )
 TOPICS = (USER_ACTIVITY, SONG_METADATA, ARTIST_METADATA)
@@ -77,19 +78,22 @@ TOPICS = (USER_ACTIVITY, SONG_METADATA, ARTIST_METADATA)
 def with_records(messages: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     """Add one struct per topic, named after it and filled for that topic's JSON objects.
 
+    Topics that share a field name must agree on its type. A message is parsed once for all of them.
+
     Each step passes through a generator. That keeps later filters from being pushed below it,
     where every one of them would parse the message again.
     """
-    names = dict.fromkeys(name for topic in topics for name in topic.fields)
+    fields = {name: kind for topic in topics for name, kind in topic.fields.items()}
     body = F.col("_body")
+    values = {name: kind.decode(body[name]).alias(name) for name, kind in fields.items()}
     records = [
         F.when(
             (F.col("topic") == topic.name) & body.isNotNull(),
-            F.struct(*[decode(body[name]).alias(name) for name, decode in topic.fields.items()]),
+            F.struct(*[values[name] for name in topic.fields]),
         ).alias(topic.name)
         for topic in topics
     ]
-    parsed = messages.withColumn("_body", F.explode(F.array(json_object(F.col("value"), names))))
+    parsed = messages.withColumn("_body", F.explode(F.array(json_object(F.col("value"), fields))))
     return parsed.select(*messages.columns, F.inline(F.array(F.struct(*records))))
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from listenlake.functions.times import to_instant
-from listenlake.session import overridden
+from listenlake.functions.times import epoch_seconds
+from listenlake.session import executor_heap_bytes, overridden, shuffle_partitions
 from listenlake.sources.storage import Location
 from listenlake.sources.workspace import scratch_folder
 from listenlake.streaming.sinks import Run
@@ -18,6 +18,16 @@ from listenlake.streaming.sources import tail_parquet
 MAX_ROWS_PER_PARTITION = 2_000_000
 MIN_ROWS_PER_PARTITION = 25_000
 
+# A period is stored in one file per core, so that all of them share its decoding, but no smaller.
+MIN_ROWS_PER_FILE = 5_000
+
+# The heap that a row must have to itself for state to be kept in memory: three times the need of
+# the heaviest job, which holds the row once to drop its copies and once to join it.
+HEAP_BYTES_PER_ROW = 2_048
+
+# Periods are cut at these quantiles of time, which also bounds their number.
+_QUANTILES = 1_000
+
 
 class Replay:
     """A table cut into periods that reach ``stream`` in ascending order.
@@ -25,31 +35,43 @@ class Replay:
     The job runs once per period and resumes from its checkpoint each time, as it would under a
     scheduler. A period may have any number of files, and is moved into the stream's folder only
     while the job is stopped, so it always forms exactly one micro-batch.
+
+    ``run`` is sized from the number of rows. State stays in memory only if all of them would fit
+    the heap of a single executor; beyond that it is kept on disk.
     """
 
-    def __init__(self, rows: DataFrame, period: Column):
+    def __init__(self, rows: DataFrame, period: Column, count: int | None = None):
         self._spark = spark = rows.sparkSession
+        count = rows.count() if count is None else count
         self.folder = scratch_folder(spark, "replay")
         self.inbox = f"{self.folder}/inbox"
         self._waiting = f"{self.folder}/waiting"
-        rows.withColumn("period", period).write.partitionBy("period").parquet(self._waiting)
+        per_file = max(count // (2 * spark.sparkContext.defaultParallelism), MIN_ROWS_PER_FILE)
+        writer = rows.withColumn("period", period).write.option("maxRecordsPerFile", per_file)
+        writer.parquet(self._waiting, partitionBy="period")
         names = Location(spark, self._waiting).children()
         self._periods = [name for name in names if name.startswith("period=")]
         Location(spark, self.inbox).make_folder()
         self.stream = tail_parquet(spark, self.inbox, rows.schema).select(*rows.columns)
-        useful = math.ceil(rows.count() / max(len(self._periods), 1) / MIN_ROWS_PER_PARTITION)
-        partitions = min(max(useful, 2), _shuffle_partitions(rows))
-        self.run = Run(f"{self.folder}/checkpoint", state_partitions=partitions)
+        useful = math.ceil(count / max(len(self._periods), 1) / MIN_ROWS_PER_PARTITION)
+        self.run = Run(
+            f"{self.folder}/checkpoint",
+            state_partitions=min(max(useful, 2), shuffle_partitions(spark)),
+            state_in_memory=count * HEAP_BYTES_PER_ROW <= executor_heap_bytes(spark),
+        )
 
     @classmethod
     def in_order_of(cls, rows: DataFrame, time: str, min_periods: int = 2) -> "Replay":
-        """Cut into equal spans of a timestamp, as many as keep a micro-batch at a bounded size."""
-        second = F.unix_seconds(to_instant(time))
-        count, first, last = rows.agg(F.count("*"), F.min(second), F.max(second)).first()
-        needed = math.ceil(count / (MAX_ROWS_PER_PARTITION * _shuffle_partitions(rows)))
-        span = ((last or 0) - (first or 0) + 1) / max(min_periods, needed)
-        number = F.zeroifnull(F.floor((second - (first or 0)) / span))
-        return cls(rows, F.lpad(number.cast("string"), 9, "0"))
+        """Cut a timestamp into periods of about equal rows, enough to bound a micro-batch."""
+        second = epoch_seconds(time)
+        fractions = F.expr(f"array({', '.join(str(n / _QUANTILES) for n in range(_QUANTILES))})")
+        quantiles = F.percentile_approx(second, fractions, _QUANTILES)
+        count, times = rows.agg(F.count("*"), quantiles).first()
+        needed = math.ceil(count / (MAX_ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+        periods = min(max(min_periods, needed), _QUANTILES)
+        cuts = [times[n * _QUANTILES // periods] for n in range(1, periods)] if times else []
+        number = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < second))
+        return cls(rows, F.lpad(number.cast("string"), 4, "0"), count)
 
     def through(self, start: Callable[[], StreamingQuery]) -> None:
         """Release the periods one by one, and run the job that ``start`` starts after each."""
@@ -67,7 +89,3 @@ class Replay:
                 query.awaitTermination()
             finally:
                 query.stop()
-
-
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,16 +8,27 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from listenlake.session import overridden
 from listenlake.sources.files import write_parquet
+from listenlake.sources.storage import Location
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-STREAM_SETTINGS = {
-    # State lives on the executors' disks, so it is not limited by their heaps.
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    # Events are merged into sessions before they are shuffled to their user's partition.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+_STREAMING = "spark.sql.streaming"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
+
+# Events are merged into sessions before they are shuffled to their user's partition.
+STREAM_SETTINGS = {f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+STATE_ON_DISK = {
+    f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+STATE_IN_MEMORY = {
+    f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.HDFSBackedStateStoreProvider"
+}
+
+# On a mounted folder, Spark's default way to commit a checkpoint file starts several processes.
+MOUNTED_CHECKPOINT = {
+    f"{_STREAMING}.checkpointFileManagerClass": (
+        f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
 }
 
 
@@ -26,17 +37,23 @@ class Run:
     """How a stream runs.
 
     With ``every``, such as ``"1 minute"``, it keeps running at that pace. Without, it takes what
-    has arrived and stops, which suits a scheduler. ``state_partitions`` defaults to the session's
-    shuffle partitions and is fixed by the first run on a checkpoint.
+    has arrived and stops, which suits a scheduler.
+
+    State is kept on the executors' disks, in as many partitions as the session shuffles into
+    unless ``state_partitions`` says otherwise. ``state_in_memory`` is about three times as fast,
+    but only for state that is known to fit their heaps. The first run on a checkpoint fixes both.
     """
 
     checkpoint: str
     every: str | None = None
     state_partitions: int | None = None
+    state_in_memory: bool = False
 
     def start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         """Start a writer of ``stream`` in append mode."""
-        settings = dict(STREAM_SETTINGS)
+        settings = STREAM_SETTINGS | (STATE_IN_MEMORY if self.state_in_memory else STATE_ON_DISK)
+        if Location(stream.sparkSession, self.checkpoint).is_mounted():
+            settings |= MOUNTED_CHECKPOINT
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
