@@ -58,7 +58,8 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY name NULLS LAST, age, c
 def enrich_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its song, artist, user and session: the wide table for analysts."""
     inputs = Inputs(spark, data_dir)
-    joined = dimensions.join_song_user_session(inputs.events, inputs.song_dimension, inputs.users)
+    events = inputs.events_by("user_id")
+    joined = dimensions.join_song_user_session(events, inputs.song_dimension, inputs.users)
     song = ["song_title", "genre", "length_category", "artist_name", "artist_country"]
     context = ["user_segment", "user_country", "session_no", "session_start"]
     return joined.select("event_id", "user_id", "song_id", "action", *song, *context)
@@ -93,11 +94,11 @@ FROM ({CLEAN_ACTIVITY_SQL}) events LEFT JOIN ({INGEST_SONGS_SQL}) USING (song_id
 def build_listening_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table by date, refresh its latest date, and copy it to a warehouse."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "fact")
-    job = (inputs.events, inputs.songs, f"{folder}/fact")
-    fact = star_schema.listening_fact(*job)
+    songs, path = materialize(inputs.songs, "songs"), f"{folder}/fact"
+    fact = star_schema.listening_fact(inputs.events_by("user_id"), songs, path)
     latest = fact.agg(F.max("event_date")).first()[0]
     if latest is not None:
-        fact = star_schema.listening_fact(*job, dates=[latest])
+        fact = star_schema.extend_fact(inputs.activity, songs, path, since=latest)
     ParquetWarehouse(f"{folder}/warehouse").replace(fact, star_schema.FACT_TABLE)
     return fact
 
@@ -112,8 +113,9 @@ def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact table and four dimensions in which every key resolves, and count them."""
     inputs = Inputs(spark, data_dir)
     warehouse = ParquetWarehouse(scratch_folder(spark, "star"))
-    fact = materialize(star_schema.fact_rows(inputs.events, inputs.songs), "fact")
-    star_schema.publish_star_schema(fact, inputs.songs, inputs.artists, inputs.users, warehouse)
+    songs = materialize(inputs.songs, "songs")
+    fact = materialize(star_schema.fact_rows(inputs.events_by("user_id"), songs), "fact")
+    star_schema.publish_star_schema(fact, songs, inputs.artists, inputs.users, warehouse)
     audit = star_schema.audit_star(star_schema.read_star(spark, warehouse))
     return audit.select("table_name", "row_count", "placeholder_rows", "unused_rows")
 
@@ -239,7 +241,7 @@ WINDOW w AS (PARTITION BY song_id ORDER BY updated_at NULLS FIRST)
 def plays_as_of_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each play to the artist and genre that its song had at that moment."""
     inputs = Inputs(spark, data_dir)
-    return history.plays_as_of(inputs.events, _song_history(inputs))
+    return history.plays_as_of(inputs.events_by("song_id"), _song_history(inputs))
 
 
 PLAYS_AS_OF_CATALOG_SQL = f"""
