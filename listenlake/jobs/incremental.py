@@ -42,30 +42,37 @@ class EventStore:
         self.table.apply(batch.isoformat(), lambda: self._merged(batch, raw))
 
     def _merged(self, batch: date, raw: DataFrame) -> Rewrite:
-        incoming = standardize_events(raw).select(
-            *EVENT_COLUMNS,
-            F.lit(batch).alias("first_batch"),
-            F.lit(batch).alias("last_batch"),
-            event_date(),
-        )
-        # A retry may be stored under any date. Finding it reads just the id column of the history.
+        stamps = {"first_batch": F.lit(batch), "last_batch": F.lit(batch)}
+        if self.table.is_new():
+            return Rewrite([], clean_activity(raw).withColumns(stamps).select("*", event_date()))
+        incoming = standardize_events(raw).select(*EVENT_COLUMNS).withColumns(stamps)
+        upserts = materialize(self._upserts(incoming), "event-upserts")
+        moves = upserts.select("stored_date", "event_date").distinct().collect()
+        sources = {move.stored_date for move in moves} - {None}
+        targets = {move.event_date for move in moves}
+        replaced = upserts.where(F.col("stored_date").isNotNull())
+        kept = self.table.read(sorted(sources | targets)).join(replaced, "event_id", "left_anti")
+        return Rewrite(sorted(sources - targets), kept.unionByName(upserts.drop("stored_date")))
+
+    def _upserts(self, incoming: DataFrame) -> DataFrame:
+        """The final row of each event in the batch, and the date that it was stored under."""
+        # A retry may come at any time, so the ids of the whole history are searched for it.
         redelivered = self.table.read().join(
             incoming.select("event_id").distinct(), "event_id", "left_semi"
         )
-        dates = self.table.partitions_of(incoming.unionByName(redelivered))
-        rows = (
-            self.table.read(dates)
-            .unionByName(incoming)
+        return (
+            redelivered.withColumnRenamed("event_date", "stored_date")
+            .unionByName(incoming, allowMissingColumns=True)
             .groupBy("event_id")
             .agg(
                 least_row(EVENT_ATTRIBUTES).alias("event"),
                 F.min("first_batch").alias("first_batch"),
                 F.max("last_batch").alias("last_batch"),
+                F.max("stored_date").alias("stored_date"),
             )
-            .select("event_id", "event.*", "first_batch", "last_batch")
-            .select(*EVENT_COLUMNS, "first_batch", "last_batch", event_date())
+            .select("*", "event.*")
+            .select(*EVENT_COLUMNS, "first_batch", "last_batch", event_date(), "stored_date")
         )
-        return Rewrite(dates, rows)
 
 
 class SessionStore:

@@ -14,21 +14,24 @@ HORIZON_DAYS = 14
 RECENT_DAYS = 28
 
 
+def active_days(events: DataFrame) -> DataFrame:
+    """One row per user and date with an event: all that the model needs of the history."""
+    return events.select("user_id", event_date()).distinct()
+
+
 def predict_churn(
-    events: DataFrame, users: DataFrame, start: date, horizon_days: int = HORIZON_DAYS
+    user_days: DataFrame, users: DataFrame, start: date, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """For users active in the four weeks before ``start``, the chance of silence after it.
 
     The model is fitted to the same question asked one horizon earlier, and a week before that,
-    whose answers are known by ``start``. ``churned`` is what the events show really happened.
+    whose answers are known by ``start``. ``churned`` is what ``user_days`` shows really happened.
     """
     asked_on = [start - timedelta(days) for days in (0, horizon_days, horizon_days + 7)]
     age = F.datediff("asked_on", "event_date")
     past = age >= 1
     snapshots = materialize(
-        events.select("user_id", event_date())
-        .distinct()
-        .withColumn("asked_on", F.explode(F.array(*map(F.lit, asked_on))))
+        user_days.withColumn("asked_on", F.explode(F.array(*map(F.lit, asked_on))))
         .where(age.between(1 - horizon_days, RECENT_DAYS))
         .groupBy("user_id", "asked_on")
         .agg(

@@ -5,28 +5,28 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from listenlake.functions.measures import action_counts
 from listenlake.operators.dimensions import with_song
-from listenlake.operators.events import event_date, plays_of
-from listenlake.sources.workspace import materialize
+from listenlake.operators.events import event_date
 
 # A day's plays count half as much toward a genre's share after this many days.
 SHARE_HALF_LIFE_DAYS = 7
 
 
-def forecast_genre_plays(
-    events: DataFrame, songs: DataFrame, start: date, history_weeks: int = 8
-) -> DataFrame:
+def daily_genre_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """The ``plays`` of each date and genre that has events, songs without a genre included."""
+    described = with_song(events, songs, "genre")
+    return described.groupBy("genre", event_date()).agg(*action_counts("play"))
+
+
+def forecast_genre_plays(genre_days: DataFrame, start: date, history_weeks: int = 8) -> DataFrame:
     """Forecast the seven days from ``start``, beside what happened then and a week before.
 
     The forecast is the service's recent level, times the weekday's factor, times the genre's
     recent share. Level and factors are medians, so a holiday or an outage does not carry over.
+    ``genre_days`` is scanned several times, so it should be a stored ``daily_genre_plays``.
     """
-    daily = materialize(
-        with_song(plays_of(events), songs.dropna(subset=["genre"]), "genre", how="inner")
-        .groupBy("genre", event_date())
-        .agg(F.count("*").alias("plays")),
-        "genre-days",
-    )
+    daily = genre_days.where(F.col("genre").isNotNull() & (F.col("plays") > 0))
     history = daily.where(F.col("event_date") < F.lit(start))
     fading = F.pow(0.5, F.datediff(F.lit(start), "event_date") / SHARE_HALF_LIFE_DAYS)
     recent_plays = F.sum(F.col("plays") * fading)
@@ -57,9 +57,10 @@ def _expected_totals(history: DataFrame, start: date, weeks: int) -> DataFrame:
     days = history.agg(F.sequence(first, F.lit(start - timedelta(1))).alias("days"))
     weeks_ago = F.floor((F.datediff(F.lit(start), "event_date") - 1) / 7)
     week_mean = F.avg("plays").over(Window.partitionBy("weeks_ago"))
+    totals = history.groupBy("event_date").agg(F.sum("plays").alias("plays"))
     by_weekday = (
         days.select(F.explode("days").alias("event_date"))
-        .join(history.groupBy("event_date").agg(F.sum("plays").alias("plays")), "event_date", "left")
+        .join(totals, "event_date", "left")
         .fillna({"plays": 0})
         .withColumn("weeks_ago", weeks_ago)
         .withColumn("relative", F.try_divide("plays", week_mean))

@@ -19,10 +19,10 @@ def before(day: date, time: str = "event_ts") -> Column:
     return F.col(time) < F.lit(day).cast("timestamp_ntz")
 
 
-def hold_out(events: DataFrame, days: int) -> tuple[DataFrame, date]:
-    """Store the events for repeated use, and find the first of their last ``days`` dates."""
-    events, found = materialize_measured(events, "events", last=F.to_date(F.max("event_ts")))
-    return events, (found["last"] or date(1970, 1, 1)) - timedelta(days - 1)
+def hold_out(history: DataFrame, days: int, time: str = "event_ts") -> tuple[DataFrame, date]:
+    """Store events, or a summary of them, and find the first of their last ``days`` dates."""
+    history, found = materialize_measured(history, "history", last=F.to_date(F.max(time)))
+    return history, (found["last"] or date(1970, 1, 1)) - timedelta(days - 1)
 
 
 def predict_probability(

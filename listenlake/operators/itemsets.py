@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.operators.joins import lookup
+from listenlake.session import shuffle_partitions
 from listenlake.sources.workspace import materialize, materialize_measured
 
 # Baskets with more frequent items than this are long; the longest few propose no candidates.
@@ -13,7 +14,9 @@ LONG_ABOVE = 200
 MAX_SET_ASIDE = 1_000
 
 
-def frequent_itemsets(members: DataFrame, min_count: int, long_above: int = LONG_ABOVE) -> DataFrame:
+def frequent_itemsets(
+    members: DataFrame, min_count: int, long_above: int = LONG_ABOVE
+) -> DataFrame:
     """Every set of two or more items that is in at least ``min_count`` baskets.
 
     ``members`` holds distinct ``(basket, item)`` rows. The result has the sorted ``items`` and
@@ -44,20 +47,25 @@ def _mine(members: DataFrame, min_count: int) -> DataFrame:
     """Grow sets by one item at a time, inside the baskets that hold them.
 
     A row says that a basket holds the frequent set ``prefix + item``. Two such sets with the same
-    prefix make a candidate of the next level.
+    prefix make a candidate of the next level. The ``endings`` of one prefix are distinct frequent
+    items, of which there cannot be more than the rows of ``members`` divided by ``min_count``.
     """
     occurrences = members.withColumn("prefix", F.slice(F.array("item"), 1, 0))
+    later_endings = F.slice("endings", F.col("index") + 2, F.size("endings"))
     levels = []
     while True:
-        candidates = (
-            occurrences.groupBy("basket", "prefix")
+        branches = materialize(
+            # Pairing multiplies the rows, so they are spread over all tasks however few they are.
+            occurrences.repartition(shuffle_partitions(members.sparkSession), "basket", "prefix")
+            .groupBy("basket", "prefix")
             .agg(F.sort_array(F.collect_list("item")).alias("endings"))
-            .select("*", F.posexplode("endings").alias("index", "first"))
-            .select(
-                "basket",
-                F.concat("prefix", F.array("first")).alias("prefix"),
-                F.explode(F.slice("endings", F.col("index") + 2, F.size("endings"))).alias("item"),
-            )
+            .where(F.size("endings") > 1),
+            "branches",
+        )
+        candidates = branches.select("*", F.posexplode("endings").alias("index", "first")).select(
+            "basket",
+            F.concat("prefix", F.array("first")).alias("prefix"),
+            F.explode(later_endings).alias("item"),
         )
         frequent, found = materialize_measured(
             candidates.groupBy("prefix", "item")
@@ -70,9 +78,7 @@ def _mine(members: DataFrame, min_count: int) -> DataFrame:
         # A set of n items needs n frequent subsets on the level below.
         if found["sets"] < len(levels) + 2:
             break
-        occurrences = materialize(
-            lookup(candidates, frequent, ["prefix", "item"], "left_semi"), "occurrences"
-        )
+        occurrences = lookup(candidates, frequent, ["prefix", "item"], "left_semi")
     return reduce(DataFrame.unionByName, levels).select(
         F.concat("prefix", F.array("item")).alias("items"), "baskets"
     )

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from listenlake.functions.numbers import jaccard
 from listenlake.operators.joins import lookup
 from listenlake.operators.ranking import top_k
-from listenlake.sources.workspace import materialize, materialize_measured
+from listenlake.session import shuffle_partitions
+from listenlake.sources.workspace import materialize
 
 # Candidates of one token are compared in tiles of this many rows, each tile in a task of its own.
 TILE_ROWS = 1_000
 
-# A token with more ids than this is crowded: its ids are not paired one by one.
+# Only tokens with more ids than this can count as crowded, and only so many of them.
 CROWDED_ABOVE = 200
+MAX_CROWDED = 30
 
 
 def set_fingerprint(token: str = "token") -> Column:
@@ -42,9 +44,11 @@ def _candidates_by_token(rows: DataFrame, tile_rows: int) -> DataFrame:
     tiled = lookup(rows, large, "token").fillna({"tiles": 1})
     one_tile = F.pmod(F.xxhash64(member), F.col("tiles"))
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    return tiled.select("token", one_tile.alias("tile"), member.alias("a")).join(
-        tiled.select("token", every_tile.alias("tile"), member.alias("b")), ["token", "tile"]
-    )
+    # The join returns far more than it reads, so its tasks must not be merged by input size.
+    tasks = (shuffle_partitions(rows.sparkSession), "token", "tile")
+    left = tiled.select("token", one_tile.alias("tile"), member.alias("a")).repartition(*tasks)
+    right = tiled.select("token", every_tile.alias("tile"), member.alias("b")).repartition(*tasks)
+    return left.join(right.hint("merge"), ["token", "tile"])
 
 
 def similar_sets(
@@ -121,85 +125,108 @@ def nearest_sets(
 ) -> DataFrame:
     """Each id's ``k`` most similar partners among those sharing at least ``min_shared`` tokens.
 
-    Ties go to more shared tokens, then to the lesser id. Ordinary tokens cost at most
-    ``crowded_above`` pairs per input row. Crowded tokens are counted exactly too, but between
-    classes of ids that have the same crowded tokens, so one giant token is linear work.
+    Ties go to more shared tokens, then to the lesser id. ``members`` is scanned several times, so
+    it should be a stored table.
+
+    Ids meet through the ordinary tokens that they share. The few crowded tokens, which may hold
+    most of all ids, pair nobody. Each id carries them as a bit mask instead, from which their
+    share in any pair is counted exactly.
     """
-    members, found = materialize_measured(
-        _with_degree(members).select("id", "token", (F.col("degree") > crowded_above).alias("big")),
-        "members",
-        crowded=F.count_if("big"),
-    )
-    sizes = (
-        members.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
+    crowded = _crowded_tokens(members, crowded_above)
+    bits = [F.when(F.col("token") == token, 1 << n) for n, token in enumerate(crowded)]
+    bit = F.coalesce(*bits, F.lit(0))
+    profiles = materialize(
+        members.groupBy("id")
+        .agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"))
+        .where(F.col("size") >= min_shared),
+        "set-profiles",
     )
-    pairs = _shared_ordinary_tokens(members.where(~F.col("big")))
-    if found["crowded"]:
-        pairs = _add_crowded_tokens(pairs, members.where("big"), sizes, k, min_shared)
-    partner_sizes = sizes.toDF("partner", "partner_size")
+    partners = profiles.toDF("partner", "partner_size", "partner_mask")
+    pairs = _shared_tokens(members.where(bit == 0))
+    shared = F.col("shared")
+    if crowded:
+        shared += _mask_overlap()
+        pairs = (
+            _best_in_crowds(profiles, partners, len(crowded), k, min_shared)
+            .withColumn("shared", F.lit(0))
+            .unionByName(pairs)
+            .groupBy("id", "partner")
+            .agg(F.max("shared").alias("shared"))
+        )
     scored = (
-        pairs.where(F.col("shared") >= min_shared)
-        .transform(lookup, sizes, "id")
-        .transform(lookup, partner_sizes, "partner")
+        pairs.transform(lookup, profiles, "id", "inner")
+        .transform(lookup, partners, "partner", "inner")
+        .withColumn("shared", shared)
+        .where(F.col("shared") >= min_shared)
         .withColumn("similarity", jaccard(F.col("shared"), F.col("size"), F.col("partner_size")))
     )
     best = top_k(scored, ["id"], [F.desc("similarity"), F.desc("shared"), F.asc("partner")], k)
     return best.select("id", "position", "partner", "shared", "similarity")
 
 
-def _shared_ordinary_tokens(members: DataFrame) -> DataFrame:
-    later_ids = F.slice("ids", F.col("index") + 2, F.size("ids"))
+def _crowded_tokens(members: DataFrame, crowded_above: int) -> list:
+    """The largest tokens, as many of them as make the whole join cheapest.
+
+    An ordinary token costs the square of its ids. With n crowded tokens, each costs only the
+    square of the masks that contain it, but the number of masks doubles with every further one.
+    """
+    degrees = members.groupBy("token").agg(F.count("*").alias("degree"))
+    large = degrees.where(F.col("degree") > crowded_above)
+    largest = large.orderBy(F.desc("degree"), "token").take(MAX_CROWDED)
+
+    def cost(crowded: int) -> int:
+        by_masks = sum(min(row.degree, 2 ** (crowded - 1)) ** 2 for row in largest[:crowded])
+        return by_masks + sum(row.degree**2 for row in largest[crowded:])
+
+    return [row.token for row in largest[: min(range(len(largest) + 1), key=cost)]]
+
+
+def _shared_tokens(members: DataFrame) -> DataFrame:
+    """How many tokens each ``id`` has ``shared`` with each ``partner`` that it meets."""
     both_ways = F.array(
         F.struct(F.col("low").alias("id"), F.col("high").alias("partner")),
         F.struct(F.col("high").alias("id"), F.col("low").alias("partner")),
     )
     return (
-        members.groupBy("token")
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        .select("ids", F.posexplode("ids").alias("index", "low"))
-        .select("low", F.explode(later_ids).alias("high"))
-        .groupBy("low", "high")
+        _candidates_by_token(members, TILE_ROWS)
+        .where(F.col("a.id") < F.col("b.id"))
+        .groupBy(F.col("a.id").alias("low"), F.col("b.id").alias("high"))
         .agg(F.count("*").alias("shared"))
         .select(F.inline(both_ways), "shared")
     )
 
 
-def _add_crowded_tokens(
-    pairs: DataFrame, crowded: DataFrame, sizes: DataFrame, k: int, min_shared: int
+def _mask_overlap() -> Column:
+    return F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
+
+
+def _best_in_crowds(
+    profiles: DataFrame, partners: DataFrame, crowded: int, k: int, min_shared: int
 ) -> DataFrame:
-    classes = crowded.groupBy("id").agg(set_fingerprint().alias("kind"))
-    classes = materialize(classes.join(sizes, "id"), "classes")
-    own_class = classes.select("id", "kind")
-    partners = classes.select(
-        F.col("id").alias("partner"), F.col("kind").alias("partner_kind"), "size"
-    )
-    class_tokens = lookup(crowded, own_class, "id", "inner").select("token", "kind").distinct()
-    overlaps = materialize(
-        _candidates_by_token(materialize(class_tokens, "class-tokens"), TILE_ROWS)
-        .groupBy(F.col("a.kind").alias("kind"), F.col("b.kind").alias("partner_kind"))
-        .agg(F.count("*").alias("overlap")),
-        "overlaps",
+    """For each ``id``, every ``partner`` that can make its list by crowded tokens alone.
+
+    At equal overlap the smallest sets rank highest. So the first ``k`` of them suffice, plus one
+    because an id is not its own partner, and they are the same for all ids with one mask.
+    """
+    smallest = [F.asc("partner_size"), F.asc("partner")]
+    masks = (
+        profiles.select("mask")
+        .distinct()
+        .withColumn("token", F.explode(F.lit([1 << n for n in range(crowded)])))
+        .where(F.col("mask").bitwiseAND(F.col("token")) != 0)
     )
-    completed = (
-        pairs.transform(lookup, own_class, "id")
-        .transform(lookup, partners.drop("size"), "partner")
-        .transform(lookup, overlaps, ["kind", "partner_kind"])
-        .select("id", "partner", (F.col("shared") + F.zeroifnull("overlap")).alias("shared"))
+    overlaps = (
+        _candidates_by_token(masks, TILE_ROWS)
+        .select("a.mask", F.col("b.mask").alias("partner_mask"))
+        .withColumn("overlap", _mask_overlap())
+        .where(F.col("overlap") >= min_shared)
+        .distinct()
     )
-    # Of partners met through crowded tokens alone, at equal overlap the smallest sets rank
-    # highest. So the first k of them suffice, plus one because an id is not its own partner.
-    smallest = [F.asc("size"), F.asc("partner")]
-    leaders = top_k(partners, ["partner_kind"], smallest, k + 1).drop("position")
+    leaders = top_k(partners, ["partner_mask"], smallest, k + 1).drop("position")
     shortlist = (
-        lookup(overlaps.where(F.col("overlap") >= min_shared), leaders, "partner_kind", "inner")
-        .transform(top_k, ["kind", "overlap"], smallest, k + 1)
-        .select("kind", "partner", F.col("overlap").alias("shared"))
-    )
-    return (
-        lookup(own_class, shortlist, "kind", "inner")
-        .where(F.col("id") != F.col("partner"))
-        .drop("kind")
-        .unionByName(completed)
-        .groupBy("id", "partner")
-        .agg(F.max("shared").alias("shared"))
+        lookup(overlaps, leaders, "partner_mask", "inner")
+        .transform(top_k, ["mask", "overlap"], smallest, k + 1)
+        .select("mask", "partner")
     )
+    met = lookup(profiles, shortlist, "mask", "inner")
+    return met.where(F.col("id") != F.col("partner")).select("id", "partner")

@@ -23,8 +23,8 @@ def predict_skips(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who was predicted to stay away for the last two weeks, and who did."""
     inputs = Inputs(spark, data_dir)
-    events, start = hold_out(inputs.events, days=churn.HORIZON_DAYS)
-    return churn.predict_churn(events, inputs.users, start)
+    user_days, start = hold_out(churn.active_days(inputs.events), churn.HORIZON_DAYS, "event_date")
+    return churn.predict_churn(user_days, inputs.users, start)
 
 
 def cluster_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,9 @@ def infer_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_genre_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's forecast plays for the last week, beside the real ones."""
     inputs = Inputs(spark, data_dir)
-    events, start = hold_out(inputs.events, days=7)
-    return forecast.forecast_genre_plays(events, inputs.songs, start)
+    daily = forecast.daily_genre_plays(inputs.events, inputs.songs)
+    genre_days, start = hold_out(daily, days=7, time="event_date")
+    return forecast.forecast_genre_plays(genre_days, start)
 
 
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,9 @@ DEFAULT_BUCKETS = 16
 
 
 class Rewrite(NamedTuple):
-    """The partitions that a batch changes, and all rows that they hold afterwards."""
+    """All ``rows`` of the partitions that a batch changes, and those it may leave ``vacated``."""
 
-    partitions: Sequence
+    vacated: Sequence
     rows: DataFrame
 
 
@@ -44,6 +44,11 @@ class PartitionedTable:
         rows = read_parquet(self._spark, self._path, self._schema)
         return rows if partitions is None else rows.where(F.col(self._column).isin(*partitions))
 
+    def is_new(self) -> bool:
+        """Whether no row was ever stored, so that a batch has nothing to be merged with."""
+        names = Location(self._spark, self._path).children()
+        return not any(name.startswith(f"{self._column}=") for name in names)
+
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into."""
         return sorted(row[0] for row in rows.select(self._column).distinct().collect())
@@ -53,9 +58,10 @@ class PartitionedTable:
         self.recover()
         if batch in self.applied:
             return
-        partitions, rows = plan()
-        filled = self.partitions_of(write_parquet(rows, self._staged_rows))
-        emptied = sorted(map(str, set(partitions) - set(filled)))
+        vacated, rows = plan()
+        staged = write_parquet(rows, self._staged_rows)
+        filled = self.partitions_of(staged) if vacated else []
+        emptied = sorted(map(str, set(vacated) - set(filled)))
         self._staged_note.write_text(json.dumps({"batch": batch, "emptied": emptied}))
         self._publish(batch, emptied)
 
@@ -104,8 +110,9 @@ class KeyedTable:
         """Add ``rows``; ``reduce`` turns stored and new rows together into one row per key."""
 
         def plan() -> Rewrite:
-            buckets = self._table.partitions_of(rows.withColumn("bucket", self._bucket))
+            touched = rows.withColumn("bucket", self._bucket)
+            buckets = [] if self._table.is_new() else self._table.partitions_of(touched)
             merged = reduce(self._table.read(buckets).drop("bucket").unionByName(rows))
-            return Rewrite(buckets, merged.withColumn("bucket", self._bucket))
+            return Rewrite(vacated=[], rows=merged.withColumn("bucket", self._bucket))
 
         self._table.apply(batch, plan)

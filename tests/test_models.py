@@ -160,10 +160,14 @@ def test_predictions_ignore_what_happens_after_their_start(spark, odd_dir):
     events, songs, users = inputs.events, inputs.songs, inputs.users
     past = events.where(before(start))
     no_later_skips = events.where(before(start) | (F.col("action") != "skip"))
+
+    def forecast_from(history):
+        return forecast.forecast_genre_plays(forecast.daily_genre_plays(history, songs), start)
+
     for predict, altered, outcome in (
         (lambda e: skips.predict_skips(e, songs, users, start), no_later_skips, "skipped"),
-        (lambda e: churn.predict_churn(e, users, start), past, "churned"),
-        (lambda e: forecast.forecast_genre_plays(e, songs, start), past, "actual_plays"),
+        (lambda e: churn.predict_churn(churn.active_days(e), users, start), past, "churned"),
+        (forecast_from, past, "actual_plays"),
     ):
         assert_same_rows(predict(altered).drop(outcome), predict(events).drop(outcome))
 
