@@ -8,20 +8,27 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
-from listenlake.jobs import star_schema
+from pyspark.sql import DataFrame
+
+from listenlake.jobs import compaction, star_schema
+from listenlake.jobs.deliveries import DeliveredTable
 from listenlake.jobs.incremental import SessionStore
-from listenlake.jobs.loads import run_batch_etl
-from listenlake.operators.entities import ENTITIES
+from listenlake.jobs.loads import CsvSource, run_batch_etl
+from listenlake.operators.entities import ARTIST, ENTITIES, SONG
+from listenlake.operators.events import standardize_events
 from listenlake.plans.index import all_queries
 from listenlake.plans.inputs import Inputs
 from listenlake.session import build_session
 from listenlake.sources.files import read_parquet, write_parquet
 from listenlake.sources.tables import SCHEMAS
 from listenlake.sources.warehouse import Warehouse, open_warehouse
-from listenlake.streaming.jobs import route_topics
+from listenlake.streaming import jobs as stream_jobs
 from listenlake.streaming.messages import TOPICS
-from listenlake.streaming.sinks import Run
+from listenlake.streaming.sinks import Run, stream_to_parquet
 from listenlake.streaming.sources import read_kafka, tail_parquet
+from listenlake.streaming.views import VIEWS
+
+_UPDATED_ENTITIES = {entity.plural: entity for entity in (ARTIST, SONG)}
 
 log = logging.getLogger(__name__)
 
@@ -45,19 +52,35 @@ def run_query(args: argparse.Namespace) -> None:
 
 def load_exports(args: argparse.Namespace) -> None:
     """Load artist, song and user CSV exports into a warehouse."""
-    sources = {entity: path for entity in ENTITIES if (path := getattr(args, entity.plural))}
+    paths = {entity: getattr(args, entity.plural) for entity in ENTITIES}
+    sources = {
+        entity: CsvSource(path, multi_line=args.multi_line)
+        for entity, path in paths.items()
+        if path
+    }
     if not sources:
         raise SystemExit("name at least one of --artists, --songs and --users")
     run_id = args.run_id or uuid.uuid4().hex
     log.info("to resume this run, pass --run-id %s", run_id)
-    run_batch_etl(
+    account = run_batch_etl(
         build_session(),
         sources,
         args.stage,
         _warehouse(args),
         run_id,
+        stop_after=args.stop_after,
         fail_on_empty=args.fail_on_empty,
-    ).show(truncate=False)
+    )
+    if account is not None:
+        account.show(truncate=False)
+
+
+def load_deliveries(args: argparse.Namespace) -> None:
+    """Upsert one batch of delivered CSV lines, quarantining the bad ones."""
+    spark = build_session()
+    lines = read_parquet(spark, args.lines, SCHEMAS["csv_lines"])
+    for entity in ENTITIES:
+        DeliveredTable(spark, entity, args.store).load(args.batch.isoformat(), lines)
 
 
 def publish_star(args: argparse.Namespace) -> None:
@@ -75,14 +98,48 @@ def merge_activity(args: argparse.Namespace) -> None:
     SessionStore(spark, args.store).apply(args.batch, batch)
 
 
+def compact_activity(args: argparse.Namespace) -> None:
+    """Rewrite a folder of many small activity files into few files per event date."""
+    landed = read_parquet(build_session(), args.activity, SCHEMAS["user_activity"])
+    compacted = compaction.compact_by_event_date(
+        landed, args.activity, args.out, args.file_mb * 2**20
+    )
+    compaction.describe_partitions(compacted).orderBy("event_date").show(truncate=False)
+
+
 def route_messages(args: argparse.Namespace) -> None:
     """Split broker messages into a typed Parquet sink per topic and dead letters."""
+    stream_jobs.route_topics(_messages(args), args.out, _run(args)).awaitTermination()
+
+
+def upsert_metadata(args: argparse.Namespace) -> None:
+    """Keep the artist or song table current from the updates among broker messages."""
+    entity = _UPDATED_ENTITIES[args.entity]
+    stream_jobs.stream_metadata(_messages(args), entity, args.out, _run(args)).awaitTermination()
+
+
+def follow_activity(args: argparse.Namespace) -> None:
+    """Keep a live result current from a folder in which activity files appear."""
     spark = build_session()
-    if args.kafka:
-        messages = read_kafka(spark, args.kafka, [topic.name for topic in TOPICS])
+    raw = tail_parquet(spark, args.activity, SCHEMAS["user_activity"])
+    if args.result == "sessions":
+        query = stream_jobs.summarize_sessions(spark, args.activity, args.out, _run(args))
+    elif args.result == "user_state":
+        table = stream_jobs.UserStateTable(spark, args.out)
+        query = table.follow(standardize_events(raw), _run(args))
     else:
-        messages = tail_parquet(spark, args.messages, SCHEMAS["topic_messages"])
-    route_topics(messages, args.out, Run(args.checkpoint, args.every)).awaitTermination()
+        query = stream_to_parquet(VIEWS[args.result](raw), args.out, _run(args))
+    query.awaitTermination()
+
+
+def _messages(args: argparse.Namespace) -> DataFrame:
+    if args.kafka:
+        return read_kafka(build_session(), args.kafka, [topic.name for topic in TOPICS])
+    return tail_parquet(build_session(), args.messages, SCHEMAS["topic_messages"])
+
+
+def _run(args: argparse.Namespace) -> Run:
+    return Run(args.checkpoint, args.every)
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
@@ -95,15 +152,27 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name, action, *parents) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=action.__doc__, parents=parents)
+        sub = commands.add_parser(
+            name, help=action.__doc__, description=action.__doc__, parents=parents
+        )
         sub.set_defaults(action=action)
         return sub
 
-    data = argparse.ArgumentParser(add_help=False)
+    data, activity, warehouse, batch, messages, stream = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    )
     data.add_argument("--data", required=True, help="the folder of the input tables")
-    warehouse = argparse.ArgumentParser(add_help=False)
+    activity.add_argument("--activity", required=True, help="Parquet files of raw activity")
     warehouse.add_argument("--warehouse", required=True, help="a folder or a jdbc: URL")
     warehouse.add_argument("--jdbc-properties", type=Path, help="JSON file with login and options")
+    batch.add_argument("--batch", required=True, type=date.fromisoformat, help="the batch's date")
+    batch.add_argument("--store", required=True, help="the folder of the stored tables")
+    source = messages.add_mutually_exclusive_group(required=True)
+    source.add_argument("--messages", help="a folder in which Parquet files of messages appear")
+    source.add_argument("--kafka", help="bootstrap servers")
+    stream.add_argument("--out", required=True, help="the folder of the output")
+    stream.add_argument("--checkpoint", required=True, help="a folder for this job alone")
+    stream.add_argument("--every", help="keep running at this pace, such as '1 minute'")
 
     command("list", list_queries)
 
@@ -115,25 +184,31 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", load_exports, warehouse)
     for entity in ENTITIES:
         load.add_argument(f"--{entity.plural}", metavar="CSV")
+    load.add_argument("--multi-line", action="store_true", help="allow line breaks inside quotes")
     load.add_argument("--stage", required=True, help="the folder for staged and cleaned tables")
     load.add_argument("--run-id", help="resume the run with this id")
+    load.add_argument("--stop-after", metavar="STEP", help="pause after, say, songs.transform")
     load.add_argument("--fail-on-empty", action="store_true", help="never load an empty table")
 
-    star = command("star", publish_star, data, warehouse)
-    star.add_argument("--fact", required=True, help="the folder of the partitioned fact table")
-
-    merge = command("merge", merge_activity)
-    merge.add_argument("--activity", required=True, help="Parquet files of raw activity")
-    merge.add_argument("--batch", required=True, type=date.fromisoformat, help="the batch's date")
-    merge.add_argument("--store", required=True, help="the folder of the two tables")
-
-    route = command("route", route_messages)
-    source = route.add_mutually_exclusive_group(required=True)
-    source.add_argument("--messages", help="a folder in which Parquet files of messages appear")
-    source.add_argument("--kafka", help="bootstrap servers")
-    route.add_argument("--out", required=True)
-    route.add_argument("--checkpoint", required=True)
-    route.add_argument("--every", help="keep running at this pace, such as '1 minute'")
+    command("deliver", load_deliveries, batch).add_argument(
+        "--lines", required=True, help="Parquet files of delivered lines"
+    )
+    command("star", publish_star, data, warehouse).add_argument(
+        "--fact", required=True, help="the folder of the partitioned fact table"
+    )
+    command("merge", merge_activity, activity, batch)
+
+    compact = command("compact", compact_activity, activity)
+    compact.add_argument("--out", required=True, help="replace this folder with the result")
+    compact.add_argument("--file-mb", type=int, default=compaction.TARGET_FILE_BYTES // 2**20)
+
+    command("route", route_messages, messages, stream)
+    command("upsert", upsert_metadata, messages, stream).add_argument(
+        "entity", choices=_UPDATED_ENTITIES
+    )
+    command("follow", follow_activity, activity, stream).add_argument(
+        "result", choices=[*VIEWS, "sessions", "user_state"]
+    )
     return parser
 
 

@@ -35,3 +35,11 @@ def value_with_most(value: str, count: str) -> Column:
 def names_of_true(flags: Mapping[str, Column]) -> Column:
     """The names of the flags that hold, in the given order, joined by commas."""
     return F.concat_ws(",", *[F.when(flag, name) for name, flag in flags.items()])
+
+
+def once(value: ColumnOrName) -> Column:
+    """``value`` as a generated column, below which Spark pushes no filter on it.
+
+    A pushed filter carries its own copy of the expression, which doubles the cost of a slow one.
+    """
+    return F.explode(F.array(value))

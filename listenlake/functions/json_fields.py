@@ -43,6 +43,23 @@ def json_object(text: Column, fields: Mapping[str, JsonType]) -> Column:
     return F.get(F.get(whole, 0), 0)
 
 
+def json_members(text: Column) -> Column:
+    """A map of all top-level fields as variants; null unless ``text`` is one whole object."""
+    members = F.try_parse_json(text).try_cast("map<string, variant>")
+    return F.when(json_object(text, {}).isNotNull(), members)
+
+
+def json_kind(variant: Column) -> Column:
+    """One of integer (within 64 bits), number, string, boolean, object, array and null."""
+    kind = F.lower(F.regexp_extract(F.schema_of_variant(variant), r"\A[A-Z]+", 0))
+    return (
+        F.when(kind == "bigint", "integer")
+        .when(kind.isin("decimal", "double"), "number")
+        .when(kind != "void", kind)
+        .otherwise("null")
+    )
+
+
 def _only_string(variant: Column) -> Column:
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 

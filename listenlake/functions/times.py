@@ -33,9 +33,9 @@ def length_in_micros(length: str) -> Column:
     return micros_between(_epoch(), _epoch() + interval(length))
 
 
-def epoch_seconds(utc: ColumnOrName) -> Column:
-    """The whole seconds from the start of 1970 to a zone-less UTC timestamp."""
-    return (as_column(utc) - _epoch()).cast("long")
+def epoch_hours(utc: ColumnOrName) -> Column:
+    """The number of the hour that a zone-less UTC timestamp lies in, from the start of 1970."""
+    return F.unix_date(F.to_date(utc)).cast("long") * 24 + F.hour(utc)
 
 
 def to_instant(utc: ColumnOrName) -> Column:

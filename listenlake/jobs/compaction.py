@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from listenlake.operators.events import event_date
 from listenlake.session import overridden
-from listenlake.sources.files import write_parquet
+from listenlake.sources.files import read_parquet, write_parquet, write_partitions
 from listenlake.sources.storage import Location
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -18,7 +18,8 @@ class CompactionError(RuntimeError):
 def land_by_arrival(raw: DataFrame, path: str) -> DataFrame:
     """Store raw activity unchanged, one folder per UTC date of arrival."""
     dated = raw.withColumn("received_date", F.to_date("received_at"))
-    return write_parquet(dated, path, "received_date")
+    write_partitions(dated, path, "received_date", "static")
+    return read_parquet(raw.sparkSession, path, dated.schema)
 
 
 def compact_by_event_date(
@@ -48,13 +49,20 @@ def compact_by_event_date(
 
 def describe_partitions(compacted: DataFrame) -> DataFrame:
     """Per event date of a compacted table: its rows, events, days of arrival and files."""
+    deliveries = compacted.groupBy(
+        "event_date",
+        F.to_date("received_at").alias("received_date"),
+        F.col("_metadata.file_path").alias("file"),
+    ).agg(F.count("*").alias("rows"), F.max("received_at").alias("received_at"))
+    # Counted apart, as several distinct counts in one aggregate would multiply every row.
+    events = compacted.groupBy("event_date").agg(F.count_distinct("event_id").alias("events"))
     return (
-        compacted.withColumn("file", F.xxhash64("_metadata.file_path"))
+        deliveries.unionByName(events, allowMissingColumns=True)
         .groupBy("event_date")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("event_id").alias("distinct_events"),
-            F.count_distinct(F.to_date("received_at")).alias("arrival_days"),
+            F.sum("rows").alias("row_count"),
+            F.max("events").alias("distinct_events"),
+            F.count_distinct("received_date").alias("arrival_days"),
             F.max("received_at").alias("last_received"),
             F.count_distinct("file").alias("file_count"),
         )

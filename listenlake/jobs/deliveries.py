@@ -1,13 +1,19 @@
 """Loading line-by-line CSV deliveries, and keeping the rows that validation turns away."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from listenlake.operators.cleaning import length_category
-from listenlake.operators.deliveries import ORIGIN, judged_lines, latest_deliveries, user_lines
-from listenlake.operators.entities import SONG, Entity
+from listenlake.operators.deliveries import (
+    accepted_lines,
+    judged_lines,
+    latest_deliveries,
+    rejected_lines,
+    user_lines,
+)
+from listenlake.operators.entities import Entity
 from listenlake.operators.quality import rejected_rows
-from listenlake.sources.batch_tables import DEFAULT_BUCKETS, KeyedTable
+from listenlake.sources.batch_tables import KeyedTable
 from listenlake.sources.files import write_parquet
 from listenlake.sources.workspace import materialize
 
@@ -22,28 +28,22 @@ def stage_user_deliveries(lines: DataFrame, path: str) -> DataFrame:
     return write_parquet(user_lines(lines), path)
 
 
-def accepted_song_lines(judged: DataFrame) -> DataFrame:
-    """The songs among judged lines that were not rejected."""
-    return length_category(judged.where(F.col("reason").isNull())).drop("line_text", "reason")
-
-
-class DeliveredSongs:
-    """The song table that deliveries build up, with a quarantine for their bad lines."""
+class DeliveredTable:
+    """The artists, songs or users that deliveries build up, with a quarantine for bad lines."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
-        schema = f"{SONG.schema}, file_name string, line_no bigint"
-        self._table = KeyedTable(spark, f"{folder}/songs", schema, SONG.key, buckets)
-        self.quarantine_path = f"{folder}/quarantine"
+    def __init__(self, spark: SparkSession, entity: Entity, folder: str):
+        schema = f"{entity.schema}, file_name string, line_no bigint"
+        latest = partial(latest_deliveries, entity=entity)
+        self._entity = entity
+        self._table = KeyedTable(spark, f"{folder}/{entity.plural}", schema, latest)
+        self.quarantine_path = f"{folder}/quarantine/{entity.plural}"
 
     def load(self, batch: str, lines: DataFrame) -> None:
-        """Upsert the song files among ``lines``. Later files win, in whatever order they come."""
-        judged = materialize(judged_lines(lines, SONG), "song-lines")
-        rejected = judged.where(F.col("reason").isNotNull()).select(*ORIGIN, "line_text", "reason")
-        write_parquet(rejected, f"{self.quarantine_path}/batch={batch}")
-        self._table.upsert(
-            batch, accepted_song_lines(judged), lambda rows: latest_deliveries(rows, SONG)
-        )
+        """Upsert the entity's files among ``lines``. Later files win, in any order of loading."""
+        judged = materialize(judged_lines(lines, self._entity), "judged-lines")
+        write_parquet(rejected_lines(judged), f"{self.quarantine_path}/batch={batch}")
+        self._table.upsert(batch, accepted_lines(judged))
 
     def read(self) -> DataFrame:
-        """One row per song, with the file and line that it came from."""
+        """One row per id, with the file and line that it came from."""
         return self._table.read()

@@ -1,8 +1,9 @@
 """Event and session tables that absorb activity batch by batch, however late it is."""
 
+import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.functions.columns import least_row
@@ -21,58 +22,78 @@ from listenlake.operators.sessions import (
     session_spans,
     with_slice,
 )
-from listenlake.sources.batch_tables import PartitionedTable, Rewrite
-from listenlake.sources.tables import EVENT_SCHEMA
+from listenlake.sources.batch_tables import Change, PartitionedTable
+from listenlake.sources.files import (
+    in_few_files,
+    partition_folders,
+    read_parquet,
+    write_partitions,
+)
+from listenlake.sources.tables import EVENT_SCHEMA, SCHEMAS
 from listenlake.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
+
+def land_batches(raw: DataFrame, batch: Column, path: str) -> None:
+    """Replace ``path`` with raw activity in one folder ``batch=<date>`` per batch."""
+    write_partitions(raw.withColumn("batch", batch), path, "batch", "static")
+
 
 class EventStore:
     """Deduplicated events by date, with the first and the last batch that delivered each."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{EVENT_SCHEMA}, first_batch date, last_batch date, event_date date"
+        self._spark = spark
         self.table = PartitionedTable(spark, path, schema, "event_date")
 
     def read(self) -> DataFrame:
         """All stored events."""
         return self.table.read().select(*EVENT_COLUMNS, "event_date", "first_batch", "last_batch")
 
+    def catch_up(self, landed_path: str, at_most: int | None = None) -> list[date]:
+        """Merge the landed batches that are not finished yet, oldest first, and name them."""
+        folders = partition_folders(self._spark, landed_path, "batch")
+        landed = {folder.removeprefix("batch=") for folder in folders}
+        pending = sorted(map(date.fromisoformat, landed - set(self.table.applied.steps())))
+        for batch in pending[:at_most]:
+            log.info("merging batch %s", batch)
+            path = f"{landed_path}/batch={batch}"
+            self.merge(batch, read_parquet(self._spark, path, SCHEMAS["user_activity"]))
+        return pending[:at_most]
+
     def merge(self, batch: date, raw: DataFrame) -> None:
-        """Merge a batch of raw activity, rewriting only the dates that it affects."""
+        """Merge a batch of raw activity, unless it was merged before.
+
+        New events are added to their dates, however old. Only a date that already holds one of
+        the batch's events is rewritten.
+        """
         self.table.apply(batch.isoformat(), lambda: self._merged(batch, raw))
 
-    def _merged(self, batch: date, raw: DataFrame) -> Rewrite:
+    def _merged(self, batch: date, raw: DataFrame) -> Change:
         stamps = {"first_batch": F.lit(batch), "last_batch": F.lit(batch)}
-        if self.table.is_new():
-            return Rewrite([], clean_activity(raw).withColumns(stamps).select("*", event_date()))
         incoming = standardize_events(raw).select(*EVENT_COLUMNS).withColumns(stamps)
-        upserts = materialize(self._upserts(incoming), "event-upserts")
-        moves = upserts.select("stored_date", "event_date").distinct().collect()
-        sources = {move.stored_date for move in moves} - {None}
-        targets = {move.event_date for move in moves}
-        replaced = upserts.where(F.col("stored_date").isNotNull())
-        kept = self.table.read(sorted(sources | targets)).join(replaced, "event_id", "left_anti")
-        return Rewrite(sorted(sources - targets), kept.unionByName(upserts.drop("stored_date")))
-
-    def _upserts(self, incoming: DataFrame) -> DataFrame:
-        """The final row of each event in the batch, and the date that it was stored under."""
-        # A retry may come at any time, so the ids of the whole history are searched for it.
-        redelivered = self.table.read().join(
-            incoming.select("event_id").distinct(), "event_id", "left_semi"
-        )
-        return (
-            redelivered.withColumnRenamed("event_date", "stored_date")
-            .unionByName(incoming, allowMissingColumns=True)
+        dates = [] if self.table.is_new() else self._dates_holding(incoming)
+        merged = (
+            self.table.read(dates)
+            .drop("event_date")
+            .unionByName(incoming)
             .groupBy("event_id")
             .agg(
                 least_row(EVENT_ATTRIBUTES).alias("event"),
                 F.min("first_batch").alias("first_batch"),
                 F.max("last_batch").alias("last_batch"),
-                F.max("stored_date").alias("stored_date"),
             )
             .select("*", "event.*")
-            .select(*EVENT_COLUMNS, "first_batch", "last_batch", event_date(), "stored_date")
+            .select(*incoming.columns, event_date())
         )
+        return Change(in_few_files(merged, "event_date"), dates)
+
+    def _dates_holding(self, events: DataFrame) -> list[date]:
+        # A retry may carry any time, so the id column of the whole history is searched for it.
+        ids = events.select("event_id").distinct()
+        return self.table.partitions_of(self.table.read().join(ids, "event_id", "left_semi"))
 
 
 class SessionStore:
@@ -117,30 +138,39 @@ class SessionStore:
         unfinished = set(self.table.applied.steps()) - set(self.events.table.applied.steps())
         if unfinished - {batch.isoformat()}:
             raise RuntimeError(f"batch {min(unfinished)} was interrupted; apply it again first")
-        self.table.apply(batch.isoformat(), lambda: self._repaired(batch, raw))
-        self.events.merge(batch, raw)
+        if self.table.is_new():
+            self.events.merge(batch, raw)
+            self.table.apply(batch.isoformat(), lambda: self._from_scratch(batch))
+        else:
+            # The repair compares the batch with the events as they were before it.
+            self.table.apply(batch.isoformat(), lambda: self._repaired(batch, raw))
+            self.events.merge(batch, raw)
 
-    def _repaired(self, batch: date, raw: DataFrame) -> Rewrite:
+    @staticmethod
+    def _stamped(sessions: DataFrame, batch: date) -> DataFrame:
         stamps = {"batch": F.lit(batch), "start_date": F.to_date("session_start")}
-        if not self.table.applied.steps():
-            first = session_spans(clean_activity(raw), self._gap).select(
-                *self._SPAN, F.lit(0).cast("long").alias("replaces"), F.lit("new").alias("status")
-            )
-            return Rewrite([], first.withColumns(stamps))
+        return sessions.withColumns(stamps)
+
+    def _from_scratch(self, batch: date) -> Change:
+        sessions = session_spans(self.events.read(), self._gap).select(
+            *self._SPAN, F.lit(0).cast("long").alias("replaces"), F.lit("new").alias("status")
+        )
+        return Change(in_few_files(self._stamped(sessions, batch), "start_date"))
+
+    def _repaired(self, batch: date, raw: DataFrame) -> Change:
         changes = materialize(self._event_changes(raw), "event-changes")
         outdated = materialize(self._sessions_near(changes), "outdated-sessions")
-        rebuilt = self._compared(self._rebuilt(outdated, changes), outdated).withColumns(stamps)
-        rebuilt = materialize(rebuilt, "rebuilt-sessions")
-        dates = self.table.partitions_of(rebuilt.unionByName(outdated, allowMissingColumns=True))
+        rebuilt = self._stamped(self._compared(self._rebuilt(outdated, changes), outdated), batch)
+        dates = self.table.partitions_of(outdated)
         kept = self.table.read(dates).join(outdated, ["user_id", "session_start"], "left_anti")
-        return Rewrite(dates, kept.unionByName(rebuilt))
+        return Change(in_few_files(kept.unionByName(rebuilt), "start_date"), dates)
 
     def _event_changes(self, raw: DataFrame) -> DataFrame:
         """The instants at which a user gains an event (weight 1) or loses one (weight -1)."""
         place = F.struct("event_ts", "user_id")
         new, old = F.col("new"), F.col("old")
 
-        def change(side, weight: int):
+        def change(side: Column, weight: int) -> Column:
             return F.struct(side["user_id"], side["event_ts"], F.lit(weight))
 
         return (

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from listenlake.functions.columns import named
+from listenlake.functions.columns import named, once
 from listenlake.functions.numbers import whole_number
 from listenlake.functions.text import COUNTRY_ALIASES, OTHER_COUNTRY, market
 from listenlake.operators.ranking import keep_first
@@ -152,23 +152,25 @@ def dedup_songs(df: DataFrame) -> DataFrame:
 
 
 def standardize_songs(raw: DataFrame) -> DataFrame:
-    """Clean the values of every song row, dropping none."""
+    """Clean the values of every song row and add its length class, dropping none."""
     return (
         raw.transform(title_case, ["song_title", "genre"])
         .transform(scrub_song_title)
         .transform(coerce_int, ["song_id", "artist_id"], "bigint")
         .transform(coerce_int, ["duration_sec"])
+        .withColumn("song_title", once("song_title"))
+        .withColumn("duration_sec", once("duration_sec"))
+        .transform(length_category)
     )
 
 
 def accepted_songs(raw: DataFrame) -> DataFrame:
-    """The standardized song rows that pass validation, with length classes, repeats included."""
+    """The standardized song rows that pass validation, repeats included."""
     return (
         standardize_songs(raw)
         .transform(valid_duration)
         .transform(valid_title)
         .transform(valid_song_artist)
-        .transform(length_category)
     )
 
 
@@ -225,16 +227,17 @@ def age_segment(df: DataFrame) -> DataFrame:
 
 
 def standardize_users(raw: DataFrame) -> DataFrame:
-    """Clean the values of every user row, dropping none."""
+    """Clean the values of every user row and add its age segment, dropping none."""
     return (
         raw.transform(split_name)
         .transform(default_last_name)
         .transform(capitalize_name_parts)
         .transform(upper_country)
         .transform(fill_country)
+        .transform(age_segment)
     )
 
 
 def clean_users(raw: DataFrame) -> DataFrame:
-    """The user table: every row with a plausible age, in its segment. Repeats stay."""
-    return standardize_users(raw).transform(valid_age).transform(age_segment)
+    """The user table: every standardized row with a plausible age. Repeats stay."""
+    return valid_age(standardize_users(raw))

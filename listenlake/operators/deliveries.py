@@ -7,8 +7,9 @@ and files without a header are skipped.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField, StructType
 
-from listenlake.functions.columns import names_of_true
+from listenlake.functions.columns import names_of_true, once
 from listenlake.functions.csv_fields import TYPE_LADDER, field_named, narrowest_type, split_fields
 from listenlake.functions.numbers import whole_number
 from listenlake.operators.entities import USER, Entity
@@ -18,11 +19,6 @@ from listenlake.operators.ranking import keep_first
 ORIGIN = ("file_name", "line_no")
 
 
-def _fields_once() -> Column:
-    # Through a generator, so that filters further up do not each split the line again.
-    return F.explode(F.array(split_fields("line_text")))
-
-
 def _headers(lines: DataFrame, entity: Entity | None = None) -> DataFrame:
     first = lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
     if entity is not None:
@@ -35,7 +31,7 @@ def parse_lines(lines: DataFrame, entity: Entity | None = None) -> DataFrame:
     data = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
     return (
         lookup(data, _headers(lines, entity), "file_name", "inner")
-        .select(*ORIGIN, "line_text", "header", _fields_once().alias("fields"))
+        .select(*ORIGIN, "line_text", "header", once(split_fields("line_text")).alias("fields"))
         .withColumn("ragged", F.size("fields") != F.size("header"))
     )
 
@@ -44,6 +40,12 @@ def _field(name: str) -> Column:
     return field_named("header", "fields", name)
 
 
+def _typed_field(column: StructField) -> Column:
+    if isinstance(column.dataType, IntegralType):
+        return whole_number(_field(column.name), column.dataType.simpleString())
+    return _field(column.name)
+
+
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """One row per file and column with the narrowest type that fits all its whole lines."""
     observed = (
@@ -91,7 +93,8 @@ def user_lines(lines: DataFrame) -> DataFrame:
 
 def judged_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     """The entity's lines with standardized values and a ``reason``, null for accepted ones."""
-    values = [_field(name).alias(name) for name in (entity.key, *entity.attributes)]
+    declared = StructType.fromDDL(entity.schema)
+    values = [_typed_field(declared[name]).alias(name) for name in (entity.key, *entity.attributes)]
     rows = entity.standardize(
         parse_lines(lines, entity).select(*values, *ORIGIN, "line_text", "ragged")
     )
@@ -104,6 +107,24 @@ def judged_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     return rows.withColumn("reason", reason).drop("ragged")
 
 
+def accepted_lines(judged: DataFrame) -> DataFrame:
+    """The records of the judged lines that were not rejected, with their file and line number."""
+    return judged.where(F.col("reason").isNull()).drop("line_text", "reason")
+
+
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """The other judged lines as they were delivered, with their ``reason``."""
+    return judged.where(F.col("reason").isNotNull()).select(*ORIGIN, "line_text", "reason")
+
+
 def latest_deliveries(rows: DataFrame, entity: Entity) -> DataFrame:
     """Each record as its latest file delivered it, from the last such line."""
     return keep_first(rows, [entity.key], entity.attributes, newest=ORIGIN)
+
+
+def delivery_outcomes(judged: DataFrame) -> DataFrame:
+    """Per file and ``outcome``, accepted or a reason, the judged lines and the first of them."""
+    outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
+    return judged.groupBy("file_name", outcome).agg(
+        F.count("*").alias("lines"), F.min("line_no").alias("first_line_no")
+    )

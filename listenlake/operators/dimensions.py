@@ -52,12 +52,15 @@ def with_user(rows: DataFrame, users: DataFrame, *columns: str) -> DataFrame:
 def join_song_user_session(
     events: DataFrame, songs: DataFrame, users: DataFrame, gap: str = SESSION_GAP
 ) -> DataFrame:
-    """Each event once, with its session and what the two dimensions know of its song and user."""
+    """Each event once, with its session and what the two dimensions know of its song and user.
+
+    The wide song columns are attached last, so they are never shuffled with the events.
+    """
     song_columns = [name for name in songs.columns if name != "song_id"]
     return (
         sessionize(events, gap)
-        .transform(with_song, songs, *song_columns)
         .transform(with_user, users, "user_segment", "user_country")
+        .transform(with_song, songs, *song_columns)
     )
 
 

@@ -44,6 +44,11 @@ class Entity:
         """The name of the uncleaned input table."""
         return f"raw_{self.plural}"
 
+    @property
+    def update_table(self) -> str:
+        """The name of the table and of the topic of updates, which artists and songs have."""
+        return f"{self.name}_metadata"
+
     @property
     def table(self) -> str:
         """The name of the warehouse table."""

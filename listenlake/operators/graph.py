@@ -1,6 +1,6 @@
 """Graph algorithms as joins and aggregations. No step gathers a node's neighbours."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.operators.joins import lookup, with_group_total
@@ -9,6 +9,9 @@ from listenlake.sources.workspace import materialize, materialize_measured
 # Iterations that run as one plan, sharing one shuffle of the edges, before the lineage is cut.
 ITERATIONS_PER_PLAN = 5
 
+# Up to this many nodes, their scores take at most 16 MB and may be sent to every executor.
+MAX_BROADCAST_NODES = 1_000_000
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the undirected edges ``(a, b)`` to the least node it is connected to.
@@ -71,39 +74,44 @@ def pagerank(
         dead_ends=F.count_if(F.col("out_degree") == 0),
     )
     share = 1 / max(totals["nodes"], 1)
+    node, hub = F.col("node"), F.lit(_unused_id(degrees)).cast("long")
     hub_row = nodes.sparkSession.range(0, 1, 1, 1)
-
-    def link(source: str | None, target: str | None, weight: Column) -> list[Column]:
-        return [*_end(source, "hub", "node"), *_end(target, "to_hub", "to"), weight.alias("weight")]
-
     jump = F.when(F.col("out_degree") == 0, share).otherwise((1 - damping) * share)
     all_jumps = 1 - damping + damping * totals["dead_ends"] * share
     links = materialize(
-        edges.select(link("source", "target", damping * F.col("probability")))
-        .union(degrees.select(link("node", None, jump)))
-        .union(degrees.select(link(None, "node", damping * F.col("inflow"))))
-        .union(hub_row.select(link(None, None, F.lit(all_jumps)))),
+        edges.select("source", "target", damping * F.col("probability"))
+        .union(degrees.select(node, hub, jump))
+        .union(degrees.select(hub, node, damping * F.col("inflow")))
+        .union(hub_row.select(hub, hub, F.lit(all_jumps)))
+        .toDF("node", "target", "weight"),
         "links",
     )
-    values = hub_row.select(*_end(None, "hub", "node"), F.lit(share).alias("value"))
+    values = hub_row.select(hub.alias("node"), F.lit(share).alias("value"))
     for done in range(1, iterations + 1):
         values = (
-            lookup(links, values, ["hub", "node"], "inner")
-            .groupBy(F.col("to_hub").alias("hub"), F.col("to").alias("node"))
+            _with_values(links, values, totals["nodes"])
+            .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
         )
         if done % ITERATIONS_PER_PLAN == 0 or done == iterations:
             values = materialize(values, "ranks")
-    base = values.where("hub").agg(F.sum("value")).scalar()
-    return degrees.join(values.where(~F.col("hub")), "node", "left").select(
+    base = values.where(node == hub).agg(F.sum("value")).scalar()
+    return degrees.join(values, "node", "left").select(
         "node", (F.zeroifnull("value") + base).alias("score"), "in_degree", "out_degree"
     )
 
 
-def _end(node: str | None, flag_name: str, id_name: str) -> list[Column]:
-    """One end of a link: the node in a column, or the hub for ``None``."""
-    identity = F.lit(0).cast("long") if node is None else F.col(node)
-    return [F.lit(node is None).alias(flag_name), identity.alias(id_name)]
+def _with_values(links: DataFrame, values: DataFrame, nodes: int) -> DataFrame:
+    if nodes <= MAX_BROADCAST_NODES:
+        # The links are already where their sums are needed, so an iteration shuffles nothing.
+        return links.repartition("target").join(F.broadcast(values), "node")
+    # A hash join spares sorting the links in every iteration.
+    return lookup(links, values.hint("shuffle_hash"), "node", "inner")
+
+
+def _unused_id(nodes: DataFrame) -> int:
+    before_a_node = nodes.select(F.try_subtract("node", F.lit(1)).alias("node"))
+    return before_a_node.join(nodes, "node", "left_anti").agg(F.min("node")).first()[0] or 0
 
 
 def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField
+from pyspark.sql.types import IntegralType
 
 from listenlake.functions.columns import named
 from listenlake.functions.times import floor_time
@@ -19,27 +19,26 @@ def lookup(
 
     Adaptive execution broadcasts the table if it measures small, and otherwise splits the
     partition of a hot key over many tasks. It splits only shuffles that serve this join alone,
-    which is not the case for a table that was just deduplicated by the same key. Joining on the
-    key's hash as well changes no result but rules out such sharing.
+    which is not the case for a table that was just deduplicated by the same key. Joining on a
+    value derived from the key changes no result but rules out such sharing: the complement of an
+    integer, which takes its place, or the hash of anything else, which is added to it.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    key_hash = F.hash(*[_hashable(rows.schema[key], table.schema[key]) for key in keys])
-    joined = rows.withColumn("_key_hash", key_hash).join(
-        table.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how
-    )
-    added = [name for name in joined.columns if name not in {*rows.columns, "_key_hash"}]
+    first, *matched = [keys] if isinstance(keys, str) else keys
+    types = [side.schema[first].dataType for side in (rows, table)]
+    if all(isinstance(kind, IntegralType) for kind in types):
+        derived = F.bitwise_not(first)
+        table = table.withColumn("_key", derived).drop(first)
+    elif types[0].simpleString() == types[1].simpleString():
+        derived = F.hash(first)
+        table = table.withColumn("_key", derived)
+        matched.append(first)
+    else:
+        raise TypeError(f"the join key {first} has different types on the two sides")
+    joined = rows.withColumn("_key", derived).join(table, ["_key", *matched], how)
+    added = [name for name in joined.columns if name not in {*rows.columns, "_key"}]
     return joined.select(*map(named, rows.columns + added))
 
 
-def _hashable(left: StructField, right: StructField) -> Column:
-    """The key in a form that hashes alike on both sides."""
-    if left.dataType.simpleString() == right.dataType.simpleString():
-        return F.col(left.name)
-    if isinstance(left.dataType, IntegralType) and isinstance(right.dataType, IntegralType):
-        return F.col(left.name).cast("long")
-    raise TypeError(f"the join key {left.name} has different types on the two sides")
-
-
 def with_group_total(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add each group's sum of ``value``. Unlike a window, this gathers no group in one task."""
     return lookup(df, df.groupBy(*keys).agg(F.sum(value).alias(name)), keys)

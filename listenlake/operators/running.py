@@ -24,6 +24,7 @@ class Scan(NamedTuple):
     backward: bool = False
 
     def over(self, value: ColumnOrName, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate of ``value`` as a plain window."""
         direction = F.desc if self.backward else F.asc
         window = Window.partitionBy(*keys).orderBy(*map(direction, order))
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))

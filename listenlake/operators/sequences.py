@@ -4,7 +4,7 @@ Both are settled inside each lane (see ``sessions``). For a busy account, only t
 of its lanes then meet in a window per session, so it stays spread over many tasks.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlake.functions.measures import is_action, listeners
@@ -89,20 +89,29 @@ def _joined_across_lanes(outcomes: DataFrame) -> DataFrame:
 
 def song_changes(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """One row per play that follows a play of another song in the same session."""
+    return _steps(events, gap).where(_changes_song())
+
+
+def _changes_song() -> Column:
+    return F.col("from_song_id") != F.col("to_song_id")
+
+
+def _steps(events: DataFrame, gap: str) -> DataFrame:
+    """Every two consecutive plays of a session; one that opens it comes from a null song."""
     busy_users = hot_keys(events, "user_id")
     same_session = F.lag("session_no").over(lane_order()) == F.col("session_no")
-    changes = plays_of(in_lanes(events, busy_users, gap)).select(
+    steps = plays_of(in_lanes(events, busy_users, gap)).select(
         "user_id",
         F.when(same_session, F.lag("song_id").over(lane_order())).alias("from_song_id"),
         F.col("song_id").alias("to_song_id"),
     )
-    if busy_users:
-        busy_events = events.where(F.col("user_id").isin(busy_users))
-        changes = changes.unionByName(_changes_across_lanes(busy_events, gap))
-    return changes.where(F.col("from_song_id") != F.col("to_song_id"))
+    if not busy_users:
+        return steps
+    busy_events = events.where(F.col("user_id").isin(busy_users))
+    return steps.unionByName(_steps_across_lanes(busy_events, gap))
 
 
-def _changes_across_lanes(events: DataFrame, gap: str) -> DataFrame:
+def _steps_across_lanes(events: DataFrame, gap: str) -> DataFrame:
     play = F.when(is_action("play"), F.struct("event_ts", "event_id", "song_id"))
     in_session = Window.partitionBy("user_id", "session_no").orderBy("slice")
     return (
@@ -118,13 +127,19 @@ def _changes_across_lanes(events: DataFrame, gap: str) -> DataFrame:
 
 def song_transitions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """How often each song follows another, for how many users, and as a probability."""
-    counted = (
-        song_changes(events, gap)
-        .groupBy("from_song_id", "to_song_id")
-        .agg(F.count("*").alias("transitions"), listeners())
-    )
-    return (
-        materialize(counted, "transitions")
-        .transform(with_group_total, ["from_song_id"], "transitions", "leaving")
-        .select(*counted.columns, (F.col("transitions") / F.col("leaving")).alias("probability"))
-    )
+    pairs = song_changes(events, gap).groupBy("from_song_id", "to_song_id")
+    counted = pairs.agg(F.count("*").alias("transitions"), listeners())
+    return _with_probability(materialize(counted, "transitions"))
+
+
+def transition_graph(events: DataFrame, gap: str = SESSION_GAP) -> tuple[DataFrame, DataFrame]:
+    """The played songs, with repeats, and their transitions, both from one pass over the events."""
+    pairs = _steps(events, gap).groupBy("from_song_id", "to_song_id")
+    counted = materialize(pairs.agg(F.count("*").alias("transitions")), "transitions")
+    played = counted.select(F.col("to_song_id").alias("song_id"))
+    return played, _with_probability(counted.where(_changes_song()))
+
+
+def _with_probability(counted: DataFrame) -> DataFrame:
+    totals = with_group_total(counted, ["from_song_id"], "transitions", "leaving")
+    return totals.withColumn("probability", F.col("transitions") / F.col("leaving")).drop("leaving")

@@ -103,7 +103,7 @@ def in_lanes(events: DataFrame, busy_users: Sequence[int], gap: str = SESSION_GA
 
 
 def _continued_sessions(events: DataFrame, gap: str) -> DataFrame:
-    """Per lane of a busy user: the session that it is part of, and that session's earlier events."""
+    """Per lane of a busy user: the session that it is part of, and its earlier events."""
     order = _slice_order()
     measures = (F.count("*").alias("events"), F.min("event_id").alias("any_event_id"))
     continued = F.struct(

@@ -14,6 +14,9 @@ from listenlake.session import shuffle_partitions
 # A group below this size is sorted in no time, whatever its share of a small table.
 MIN_HOT_ROWS = 10_000
 
+# One row in a hundred is enough to tell the hot keys, and spares shuffling all the rare ones.
+COUNTED_SHARE = 0.01
+
 _NOTE = "hot_keys"
 
 
@@ -21,14 +24,16 @@ def hot_keys(df: DataFrame, column: str) -> list:
     """The values of ``column`` that would fill more than half a shuffle partition on their own.
 
     There are thus fewer than two per partition, however large the table. Counting them takes one
-    job that reads the column, unless ``note_hot_keys`` has left the answer on it.
+    scan of the column, unless ``note_hot_keys`` has left the answer on it. A stream cannot be
+    counted, and has only those that were noted.
     """
     notes = df.schema[column].metadata
-    if _NOTE in notes:
-        return notes[_NOTE]
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_rows"))
+    if _NOTE in notes or df.isStreaming:
+        return notes.get(_NOTE, [])
+    counted = df.select(column).sample(COUNTED_SHARE, seed=0).dropna()
+    counts = counted.groupBy(column).agg(F.count("*").alias("_rows"))
     half_a_partition = F.sum("_rows") / (2 * shuffle_partitions(df.sparkSession))
-    limit = counts.agg(F.greatest(half_a_partition, F.lit(MIN_HOT_ROWS))).scalar()
+    limit = counts.agg(F.greatest(half_a_partition, F.lit(MIN_HOT_ROWS * COUNTED_SHARE))).scalar()
     return sorted(row[column] for row in counts.where(F.col("_rows") > limit).collect())
 
 

@@ -1,6 +1,7 @@
 """The input tables and their cleaned forms, as the queries use them."""
 
 from collections.abc import Mapping
+from datetime import date, timedelta
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +44,23 @@ class Inputs:
         """One valid row per event id."""
         return clean_activity(self.activity)
 
+    def activity_by(self, key: str) -> DataFrame:
+        """The raw activity for work that gathers it per ``key``, whose hot values are noted."""
+        return note_hot_keys(self.activity, key)
+
     def events_by(self, key: str) -> DataFrame:
-        """The events for work that sorts them per ``key``, whose hot values are counted raw."""
-        return clean_activity(note_hot_keys(self.activity, key))
+        """The events for such work."""
+        return clean_activity(self.activity_by(key))
+
+    def history_and_last_week(self) -> dict[date, DataFrame]:
+        """The raw activity as two batches, each under its last date of arrival."""
+        arrived = F.to_date("received_at")
+        today = self.activity.agg(F.max(arrived)).first()[0] or date(1970, 1, 1)
+        week_ago = today - timedelta(days=7)
+        return {
+            week_ago: self.activity.where(arrived <= F.lit(week_ago)),
+            today: self.activity.where(arrived > F.lit(week_ago)),
+        }
 
     @cached_property
     def artists(self) -> DataFrame:

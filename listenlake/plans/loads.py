@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from listenlake.jobs import deliveries, loads
-from listenlake.operators.deliveries import infer_schemas
+from listenlake.operators.deliveries import delivery_outcomes, infer_schemas, judged_lines
 from listenlake.operators.entities import ARTIST, ENTITIES, SONG, USER, Entity
 from listenlake.plans import sql_terms as sql
+from listenlake.plans.inputs import Inputs, stacked
 from listenlake.sources import files
 from listenlake.sources.tables import read_table
 from listenlake.sources.warehouse import ParquetWarehouse
@@ -55,14 +56,31 @@ def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, USER, loads.ingest_users)
 
 
-INGEST_USERS_SQL = f"""
-SELECT user_id, name, age, coalesce(upper(trim(country, ' ')), 'UNKNOWN') AS country,
-       {sql.capitalized("string_split(name, ' ')[1]")} AS first_name,
-       coalesce({sql.capitalized("string_split(name, ' ')[2]")}, '') AS last_name,
-       {sql.USER_SEGMENT}
-FROM {sql.USER_EXPORT}
-WHERE age BETWEEN 13 AND 85
-"""
+INGEST_USERS_SQL = sql.accepted_users(sql.USER_EXPORT)
+
+
+def clean_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the table that the artist load would publish, without storing anything."""
+    return Inputs(spark, data_dir).cleaned(ARTIST)
+
+
+CLEAN_ARTISTS_SQL = INGEST_ARTISTS_SQL
+
+
+def clean_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the table that the song load would publish, without storing anything."""
+    return Inputs(spark, data_dir).cleaned(SONG)
+
+
+CLEAN_SONGS_SQL = INGEST_SONGS_SQL
+
+
+def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the table that the user load would publish, without storing anything."""
+    return Inputs(spark, data_dir).cleaned(USER)
+
+
+CLEAN_USERS_SQL = INGEST_USERS_SQL
 
 
 def run_batch_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +133,7 @@ split AS (
     SELECT *, list_transform(
         regexp_extract_all(line_text || ',', '(?s)("(?:[^"\\]|\\.)*"|[^,]*),', 1),
         lambda f: nullif(
-            CASE WHEN f[1] = '"' THEN regexp_replace(f[2:-2], '\\(["\\])', '\1', 'g') ELSE f END, '')
+            if(f[1] = '"', regexp_replace(f[2:-2], '\\(["\\])', '\1', 'g'), f), '')
     ) AS fields
     FROM csv_lines WHERE line_text <> ''),
 headers AS (SELECT file_name, entity, fields AS header FROM split WHERE line_no = 1),
@@ -147,7 +165,8 @@ SELECT file_name, position::INTEGER AS position, column_name,
                 THEN 'int'
             WHEN count(try_cast(regexp_extract(field, '^[+-]?\d+$') AS BIGINT)) = count(field)
                 THEN 'bigint'
-            WHEN bool_and(regexp_full_match(field, ' *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN) *'))
+            WHEN bool_and(
+                regexp_full_match(field, ' *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN) *'))
                 THEN 'double'
             ELSE 'string' END AS inferred_type,
        count(field) AS filled_fields, count(cells.position) - count(field) AS null_fields
@@ -175,13 +194,17 @@ FROM lines WHERE entity = 'users'
 """
 
 
-def load_song_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load delivered song files, quarantining bad lines and letting later deliveries win."""
-    table = deliveries.DeliveredSongs(spark, scratch_folder(spark, "song-lines"))
+def _delivered(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    table = deliveries.DeliveredTable(spark, entity, scratch_folder(spark, "deliveries"))
     table.load("all", read_table(spark, data_dir, "csv_lines"))
     return table.read()
 
 
+def load_song_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load delivered song files, quarantining bad lines and letting later deliveries win."""
+    return _delivered(spark, data_dir, SONG)
+
+
 LOAD_SONG_DELIVERIES_SQL = f"""
 WITH {_DELIVERED_LINES},
 delivered AS (
@@ -195,3 +218,65 @@ FROM ({sql.accepted_songs("delivered")})
 WHERE song_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY file_name DESC, line_no DESC) = 1
 """
+
+
+def load_artist_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load delivered artist files, quarantining bad lines and letting later deliveries win."""
+    return _delivered(spark, data_dir, ARTIST)
+
+
+LOAD_ARTIST_DELIVERIES_SQL = f"""
+WITH {_DELIVERED_LINES},
+delivered AS (
+    SELECT {sql.whole_number(_field("artist_id"), "BIGINT")} AS artist_id,
+           {_field("artist_name")} AS artist_name, {_field("country")} AS country,
+           file_name, line_no
+    FROM lines WHERE entity = 'artists' AND NOT ragged)
+SELECT * FROM ({sql.standard_artists("delivered")})
+WHERE artist_id > 0
+QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY file_name DESC, line_no DESC) = 1
+"""
+
+
+def load_user_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load delivered user files as one cleaned row per user, letting later deliveries win."""
+    return _delivered(spark, data_dir, USER)
+
+
+LOAD_USER_DELIVERIES_SQL = f"""
+WITH delivered AS (FROM ({STAGE_USER_DELIVERIES_SQL}) WHERE NOT ragged)
+SELECT user_id, name, age, country, first_name, last_name, user_segment, file_name, line_no
+FROM ({sql.accepted_users("delivered")})
+WHERE user_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY file_name DESC, line_no DESC) = 1
+"""
+
+
+def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the sender of each delivered file how many lines were turned away, why, and where."""
+    lines = read_table(spark, data_dir, "csv_lines")
+    reports = {entity.name: delivery_outcomes(judged_lines(lines, entity)) for entity in ENTITIES}
+    return stacked("entity", reports)
+
+
+DELIVERY_REPORT_SQL = f"""
+WITH {_DELIVERED_LINES},
+delivered AS (
+    SELECT entity[:-2] AS kind, file_name, line_no, ragged,
+           {sql.whole_number("fields[list_position(header, kind || '_id')]", "BIGINT")} AS own_id,
+           {sql.whole_number(_field("artist_id"), "BIGINT")} AS artist_id,
+           {sql.whole_number(_field("age"))} AS age, {_field("song_title")} AS song_title,
+           {_field("genre")} AS genre, {_field("duration_sec")} AS duration_sec
+    FROM lines WHERE entity IN ('artists', 'songs', 'users')),
+judged AS (
+    SELECT *, concat_ws(',', if(own_id IS NULL, 'no_' || kind || '_id', NULL),
+                        if(kind = 'user' OR artist_id > 0, NULL, 'bad_artist_id'),
+                        if(kind <> 'song' OR duration_sec > 60, NULL, 'bad_duration'),
+                        if(kind <> 'song' OR length(song_title) >= 2, NULL, 'bad_title'),
+                        if(kind <> 'user' OR age BETWEEN 13 AND 85, NULL, 'bad_age')) AS faults
+    FROM ({sql.standard_songs("delivered")}))
+SELECT kind AS entity, file_name,
+       CASE WHEN ragged THEN 'ragged' WHEN faults = '' THEN 'accepted' ELSE faults END AS outcome,
+       count(*) AS lines, min(line_no) AS first_line_no
+FROM judged GROUP BY ALL
+"""

@@ -305,3 +305,40 @@ SELECT received_date, delay_minutes, count(*) AS deliveries,
 FROM (SELECT *, unnest([10, 60, 360, 1440]) AS delay_minutes FROM lags)
 GROUP BY received_date, delay_minutes
 """
+
+
+def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many repeats each candidate deduplication window would miss, per day."""
+    return feed_health.redelivery_audit(standardize_events(Inputs(spark, data_dir).activity))
+
+
+REDELIVERY_AUDIT_SQL = f"""
+WITH lags AS (
+    SELECT (min(received_at) OVER w)::DATE AS received_date,
+           epoch_us(received_at) - epoch_us(min(received_at) OVER w) AS lag_micros
+    FROM ({STANDARDIZE_EVENTS_SQL})
+    WINDOW w AS (PARTITION BY event_id ORDER BY received_at)
+    QUALIFY row_number() OVER w > 1)
+SELECT received_date, delay_minutes, count(*) AS repeats,
+       count(*) FILTER (lag_micros > delay_minutes * 60000000::BIGINT) AS late_rows,
+       late_rows / repeats AS late_share
+FROM (SELECT *, unnest([10, 60, 360, 1440]) AS delay_minutes FROM lags)
+GROUP BY received_date, delay_minutes
+"""
+
+
+def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON types that each topic really carries, and since when."""
+    return feed_health.message_fields(Inputs(spark, data_dir).table("topic_messages"))
+
+
+MESSAGE_SCHEMA_DRIFT_SQL = f"""{sql.WITH_BODIES}
+SELECT topic, field,
+       CASE WHEN {sql.json_integer("field")} IS NOT NULL THEN 'integer'
+            WHEN json_type(body, field) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            WHEN json_type(body, field) = 'VARCHAR' THEN 'string'
+            ELSE lower(json_type(body, field)) END AS kind,
+       count(*) AS messages, min(received_at) AS first_seen, max(received_at) AS last_seen
+FROM (SELECT *, unnest(json_keys(body)) AS field FROM bodies)
+GROUP BY ALL
+"""

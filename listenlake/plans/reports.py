@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listenlake.jobs.daily_totals import DailyTotals
+from listenlake.jobs.incremental import EventStore
 from listenlake.operators.dimensions import with_song, with_user
 from listenlake.operators.sessions import session_spans
 from listenlake.plans import sql_terms as sql
@@ -10,6 +12,7 @@ from listenlake.plans.inputs import Inputs
 from listenlake.plans.loads import INGEST_ARTISTS_SQL
 from listenlake.plans.warehouse import SONG_DIMENSION_SQL, USER_DIMENSION_SQL
 from listenlake.reports import activity, audience, catalog, charts, session_load
+from listenlake.sources.workspace import materialize, scratch_folder
 
 WITH_TABLES = f"""
 WITH events AS (
@@ -34,6 +37,20 @@ GROUP BY event_date, genre
 """
 
 
+def incremental_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily activity known a week ago, then recount only the dates that have changed."""
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "daily-totals")
+    songs = materialize(inputs.songs, "songs")
+    events, totals = EventStore(spark, f"{folder}/events"), DailyTotals(spark, f"{folder}/totals")
+    for batch, raw in inputs.history_and_last_week().items():
+        events.merge(batch, raw)
+        totals.refresh(events, songs)
+    return totals.read()
+
+
+INCREMENTAL_DAILY_ACTIVITY_SQL = DAILY_ACTIVITY_SQL
+
+
 def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions, listeners and seconds played per week, user segment and genre."""
     inputs = Inputs(spark, data_dir)

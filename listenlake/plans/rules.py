@@ -18,7 +18,8 @@ def title_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TITLE_CASE_SQL = f"""
-SELECT * REPLACE ({sql.title_cased("song_title")} AS song_title, {sql.title_cased("genre")} AS genre)
+SELECT * REPLACE (
+    {sql.title_cased("song_title")} AS song_title, {sql.title_cased("genre")} AS genre)
 FROM raw_songs
 """
 

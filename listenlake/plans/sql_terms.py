@@ -66,6 +66,16 @@ def accepted_songs(rows: str) -> str:
         WHERE duration_sec > 60 AND length(song_title) >= 2 AND artist_id > 0"""
 
 
+def accepted_users(rows: str) -> str:
+    """The cleaned user rows of a plausible age, with their name parts and segments."""
+    return f"""
+        SELECT * REPLACE (coalesce(upper(trim(country, ' ')), 'UNKNOWN') AS country),
+               {capitalized("string_split(name, ' ')[1]")} AS first_name,
+               coalesce({capitalized("string_split(name, ' ')[2]")}, '') AS last_name,
+               {USER_SEGMENT}
+        FROM {rows} WHERE age BETWEEN 13 AND 85"""
+
+
 def export(table: str, *texts: str) -> str:
     """A raw table with the empty values of some text columns as null."""
     emptied = ", ".join(f"nullif({name}, '') AS {name}" for name in texts)
@@ -94,3 +104,29 @@ def with_sessions(events: str) -> str:
             SELECT *, CASE WHEN event_ts <= INTERVAL 30 MINUTE + lag(event_ts) OVER (
                           PARTITION BY user_id ORDER BY event_ts) THEN 0 ELSE 1 END AS opens
             FROM {events})"""
+
+
+WITH_BODIES = """
+WITH bodies AS MATERIALIZED (
+    SELECT message_id, topic, received_at,
+           CASE WHEN json_valid(value) THEN if(json_type(value) = 'OBJECT', value, NULL) END AS body
+    FROM topic_messages)"""
+
+
+def json_integer(field: str, to: str = "BIGINT") -> str:
+    """A field of a message's ``body`` if it is an integer that fits the type."""
+    return f"""if(json_type(body, {field}) IN ('BIGINT', 'UBIGINT'),
+                  try_cast(json_extract_string(body, {field}) AS {to}), NULL)"""
+
+
+def json_string(field: str) -> str:
+    """A field of a message's ``body`` if it is a string."""
+    return f"if(json_type(body, {field}) = 'VARCHAR', json_extract_string(body, {field}), NULL)"
+
+
+def json_time(field: str) -> str:
+    """A field of a message's ``body``, in UTC, if it is an ISO 8601 time with a zone."""
+    text = json_string(field)
+    iso_8601 = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)"
+    instant = f"try_cast({text} AS TIMESTAMPTZ)"
+    return f"if(regexp_full_match({text}, '{iso_8601}'), make_timestamp(epoch_us({instant})), NULL)"

@@ -4,7 +4,8 @@ A backfill stops and resumes its job from the checkpoint between periods. Every
 the job's sink or table holds at the end.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,35 +13,35 @@ from pyspark.sql import functions as F
 from listenlake.functions.measures import ACTIONS, is_action
 from listenlake.functions.times import floor_time, interval, week_start
 from listenlake.operators.entities import ARTIST, SONG, Entity
-from listenlake.operators.events import EVENT_COLUMNS, standardize_events
+from listenlake.operators.events import standardize_events
 from listenlake.plans import sql_terms as sql
 from listenlake.plans.events import STANDARDIZE_EVENTS_SQL
 from listenlake.plans.inputs import Inputs
-from listenlake.plans.loads import INGEST_ARTISTS_SQL, INGEST_SONGS_SQL
-from listenlake.plans.warehouse import SONG_VERSIONS, USER_DIMENSION_SQL
+from listenlake.plans.loads import INGEST_SONGS_SQL
+from listenlake.plans.warehouse import ARTIST_VERSIONS, SONG_VERSIONS, USER_DIMENSION_SQL
 from listenlake.sources.files import read_parquet
 from listenlake.sources.storage import Location
 from listenlake.sources.tables import read_table
 from listenlake.sources.workspace import materialize
-from listenlake.streaming import jobs, joins, messages, windows
+from listenlake.streaming import jobs, joins, messages, views, windows
 from listenlake.streaming.replay import Replay
 from listenlake.streaming.sinks import stream_to_parquet
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, order: str = "received_at") -> Replay:
-    return Replay.in_order_of(read_table(spark, data_dir, table), order)
+def _replay(spark: SparkSession, data_dir: str, table: str) -> Replay:
+    """A table in the order in which its rows arrived."""
+    return Replay.in_order_of(read_table(spark, data_dir, table), "received_at")
 
 
-def _on_time(spark: SparkSession, data_dir: str) -> Replay:
-    """The activity in the order in which it happened, so that nothing is late."""
-    return _replay(spark, data_dir, "user_activity", "event_ts")
+def _as_arrived(spark: SparkSession, data_dir: str) -> Replay:
+    """The activity in the order in which it arrived."""
+    return Replay.in_order_of(Inputs(spark, data_dir).activity_by("event_id"), "received_at")
 
 
-def _live_events(replay: Replay, action: str | None = None) -> DataFrame:
-    events = standardize_events(replay.stream)
-    if action is not None:
-        events = events.where(is_action(action))
-    return windows.drop_copies(windows.stream_watermark(events))
+def _on_time(spark: SparkSession, data_dir: str) -> Replay:
+    """The activity in the order in which it happened, so that nothing is late."""
+    activity = Inputs(spark, data_dir).activity_by("event_id")
+    return Replay.in_order_of(activity.select(*windows.COPY_COLUMNS), "event_ts")
 
 
 def _read_sink(path: str, like: DataFrame) -> DataFrame:
@@ -49,49 +50,27 @@ def _read_sink(path: str, like: DataFrame) -> DataFrame:
     return read_parquet(like.sparkSession, path, like.schema).select(*like.columns)
 
 
-def _sink(replay: Replay, result: DataFrame) -> DataFrame:
-    path = f"{replay.folder}/sink"
-    replay.through(lambda: stream_to_parquet(result, path, replay.run))
+def _sink(replay: Replay, view: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What a view of the stream has appended to its sink once all periods are through."""
+    result, path = view(replay.stream), f"{replay.folder}/sink"
+    replay.through(partial(stream_to_parquet, result, path))
     return _read_sink(path, result)
 
 
-def _json_integer(field: str, to: str = "BIGINT") -> str:
-    return f"""if(json_type(body, {field}) IN ('BIGINT', 'UBIGINT'),
-                  try_cast(json_extract_string(body, {field}) AS {to}), NULL)"""
-
-
-def _json_string(field: str) -> str:
-    return f"if(json_type(body, {field}) = 'VARCHAR', json_extract_string(body, {field}), NULL)"
-
-
-def _json_time(field: str) -> str:
-    text = _json_string(field)
-    iso_8601 = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)"
-    instant = f"try_cast({text} AS TIMESTAMPTZ)"
-    return f"if(regexp_full_match({text}, '{iso_8601}'), make_timestamp(epoch_us({instant})), NULL)"
-
-
-_WITH_BODIES = """
-WITH bodies AS MATERIALIZED (
-    SELECT message_id, topic,
-           CASE WHEN json_valid(value) THEN if(json_type(value) = 'OBJECT', value, NULL) END AS body
-    FROM topic_messages)"""
-
-
 def stream_activity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn JSON activity messages into typed, validated events, keeping the rejects aside."""
     replay = _replay(spark, data_dir, "topic_messages")
-    replay.through(lambda: jobs.ingest_activity(replay.stream, replay.folder, replay.run))
+    replay.through(partial(jobs.ingest_activity, replay.stream, replay.folder))
     return _read_sink(f"{replay.folder}/events", messages.stream_activity(replay.stream))
 
 
-STREAM_ACTIVITY_INGEST_SQL = f"""{_WITH_BODIES}
+STREAM_ACTIVITY_INGEST_SQL = f"""{sql.WITH_BODIES}
 SELECT * FROM (
-    SELECT message_id, {_json_integer("'event_id'")} AS event_id,
-           {_json_time("'event_ts'")} AS event_ts, {_json_integer("'user_id'")} AS user_id,
-           {_json_integer("'song_id'")} AS song_id,
-           lower(trim({_json_string("'action'")}, ' ')) AS action,
-           {_json_integer("'listened_sec'", "INTEGER")} AS listened_sec
+    SELECT message_id, {sql.json_integer("'event_id'")} AS event_id,
+           {sql.json_time("'event_ts'")} AS event_ts, {sql.json_integer("'user_id'")} AS user_id,
+           {sql.json_integer("'song_id'")} AS song_id,
+           lower(trim({sql.json_string("'action'")}, ' ')) AS action,
+           {sql.json_integer("'listened_sec'", "INTEGER")} AS listened_sec
     FROM bodies WHERE topic = 'user_activity')
 WHERE list_count([event_id, user_id, song_id]) = 3 AND event_ts IS NOT NULL
   AND action IN ('play', 'pause', 'skip', 'like')
@@ -101,7 +80,7 @@ WHERE list_count([event_id, user_id, song_id]) = 3 AND event_ts IS NOT NULL
 def stream_topic_router(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the messages into a typed sink per topic and dead letters; list where each went."""
     replay = _replay(spark, data_dir, "topic_messages")
-    replay.through(lambda: jobs.route_topics(replay.stream, replay.folder, replay.run))
+    replay.through(partial(jobs.route_topics, replay.stream, replay.folder))
     routed = messages.routed_messages(replay.stream)
     dead = _read_sink(f"{replay.folder}/{messages.DEAD_LETTER}", messages.rejects(routed))
     sinks = [dead.select("message_id", F.lit(messages.DEAD_LETTER).alias("destination"), "reason")]
@@ -117,15 +96,16 @@ def stream_topic_router(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sinks)
 
 
-STREAM_TOPIC_ROUTER_SQL = f"""{_WITH_BODIES},
+STREAM_TOPIC_ROUTER_SQL = f"""{sql.WITH_BODIES},
 judged AS (
-    SELECT message_id, topic, {_json_integer("key_field")} AS found_key,
-           {_json_time("time_field")} AS found_ts,
+    SELECT message_id, topic, {sql.json_integer("key_field")} AS found_key,
+           {sql.json_time("time_field")} AS found_ts,
            CASE WHEN key_field IS NULL THEN 'unknown_topic' WHEN body IS NULL THEN 'not_an_object'
                 WHEN found_key IS NULL THEN 'bad_key' WHEN found_ts IS NULL THEN 'bad_time'
            END AS reason
     FROM bodies LEFT JOIN (
-        VALUES ('user_activity', 'event_id', 'event_ts'), ('song_metadata', 'song_id', 'updated_at'),
+        VALUES ('user_activity', 'event_id', 'event_ts'),
+               ('song_metadata', 'song_id', 'updated_at'),
                ('artist_metadata', 'artist_id', 'updated_at')
     ) topics(topic, key_field, time_field) USING (topic))
 SELECT message_id, if(reason IS NULL, topic, 'dead_letter') AS destination, reason,
@@ -136,10 +116,10 @@ FROM judged
 
 
 def _upserted(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    replay = _replay(spark, data_dir, f"{entity.name}_metadata")
+    replay = _replay(spark, data_dir, entity.update_table)
     table = jobs.MetadataTable(spark, entity, f"{replay.folder}/{entity.plural}")
     table.seed(Inputs(spark, data_dir).cleaned(entity))
-    replay.through(lambda: table.follow(replay.stream, replay.run))
+    replay.through(partial(table.follow, replay.stream))
     return table.read()
 
 
@@ -160,13 +140,8 @@ def stream_artist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_ARTIST_UPSERT_SQL = f"""
-SELECT * FROM (
-    SELECT *, NULL::TIMESTAMP AS updated_at FROM ({INGEST_ARTISTS_SQL})
-    UNION ALL
-    SELECT * EXCLUDE (received_at) FROM ({sql.standard_artists("artist_metadata")})
-    WHERE artist_id > 0 AND updated_at IS NOT NULL)
-QUALIFY row_number() OVER (
-    PARTITION BY artist_id ORDER BY updated_at DESC NULLS LAST, artist_name NULLS LAST, country) = 1
+SELECT * FROM ({ARTIST_VERSIONS})
+QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY updated_at DESC NULLS LAST) = 1
 """
 
 
@@ -174,16 +149,17 @@ def stream_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a song table straight from the JSON updates among the broker messages."""
     replay = _replay(spark, data_dir, "topic_messages")
     path = f"{replay.folder}/songs"
-    replay.through(lambda: jobs.stream_metadata(replay.stream, SONG, path, replay.run))
+    replay.through(partial(jobs.stream_metadata, replay.stream, SONG, path))
     return jobs.MetadataTable(spark, SONG, path).read()
 
 
-STREAM_METADATA_SQL = f"""{_WITH_BODIES},
+STREAM_METADATA_SQL = f"""{sql.WITH_BODIES},
 updates AS (
-    SELECT {_json_integer("'song_id'")} AS song_id, {_json_string("'song_title'")} AS song_title,
-           {_json_integer("'artist_id'")} AS artist_id, {_json_string("'genre'")} AS genre,
+    SELECT {sql.json_integer("'song_id'")} AS song_id,
+           {sql.json_string("'song_title'")} AS song_title,
+           {sql.json_integer("'artist_id'")} AS artist_id, {sql.json_string("'genre'")} AS genre,
            json_extract_string(body, 'duration_sec') AS duration_sec,
-           {_json_time("'updated_at'")} AS updated_at
+           {sql.json_time("'updated_at'")} AS updated_at
     FROM bodies WHERE topic = 'song_metadata')
 SELECT song_id, song_title, artist_id, genre, duration_sec, length_category, updated_at
 FROM ({sql.accepted_songs("updates")}) WHERE song_id IS NOT NULL AND updated_at IS NOT NULL
@@ -195,9 +171,13 @@ QUALIFY row_number() OVER (
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let one delivery of each event through, however late its repeats arrive."""
-    replay = _replay(spark, data_dir, "user_activity")
-    events = standardize_events(replay.stream).select(*EVENT_COLUMNS)
-    return _sink(replay, windows.stream_dedup(events))
+    return _sink(_as_arrived(spark, data_dir), views.unique_events)
+
+
+def stream_dedup_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the repeats that happen within an hour of each other, keeping bounded state."""
+    replay = Replay.in_order_of(Inputs(spark, data_dir).activity_by("event_id"), "event_ts")
+    return _sink(replay, views.recently_unique_events)
 
 
 _WITH_LIVE_EVENTS = f"""
@@ -208,8 +188,7 @@ watermark AS (SELECT max(event_ts) - INTERVAL 1 HOUR FROM events)"""
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count actions per tumbling hour, emitting each hour once it closes."""
-    replay = _on_time(spark, data_dir)
-    return _sink(replay, windows.stream_window_activity(_live_events(replay), "1 hour"))
+    return _sink(_on_time(spark, data_dir), views.hourly_activity)
 
 
 STREAM_HOURLY_ACTIVITY_SQL = f"""{_WITH_LIVE_EVENTS}
@@ -222,11 +201,7 @@ GROUP BY window_start
 
 def stream_sliding_song_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs with three plays or more in one-hour windows that slide every 15 minutes."""
-    replay = _on_time(spark, data_dir)
-    counts = windows.stream_window_activity(
-        _live_events(replay), "1 hour", slide="15 minutes", by=["song_id"]
-    )
-    return _sink(replay, counts.where(F.col("plays") >= 3).drop("pauses"))
+    return _sink(_on_time(spark, data_dir), views.hot_songs)
 
 
 STREAM_SLIDING_SONG_PLAYS_SQL = f"""{_WITH_LIVE_EVENTS},
@@ -244,9 +219,7 @@ WHERE plays >= 3 AND window_end <= (FROM watermark)
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count hourly activity in weekly batches of arrival, and show what came too late."""
     activity = Inputs(spark, data_dir).activity
-    replay = Replay(activity, week_start("received_at"))
-    live = windows.stream_watermark(standardize_events(replay.stream))
-    emitted = _sink(replay, windows.stream_window_activity(live, "1 hour"))
+    emitted = _sink(Replay(activity, week_start("received_at")), views.hourly_deliveries)
     events = standardize_events(activity)
     watermark = events.agg(F.max("event_ts")).scalar() - interval(windows.ALLOWED_LATENESS)
     counted = F.zeroifnull(sum(F.col(f"{action}s") for action in ACTIONS))
@@ -268,9 +241,8 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit a summary of each listening session once it has closed."""
     replay = _on_time(spark, data_dir)
     path = f"{replay.folder}/sessions"
-    replay.through(lambda: jobs.summarize_sessions(spark, replay.inbox, path, replay.run))
-    closed = windows.stream_sessions(_live_events(replay))
-    return _read_sink(path, closed.withColumn("distinct_songs", F.col("plays")))
+    replay.through(partial(jobs.summarize_sessions, spark, replay.inbox, path))
+    return _read_sink(path, windows.stream_sessions(views.live_events(replay.stream)))
 
 
 STREAM_SESSIONS_SQL = f"""{_WITH_LIVE_EVENTS}
@@ -285,7 +257,7 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach song and user attributes and completion to events as they arrive."""
     inputs, replay = Inputs(spark, data_dir), _replay(spark, data_dir, "user_activity")
     songs, users = materialize(inputs.songs, "songs"), materialize(inputs.users, "users")
-    return _sink(replay, joins.stream_enrich(standardize_events(replay.stream), songs, users))
+    return _sink(replay, lambda raw: joins.stream_enrich(standardize_events(raw), songs, users))
 
 
 STREAM_ENRICH_SQL = f"""
@@ -298,9 +270,7 @@ LEFT JOIN ({INGEST_SONGS_SQL}) USING (song_id) LEFT JOIN ({USER_DIMENSION_SQL})
 
 def stream_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each user's plays and likes that fall in the same quarter of an hour."""
-    replay = _on_time(spark, data_dir)
-    pairs = joins.stream_window_join(_live_events(replay, "play"), _live_events(replay, "like"))
-    return _sink(replay, pairs)
+    return _sink(_on_time(spark, data_dir), views.plays_with_likes)
 
 
 STREAM_WINDOW_JOIN_SQL = f"""{_WITH_LIVE_EVENTS},
@@ -314,9 +284,7 @@ WHERE p.action = 'play' AND l.action = 'like'
 
 def stream_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each play with the same user's skips in the following five minutes."""
-    replay = _on_time(spark, data_dir)
-    pairs = joins.stream_interval_join(_live_events(replay, "play"), _live_events(replay, "skip"))
-    return _sink(replay, pairs)
+    return _sink(_on_time(spark, data_dir), views.plays_with_skips)
 
 
 STREAM_INTERVAL_JOIN_SQL = f"""{_WITH_LIVE_EVENTS}
@@ -335,12 +303,12 @@ def stream_unskipped_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     It is complete up to 61 minutes before the play stream or the skip stream ends, whichever is
     first: the allowed lateness, plus a minute that covers the wait for a skip.
     """
-    replay = _on_time(spark, data_dir)
-    plays = joins.stream_unskipped_plays(_live_events(replay, "play"), _live_events(replay, "skip"))
-    last_play, last_skip = (F.max(F.when(is_action(a), F.col("event_ts"))) for a in ("play", "skip"))
+    plays = _sink(_on_time(spark, data_dir), views.unskipped_plays)
+    last_play = F.max(F.when(is_action("play"), F.col("event_ts")))
+    last_skip = F.max(F.when(is_action("skip"), F.col("event_ts")))
     both_until = F.when(last_skip.isNotNull(), F.least(last_play, last_skip))
     horizon = standardize_events(Inputs(spark, data_dir).activity).agg(both_until).scalar()
-    return _sink(replay, plays).where(F.col("event_ts") <= horizon - interval("61 minutes"))
+    return plays.where(F.col("event_ts") <= horizon - interval("61 minutes"))
 
 
 STREAM_UNSKIPPED_PLAYS_SQL = f"""{_WITH_LIVE_EVENTS}
@@ -357,9 +325,9 @@ WHERE action = 'play'
 
 def stream_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's running totals and last played song, counting even the latest arrivals."""
-    replay = _replay(spark, data_dir, "user_activity")
+    replay = _as_arrived(spark, data_dir)
     table = jobs.UserStateTable(spark, f"{replay.folder}/users")
-    replay.through(lambda: table.follow(standardize_events(replay.stream), replay.run))
+    replay.through(partial(table.follow, standardize_events(replay.stream)))
     return table.read()
 
 
@@ -372,6 +340,4 @@ FROM events GROUP BY user_id
 
 def stream_approx_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's distinct listeners and songs with a small, fixed state per day."""
-    replay = _on_time(spark, data_dir)
-    live = windows.stream_watermark(standardize_events(replay.stream))
-    return _sink(replay, windows.stream_daily_reach(live))
+    return _sink(_on_time(spark, data_dir), views.daily_reach)

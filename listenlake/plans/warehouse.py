@@ -1,17 +1,14 @@
 """Dimensions, facts and their incremental upkeep."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.functions.times import week_start
 from listenlake.jobs import compaction, star_schema
-from listenlake.jobs.deliveries import accepted_song_lines
-from listenlake.jobs.incremental import EventStore, SessionStore
+from listenlake.jobs.incremental import EventStore, SessionStore, land_batches
 from listenlake.operators import dimensions, history
-from listenlake.operators.deliveries import judged_lines, latest_deliveries
-from listenlake.operators.entities import SONG
+from listenlake.operators.deliveries import accepted_lines, judged_lines, latest_deliveries
+from listenlake.operators.entities import ARTIST, SONG, Entity
 from listenlake.plans import sql_terms as sql
 from listenlake.plans.events import CLEAN_ACTIVITY_SQL, SESSION_EVENTS, STANDARDIZE_EVENTS_SQL
 from listenlake.plans.inputs import Inputs
@@ -21,7 +18,6 @@ from listenlake.plans.loads import (
     INGEST_USERS_SQL,
     LOAD_SONG_DELIVERIES_SQL,
 )
-from listenlake.sources.files import write_parquet
 from listenlake.sources.warehouse import ParquetWarehouse
 from listenlake.sources.workspace import materialize, scratch_folder
 
@@ -145,14 +141,17 @@ UNION ALL {_dimension_counts("dim_date", "event_date", "dates", "fact")}
 
 
 def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge activity week by week of arrival into an event table that is partitioned by date."""
+    """Merge activity week by week of arrival into an event table that is partitioned by date.
+
+    The job stops after the first week, and a second run picks up the remaining ones.
+    """
     folder = scratch_folder(spark, "event-store")
-    arrivals = Inputs(spark, data_dir).activity.withColumn("week", week_start("received_at"))
-    arrivals = write_parquet(arrivals, f"{folder}/arrivals", "week")
-    store = EventStore(spark, f"{folder}/events")
-    for (week,) in sorted(arrivals.select("week").distinct().collect()):
-        store.merge(week, arrivals.where(F.col("week") == F.lit(week)))
-    return store.read()
+    landed, table = f"{folder}/landed", f"{folder}/events"
+    land_batches(Inputs(spark, data_dir).activity, week_start("received_at"), landed)
+    EventStore(spark, table).catch_up(landed, at_most=1)
+    restarted = EventStore(spark, table)
+    restarted.catch_up(landed)
+    return restarted.read()
 
 
 INCREMENTAL_FACT_MERGE_SQL = f"""
@@ -167,14 +166,11 @@ JOIN (
 
 def incremental_session_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sessions known a week ago, then repair them with the rows that came since."""
-    activity = Inputs(spark, data_dir).activity
-    arrived = F.to_date("received_at")
-    today = activity.agg(F.max(arrived)).first()[0] or date(1970, 1, 1)
-    week_ago = date.fromordinal(today.toordinal() - 7)
     store = SessionStore(spark, scratch_folder(spark, "session-store"))
-    store.apply(week_ago, activity.where(arrived <= F.lit(week_ago)))
-    store.apply(today, activity.where(arrived > F.lit(week_ago)))
-    return store.read_changes(today)
+    batches = Inputs(spark, data_dir).history_and_last_week()
+    for batch, raw in batches.items():
+        store.apply(batch, raw)
+    return store.read_changes(max(batches))
 
 
 def _sessions_of(deliveries: str) -> str:
@@ -189,7 +185,8 @@ def _sessions_of(deliveries: str) -> str:
 
 INCREMENTAL_SESSION_REPAIR_SQL = f"""
 WITH deliveries AS ({STANDARDIZE_EVENTS_SQL}),
-early AS (FROM deliveries WHERE received_at < (SELECT max(received_at)::DATE - 6 FROM user_activity))
+early AS (
+    FROM deliveries WHERE received_at < (SELECT max(received_at)::DATE - 6 FROM user_activity))
 SELECT s.*, count(old.user_id) AS replaces,
        CASE WHEN count(old.user_id) = 0 THEN 'new'
             WHEN bool_or(old.session_start = s.session_start AND old.session_end = s.session_end
@@ -202,14 +199,28 @@ GROUP BY s.user_id, s.session_start, s.session_end, s.event_count
 """
 
 
-def _song_history(inputs: Inputs) -> DataFrame:
-    versions = history.version_history(inputs.songs, inputs.table("song_metadata"), SONG)
-    return _published(versions, "song_history")
+def _history(inputs: Inputs, entity: Entity) -> DataFrame:
+    updates = inputs.table(entity.update_table)
+    versions = history.version_history(inputs.cleaned(entity), updates, entity)
+    return _published(versions, f"{entity.name}_history")
+
+
+def _periods(versions: str, key: str, values: str) -> str:
+    return f"""
+        WITH changes AS (
+            SELECT * FROM (SELECT *, ({values}) AS state FROM ({versions}))
+            QUALIFY state IS DISTINCT FROM lag(state) OVER (
+                PARTITION BY {key} ORDER BY updated_at NULLS FIRST))
+        SELECT {key}, (row_number() OVER w)::INTEGER AS version_no, {values},
+               updated_at AS valid_from, lead(updated_at) OVER w AS valid_to,
+               lead(updated_at) OVER w IS NULL AS is_current
+        FROM changes
+        WINDOW w AS (PARTITION BY {key} ORDER BY updated_at NULLS FIRST)"""
 
 
 def song_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every version of every song with the period in which it was valid."""
-    return _song_history(Inputs(spark, data_dir))
+    return _history(Inputs(spark, data_dir), SONG)
 
 
 SONG_VERSIONS = f"""
@@ -224,24 +235,31 @@ QUALIFY row_number() OVER (
     ORDER BY song_title, artist_id, genre NULLS LAST, duration_sec) = 1
 """
 
-SONG_HISTORY_SQL = f"""
-WITH changes AS (
-    SELECT * FROM (
-        SELECT *, (song_title, artist_id, genre, duration_sec) AS state FROM ({SONG_VERSIONS}))
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (
-        PARTITION BY song_id ORDER BY updated_at NULLS FIRST))
-SELECT song_id, (row_number() OVER w)::INTEGER AS version_no, song_title, artist_id, genre,
-       duration_sec, updated_at AS valid_from, lead(updated_at) OVER w AS valid_to,
-       lead(updated_at) OVER w IS NULL AS is_current
-FROM changes
-WINDOW w AS (PARTITION BY song_id ORDER BY updated_at NULLS FIRST)
+SONG_HISTORY_SQL = _periods(SONG_VERSIONS, "song_id", "song_title, artist_id, genre, duration_sec")
+
+
+def artist_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every name and country that an artist has had, with the period of each."""
+    return _history(Inputs(spark, data_dir), ARTIST)
+
+
+ARTIST_VERSIONS = f"""
+SELECT * FROM (
+    SELECT *, NULL::TIMESTAMP AS updated_at FROM ({INGEST_ARTISTS_SQL})
+    UNION ALL
+    SELECT * EXCLUDE (received_at) FROM ({sql.standard_artists("artist_metadata")})
+    WHERE artist_id > 0 AND updated_at IS NOT NULL)
+QUALIFY row_number() OVER (
+    PARTITION BY artist_id, updated_at ORDER BY artist_name NULLS LAST, country) = 1
 """
 
+ARTIST_HISTORY_SQL = _periods(ARTIST_VERSIONS, "artist_id", "artist_name, country")
+
 
 def plays_as_of_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each play to the artist and genre that its song had at that moment."""
     inputs = Inputs(spark, data_dir)
-    return history.plays_as_of(inputs.events_by("song_id"), _song_history(inputs))
+    return history.plays_as_of(inputs.events_by("song_id"), _history(inputs, SONG))
 
 
 PLAYS_AS_OF_CATALOG_SQL = f"""
@@ -260,7 +278,7 @@ WHERE action = 'play'
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What replacing the song table with the delivered songs would insert, update and delete."""
     inputs = Inputs(spark, data_dir)
-    delivered = accepted_song_lines(judged_lines(inputs.table("csv_lines"), SONG))
+    delivered = accepted_lines(judged_lines(inputs.table("csv_lines"), SONG))
     return history.snapshot_changes(inputs.songs, latest_deliveries(delivered, SONG), SONG)
 
 

@@ -11,7 +11,7 @@ from listenlake.operators.events import plays_of
 from listenlake.operators.graph import pagerank, with_components
 from listenlake.operators.itemsets import frequent_itemsets
 from listenlake.operators.joins import lookup
-from listenlake.operators.sequences import song_transitions
+from listenlake.operators.sequences import transition_graph
 from listenlake.operators.sessions import session_plays
 from listenlake.operators.set_similarity import nearest_sets, set_fingerprint, similar_sets
 from listenlake.sources.workspace import materialize
@@ -37,11 +37,10 @@ def song_influence_rank(
     events: DataFrame, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:
     """PageRank of the played songs in the graph of which song follows which."""
-    nodes = plays_of(events).select(F.col("song_id").alias("node"))
-    edges = song_transitions(events).withColumnsRenamed(
-        {"from_song_id": "source", "to_song_id": "target"}
-    )
-    return pagerank(nodes, edges, damping, iterations).withColumnRenamed("node", "song_id")
+    songs, transitions = transition_graph(events)
+    edges = transitions.withColumnsRenamed({"from_song_id": "source", "to_song_id": "target"})
+    ranked = pagerank(songs.toDF("node"), edges, damping, iterations)
+    return ranked.withColumnRenamed("node", "song_id")
 
 
 def artist_communities(
@@ -61,10 +60,12 @@ def artist_communities(
     artists = audiences.groupBy("id").agg(
         F.count("*").alias("listeners"), set_fingerprint().alias("audience")
     )
-    twins = artists.groupBy("audience").agg(F.min("id").alias("leader"), F.count("*").alias("twins"))
+    twins = artists.groupBy("audience").agg(
+        F.min("id").alias("leader"), F.count("*").alias("twins")
+    )
     artists = materialize(lookup(artists, twins, "audience").drop("audience"), "twins")
     leaders = artists.where(F.col("id") == F.col("leader")).select("id", "twins")
-    pairs = similar_sets(audiences.transform(lookup, leaders, "id", "left_semi"), threshold, min_shared)
+    pairs = similar_sets(lookup(audiences, leaders, "id", "left_semi"), threshold, min_shared)
     pairs = materialize(pairs.select("a", "b"), "artist-links")
     outside_links = (
         pairs.union(pairs.select("b", "a"))

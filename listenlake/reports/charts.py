@@ -44,7 +44,9 @@ def weekly_artist_chart(
     chart_keys = ["week_start", "user_country"]
     entry_keys = [*chart_keys, "artist_id"]
     standing = F.struct(
-        (-F.col("listeners")).alias("by_listeners"), (-F.col("plays")).alias("by_plays"), "artist_id"
+        (-F.col("listeners")).alias("by_listeners"),
+        (-F.col("plays")).alias("by_plays"),
+        "artist_id",
     )
     weekly = materialize(
         with_song(plays_of(events), songs, "artist_id", how="inner")

@@ -1,10 +1,11 @@
-"""Monitoring of the activity feed itself: its volume and its lateness."""
+"""Monitoring of the feeds themselves: their volume, lateness, repeats and message formats."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listenlake.functions.json_fields import json_kind, json_members
 from listenlake.functions.measures import ACTIONS, is_action
 from listenlake.functions.times import floor_time, interval
 from listenlake.operators.calendar import with_quiet_days
@@ -12,6 +13,9 @@ from listenlake.operators.events import event_date
 from listenlake.operators.joins import lookup
 from listenlake.operators.running import max_before, running
 
+# The waiting times that the audits try out.
+CANDIDATE_DELAYS_MINUTES = (10, 60, 360, 1440)
+
 
 def daily_volume_anomalies(events: DataFrame, days: int = 14, sigmas: float = 3.0) -> DataFrame:
     """Each action's daily count, flagged if it is far from the mean of the ``days`` before."""
@@ -30,7 +34,7 @@ def daily_volume_anomalies(events: DataFrame, days: int = 14, sigmas: float = 3.
 
 
 def late_event_audit(
-    deliveries: DataFrame, delays_minutes: Sequence[int] = (10, 60, 360, 1440)
+    deliveries: DataFrame, delays_minutes: Sequence[int] = CANDIDATE_DELAYS_MINUTES
 ) -> DataFrame:
     """Per day of arrival, how many rows each candidate watermark delay would treat as late.
 
@@ -39,20 +43,70 @@ def late_event_audit(
     arrivals = deliveries.groupBy("received_at").agg(F.max("event_ts").alias("newest"))
     block = floor_time("received_at", "10 minutes")
     marks = running(arrivals, [], block, ["received_at"], high_water=max_before("newest"))
+    lags = lookup(deliveries.select("received_at", "event_ts"), marks, "received_at").select(
+        F.to_date("received_at").alias("received_date"),
+        (F.col("high_water") - F.col("event_ts")).alias("lag"),
+    )
+    return _late_shares(lags, delays_minutes, "deliveries", F.count("*"))
+
+
+def redelivery_audit(
+    deliveries: DataFrame, delays_minutes: Sequence[int] = CANDIDATE_DELAYS_MINUTES
+) -> DataFrame:
+    """How many repeats would slip through if ids were remembered for each candidate delay.
+
+    A repeat is late if it arrives more than the delay after the first delivery of its event id,
+    and is counted on the date of that first one.
+    """
+    arrivals = deliveries.select("event_id", "received_at")
+    repeated = (
+        arrivals.groupBy("event_id")
+        .agg(F.min("received_at").alias("first_received"), F.count("*").alias("rows"))
+        .where(F.col("rows") > 1)
+    )
+    lags = lookup(arrivals, repeated, "event_id", "inner").select(
+        "event_id",
+        F.to_date("first_received").alias("received_date"),
+        (F.col("received_at") - F.col("first_received")).alias("lag"),
+    )
+    repeats = F.count("*") - F.count_distinct("event_id")
+    return _late_shares(lags, delays_minutes, "repeats", repeats)
+
+
+def _late_shares(
+    lags: DataFrame, delays_minutes: Sequence[int], total_name: str, total: Column
+) -> DataFrame:
+    """Per ``received_date`` and delay: a total, and the rows whose ``lag`` exceeds the delay."""
     outcomes = [
         F.struct(
             F.lit(minutes).alias("delay_minutes"),
-            F.count("*").alias("deliveries"),
-            F.count_if(
-                F.col("high_water") - F.col("event_ts") > interval(f"{minutes} minutes")
-            ).alias("late_rows"),
+            total.alias(total_name),
+            F.count_if(F.col("lag") > interval(f"{minutes} minutes")).alias("late_rows"),
         )
         for minutes in delays_minutes
     ]
     return (
-        lookup(deliveries.select("received_at", "event_ts"), marks, "received_at")
-        .groupBy(F.to_date("received_at").alias("received_date"))
+        lags.groupBy("received_date")
         .agg(F.array(*outcomes).alias("outcomes"))
         .select("received_date", F.inline("outcomes"))
-        .withColumn("late_share", F.col("late_rows") / F.col("deliveries"))
+        .withColumn("late_share", F.col("late_rows") / F.col(total_name))
+    )
+
+
+def message_fields(messages: DataFrame) -> DataFrame:
+    """Per topic, top-level field and kind of JSON value: how many messages had it, and when.
+
+    A sender that adds a field or changes its type shows up as a row with a recent ``first_seen``.
+    Messages that are not one object with distinct field names have no fields.
+    """
+    members = F.explode_outer(json_members(F.col("value"))).alias("field", "content")
+    return (
+        messages.select("topic", "received_at", members)
+        .where(F.col("field").isNotNull())
+        .groupBy("topic", "field", json_kind(F.col("content")).alias("kind"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+        )
     )

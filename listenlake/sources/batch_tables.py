@@ -1,8 +1,8 @@
 """Parquet tables that take changes batch by batch, each batch exactly once.
 
-They stay plain partitioned folders that any engine can read. Overwriting partitions in place is
-not atomic, so a batch first writes their new rows aside. If the job dies while publishing them,
-the next run publishes the same copy again. One job at a time may write to a table.
+They are plain partitioned folders. Changing several partitions is not atomic, so a batch is first
+written aside and only then published. If the job dies in between, the next run publishes the same
+staged files. One job at a time may write to a table.
 """
 
 import json
@@ -11,59 +11,66 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from listenlake.sources.files import read_parquet, replace_partitions, write_parquet
+from listenlake.sources.files import partition_folders, read_partitions, write_partitions
 from listenlake.sources.journal import Journal
 from listenlake.sources.storage import Location
 
-DEFAULT_BUCKETS = 16
 
+class Change(NamedTuple):
+    """``rows`` become all that the ``rewritten`` partitions hold, and are added to any other."""
 
-class Rewrite(NamedTuple):
-    """All ``rows`` of the partitions that a batch changes, and those it may leave ``vacated``."""
-
-    vacated: Sequence
     rows: DataFrame
+    rewritten: Sequence = ()
 
 
 class PartitionedTable:
-    """A table partitioned by a non-null date or integer with a modest number of values."""
+    """A table partitioned by a non-null date, integer or word with a modest number of values."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._column = partition_by
-        self._staged_rows = f"{path}/_batches/staged"
+        self._staged_path = f"{path}/_batches/staged"
         self._staged_note = Location(spark, f"{path}/_batches/staged.json")
+        self._changes = Journal(spark, f"{path}/_batches/changes")
         self.applied = Journal(spark, f"{path}/_batches/applied")
-        Location(spark, path).make_folder()
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """Scan the table, or only some partitions of it."""
-        rows = read_parquet(self._spark, self._path, self._schema)
-        return rows if partitions is None else rows.where(F.col(self._column).isin(*partitions))
+        return read_partitions(self._spark, self._path, self._folders(partitions), self._schema)
 
     def is_new(self) -> bool:
         """Whether no row was ever stored, so that a batch has nothing to be merged with."""
-        names = Location(self._spark, self._path).children()
-        return not any(name.startswith(f"{self._column}=") for name in names)
+        return not self._folders()
+
+    def size(self, partition: object) -> int:
+        """The bytes that a partition takes."""
+        table = Location(self._spark, self._path)
+        return sum((table / folder).size() for folder in self._folders([partition]))
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into."""
         return sorted(row[0] for row in rows.select(self._column).distinct().collect())
 
-    def apply(self, batch: str, plan: Callable[[], Rewrite]) -> None:
-        """Carry out the rewrite that ``plan`` returns, unless ``batch`` was applied before."""
+    def apply(self, batch: str, plan: Callable[[], Change]) -> bool:
+        """Make the change that ``plan`` returns. False if ``batch`` was applied before."""
         self.recover()
         if batch in self.applied:
-            return
-        vacated, rows = plan()
-        staged = write_parquet(rows, self._staged_rows)
-        filled = self.partitions_of(staged) if vacated else []
-        emptied = sorted(map(str, set(vacated) - set(filled)))
-        self._staged_note.write_text(json.dumps({"batch": batch, "emptied": emptied}))
-        self._publish(batch, emptied)
+            return False
+        change = plan()
+        write_partitions(change.rows, self._staged_path, self._column, "static")
+        rewritten = self._folders(change.rewritten)
+        self._changes.record(batch, json.dumps(sorted({*self._staged_folders(), *rewritten})))
+        self._staged_note.write_text(json.dumps({"batch": batch, "rewritten": rewritten}))
+        self._publish(batch, rewritten)
+        return True
+
+    def changed_by(self, batch: str) -> list[str]:
+        """The partitions, as text, that an applied batch added to or rewrote."""
+        return [folder.partition("=")[2] for folder in json.loads(self._changes.details(batch))]
 
     def recover(self) -> None:
         """Finish the batch that an earlier run left half published, if there is one."""
@@ -75,44 +82,68 @@ class PartitionedTable:
             # A torn note means that publishing never began.
             return
         if note["batch"] not in self.applied:
-            self._publish(note["batch"], note["emptied"])
-
-    def _publish(self, batch: str, emptied: Sequence[str]) -> None:
-        rows = read_parquet(self._spark, self._staged_rows, self._schema)
-        replace_partitions(rows, self._path, self._column)
-        for value in emptied:
-            write_parquet(rows.drop(self._column).limit(0), f"{self._path}/{self._column}={value}")
+            self._publish(note["batch"], note["rewritten"])
+
+    def _folders(self, partitions: Sequence | None = None) -> list[str]:
+        """The folders that exist for these partitions, or for any."""
+        stored = partition_folders(self._spark, self._path, self._column)
+        if partitions is None:
+            return stored
+        return sorted({f"{self._column}={value}" for value in partitions}.intersection(stored))
+
+    def _staged_folders(self) -> list[str]:
+        return partition_folders(self._spark, self._staged_path, self._column)
+
+    def _publish(self, batch: str, rewritten: Sequence[str]) -> None:
+        """Move added files in, but copy rewritten partitions, which a retry may need again."""
+        table, staging = Location(self._spark, self._path), Location(self._spark, self._staged_path)
+        staged = set(self._staged_folders())
+        for folder in sorted(staged.difference(rewritten)):
+            (staging / folder).move_files_to(table / folder)
+        refilled = sorted(staged.intersection(rewritten))
+        rows = read_partitions(self._spark, self._staged_path, refilled, self._schema)
+        if refilled:
+            write_partitions(rows, self._path, self._column, "dynamic")
+        for folder in sorted(set(rewritten) - staged):
+            no_rows = rows.drop(self._column).limit(0)
+            no_rows.write.parquet(f"{self._path}/{folder}", mode="overwrite")
         self.applied.record(batch)
 
 
 class KeyedTable:
-    """One row per key, hashed into buckets so that an upsert rewrites only those it touches.
+    """One row per key, kept current at a cost that follows the batches and not the table.
 
-    ``buckets`` only applies to a new table; an existing one keeps its own number.
+    ``reduce`` turns any rows, its own earlier results included, into one row per key. Even a small
+    batch has keys all over a large table, so it is not merged in at once. It joins the *recent*
+    rows, which ``read`` applies to the *settled* ones. Once the recent rows take more than
+    ``recent_share`` of the settled rows' bytes, the next batch settles them all.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: str, buckets: int = DEFAULT_BUCKETS
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        reduce: Callable[[DataFrame], DataFrame],
+        recent_share: float = 0.2,
     ):
-        self._table = PartitionedTable(spark, path, f"{schema}, bucket int", "bucket")
-        layout = Journal(spark, f"{path}/_batches/buckets")
-        if not layout.steps():
-            layout.record(str(buckets))
-        self._bucket = F.pmod(F.xxhash64(key), F.lit(int(layout.steps()[0]))).cast("int")
+        self._table = PartitionedTable(spark, path, f"{schema}, part string", "part")
+        self._columns = StructType.fromDDL(schema).names
+        self._reduce = reduce
+        self._recent_share = recent_share
 
     def read(self) -> DataFrame:
-        """Scan the table."""
-        return self._table.read().drop("bucket")
-
-    def upsert(
-        self, batch: str, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Add ``rows``; ``reduce`` turns stored and new rows together into one row per key."""
-
-        def plan() -> Rewrite:
-            touched = rows.withColumn("bucket", self._bucket)
-            buckets = [] if self._table.is_new() else self._table.partitions_of(touched)
-            merged = reduce(self._table.read(buckets).drop("bucket").unionByName(rows))
-            return Rewrite(vacated=[], rows=merged.withColumn("bucket", self._bucket))
-
-        self._table.apply(batch, plan)
+        """The current row of every key."""
+        stored = self._table.read().drop("part")
+        return stored if self._table.read(["recent"]).isEmpty() else self._reduce(stored)
+
+    def upsert(self, batch: str, rows: DataFrame) -> bool:
+        """Apply ``rows``, scanning them once. False if ``batch`` was applied before."""
+        return self._table.apply(batch, lambda: self._change(rows.select(*self._columns)))
+
+    def _change(self, rows: DataFrame) -> Change:
+        table = self._table
+        if table.size("recent") < self._recent_share * table.size("settled"):
+            return Change(self._reduce(rows).withColumn("part", F.lit("recent")))
+        settled = self._reduce(table.read().drop("part").unionByName(rows))
+        return Change(settled.withColumn("part", F.lit("settled")), ["settled", "recent"])

@@ -1,9 +1,13 @@
 """CSV and Parquet files."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from collections.abc import Sequence
+from typing import Literal
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from listenlake.functions.columns import named
+from listenlake.sources.storage import Location
 
 Schema = StructType | str
 
@@ -40,24 +44,59 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema | None = None) -
     return reader.parquet(path)
 
 
+def parquet_options(df: DataFrame) -> dict[str, str]:
+    """Writer options that spare building dictionaries of values which hardly ever repeat."""
+    return {
+        f"parquet.enable.dictionary#{field.name}": "false"
+        for field in df.schema
+        if isinstance(field.dataType, TimestampNTZType)
+        or field.name.endswith(("event_id", "message_id"))
+    }
+
+
+def parquet_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its target."""
+    return df.write.mode("overwrite").options(**parquet_options(df))
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace a whole Parquet table and return a scan of what was stored."""
     if partition_by is None:
-        df.write.parquet(path, mode="overwrite")
+        parquet_writer(df).parquet(path)
         return read_parquet(df.sparkSession, path, df.schema)
-    _write_partitions(df, path, partition_by, "static")
+    write_partitions(in_few_files(df, partition_by), path, partition_by, "static")
     return read_parquet(df.sparkSession, path, df.schema).select(*map(named, df.columns))
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace the partitions that ``df`` has rows for, and leave the others untouched."""
-    _write_partitions(df, path, partition_by, "dynamic")
+    write_partitions(in_few_files(df, partition_by), path, partition_by, "dynamic")
 
 
-def _write_partitions(df: DataFrame, path: str, column: str, overwrite_mode: str) -> None:
-    # Rebalancing gives each partition few files, yet spreads a huge one over many tasks.
-    (
-        df.hint("rebalance", column)
-        .write.option("partitionOverwriteMode", overwrite_mode)
-        .parquet(path, mode="overwrite", partitionBy=column)
-    )
+def in_few_files(df: DataFrame, partition_by: str) -> DataFrame:
+    """Arrange rows so that a small partition gets one file and a huge one many writing tasks."""
+    return df.hint("rebalance", partition_by)
+
+
+def write_partitions(
+    df: DataFrame, path: str, partition_by: str, mode: Literal["static", "dynamic"]
+) -> None:
+    """Write rows without a shuffle, in place of all partitions or, if dynamic, only their own."""
+    writer = parquet_writer(df).option("partitionOverwriteMode", mode)
+    writer.parquet(path, partitionBy=partition_by)
+
+
+def partition_folders(spark: SparkSession, path: str, partition_by: str) -> list[str]:
+    """The names of a table's partition folders, sorted."""
+    names = Location(spark, path).children()
+    return [name for name in names if name.startswith(f"{partition_by}=")]
+
+
+def read_partitions(
+    spark: SparkSession, path: str, folders: Sequence[str], schema: Schema
+) -> DataFrame:
+    """Scan some partition folders of a table without listing the files of the others."""
+    reader = spark.read.schema(schema)
+    if folders:
+        reader = reader.option("basePath", path)
+    return reader.parquet(*[f"{path}/{folder}" for folder in folders])

@@ -8,7 +8,7 @@ from listenlake.sources.storage import Location
 
 
 class Journal:
-    """A folder with one empty marker file per finished step."""
+    """A folder with one small marker file per finished step."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -17,9 +17,13 @@ class Journal:
     def __contains__(self, step: str) -> bool:
         return self._marker(step).exists()
 
-    def record(self, step: str) -> None:
+    def record(self, step: str, details: str = "") -> None:
         """Note that ``step`` has finished. Call it only once the step's output is stored."""
-        self._marker(step).write_text("")
+        self._marker(step).write_text(details)
+
+    def details(self, step: str) -> str:
+        """What was recorded with a finished step."""
+        return self._marker(step).read_text()
 
     def steps(self) -> list[str]:
         """All finished steps, sorted by name."""

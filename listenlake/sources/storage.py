@@ -1,5 +1,7 @@
 """Small metadata operations on whichever file system a path names (HDFS, S3, local, ...)."""
 
+import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -7,9 +9,14 @@ class Location:
     """A file or folder, reached with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> "Location":
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._fs.exists(self._path)
@@ -44,6 +51,14 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self._path.toString()} to {target._path.toString()}")
 
+    def move_files_to(self, folder: "Location") -> None:
+        """Add this folder's files to another, which need not exist yet."""
+        if not folder.exists():
+            self.move_to(folder)
+            return
+        for name in self.children():
+            (self / name).move_to(folder / name)
+
     def write_text(self, text: str) -> None:
         """Replace the content of a small file."""
         stream = self._fs.create(self._path, True)

@@ -11,17 +11,17 @@ from listenlake.operators.entities import Entity
 from listenlake.operators.events import standardize_events
 from listenlake.operators.history import first_versions, latest_versions, usable_updates
 from listenlake.operators.sessions import SESSION_GAP
-from listenlake.sources.batch_tables import DEFAULT_BUCKETS, KeyedTable
+from listenlake.sources.batch_tables import KeyedTable
 from listenlake.sources.files import read_parquet
 from listenlake.sources.tables import EVENT_SCHEMA
 from listenlake.streaming import messages as decoding
 from listenlake.streaming.sinks import Run, fan_out, for_each_batch
 from listenlake.streaming.sources import tail_parquet
+from listenlake.streaming.views import live_events
 from listenlake.streaming.windows import (
     ALLOWED_LATENESS,
     drop_copies,
     stream_sessions,
-    stream_watermark,
     with_distinct_songs,
 )
 
@@ -53,24 +53,25 @@ def summarize_sessions(
     """Follow a Parquet folder of activity and append a summary of each session as it closes."""
 
     def summaries(closed: DataFrame) -> DataFrame:
+        untracked = closed.where(F.col("distinct_songs").isNull())
+        if untracked.isEmpty():
+            return closed
         stored = standardize_events(read_parquet(closed.sparkSession, activity_path, EVENT_SCHEMA))
-        earliest = closed.agg(F.min("session_start")).scalar()
-        return with_distinct_songs(closed, stored.where(F.col("event_ts") >= earliest), gap)
+        since = stored.where(F.col("event_ts") >= untracked.agg(F.min("session_start")).scalar())
+        recounted = with_distinct_songs(untracked, since, gap)
+        return closed.dropna(subset=["distinct_songs"]).unionByName(recounted)
 
-    events = standardize_events(tail_parquet(spark, activity_path, EVENT_SCHEMA))
-    closed = stream_sessions(drop_copies(stream_watermark(events, delay)), gap)
-    return fan_out(closed, {path: summaries}, run)
+    events = live_events(tail_parquet(spark, activity_path, EVENT_SCHEMA), delay=delay)
+    return fan_out(stream_sessions(events, gap), {path: summaries}, run)
 
 
 class MetadataTable:
     """The current songs or artists, kept up to date from a stream of whole-row updates."""
 
-    def __init__(
-        self, spark: SparkSession, entity: Entity, path: str, buckets: int = DEFAULT_BUCKETS
-    ):
+    def __init__(self, spark: SparkSession, entity: Entity, path: str):
         schema = f"{entity.schema}, updated_at timestamp_ntz"
         self._entity = entity
-        self._table = KeyedTable(spark, path, schema, entity.key, buckets)
+        self._table = KeyedTable(spark, path, schema, partial(latest_versions, entity=entity))
 
     def read(self) -> DataFrame:
         """One row per key; ``updated_at`` is null where the snapshot still holds."""
@@ -78,20 +79,16 @@ class MetadataTable:
 
     def seed(self, snapshot: DataFrame) -> None:
         """Store a cleaned snapshot, once. Any update beats it."""
-        self._upsert(first_versions(snapshot, self._entity), "snapshot")
+        self._table.upsert("snapshot", first_versions(snapshot, self._entity))
 
     def follow(self, updates: DataFrame, run: Run) -> StreamingQuery:
         """Upsert each micro-batch. The latest version wins, in whatever order they arrive."""
-        usable = usable_updates(updates, self._entity).select(*self.read().columns)
-        return for_each_batch(usable, self._upsert, run)
-
-    def _upsert(self, versions: DataFrame, batch: str) -> None:
-        self._table.upsert(batch, versions, partial(latest_versions, entity=self._entity))
+        return for_each_batch(usable_updates(updates, self._entity), self._table.upsert, run)
 
 
 def stream_metadata(messages: DataFrame, entity: Entity, path: str, run: Run) -> StreamingQuery:
     """Keep the song or artist table at ``path`` current from undecoded broker messages."""
-    topic = {topic.name: topic for topic in decoding.TOPICS}[f"{entity.name}_metadata"]
+    topic = {topic.name: topic for topic in decoding.TOPICS}[entity.update_table]
     table = MetadataTable(messages.sparkSession, entity, path)
     return table.follow(decoding.decode_topic(messages, topic), run)
 
@@ -106,8 +103,8 @@ class UserStateTable:
         "last_play struct<event_ts: timestamp_ntz, event_id: bigint, song_id: bigint>"
     )
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = KeyedTable(spark, path, self._SCHEMA, "user_id", buckets)
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = KeyedTable(spark, path, self._SCHEMA, self._combined)
 
     def read(self) -> DataFrame:
         """One row per user with events."""
@@ -118,8 +115,8 @@ class UserStateTable:
         """Add the standardized events of each micro-batch that were not seen before."""
         return for_each_batch(drop_copies(events), self.add, run)
 
-    def add(self, events: DataFrame, batch: str) -> None:
-        """Add a batch of new events, unless a batch of that name was added before."""
+    def add(self, batch: str, events: DataFrame) -> bool:
+        """Upsert the users of a batch of new events. False if ``batch`` was added before."""
         play = F.when(is_action("play"), F.struct("event_ts", "event_id", "song_id"))
         totals = events.groupBy("user_id").agg(
             *action_counts(),
@@ -127,7 +124,7 @@ class UserStateTable:
             F.max("event_ts").alias("last_seen"),
             F.max(play).alias("last_play"),
         )
-        self._table.upsert(batch, totals, self._combined)
+        return self._table.upsert(batch, totals)
 
     def _combined(self, totals: DataFrame) -> DataFrame:
         return totals.groupBy("user_id").agg(

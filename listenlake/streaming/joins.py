@@ -100,7 +100,9 @@ def _plays_with_skips(
     )
 
 
-def stream_interval_join(plays: DataFrame, skips: DataFrame, within: str = "5 minutes") -> DataFrame:
+def stream_interval_join(
+    plays: DataFrame, skips: DataFrame, within: str = "5 minutes"
+) -> DataFrame:
     """Pair each play with the user's skips strictly after it and at most ``within`` later."""
     delay = F.unix_micros("skip_ts") - F.unix_micros("play_ts")
     later = F.col("skip_ts") > F.col("play_ts")

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.functions.columns import names_of_true
+from listenlake.functions.columns import names_of_true, once
 from listenlake.functions.json_fields import (
     INT,
     LONG,
@@ -78,10 +78,8 @@ TOPICS = (USER_ACTIVITY, SONG_METADATA, ARTIST_METADATA)
 def with_records(messages: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     """Add one struct per topic, named after it and filled for that topic's JSON objects.
 
-    Topics that share a field name must agree on its type. A message is parsed once for all of them.
-
-    Each step passes through a generator. That keeps later filters from being pushed below it,
-    where every one of them would parse the message again.
+    Topics that share a field name must agree on its type. A message is parsed and decoded once,
+    however many topics there are and however many filters follow.
     """
     fields = {name: kind for topic in topics for name, kind in topic.fields.items()}
     body = F.col("_body")
@@ -93,7 +91,7 @@ def with_records(messages: DataFrame, topics: Sequence[Topic]) -> DataFrame:
         ).alias(topic.name)
         for topic in topics
     ]
-    parsed = messages.withColumn("_body", F.explode(F.array(json_object(F.col("value"), fields))))
+    parsed = messages.withColumn("_body", once(json_object(F.col("value"), fields)))
     return parsed.select(*messages.columns, F.inline(F.array(F.struct(*records))))
 
 
@@ -132,7 +130,8 @@ def stream_activity(messages: DataFrame) -> DataFrame:
 
 def routed_messages(messages: DataFrame, topics: Sequence[Topic] = TOPICS) -> DataFrame:
     """All messages with their records, and the ``reason`` why any must go to the dead letters."""
-    reason = F.when(~F.col("topic").isin([t.name for t in topics]).eqNullSafe(True), "unknown_topic")
+    is_known = F.col("topic").isin([topic.name for topic in topics]).eqNullSafe(True)
+    reason = F.when(~is_known, "unknown_topic")
     for topic in topics:
         own, record = F.col("topic") == topic.name, F.col(topic.name)
         reason = (

@@ -1,14 +1,18 @@
 """Backfills: feeding a stored table through a streaming job, one period after another."""
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable
+from dataclasses import replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from listenlake.functions.times import epoch_seconds
-from listenlake.session import executor_heap_bytes, overridden, shuffle_partitions
+from listenlake.functions.times import epoch_hours
+from listenlake.session import executor_heap_bytes, shuffle_partitions
+from listenlake.sources.files import parquet_writer, partition_folders
 from listenlake.sources.storage import Location
 from listenlake.sources.workspace import scratch_folder
 from listenlake.streaming.sinks import Run
@@ -16,7 +20,7 @@ from listenlake.streaming.sources import tail_parquet
 
 # The rows that one state partition takes per micro-batch: at most, and to be worth its overhead.
 MAX_ROWS_PER_PARTITION = 2_000_000
-MIN_ROWS_PER_PARTITION = 25_000
+MIN_ROWS_PER_PARTITION = 50_000
 
 # A period is stored in one file per core, so that all of them share its decoding, but no smaller.
 MIN_ROWS_PER_FILE = 5_000
@@ -25,19 +29,19 @@ MIN_ROWS_PER_FILE = 5_000
 # the heaviest job, which holds the row once to drop its copies and once to join it.
 HEAP_BYTES_PER_ROW = 2_048
 
-# Periods are cut at these quantiles of time, which also bounds their number.
-_QUANTILES = 1_000
+# Periods are cut by the row counts of this many of the busiest hours, which cover ten years.
+MAX_COUNTED_HOURS = 100_000
 
 
 class Replay:
-    """A table cut into periods that reach ``stream`` in ascending order.
+    """A table cut into periods that reach ``stream`` in ascending order of their names.
 
     The job runs once per period and resumes from its checkpoint each time, as it would under a
     scheduler. A period may have any number of files, and is moved into the stream's folder only
     while the job is stopped, so it always forms exactly one micro-batch.
 
-    ``run`` is sized from the number of rows. State stays in memory only if all of them would fit
-    the heap of a single executor; beyond that it is kept on disk.
+    The runs are sized from the number of rows. State stays in memory only if all of them would
+    fit the heap of a single executor; beyond that it is kept on disk.
     """
 
     def __init__(self, rows: DataFrame, period: Column, count: int | None = None):
@@ -47,14 +51,13 @@ class Replay:
         self.inbox = f"{self.folder}/inbox"
         self._waiting = f"{self.folder}/waiting"
         per_file = max(count // (2 * spark.sparkContext.defaultParallelism), MIN_ROWS_PER_FILE)
-        writer = rows.withColumn("period", period).write.option("maxRecordsPerFile", per_file)
-        writer.parquet(self._waiting, partitionBy="period")
-        names = Location(spark, self._waiting).children()
-        self._periods = [name for name in names if name.startswith("period=")]
+        writer = parquet_writer(rows.withColumn("period", period))
+        writer.option("maxRecordsPerFile", per_file).parquet(self._waiting, partitionBy="period")
+        self._periods = partition_folders(spark, self._waiting, "period")
         Location(spark, self.inbox).make_folder()
         self.stream = tail_parquet(spark, self.inbox, rows.schema).select(*rows.columns)
         useful = math.ceil(count / max(len(self._periods), 1) / MIN_ROWS_PER_PARTITION)
-        self.run = Run(
+        self._run = Run(
             f"{self.folder}/checkpoint",
             state_partitions=min(max(useful, 2), shuffle_partitions(spark)),
             state_in_memory=count * HEAP_BYTES_PER_ROW <= executor_heap_bytes(spark),
@@ -62,30 +65,33 @@ class Replay:
 
     @classmethod
     def in_order_of(cls, rows: DataFrame, time: str, min_periods: int = 2) -> "Replay":
-        """Cut a timestamp into periods of about equal rows, enough to bound a micro-batch."""
-        second = epoch_seconds(time)
-        fractions = F.expr(f"array({', '.join(str(n / _QUANTILES) for n in range(_QUANTILES))})")
-        quantiles = F.percentile_approx(second, fractions, _QUANTILES)
-        count, times = rows.agg(F.count("*"), quantiles).first()
-        needed = math.ceil(count / (MAX_ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
-        periods = min(max(min_periods, needed), _QUANTILES)
-        cuts = [times[n * _QUANTILES // periods] for n in range(1, periods)] if times else []
-        number = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < second))
-        return cls(rows, F.lpad(number.cast("string"), 4, "0"), count)
-
-    def through(self, start: Callable[[], StreamingQuery]) -> None:
+        """Cut a timestamp at whole hours into periods of about equal rows and bounded size."""
+        hour = epoch_hours(time)
+        counts = rows.groupBy(F.zeroifnull(hour)).count()
+        hours = sorted(counts.orderBy(F.desc("count")).take(MAX_COUNTED_HOURS))
+        through = list(accumulate(count for _, count in hours))
+        total = through[-1] if hours else 0
+        batch_rows = MAX_ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        periods = max(min_periods, math.ceil(total / batch_rows)) if hours else 1
+        ends = {hours[bisect_left(through, total * n / periods)][0] for n in range(1, periods)}
+        return cls(rows, _period_name(hour, sorted(ends)), total)
+
+    def through(self, start: Callable[[Run], StreamingQuery]) -> None:
         """Release the periods one by one, and run the job that ``start`` starts after each."""
-        for period in self._periods or [None]:
-            if period is not None:
-                released = Location(self._spark, f"{self.inbox}/{period}")
-                Location(self._spark, f"{self._waiting}/{period}").move_to(released)
-            # What the watermark closes is emitted by the next period; only the last one needs an
-            # empty batch for that.
-            is_last = period is None or period == self._periods[-1]
-            flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(is_last).lower()}
-            with overridden(self._spark, flush):
-                query = start()
+        waiting, inbox = Location(self._spark, self._waiting), Location(self._spark, self.inbox)
+        for period in self._periods:
+            (waiting / period).move_to(inbox / period)
+            query = start(replace(self._run, flush=period == self._periods[-1]))
             try:
                 query.awaitTermination()
             finally:
                 query.stop()
+
+
+def _period_name(hour: Column, ends: list[int], first: int = 0) -> Column:
+    """The zero-padded number of ``ends`` before ``hour``, found by bisection."""
+    if not ends:
+        return F.lit(f"{first:06}")
+    middle = len(ends) // 2
+    later = _period_name(hour, ends[middle + 1 :], first + middle + 1)
+    return F.when(hour > ends[middle], later).otherwise(_period_name(hour, ends[:middle], first))

@@ -1,13 +1,14 @@
 """Checkpointed outputs that neither lose nor repeat a row when a stream restarts."""
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from listenlake.session import overridden
-from listenlake.sources.files import write_parquet
+from listenlake.session import overridden, side_by_side
+from listenlake.sources.files import parquet_options, parquet_writer
 from listenlake.sources.storage import Location
 
 _STREAMING = "spark.sql.streaming"
@@ -31,6 +32,9 @@ MOUNTED_CHECKPOINT = {
     )
 }
 
+# A query copies the session's settings when it starts, so only one may be starting at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Run:
@@ -42,53 +46,52 @@ class Run:
     State is kept on the executors' disks, in as many partitions as the session shuffles into
     unless ``state_partitions`` says otherwise. ``state_in_memory`` is about three times as fast,
     but only for state that is known to fit their heaps. The first run on a checkpoint fixes both.
+
+    With ``flush``, an extra micro-batch emits at once what the new watermark has closed. Without,
+    that waits for the next rows to arrive.
     """
 
     checkpoint: str
     every: str | None = None
     state_partitions: int | None = None
     state_in_memory: bool = False
+    flush: bool = True
 
     def start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         """Start a writer of ``stream`` in append mode."""
         settings = STREAM_SETTINGS | (STATE_IN_MEMORY if self.state_in_memory else STATE_ON_DISK)
+        settings[f"{_STREAMING}.noDataMicroBatches.enabled"] = str(self.flush).lower()
         if Location(stream.sparkSession, self.checkpoint).is_mounted():
             settings |= MOUNTED_CHECKPOINT
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.outputMode("append").option("checkpointLocation", self.checkpoint)
-        # A query copies the session's settings when it starts.
-        with overridden(stream.sparkSession, settings):
+        with _STARTING, overridden(stream.sparkSession, settings):
             return writer.trigger(**trigger).start()
 
 
 def stream_to_parquet(df: DataFrame, path: str, run: Run) -> StreamingQuery:
     """Append to a Parquet folder, whose log hides the files of unfinished batches from Spark."""
-    return run.start(df, df.writeStream.format("parquet").option("path", path))
+    return run.start(df, df.writeStream.format("parquet").options(path=path, **parquet_options(df)))
 
 
 def for_each_batch(
-    df: DataFrame, handle: Callable[[DataFrame, str], None], run: Run
+    df: DataFrame, store: Callable[[str, DataFrame], bool], run: Run
 ) -> StreamingQuery:
-    """Call ``handle`` with each micro-batch and its name; it must tolerate a replay.
+    """Call ``store`` with the name and the rows of each micro-batch.
 
-    The name stays the same on a replay, and no stream with another checkpoint shares it.
-
-    The batch is computed once and in full beforehand. So ``handle`` may scan it often or not at
-    all, and stateful operators still commit their state exactly once.
+    The name stays the same on a replay, and no stream with another checkpoint shares it. ``store``
+    either scans the rows once, or returns False because it has stored that name before.
     """
 
-    def handle_computed(batch: DataFrame, number: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch.persist()
-        try:
-            batch.write.format("noop").mode("append").save()
-            handle(batch, f"{query_id}-{number}")
-        finally:
-            batch.unpersist()
+        if not store(f"{query_id}-{number}", batch):
+            # Stateful operators commit their state only when the batch is computed.
+            _compute(batch)
 
-    return run.start(df, df.writeStream.foreachBatch(handle_computed))
+    return run.start(df, df.writeStream.foreachBatch(handle))
 
 
 def fan_out(
@@ -96,11 +99,24 @@ def fan_out(
 ) -> StreamingQuery:
     """Write a view of each micro-batch to each path, as the partition ``batch=<name>``.
 
-    A replayed batch overwrites its own partitions, so nothing repeats.
+    The batch is computed once for all views. A replay overwrites its own partitions, so nothing
+    repeats.
     """
 
-    def write_all(batch: DataFrame, name: str) -> None:
-        for path, view in outputs.items():
-            write_parquet(view(batch), f"{path}/batch={name}")
+    def write_all(name: str, batch: DataFrame) -> bool:
+        def write(path: str) -> None:
+            parquet_writer(outputs[path](batch)).parquet(f"{path}/batch={name}")
+
+        batch.persist()
+        try:
+            _compute(batch)
+            side_by_side(batch.sparkSession, write, outputs)
+        finally:
+            batch.unpersist()
+        return True
 
     return for_each_batch(df, write_all, run)
+
+
+def _compute(batch: DataFrame) -> None:
+    batch.write.format("noop").mode("append").save()

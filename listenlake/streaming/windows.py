@@ -9,24 +9,51 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.functions.measures import action_counts, distinct_sketch
+from listenlake.functions.measures import ACTIONS, action_counts, distinct_sketch
 from listenlake.functions.times import interval, to_instant, to_utc
+from listenlake.operators.joins import lookup
 from listenlake.operators.sessions import SESSION_GAP, SLICE_KEYS, covered_slices, with_slice
+from listenlake.operators.skew import hot_keys, without_note
 
 ALLOWED_LATENESS = "1 hour"
 
 # Rows that agree in these columns are copies of one delivery.
 COPY_COLUMNS = ["event_id", "event_ts", "user_id", "song_id", "action"]
 
+# A session's state holds a theta sketch of its songs. It lists up to 1,024 of them in full, and
+# errs by a few percent beyond that, so a result of at most half as many is an exact count.
+SESSION_SKETCH_BITS = 10
+MAX_TRACKED_SONGS = 512
+
 
 def stream_watermark(events: DataFrame, delay: str = ALLOWED_LATENESS) -> DataFrame:
     """Bound lateness: later operators release closed state and drop rows that arrive for it."""
     return events.withColumn("event_ts", to_instant("event_ts")).withWatermark("event_ts", delay)
 
 
+def _first_of(events: DataFrame, keys: list[str], within_watermark: bool = False) -> DataFrame:
+    """Let one row per ``keys`` through.
+
+    A stream shuffles all copies of a row to one task before it drops them. If event ids are noted
+    as hot, a first pass therefore thins out their copies per input partition.
+    """
+
+    def distinct(rows: DataFrame, by: list[str]) -> DataFrame:
+        if within_watermark:
+            return rows.dropDuplicatesWithinWatermark(by)
+        return rows.dropDuplicates(by)
+
+    flooding = hot_keys(events, "event_id")
+    events = without_note(events, "event_id")
+    if flooding:
+        lane = F.when(F.col("event_id").isin(flooding), F.spark_partition_id())
+        events = distinct(events.withColumn("lane", lane), [*keys, "lane"]).drop("lane")
+    return distinct(events, keys)
+
+
 def drop_copies(events: DataFrame) -> DataFrame:
     """Count repeated deliveries once. After a watermark, they are forgotten as it passes."""
-    return events.select(*COPY_COLUMNS).dropDuplicates(COPY_COLUMNS)
+    return _first_of(events.select(*COPY_COLUMNS), COPY_COLUMNS)
 
 
 def stream_dedup(events: DataFrame, delay: str | None = None) -> DataFrame:
@@ -36,8 +63,8 @@ def stream_dedup(events: DataFrame, delay: str | None = None) -> DataFrame:
     is remembered for good, so no row is lost or repeated however late it comes.
     """
     if delay is None:
-        return events.dropDuplicates(["event_id"])
-    unique = stream_watermark(events, delay).dropDuplicatesWithinWatermark(["event_id"])
+        return _first_of(events, ["event_id"])
+    unique = _first_of(stream_watermark(events, delay), ["event_id"], within_watermark=True)
     return unique.withColumn("event_ts", to_utc("event_ts"))
 
 
@@ -70,27 +97,34 @@ def stream_daily_reach(events: DataFrame) -> DataFrame:
 
 
 def stream_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Emit the span and action counts of each session of watermarked events once it has closed.
+    """Emit a summary of each session of watermarked events once it has closed.
 
-    A session's state has a fixed size. Its distinct songs would not, so ``with_distinct_songs``
-    counts them afterwards.
+    A session's state is bounded, however long it lasts. So ``distinct_songs`` is null for the rare
+    session with too many songs to keep track of; ``with_distinct_songs`` fills it in.
     """
-    counted = events.groupBy(F.session_window("event_ts", gap), "user_id").agg(*action_counts())
-    return counted.select(
-        "user_id",
-        to_utc("session_window.start").alias("session_start"),
-        (to_utc("session_window.end") - interval(gap)).alias("session_end"),
-        *counted.columns[2:],
+    songs = F.theta_sketch_estimate(F.theta_sketch_agg("song_id", SESSION_SKETCH_BITS))
+    return (
+        events.groupBy(F.session_window("event_ts", gap), "user_id")
+        .agg(*action_counts(), songs.alias("songs"))
+        .select(
+            "user_id",
+            to_utc("session_window.start").alias("session_start"),
+            (to_utc("session_window.end") - interval(gap)).alias("session_end"),
+            *[f"{action}s" for action in ACTIONS],
+            F.when(F.col("songs") <= MAX_TRACKED_SONGS, F.col("songs")).alias("distinct_songs"),
+        )
     )
 
 
-def with_distinct_songs(sessions: DataFrame, events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Add ``distinct_songs`` to a batch of closed sessions, from the stored events."""
+def with_distinct_songs(
+    sessions: DataFrame, events: DataFrame, gap: str = SESSION_GAP
+) -> DataFrame:
+    """Count the ``distinct_songs`` of a batch of closed sessions from the stored events."""
+    sessions = sessions.drop("distinct_songs")
     songs = with_slice(events, gap).select(*SLICE_KEYS, "event_ts", "song_id")
-    inside = F.col("event_ts").between(F.col("session_start"), F.col("session_end"))
     return (
-        covered_slices(sessions, gap)
-        .join(songs, SLICE_KEYS)
+        lookup(songs, covered_slices(sessions, gap), SLICE_KEYS, "inner")
+        .where(F.col("event_ts").between(F.col("session_start"), F.col("session_end")))
         .groupBy(*sessions.columns)
-        .agg(F.count_distinct(F.when(inside, F.col("song_id"))).alias("distinct_songs"))
+        .agg(F.count_distinct("song_id").alias("distinct_songs"))
     )

@@ -47,10 +47,10 @@ DELAYS = [timedelta(0)] * 6 + [timedelta(minutes=-3), timedelta(minutes=10), tim
 
 
 def activity(rng: random.Random, spells: int = 260, days: int = 33) -> list[tuple]:
-    """Spells of listening with tied times, gaps on the limits, retries, and a busy user and song."""
+    """Spells of listening with tied times, borderline gaps, retries, and a busy user and song."""
     events = []
     for _ in range(spells):
-        user = rng.choice([1, 1, rng.randint(2, 14), rng.randint(2, 14), rng.randint(2, 14), BIG_ID])
+        user = rng.choice([1, 1, *[rng.randint(2, 14) for _ in range(3)], BIG_ID])
         day = rng.choice([d for d in range(days) if d not in (17, 18)])
         time = START + timedelta(days=day, hours=rng.choice([0, 1, 2, 12, 23, 23]), minutes=30)
         song = 1
@@ -97,7 +97,8 @@ def _user(rng: random.Random) -> tuple:
 
 
 def _updates(rng: random.Random, records: list[tuple]) -> list[tuple]:
-    times = [None] + [START + timedelta(days=d, minutes=m) for d in (0, 9, 25) for m in (30, 35, 60)]
+    offsets = [timedelta(days=days, minutes=m) for days in (0, 9, 25) for m in (30, 35, 60)]
+    times = [None] + [START + offset for offset in offsets]
     return [
         (*record, rng.choice(times), START + timedelta(days=rng.randrange(33)))
         for record in records * 2
@@ -152,8 +153,13 @@ def _messages(rng: random.Random) -> list[tuple]:
         return rng.choice([value] * 12 + [None, 1.0, "1", True, [1], 2**63, BIG_ID])
 
     def time():
-        good = ["2025-03-09T02:30:00Z", "2025-03-09T02:30:00.123456-05:00", "2025-01-01T00:00:00+05"]
-        return rng.choice(good * 3 + ["2025-01-01T00:00:00", "2025-02-30T00:00:00Z", "soon", 5, None])
+        good = [
+            "2025-03-09T02:30:00Z",
+            "2025-03-09T02:30:00.123456-05:00",
+            "2025-01-01T00:00:00+05",
+        ]
+        bad = ["2025-01-01T00:00:00", "2025-02-30T00:00:00Z", "soon", 5, None]
+        return rng.choice(good * 3 + bad)
 
     values = []
     for index in range(150):
@@ -173,7 +179,8 @@ def _messages(rng: random.Random) -> list[tuple]:
             "client": {"event_id": -1},
         }
         fields = rng.sample(list(body), len(body) - 1)
-        values.append(json.dumps({name: body[name] for name in fields}, indent=rng.choice([None, 1])))
+        indent = rng.choice([None, 1])
+        values.append(json.dumps({name: body[name] for name in fields}, indent=indent))
     whole = values[0]
     values += [None, "", "{}", "null", "42", f"[{whole}]", whole[:-1], f"{whole} x", whole * 2]
     topics = ["user_activity"] * 4 + ["song_metadata"] * 3 + ["artist_metadata", "User_Activity"]

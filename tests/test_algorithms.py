@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from listenlake.operators import graph
 from listenlake.operators.graph import pagerank, with_components
 from listenlake.operators.itemsets import frequent_itemsets
 from listenlake.operators.set_similarity import nearest_sets, similar_sets
@@ -30,11 +31,14 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     edges = [*pairwise(chain), *[(500, leaf) for leaf in range(-5, 100)], (700, 700), (0, 500)]
     nodes = frame(spark, [(n,) for n in [*chain, *range(-5, 100), 500, 700, 701]], "id bigint")
     labelled = with_components(nodes, "id", frame(spark, edges, "a bigint, b bigint"))
-    expected = [(n, min(chain), 150) for n in chain] + [(n, -5, 106) for n in [*range(-5, 100), 500]]
+    expected = [(n, min(chain), 150) for n in chain]
+    expected += [(n, -5, 106) for n in [*range(-5, 100), 500]]
     assert_same_rows(labelled, [*expected, (700, 700, 1), (701, 701, 1)])
 
 
-def test_pagerank_follows_the_textbook_iteration(spark):
+@pytest.mark.parametrize("max_broadcast_nodes", [0, graph.MAX_BROADCAST_NODES])
+def test_pagerank_follows_the_textbook_iteration(spark, monkeypatch, max_broadcast_nodes):
+    monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", max_broadcast_nodes)
     edges = [(0, 1, 0.25), (0, 2, 0.75), (1, 0, 1.0), (3, 2, 0.5), (3, 0, 0.5)]
     nodes, dead_ends = range(5), (2, 4)
     scores = [1 / 5] * 5
@@ -50,6 +54,14 @@ def test_pagerank_follows_the_textbook_iteration(spark):
     assert_same_rows(ranked, zip(nodes, scores, [2, 1, 2, 0, 0], [2, 1, 0, 2, 0]))
 
 
+def test_pagerank_takes_any_node_ids(spark):
+    least, greatest = -(2**63), 2**63 - 1
+    cycle = [(least, 0, 1.0), (0, -1, 1.0), (-1, greatest, 1.0), (greatest, least, 1.0)]
+    edges = frame(spark, cycle, "source bigint, target bigint, probability double")
+    ranked = pagerank(edges.selectExpr("source AS node"), edges, iterations=2)
+    assert_same_rows(ranked, [(node, 0.25, 1, 1) for node, _, _ in cycle])
+
+
 @pytest.mark.parametrize(("threshold", "min_shared", "min_size"), [(0.2, 3, 1), (0.5, 1, 5)])
 def test_similar_sets_misses_no_pair(spark, threshold, min_shared, min_size):
     sets = skewed_sets(1)
@@ -67,7 +79,7 @@ def test_nearest_sets_is_exact_however_many_tokens_are_crowded(spark, crowded_ab
     sets = skewed_sets(2)
     expected = []
     for a, own in sets.items():
-        scored = [(b, len(own & other), len(own & other) / len(own | other)) for b, other in sets.items()]
+        scored = [(b, len(own & s), len(own & s) / len(own | s)) for b, s in sets.items()]
         partners = [row for row in scored if row[0] != a and row[1] >= 2]
         partners.sort(key=lambda row: (-row[2], -row[1], row[0]))
         expected += [(a, position, *row) for position, row in enumerate(partners[:4], 1)]

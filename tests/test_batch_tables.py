@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from listenlake.sources import batch_tables
-from listenlake.sources.batch_tables import KeyedTable, PartitionedTable, Rewrite
-from tests.comparison import assert_same_rows, data_files, frame
+from listenlake.sources.batch_tables import Change, KeyedTable, PartitionedTable
+from listenlake.sources.storage import Location
+from tests.comparison import assert_same_rows, data_files, final_plan, frame
 
 COUNTS = "key bigint, n bigint"
+NAMES = "name string, part int"
 
 
 def summed(rows):
@@ -16,52 +18,88 @@ def summed(rows):
 
 @pytest.fixture
 def counts(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, "key", buckets=4)
-    table.upsert("first", frame(spark, [(key, 1) for key in range(12)], COUNTS), summed)
+    table = KeyedTable(spark, str(tmp_path), COUNTS, summed)
+    table.upsert("first", frame(spark, [(key, 1) for key in range(12)], COUNTS))
     return table
 
 
-def test_a_replayed_batch_adds_nothing_and_other_buckets_stay(spark, tmp_path, counts):
+@pytest.fixture
+def names(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), NAMES, "part")
+    table.apply("first", lambda: Change(frame(spark, [("a", 1), ("b", 2)], NAMES)))
+    return table
+
+
+def test_a_replayed_batch_adds_nothing_and_settled_files_stay(spark, tmp_path, counts):
     before = data_files(tmp_path)
-    for _ in range(2):
-        counts.upsert("second/try", frame(spark, [(3, 5)], COUNTS), summed)
-    assert_same_rows(counts.read().where("n > 1"), [(3, 6)])
-    assert len(before - data_files(tmp_path)) == 1
-    assert spark.read.parquet(str(tmp_path)).count() == 12
+    applied = [counts.upsert("second/try", frame(spark, [(3, 5)], COUNTS)) for _ in range(2)]
+    assert applied == [True, False]
+    assert_same_rows(counts.read(), [(key, 6 if key == 3 else 1) for key in range(12)])
+    assert before < data_files(tmp_path)
+
+
+def test_recent_rows_are_settled_once_they_have_grown(spark, tmp_path, counts):
+    for batch in ("second", "third"):
+        counts.upsert(batch, frame(spark, [(3, 5), (12, 1)], COUNTS))
+    expected = [(key, {3: 11, 12: 2}.get(key, 1)) for key in range(13)]
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("part"), expected)
+    assert "Exchange" not in final_plan(counts.read())
 
 
-def test_a_half_published_batch_is_finished_by_the_next_run(spark, tmp_path, counts, monkeypatch):
-    publish = batch_tables.replace_partitions
+def test_a_half_rewritten_table_is_finished_by_the_next_run(spark, tmp_path, counts, monkeypatch):
+    write = batch_tables.write_partitions
 
-    def lose_rows_and_die(rows, path, column):
-        publish(rows.where("key < 2"), path, column)
+    def lose_rows_and_die(rows, path, column, mode):
+        if mode == "static":
+            return write(rows, path, column, mode)
+        write(rows.where("key < 2"), path, column, mode)
         raise ConnectionError
 
-    batch = frame(spark, [(key, 10) for key in range(6)], COUNTS)
+    batch = frame(spark, [(key, 5) for key in range(6)], COUNTS)
+    counts.upsert("second", batch)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(batch_tables, "replace_partitions", lose_rows_and_die)
-        counts.upsert("second", batch, summed)
-    restarted = KeyedTable(spark, str(tmp_path), COUNTS, "key", buckets=4)
-    restarted.upsert("second", batch, summed)
+        patch.setattr(batch_tables, "write_partitions", lose_rows_and_die)
+        counts.upsert("third", batch)
+    restarted = KeyedTable(spark, str(tmp_path), COUNTS, summed)
+    restarted.upsert("third", batch)
     assert_same_rows(restarted.read(), [(key, 11 if key < 6 else 1) for key in range(12)])
 
 
+@pytest.mark.parametrize("moves_before_the_crash", [0, 1, 2])
+def test_half_added_files_are_added_once(spark, names, monkeypatch, moves_before_the_crash):
+    move, allowed = Location.move_to, iter(range(moves_before_the_crash))
+
+    def move_or_die(source, target):
+        if next(allowed, None) is None:
+            raise ConnectionError
+        move(source, target)
+
+    added = [("c", 1), ("d", 2), ("e", 3)]
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Location, "move_to", move_or_die)
+        names.apply("second", lambda: Change(frame(spark, added, NAMES)))
+    names.apply("third", lambda: Change(frame(spark, [("f", 3)], NAMES)))
+    assert_same_rows(names.read(), [("a", 1), ("b", 2), *added, ("f", 3)])
+    assert names.applied.steps() == ["first", "second", "third"]
+
+
 def test_a_torn_note_is_ignored(spark, tmp_path, counts):
-    batch_tables.Location(spark, f"{tmp_path}/_batches/staged.json").write_text('{"batch": "sec')
-    counts.upsert("second", frame(spark, [(0, 1)], COUNTS), summed)
+    Location(spark, f"{tmp_path}/_batches/staged.json").write_text('{"batch": "sec')
+    counts.upsert("second", frame(spark, [(0, 1)], COUNTS))
     assert_same_rows(counts.read().where("n > 1"), [(0, 2)])
 
 
-def test_a_table_keeps_the_buckets_that_it_was_made_with(spark, tmp_path, counts):
-    reopened = KeyedTable(spark, str(tmp_path), COUNTS, "key", buckets=64)
-    reopened.upsert("second", frame(spark, [(5, 1)], COUNTS), summed)
-    assert_same_rows(reopened.read().where("key = 5"), [(5, 2)])
+def test_a_partition_can_lose_its_last_row(spark, names):
+    names.apply("second", lambda: Change(frame(spark, [("a", 3)], NAMES), rewritten=[1, 3]))
+    assert_same_rows(names.read(), [("a", 3), ("b", 2)])
+    assert names.changed_by("second") == ["1", "3"]
+    assert names.applied.steps() == ["first", "second"]
 
 
-def test_a_partition_can_lose_its_last_row(spark, tmp_path):
-    schema = "name string, part int"
-    table = PartitionedTable(spark, str(tmp_path), schema, "part")
-    table.apply("first", lambda: Rewrite([1, 2], frame(spark, [("a", 1), ("b", 2)], schema)))
-    table.apply("second", lambda: Rewrite([1, 3], frame(spark, [("a", 3)], schema)))
-    assert_same_rows(table.read(), [("a", 3), ("b", 2)])
-    assert table.applied.steps() == ["first", "second"]
+def test_a_batch_that_fails_to_compute_changes_nothing(spark, names):
+    broken = frame(spark, [("x", 1)], NAMES).withColumn("name", F.raise_error("no").cast("string"))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        names.apply("second", lambda: Change(broken, rewritten=[1]))
+    names.recover()
+    assert_same_rows(names.read(), [("a", 1), ("b", 2)])
+    assert names.applied.steps() == ["first"]

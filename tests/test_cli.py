@@ -3,12 +3,33 @@
 import pytest
 
 from listenlake.cli import main
+from listenlake.jobs.deliveries import DeliveredTable
+from listenlake.jobs.star_schema import DIMENSION_KEYS
+from listenlake.operators.entities import SONG, USER
+from listenlake.plans import loads, streams
 from listenlake.plans.index import all_queries
 from listenlake.plans.reports import DAILY_ACTIVITY_SQL
+from listenlake.streaming.jobs import MetadataTable, UserStateTable
 from tests import odd_tables
 from tests.comparison import assert_matches_sql
 
 
+@pytest.fixture
+def inbox(tmp_path):
+    """Make a folder in which one of the odd tables has appeared."""
+
+    def fill(table: str) -> str:
+        odd_tables.write_table(tmp_path / "in/0.parquet", table, odd_tables.build()[table])
+        return f"{tmp_path}/in"
+
+    return fill
+
+
+@pytest.fixture
+def stream_places(tmp_path):
+    return f"--out {tmp_path}/out --checkpoint {tmp_path}/checkpoint"
+
+
 def test_list_names_every_query(capsys):
     main(["list"])
     assert [line.split()[1] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
@@ -22,7 +43,10 @@ def test_query_stores_its_result(spark, odd_dir, tmp_path):
 def test_load_accounts_for_its_rows(spark, tmp_path, capsys):
     (tmp_path / "a.csv").write_text("artist_id,artist_name,country\n1,abe,uk\n0,nobody,uk\n")
     places = f"--stage {tmp_path}/stage --warehouse {tmp_path}/tables"
-    main(f"load --artists {tmp_path}/a.csv {places}".split())
+    load = f"load --artists {tmp_path}/a.csv {places} --run-id monday"
+    main(f"{load} --stop-after artists.check".split())
+    assert not (tmp_path / "tables").exists()
+    main(load.split())
     assert "|artists_data|2|1|0|1|" in capsys.readouterr().out.replace(" ", "")
     with pytest.raises(SystemExit):
         main(f"load {places}".split())
@@ -31,7 +55,8 @@ def test_load_accounts_for_its_rows(spark, tmp_path, capsys):
 def test_star_publishes_dimensions_that_never_multiply_the_fact(spark, odd_dir, tmp_path):
     main(f"star --data {odd_dir} --fact {tmp_path}/fact --warehouse {tmp_path}/star".split())
     fact = joined = spark.read.parquet(f"{tmp_path}/star/fact_listening")
-    for table, key in (("dim_song", "song_id"), ("dim_user", "user_id"), ("dim_date", "event_date")):
+    for table in ("dim_song", "dim_user", "dim_date"):
+        key = DIMENSION_KEYS[table]
         joined = joined.join(spark.read.parquet(f"{tmp_path}/star/{table}").select(key), key)
     assert joined.count() == fact.count() > 0
 
@@ -43,10 +68,48 @@ def test_merge_stores_events_and_sessions(spark, odd_dir, tmp_path):
     assert in_sessions == spark.read.parquet(f"{tmp_path}/events").count()
 
 
-def test_route_delivers_each_message_once(spark, tmp_path):
-    messages = odd_tables.build()["topic_messages"]
-    odd_tables.write_table(tmp_path / "in/0.parquet", "topic_messages", messages)
+def test_deliver_builds_a_table_per_entity(spark, odd_dir, tmp_path):
+    lines = f"{odd_dir}/csv_lines.parquet"
+    main(f"deliver --lines {lines} --batch 2025-03-17 --store {tmp_path}".split())
+    users = DeliveredTable(spark, USER, str(tmp_path)).read()
+    assert_matches_sql(users, odd_dir, loads.LOAD_USER_DELIVERIES_SQL)
+
+
+def test_compact_keeps_every_row(spark, inbox, tmp_path):
+    landed = inbox("user_activity")
+    main(f"compact --activity {landed} --out {tmp_path}/out".split())
+    assert spark.read.parquet(f"{tmp_path}/out").count() == spark.read.parquet(landed).count()
+
+
+def test_route_delivers_each_message_once(spark, inbox, stream_places, tmp_path):
+    messages = inbox("topic_messages")
     for _ in range(2):
-        main(f"route --messages {tmp_path}/in --out {tmp_path}/out --checkpoint {tmp_path}/c".split())
+        main(f"route --messages {messages} {stream_places}".split())
     sinks = [spark.read.parquet(str(path)) for path in (tmp_path / "out").iterdir()]
-    assert len(sinks) == 4 and sum(sink.count() for sink in sinks) == len(messages)
+    assert len(sinks) == 4
+    assert sum(sink.count() for sink in sinks) == spark.read.parquet(messages).count()
+
+
+def test_upsert_builds_the_song_table(spark, odd_dir, inbox, stream_places, tmp_path):
+    main(f"upsert songs --messages {inbox('topic_messages')} {stream_places}".split())
+    songs = MetadataTable(spark, SONG, f"{tmp_path}/out").read()
+    assert_matches_sql(songs, odd_dir, streams.STREAM_METADATA_SQL)
+
+
+@pytest.mark.parametrize(
+    ("result", "sql"),
+    [
+        ("hourly_activity", streams.STREAM_HOURLY_ACTIVITY_SQL),
+        ("sessions", streams.STREAM_SESSIONS_SQL),
+    ],
+    ids=["view", "sessions"],
+)
+def test_follow_appends_a_live_result(spark, odd_dir, inbox, stream_places, tmp_path, result, sql):
+    main(f"follow {result} --activity {inbox('user_activity')} {stream_places}".split())
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out").drop("batch"), odd_dir, sql)
+
+
+def test_follow_keeps_the_user_table(spark, odd_dir, inbox, stream_places, tmp_path):
+    main(f"follow user_state --activity {inbox('user_activity')} {stream_places}".split())
+    users = UserStateTable(spark, f"{tmp_path}/out").read()
+    assert_matches_sql(users, odd_dir, streams.STREAM_USER_STATE_SQL)

@@ -27,8 +27,10 @@ def by_key(rows, width: int) -> dict:
 
 def test_artist_listeners(spark, data_dir):
     sql = f"""{WITH_TABLES}
-        SELECT artist_id, grain, date_trunc(grain, event_ts)::DATE, count(*), count(DISTINCT user_id)
-        FROM (SELECT *, unnest(['week', 'month']) AS grain FROM play_events) JOIN songs USING (song_id)
+        SELECT artist_id, grain, date_trunc(grain, event_ts)::DATE,
+               count(*), count(DISTINCT user_id)
+        FROM (SELECT *, unnest(['week', 'month']) AS grain FROM play_events)
+        JOIN songs USING (song_id)
         GROUP BY ALL"""
     exact = by_key(sql_rows(data_dir, sql), 3)
     found = by_key(estimates.approx_artist_listeners(spark, data_dir).collect(), 3)
@@ -109,7 +111,8 @@ def test_audiences_larger_than_their_sketches(spark):
 def test_streamed_daily_reach(spark, data_dir):
     sql = f"""WITH events AS ({STANDARDIZE_EVENTS_SQL})
         SELECT event_ts::DATE, count(DISTINCT user_id), count(DISTINCT song_id) FROM events
-        WHERE event_ts::DATE + INTERVAL 25 HOUR <= (SELECT max(event_ts) FROM events) GROUP BY ALL"""
+        WHERE event_ts::DATE + INTERVAL 25 HOUR <= (SELECT max(event_ts) FROM events)
+        GROUP BY ALL"""
     exact = by_key(sql_rows(data_dir, sql), 1)
     found = by_key(streams.stream_approx_listeners(spark, data_dir).collect(), 1)
     assert found.keys() == exact.keys()

@@ -5,7 +5,7 @@ import logging
 import pytest
 
 from listenlake.jobs import loads
-from listenlake.jobs.deliveries import DeliveredSongs
+from listenlake.jobs.deliveries import DeliveredTable
 from listenlake.operators.entities import ARTIST, SONG, USER
 from listenlake.sources.tables import SCHEMAS
 from listenlake.sources.warehouse import ParquetWarehouse
@@ -57,8 +57,10 @@ def test_a_stopped_run_resumes_without_redoing_steps(spark, tmp_path, sources, w
     assert not (tmp_path / "warehouse/songs_data").exists()
     written = data_files(tmp_path)
     account = loads.run_batch_etl(*run, "monday")
-    expected = [("artists_data", 3, 1, 1, 1), ("songs_data", 1, 1, 0, 0), ("users_data", 3, 1, 0, 2)]
-    assert_same_rows(account, expected)
+    assert_same_rows(
+        account,
+        [("artists_data", 3, 1, 1, 1), ("songs_data", 1, 1, 0, 0), ("users_data", 3, 1, 0, 2)],
+    )
     assert written < data_files(tmp_path)
     loads.run_batch_etl(*run, "tuesday", stop_after="artists.extract")
     assert not written <= data_files(tmp_path)
@@ -66,13 +68,21 @@ def test_a_stopped_run_resumes_without_redoing_steps(spark, tmp_path, sources, w
         loads.run_batch_etl(*run, "monday", stop_after="songs.polish")
 
 
+def test_a_failing_load_holds_up_no_other(spark, tmp_path, sources, warehouse):
+    run = (spark, sources, f"{tmp_path}/stage", warehouse, "monday")
+    with pytest.raises(loads.EmptyTableError):
+        loads.run_batch_etl(*run, fail_on_empty=True)
+    published = sorted(path.name for path in (tmp_path / "warehouse").iterdir())
+    assert published == ["artists_data", "users_data"]
+
+
 def test_later_deliveries_win_in_any_order_and_bad_lines_are_kept(spark, tmp_path):
     def delivery(name, *texts):
         lines = [(name, n, "songs", text) for n, text in enumerate([SONG_HEADER, *texts], 1)]
         return frame(spark, lines, SCHEMAS["csv_lines"])
 
     older = delivery("a.csv", "1,old,1,pop,200", "2,kept,1,pop,200", "x,y,1,pop,200", "3,cut")
-    table = DeliveredSongs(spark, str(tmp_path), buckets=2)
+    table = DeliveredTable(spark, SONG, str(tmp_path))
     table.load("b", delivery("b.csv", "1,new,1,pop,200"))
     table.load("a", older)
     table.load("a", older)

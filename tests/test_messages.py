@@ -1,6 +1,7 @@
-"""Decoding broker messages. The messages, many deliberately corrupted, are made up for the tests."""
+"""Decoding broker messages. They are made up for the tests, many deliberately corrupted."""
 
 from datetime import UTC, datetime
+from itertools import product
 
 from listenlake.sources.tables import SCHEMAS
 from listenlake.streaming import messages
@@ -68,7 +69,7 @@ def test_a_rejected_message_keeps_its_value(spark):
 
 def test_kafka_records_get_distinct_ids(spark):
     time = NOW.replace(tzinfo=UTC)
-    places = [(topic, part, offset) for topic in "ab" for part in (0, 9999) for offset in (0, 10**13)]
+    places = list(product("ab", (0, 9999), (0, 10**13)))
     records = frame(
         spark,
         [(*place, time, "é".encode()) for place in places],

@@ -58,7 +58,8 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir):
 
 def test_skip_predictions_are_calibrated_and_match_the_users_own_rate(spark, data_dir):
     sql = f"""{WITH_AGES}
-        SELECT event_id, skipped, coalesce(avg(known) OVER (PARTITION BY user_id), avg(known) OVER ())
+        SELECT event_id, skipped,
+               coalesce(avg(known) OVER (PARTITION BY user_id), avg(known) OVER ())
         FROM (SELECT o.*, if(days_ago >= 7, skipped::INTEGER, NULL) AS known
               FROM ({PLAY_OUTCOMES_SQL}) o JOIN aged USING (event_id))
         QUALIFY known IS NULL ORDER BY event_id"""
@@ -76,7 +77,8 @@ def test_churn_predictions_match_plain_recency(spark, data_dir):
         SELECT user_id, min(days_ago) >= 14, min(days_ago) FILTER (days_ago >= 14) AS idle
         FROM aged GROUP BY user_id HAVING idle < 14 + 28 ORDER BY user_id"""
     users, labels, baseline = zip(*sql_rows(data_dir, sql))
-    found_users, found_labels, scores = zip(*sorted(models.predict_churn(spark, data_dir).collect()))
+    found = sorted(models.predict_churn(spark, data_dir).collect())
+    found_users, found_labels, scores = zip(*found)
     assert (found_users, found_labels) == (users, labels)
     assert all(0 <= score <= 1 for score in scores)
     if len(users) >= 300:
@@ -104,7 +106,8 @@ def test_taste_segments_are_tight_and_their_distances_exact(spark, data_dir):
     nearest = np.linalg.norm(shares.to_numpy()[:, None] - means, axis=2).min(axis=1)
     assert (distances <= nearest + 1e-9).mean() >= 0.95
     favourite = shares[sorted(plays.genre.value_counts().index[:8])].idxmax(axis=1)
-    assert len(users) < 300 or (distances**2).sum() <= 1.2 * (distances_within(favourite) ** 2).sum()
+    baseline = (distances_within(favourite) ** 2).sum()
+    assert len(users) < 300 or (distances**2).sum() <= 1.2 * baseline
 
 
 def test_inferred_genres_beat_the_artists_usual_genre(spark, data_dir):
@@ -143,7 +146,8 @@ def test_a_songs_own_genre_never_sways_its_prediction(spark, odd_dir):
 
 def test_forecast_keeps_up_with_repeating_last_week(spark, data_dir):
     sql = f"""{WITH_AGES},
-        tagged AS (FROM aged JOIN songs USING (song_id) WHERE action = 'play' AND genre IS NOT NULL),
+        tagged AS (
+            FROM aged JOIN songs USING (song_id) WHERE action = 'play' AND genre IS NOT NULL),
         grid AS (SELECT genre, unnest(range(7)) AS n FROM tagged WHERE days_ago >= 7 GROUP BY genre)
         SELECT genre, (SELECT max(event_date) FROM events) - n::INTEGER,
                count(*) FILTER (days_ago = n), count(*) FILTER (days_ago = n + 7)
@@ -152,7 +156,8 @@ def test_forecast_keeps_up_with_repeating_last_week(spark, data_dir):
     assert_same_rows([row[:4] for row in found], sql_rows(data_dir, sql))
     actual, baseline, predicted = np.array([row[2:] for row in found]).T
     assert np.isfinite(predicted).all() and (predicted >= 0).all()
-    assert actual.sum() < 3000 or abs(predicted - actual).sum() <= 1.3 * abs(baseline - actual).sum()
+    error, baseline_error = abs(predicted - actual).sum(), abs(baseline - actual).sum()
+    assert actual.sum() < 3000 or error <= 1.3 * baseline_error
 
 
 def test_predictions_ignore_what_happens_after_their_start(spark, odd_dir):

@@ -11,6 +11,7 @@ from listenlake.operators.joins import as_of_join, lookup
 from listenlake.operators.ranking import keep_first
 from listenlake.operators.running import max_before, min_after, numbered, running, sum_before
 from listenlake.operators.sessions import sessionize
+from listenlake.operators.skew import hot_keys, note_hot_keys, without_note
 from listenlake.plans import events, reports
 from listenlake.session import overridden
 from tests.comparison import assert_same_rows, final_plan, frame
@@ -25,10 +26,26 @@ AS_IF_HUGE = {
 }
 
 
-def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
-    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 1000).alias("key")
-    rows = spark.range(0, 60_000, 1, 8).select("id", key)
-    table = keep_first(spark.range(2000).selectExpr("id % 1000 AS key", "id AS value"), ["key"], [])
+def test_only_keys_that_crowd_a_partition_are_hot(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id") % 100)
+    rows = spark.range(300_000).select(key.alias("key"))
+    assert hot_keys(rows, "key") == [-1]
+    assert hot_keys(rows.limit(3_000), "key") == []
+
+
+def test_a_note_answers_without_a_scan_and_can_be_removed(spark):
+    unreadable = spark.range(1).select(F.raise_error("scanned").cast("long").alias("key"))
+    noted = note_hot_keys(unreadable, "key", [7]).where("key > 0")
+    assert hot_keys(noted, "key") == [7]
+    assert without_note(noted, "key").schema["key"].metadata == {}
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, key_type):
+    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 1000)
+    rows = spark.range(0, 60_000, 1, 8).select("id", key.cast(key_type).alias("key"))
+    versions = spark.range(2000).selectExpr(f"{key_type}(id % 1000) AS key", "id AS value")
+    table = keep_first(versions, ["key"], [])
 
     def is_split(joined) -> bool:
         totals = joined.groupBy("key").agg(F.sum("id"), F.max("value"))
@@ -40,6 +57,16 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
         assert not is_split(rows.join(table, "key", "left"))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_lookup_equals_a_plain_join(spark, how):
+    rows = frame(spark, [(key, "row") for key in (None, -1, 0, 0, 5)], "key int, a string")
+    keys = (None, -(2**63), -1, 0, 2**32 + 5)
+    table = frame(spark, [(key, "table") for key in keys], "key bigint, b string")
+    assert_same_rows(lookup(rows, table, "key", how), rows.join(table, "key", how))
+    with pytest.raises(TypeError):
+        lookup(rows, table.selectExpr("b AS key"), "key", how)
+
+
 def test_copies_are_dropped_before_the_shuffle(spark, odd_dir):
     plan = final_plan(events.clean_activity(spark, odd_dir))
     assert plan.count("Exchange") == 1
@@ -101,8 +128,9 @@ def test_a_version_applies_from_its_very_instant(spark):
     assert_same_rows(joined, expected)
 
 
+@pytest.mark.parametrize("busy_users", [[], [1]], ids=["ordinary", "busy"])
 @pytest.mark.parametrize("minutes", [1, 30, 47])
-def test_sessions_equal_a_plain_walk_for_any_gap(spark, minutes):
+def test_sessions_equal_a_plain_walk_for_any_gap(spark, minutes, busy_users):
     rng, gap = random.Random(minutes), timedelta(minutes=minutes)
     steps = [timedelta(0), gap / 3, gap, gap, gap + timedelta(microseconds=1), gap * 3]
     times = list(accumulate(rng.choices(steps, k=400), initial=datetime(1969, 12, 31, 22)))
@@ -114,4 +142,5 @@ def test_sessions_equal_a_plain_walk_for_any_gap(spark, minutes):
         expected.append((index, time, 1, session_no, start, event_no))
     schema = "event_id int, event_ts timestamp_ntz, user_id int"
     rows = frame(spark, [row[:3] for row in expected], schema).repartition(5)
-    assert_same_rows(sessionize(rows, f"{minutes} minutes"), expected)
+    noted = note_hot_keys(rows, "user_id", busy_users)
+    assert_same_rows(sessionize(noted, f"{minutes} minutes"), expected)

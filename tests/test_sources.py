@@ -7,7 +7,13 @@ import pytest
 
 from listenlake.session import overridden
 from listenlake.sources import files, workspace
-from listenlake.sources.warehouse import JdbcWarehouse, ParquetWarehouse, open_warehouse
+from listenlake.sources.warehouse import (
+    JdbcWarehouse,
+    LoadMismatchError,
+    ParquetWarehouse,
+    open_warehouse,
+    write_jdbc,
+)
 from tests.comparison import assert_same_rows, frame
 
 # Deliberately awkward text, made up for the tests.
@@ -15,7 +21,8 @@ TEXTS = ["a\nb", "a\r\nb", "  ", " x ", '"', "\\", 'a\\"b', "a,\\", "#x", "\t",
 
 
 def test_csv_keeps_every_character(spark, tmp_path):
-    df = frame(spark, [(text, n, text) for n, text in enumerate(TEXTS)], "a string, n int, b string")
+    rows = [(text, n, text) for n, text in enumerate(TEXTS)]
+    df = frame(spark, rows, "a string, n int, b string")
     files.write_csv(df, str(tmp_path))
     assert_same_rows(files.read_csv(spark, str(tmp_path), df.schema, multi_line=True), df)
 
@@ -43,15 +50,18 @@ def test_replacing_partitions_spares_the_others(spark, tmp_path):
     assert_same_rows(whole, [("only", 3)])
 
 
-@pytest.fixture(params=["parquet", "jdbc"])
-def warehouse(request, spark, tmp_path):
-    if request.param == "parquet":
-        return ParquetWarehouse(str(tmp_path))
+@pytest.fixture
+def database(spark, tmp_path):
     # Derby ships with Spark and runs inside its JVM here, with no server and no port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     return open_warehouse(f"jdbc:derby:memory:w{uuid.uuid4().hex};create=true")
 
 
+@pytest.fixture(params=["parquet", "jdbc"])
+def warehouse(request, database, tmp_path):
+    return database if request.param == "jdbc" else ParquetWarehouse(str(tmp_path))
+
+
 def test_a_warehouse_table_is_replaced_whole(spark, warehouse):
     schema = "id bigint, name string"
     rows = [(5_000_000_000, "é"), (2, None), (2, None), (None, "")]
@@ -62,6 +72,25 @@ def test_a_warehouse_table_is_replaced_whole(spark, warehouse):
     assert warehouse.read(spark, "artists_data").isEmpty()
 
 
+def test_a_database_is_read_over_several_connections(spark, database):
+    database.replace(spark.range(100), "numbers")
+    assert database.read(spark, "numbers").rdd.getNumPartitions() > 1
+    assert_same_rows(database.read(spark, "numbers"), spark.range(100))
+
+
+def test_a_load_in_which_a_task_committed_twice_is_done_again(spark, database, monkeypatch):
+    mishaps = [True, False, True, True, True]
+
+    def write_with_mishaps(df, *target):
+        write_jdbc(df.union(df.limit(1)) if mishaps.pop(0) else df, *target)
+
+    monkeypatch.setattr("listenlake.sources.warehouse.write_jdbc", write_with_mishaps)
+    database.replace(spark.range(3), "numbers")
+    assert_same_rows(database.read(spark, "numbers"), spark.range(3))
+    with pytest.raises(LoadMismatchError):
+        database.replace(spark.range(3), "numbers")
+
+
 def test_a_warehouse_does_not_print_its_login():
     # The password is made up for the test.
     assert "not-real" not in repr(JdbcWarehouse("jdbc:derby:x", {"password": "not-real"}))

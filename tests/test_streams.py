@@ -2,14 +2,16 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import pytest
 
 from listenlake.operators.events import standardize_events
+from listenlake.operators.skew import note_hot_keys
 from listenlake.plans import streams
 from listenlake.plans.events import STANDARDIZE_EVENTS_SQL
 from listenlake.sources.tables import SCHEMAS
-from listenlake.streaming import jobs, joins, windows
+from listenlake.streaming import jobs, joins, views, windows
 from listenlake.streaming.sinks import Run, fan_out, stream_to_parquet
 from listenlake.streaming.sources import tail_parquet
 from tests import odd_tables
@@ -26,19 +28,19 @@ class Feed:
     """A folder of activity that the test fills one micro-batch at a time."""
 
     def __init__(self, spark, folder):
-        self._inbox = folder / "inbox"
-        self._inbox.mkdir()
+        self.inbox = folder / "inbox"
+        self.inbox.mkdir()
         self.checkpoint = folder / "checkpoint"
         self.sink = str(folder / "sink")
         self.run = Run(str(self.checkpoint), state_partitions=2)
-        raw = tail_parquet(spark, str(self._inbox), SCHEMAS["user_activity"])
+        raw = tail_parquet(spark, str(self.inbox), SCHEMAS["user_activity"])
         self.events = standardize_events(raw)
 
     def send(self, *events) -> None:
         """Add a file of one user's (event id, time of day, action) rows."""
         rows = [(n, at(clock), 1, n, action, 30, at(clock)) for n, clock, action in events]
-        name = f"{len(list(self._inbox.iterdir()))}.parquet"
-        odd_tables.write_table(self._inbox / name, "user_activity", rows)
+        name = f"{len(list(self.inbox.iterdir()))}.parquet"
+        odd_tables.write_table(self.inbox / name, "user_activity", rows)
 
     def drain(self, result) -> int:
         """Run ``result`` into the sink, and tell how many rows of state it then holds."""
@@ -93,8 +95,39 @@ def test_joins_of_streams_release_their_state(spark, feed, join, reaction, resul
     assert spark.read.parquet(feed.sink).count() == results
 
 
+def test_a_lull_in_skips_does_not_hold_back_confirmed_plays(spark, feed):
+    feed.send((1, "01:00", "play"), (2, "09:00", "pause"))
+    feed.drain(views.unskipped_plays(feed.events))
+    assert_same_rows(spark.read.parquet(feed.sink), [(1, at("01:00"), 1, 1)])
+
+
+@pytest.mark.parametrize("delay", [None, "1 hour"])
+def test_a_flood_of_copies_is_thinned_out_in_a_first_pass(spark, feed, delay):
+    for _ in range(3):
+        feed.send(*[(1, "01:00", "play")] * 50, (2, "01:01", "play"))
+    unique = windows.stream_dedup(note_hot_keys(feed.events, "event_id", [1]), delay)
+    query = stream_to_parquet(unique, feed.sink, feed.run)
+    query.awaitTermination()
+    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [2, 3 + 1]
+    assert_same_rows(spark.read.parquet(feed.sink).select("event_id"), [(1,), (2,)])
+
+
+@pytest.mark.parametrize("songs", [windows.MAX_TRACKED_SONGS, 5_000])
+def test_distinct_songs_are_exact_in_a_session_of_any_size(spark, feed, songs):
+    plays = [(n, f"{1 + n * 2 // songs:02}:{n % 60:02}", "play") for n in range(songs)]
+    later = [(-1, "05:00", "like"), (-2, "09:00", "play")]
+    for batch in (plays[: songs // 2], plays[songs // 2 :] + later):
+        feed.send(*batch)
+        jobs.summarize_sessions(spark, str(feed.inbox), feed.sink, feed.run).awaitTermination()
+    closed = spark.read.parquet(feed.sink).select("session_start", "plays", "distinct_songs")
+    assert_same_rows(closed, [(at("01:00"), songs, songs), (at("05:00"), 0, 1)])
+
+
 def test_a_replayed_batch_repeats_nothing_in_any_sink(spark, feed):
-    outputs = {f"{feed.sink}/all": lambda rows: rows, f"{feed.sink}/ids": lambda rows: rows[["event_id"]]}
+    outputs = {
+        f"{feed.sink}/all": lambda rows: rows,
+        f"{feed.sink}/ids": lambda rows: rows.select("event_id"),
+    }
     feed.send((1, "01:00", "play"), (2, "01:01", "skip"))
     fan_out(feed.events, outputs, feed.run).awaitTermination()
     feed.forget_commit(0)
@@ -105,7 +138,7 @@ def test_a_replayed_batch_repeats_nothing_in_any_sink(spark, feed):
 
 
 def test_a_replayed_batch_is_not_added_to_the_totals_again(spark, feed):
-    table = jobs.UserStateTable(spark, feed.sink, buckets=2)
+    table = jobs.UserStateTable(spark, feed.sink)
     feed.send((5, "05:00", "play"))
     table.follow(feed.events, feed.run).awaitTermination()
     feed.forget_commit(0)
@@ -133,6 +166,15 @@ def test_one_real_delivery_of_every_event_survives(spark, odd_dir):
     assert sorted(row[0] for row in survivors) == sorted({row[0] for row in deliveries})
 
 
+def test_bounded_deduplication_repeats_an_id_only_after_an_hour(spark, odd_dir):
+    deliveries = {row[:-1] for row in sql_rows(odd_dir, STANDARDIZE_EVENTS_SQL)}
+    survivors = [tuple(row) for row in streams.stream_dedup_recent(spark, odd_dir).collect()]
+    assert set(survivors) <= deliveries
+    assert {row[0] for row in survivors} == {row[0] for row in deliveries}
+    in_order = pairwise(sorted(row[:2] for row in survivors))
+    assert all(a[0] != b[0] or b[1] - a[1] > HOUR for a, b in in_order)
+
+
 def test_rows_are_dropped_only_behind_the_watermark(spark, odd_dir):
     deliveries = sql_rows(
         odd_dir,

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from listenlake.jobs import compaction, star_schema
-from listenlake.jobs.incremental import EventStore, SessionStore
+from listenlake.jobs.daily_totals import DailyTotals
+from listenlake.jobs.incremental import EventStore, SessionStore, land_batches
 from listenlake.operators.events import clean_activity
 from listenlake.operators.sessions import session_spans
 from listenlake.plans.inputs import Inputs
@@ -40,6 +41,17 @@ def test_rewriting_a_date_of_the_fact_changes_no_row_and_no_other_date(spark, tm
     assert {path.parent.name for path in before - data_files(tmp_path)} == {"event_date=2025-03-09"}
 
 
+@pytest.mark.parametrize("since", [date(2025, 2, 20), date(2025, 3, 10)])
+def test_extending_the_fact_equals_building_it_whole(spark, tmp_path, odd_dir, since):
+    inputs = Inputs(spark, odd_dir)
+    earlier = inputs.events.where(F.to_date("event_ts") < F.lit(since))
+    star_schema.listening_fact(earlier, inputs.songs, str(tmp_path))
+    before = data_files(tmp_path)
+    extended = star_schema.extend_fact(inputs.activity, inputs.songs, str(tmp_path), since)
+    assert_same_rows(extended, star_schema.fact_rows(inputs.events, inputs.songs))
+    assert before < data_files(tmp_path)
+
+
 def test_an_unsound_star_is_not_published(spark, tmp_path, odd_dir):
     inputs = Inputs(spark, odd_dir)
     fact = star_schema.listening_fact(inputs.events, inputs.songs, f"{tmp_path}/fact")
@@ -66,6 +78,46 @@ def test_an_original_moves_its_retry_to_another_date(spark, tmp_path):
     assert unaffected and unaffected <= data_files(tmp_path)
 
 
+def test_a_late_event_is_added_without_rewriting_its_date(spark, tmp_path):
+    store = EventStore(spark, str(tmp_path))
+    store.merge(FIRST, plays(spark, (1, 0)))
+    before = data_files(tmp_path)
+    store.merge(SECOND, plays(spark, (2, 5)))
+    assert before < data_files(tmp_path)
+    assert_same_rows(store.read().select("event_id", "first_batch"), [(1, FIRST), (2, SECOND)])
+
+
+def test_catching_up_replays_an_interrupted_batch_and_skips_finished_ones(
+    spark, tmp_path, monkeypatch
+):
+    landed, path = f"{tmp_path}/landed", f"{tmp_path}/events"
+    batch = F.date_add(F.lit(FIRST), F.minute("event_ts") * 7)
+    land_batches(plays(spark, (1, 0), (1, 1), (2, 1), (3, 2)), batch, landed)
+    assert EventStore(spark, path).catch_up(landed, at_most=1) == [FIRST]
+    dying = EventStore(spark, path)
+    monkeypatch.setattr(dying.table.applied, "record", lambda _: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        dying.catch_up(landed)
+    store = EventStore(spark, path)
+    assert [store.catch_up(landed) for _ in range(2)] == [[SECOND, THIRD], []]
+    assert_same_rows(
+        store.read().select("event_id", "first_batch", "last_batch"),
+        [(1, FIRST, SECOND), (2, SECOND, SECOND), (3, THIRD, THIRD)],
+    )
+
+
+def test_daily_totals_follow_only_the_dates_that_changed(spark, tmp_path):
+    events, totals = EventStore(spark, f"{tmp_path}/events"), DailyTotals(spark, f"{tmp_path}/days")
+    songs = frame(spark, [(1, "Pop")], "song_id bigint, genre string")
+    days = [date(2025, 1, day) for day in (1, 2, 3)]
+    events.merge(FIRST, plays(spark, (1, 24 * 60)))
+    events.merge(SECOND, plays(spark, (2, 48 * 60)))
+    assert totals.refresh(events, songs) == days[1:]
+    events.merge(THIRD, plays(spark, (1, 0), (3, 1)))
+    assert [totals.refresh(events, songs) for _ in range(2)] == [days[:2], []]
+    assert_same_rows(totals.read().select("event_date", "plays"), [(days[0], 2), (days[2], 1)])
+
+
 def test_late_events_join_split_remove_and_add_sessions(spark, tmp_path):
     store = SessionStore(spark, str(tmp_path))
     joined, split, removed = [(1, 0), (2, 60)], [(3, 200), (4, 225), (5, 250)], [(6, 3000)]
