@@ -1,10 +1,9 @@
 """Taste segments: listeners clustered by the genres they play."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listenlake.models.kmeans import k_means
 from listenlake.operators.dimensions import with_song
 from listenlake.operators.events import plays_of
 from listenlake.operators.joins import lookup, with_group_total
@@ -15,11 +14,12 @@ MAX_AXES = 100
 
 
 def cluster_listeners(
-    events: DataFrame, songs: DataFrame, k: int = 8, min_plays: int = 10, seed: int = 7
+    events: DataFrame, songs: DataFrame, k: int = 8, min_plays: int = 10
 ) -> DataFrame:
     """Assign users to ``k`` segments by k-means on each genre's share of their plays.
 
-    ``distance`` is measured to the mean of the user's segment, over all genres.
+    Users start out grouped by their favourite among the ``k`` most played genres, so the segments
+    do not depend on luck. ``distance`` is measured to the segment's mean, over all genres.
     """
     counts = materialize(
         with_song(plays_of(events), songs.dropna(subset=["genre"]), "genre", how="inner")
@@ -32,23 +32,19 @@ def cluster_listeners(
         .where(F.col("plays") >= min_plays)
         .withColumn("share", F.col("count") / F.col("plays"))
     )
-    members = materialize(lookup(shares, _assignments(shares, k, seed), "user_id"), "segments")
+    members = materialize(lookup(shares, _assignments(shares, k), "user_id"), "segments")
     return _with_distance(members)
 
 
-def _assignments(shares: DataFrame, k: int, seed: int) -> DataFrame:
+def _assignments(shares: DataFrame, k: int) -> DataFrame:
     leading = shares.groupBy("genre").sum("count").orderBy(F.desc("sum(count)"), "genre")
     axes = [row.genre for row in leading.take(MAX_AXES)]
-    if not axes:
-        return shares.select("user_id", F.lit(0).alias("cluster_id"))
     on_axis = [F.col("genre") == genre for genre in axes] + [~F.col("genre").isin(axes)]
     coordinates = [F.sum(F.when(on, F.col("share")).otherwise(0.0)) for on in on_axis]
-    vectors = materialize(
-        shares.groupBy("user_id").agg(array_to_vector(F.array(*coordinates)).alias("features")),
-        "tastes",
-    )
-    model = KMeans(k=k, seed=seed, maxIter=40, tol=1e-3, predictionCol="cluster_id").fit(vectors)
-    return model.transform(vectors).select("user_id", "cluster_id")
+    tastes = shares.groupBy("user_id").agg(F.array(*coordinates).alias("vector"))
+    most_played = F.slice("vector", 1, k)
+    favourite = F.array_position(most_played, F.array_max(most_played))
+    return k_means(materialize(tastes, "tastes"), len(coordinates), k, favourite).drop("vector")
 
 
 def _with_distance(members: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from listenlake.models import churn, forecast, genres, skips
+from listenlake.models.kmeans import k_means
 from listenlake.models.training import before
 from listenlake.plans import models
 from listenlake.plans.events import PLAY_OUTCOMES_SQL
 from listenlake.plans.inputs import Inputs
 from listenlake.plans.reports import WITH_TABLES
-from tests.comparison import assert_same_rows, sql_rows
+from tests.comparison import assert_same_rows, frame, sql_rows
 
 WITH_AGES = f"""{WITH_TABLES},
     aged AS (SELECT *, (SELECT max(event_date) FROM events) - event_date AS days_ago FROM events)"""
@@ -107,7 +108,15 @@ def test_taste_segments_are_tight_and_their_distances_exact(spark, data_dir):
     assert (distances <= nearest + 1e-9).mean() >= 0.95
     favourite = shares[sorted(plays.genre.value_counts().index[:8])].idxmax(axis=1)
     baseline = (distances_within(favourite) ** 2).sum()
-    assert len(users) < 300 or (distances**2).sum() <= 1.2 * baseline
+    assert (distances**2).sum() <= baseline
+
+
+def test_k_means_finds_the_clusters_that_its_start_lacks(spark):
+    corners = [(0, 0), (0, 9), (9, 0), (9, 9)]
+    rows = [(n, [x + step / 10, y + 0.0]) for n, (x, y) in enumerate(corners) for step in range(5)]
+    points = frame(spark, rows, "corner int, vector array<double>")
+    found = k_means(points, size=2, k=4, start=F.lit(0)).select("corner", "cluster_id").distinct()
+    assert sorted(row.cluster_id for row in found.collect()) == [0, 1, 2, 3]
 
 
 def test_inferred_genres_beat_the_artists_usual_genre(spark, data_dir):
