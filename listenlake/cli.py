@@ -17,8 +17,8 @@ from listenlake.jobs.loads import CsvSource, run_batch_etl
 from listenlake.operators.entities import ARTIST, ENTITIES, SONG
 from listenlake.operators.events import standardize_events
 from listenlake.plans.index import all_queries
-from listenlake.plans.inputs import Inputs
-from listenlake.session import build_session
+from listenlake.plans.inputs import EVENTS_SETTING, Inputs
+from listenlake.session import build_session, overridden
 from listenlake.sources.files import read_parquet, write_parquet
 from listenlake.sources.tables import SCHEMAS
 from listenlake.sources.warehouse import Warehouse, open_warehouse
@@ -41,7 +41,9 @@ def list_queries(_: argparse.Namespace) -> None:
 
 def run_query(args: argparse.Namespace) -> None:
     """Run a ready-made query and show or store its result."""
-    result = all_queries()[args.name].run(build_session(), args.data)
+    spark = build_session()
+    with overridden(spark, {EVENTS_SETTING: args.events} if args.events else {}):
+        result = all_queries()[args.name].run(spark, args.data)
     if args.explain:
         result.explain("formatted")
     elif args.out:
@@ -178,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", run_query, data)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("--events", help="cleaned events, such as the fact table, to start from")
     query.add_argument("--out", help="replace this Parquet folder with the result")
     query.add_argument("--explain", action="store_true", help="print the plan of the last step")
 

@@ -10,17 +10,22 @@ from pyspark.sql import functions as F
 from listenlake.operators import dimensions
 from listenlake.operators.cleaning import empty_as_null
 from listenlake.operators.entities import ARTIST, SONG, USER, Entity
-from listenlake.operators.events import clean_activity
+from listenlake.operators.events import EVENT_COLUMNS, clean_activity
 from listenlake.operators.skew import note_hot_keys
-from listenlake.sources.tables import read_table
+from listenlake.sources.files import read_parquet
+from listenlake.sources.tables import EVENT_SCHEMA, read_table
+
+# Names a Parquet table of cleaned events, such as the fact table, to use instead of raw activity.
+EVENTS_SETTING = "spark.listenlake.events"
 
 
 class Inputs:
-    """Lazy views of the tables in one folder. Nothing is read until a query runs."""
+    """The tables in one folder, and lazy views of their cleaned forms."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._data_dir = data_dir
+        self._events_path = spark.conf.get(EVENTS_SETTING, None)
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
@@ -42,6 +47,9 @@ class Inputs:
     @cached_property
     def events(self) -> DataFrame:
         """One valid row per event id."""
+        if self._events_path:
+            stored = read_parquet(self._spark, self._events_path, EVENT_SCHEMA)
+            return stored.select(*EVENT_COLUMNS)
         return clean_activity(self.activity)
 
     def activity_by(self, key: str) -> DataFrame:
@@ -49,7 +57,9 @@ class Inputs:
         return note_hot_keys(self.activity, key)
 
     def events_by(self, key: str) -> DataFrame:
-        """The events for such work."""
+        """The events for such work. Hot values are counted on a stored table, which is cheap."""
+        if self._events_path:
+            return note_hot_keys(self.events, key)
         return clean_activity(self.activity_by(key))
 
     def history_and_last_week(self) -> dict[date, DataFrame]:

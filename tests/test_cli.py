@@ -6,7 +6,7 @@ from listenlake.cli import main
 from listenlake.jobs.deliveries import DeliveredTable
 from listenlake.jobs.star_schema import DIMENSION_KEYS
 from listenlake.operators.entities import SONG, USER
-from listenlake.plans import loads, streams
+from listenlake.plans import events, loads, streams
 from listenlake.plans.index import all_queries
 from listenlake.plans.reports import DAILY_ACTIVITY_SQL
 from listenlake.streaming.jobs import MetadataTable, UserStateTable
@@ -68,6 +68,13 @@ def test_merge_stores_events_and_sessions(spark, odd_dir, tmp_path):
     assert in_sessions == spark.read.parquet(f"{tmp_path}/events").count()
 
 
+def test_queries_can_start_from_stored_events(spark, odd_dir, empty_dir, tmp_path):
+    main(f"query clean_activity --data {odd_dir} --out {tmp_path}/events".split())
+    places = f"--data {empty_dir} --events {tmp_path}/events --out {tmp_path}/out"
+    main(f"query session_summary {places}".split())
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), odd_dir, events.SESSION_SUMMARY_SQL)
+
+
 def test_deliver_builds_a_table_per_entity(spark, odd_dir, tmp_path):
     lines = f"{odd_dir}/csv_lines.parquet"
     main(f"deliver --lines {lines} --batch 2025-03-17 --store {tmp_path}".split())
