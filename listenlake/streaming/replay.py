@@ -28,6 +28,7 @@ MIN_ROWS_PER_FILE = 5_000
 # The heap that a row must have to itself for state to be kept in memory: three times the need of
 # the heaviest job, which holds the row once to drop its copies and once to join it.
 HEAP_BYTES_PER_ROW = 2_048
+HEAP_BYTES_FOR_SPARK = 768 * 2**20
 
 # Periods are cut by the row counts of this many of the busiest hours, which cover ten years.
 MAX_COUNTED_HOURS = 100_000
@@ -57,10 +58,11 @@ class Replay:
         Location(spark, self.inbox).make_folder()
         self.stream = tail_parquet(spark, self.inbox, rows.schema).select(*rows.columns)
         useful = math.ceil(count / max(len(self._periods), 1) / MIN_ROWS_PER_PARTITION)
+        free_heap = executor_heap_bytes(spark) - HEAP_BYTES_FOR_SPARK
         self._run = Run(
             f"{self.folder}/checkpoint",
             state_partitions=min(max(useful, 2), shuffle_partitions(spark)),
-            state_in_memory=count * HEAP_BYTES_PER_ROW <= executor_heap_bytes(spark),
+            state_in_memory=count * HEAP_BYTES_PER_ROW <= free_heap,
         )
 
     @classmethod

@@ -4,7 +4,7 @@ import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from listenlake.session import overridden, side_by_side
@@ -25,11 +25,13 @@ STATE_IN_MEMORY = {
     f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.HDFSBackedStateStoreProvider"
 }
 
-# On a mounted folder, Spark's default way to commit a checkpoint file starts several processes.
+# On a mounted folder, Spark's default way to commit a checkpoint file starts several processes,
+# and adds a checksum file to the one that Hadoop writes there anyway.
 MOUNTED_CHECKPOINT = {
     f"{_STREAMING}.checkpointFileManagerClass": (
         f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
+    ),
+    f"{_STREAMING}.checkpoint.fileChecksum.enabled": "false",
 }
 
 # A query copies the session's settings when it starts, so only one may be starting at a time.
@@ -59,16 +61,22 @@ class Run:
 
     def start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         """Start a writer of ``stream`` in append mode."""
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = writer.outputMode("append").option("checkpointLocation", self.checkpoint)
+        with _STARTING, overridden(stream.sparkSession, self._settings(stream.sparkSession)):
+            return writer.trigger(**trigger).start()
+
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
         settings = STREAM_SETTINGS | (STATE_IN_MEMORY if self.state_in_memory else STATE_ON_DISK)
         settings[f"{_STREAMING}.noDataMicroBatches.enabled"] = str(self.flush).lower()
-        if Location(stream.sparkSession, self.checkpoint).is_mounted():
+        # Cached state outlasts its run by up to a minute, so keep only what a next batch needs.
+        has_next_batch = self.flush or self.every is not None
+        settings[f"{_STREAMING}.maxBatchesToRetainInMemory"] = str(int(has_next_batch))
+        if Location(spark, self.checkpoint).is_mounted():
             settings |= MOUNTED_CHECKPOINT
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = writer.outputMode("append").option("checkpointLocation", self.checkpoint)
-        with _STARTING, overridden(stream.sparkSession, settings):
-            return writer.trigger(**trigger).start()
+        return settings
 
 
 def stream_to_parquet(df: DataFrame, path: str, run: Run) -> StreamingQuery:
