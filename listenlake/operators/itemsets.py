@@ -13,6 +13,9 @@ from listenlake.sources.workspace import materialize, materialize_measured
 LONG_ABOVE = 200
 MAX_SET_ASIDE = 1_000
 
+# Candidates multiply the rows, so even this few are worth a task of their own.
+ROWS_PER_TASK = 10_000
+
 
 def frequent_itemsets(
     members: DataFrame, min_count: int, long_above: int = LONG_ABOVE
@@ -46,44 +49,59 @@ def frequent_itemsets(
 def _mine(members: DataFrame, min_count: int) -> DataFrame:
     """Grow sets by one item at a time, inside the baskets that hold them.
 
-    A row says that a basket holds the frequent set ``prefix + item``. Two such sets with the same
-    prefix make a candidate of the next level. The ``endings`` of one prefix are distinct frequent
-    items, of which there cannot be more than the rows of ``members`` divided by ``min_count``.
+    A branch lists the ``endings`` with which ``prefix`` makes a frequent set that a basket holds.
+    Two of them make a candidate of the next level. They are distinct frequent items, of which
+    there cannot be more than the rows of ``members`` divided by ``min_count``.
     """
-    occurrences = members.withColumn("prefix", F.slice(F.array("item"), 1, 0))
-    later_endings = F.slice("endings", F.col("index") + 2, F.size("endings"))
+    endings = F.sort_array(F.collect_list("item")).alias("endings")
+    # Equal baskets, such as those of a popular playlist, are mined once and weighted.
+    branches = (
+        _spread(members.groupBy("basket").agg(endings), members.count(), "endings")
+        .groupBy("endings")
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("weight"))
+        .withColumn("prefix", F.slice("endings", 1, 0))
+    )
     levels = []
     while True:
-        branches = materialize(
-            # Pairing multiplies the rows, so they are spread over all tasks however few they are.
-            occurrences.repartition(shuffle_partitions(members.sparkSession), "basket", "prefix")
-            .groupBy("basket", "prefix")
-            .agg(F.sort_array(F.collect_list("item")).alias("endings"))
-            .where(F.size("endings") > 1),
-            "branches",
-        )
-        candidates = branches.select("*", F.posexplode("endings").alias("index", "first")).select(
-            "basket",
-            F.concat("prefix", F.array("first")).alias("prefix"),
-            F.explode(later_endings).alias("item"),
-        )
+        candidates = _candidates(materialize(branches.where(F.size("endings") > 1), "branches"))
         frequent, found = materialize_measured(
             candidates.groupBy("prefix", "item")
-            .agg(F.count("*").alias("baskets"))
+            .agg(F.sum("weight").alias("baskets"))
             .where(F.col("baskets") >= min_count),
             "itemsets",
             sets=F.count("*"),
+            occurrences=F.sum("baskets"),
         )
         levels.append(frequent)
         # A set of n items needs n frequent subsets on the level below.
         if found["sets"] < len(levels) + 2:
             break
-        occurrences = lookup(candidates, frequent, ["prefix", "item"], "left_semi")
+        branches = (
+            lookup(candidates, frequent, ["item", "prefix"], "left_semi")
+            .transform(_spread, found["occurrences"], "basket", "prefix")
+            .groupBy("basket", "prefix", "weight")
+            .agg(endings)
+        )
     return reduce(DataFrame.unionByName, levels).select(
         F.concat("prefix", F.array("item")).alias("items"), "baskets"
     )
 
 
+def _spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    tasks = min(1 + rows // ROWS_PER_TASK, shuffle_partitions(df.sparkSession))
+    return df.repartition(tasks, *keys)
+
+
+def _candidates(branches: DataFrame) -> DataFrame:
+    later_endings = F.slice("endings", F.col("index") + 2, F.size("endings"))
+    return branches.select("*", F.posexplode("endings").alias("index", "first")).select(
+        "basket",
+        "weight",
+        F.concat("prefix", F.array("first")).alias("prefix"),
+        F.explode(later_endings).alias("item"),
+    )
+
+
 def _add_baskets(itemsets: DataFrame, members: DataFrame) -> DataFrame:
     """Add to each set's count those baskets of ``members`` that hold all its items."""
     holding = (

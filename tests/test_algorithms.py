@@ -89,6 +89,7 @@ def test_nearest_sets_is_exact_however_many_tokens_are_crowded(spark, crowded_ab
 @pytest.mark.parametrize("long_above", [5, 1000])
 def test_frequent_itemsets_count_long_baskets_too(spark, long_above):
     baskets = {n: items for n, items in skewed_sets(3, 60, 10).items() if n >= 0}
+    baskets |= {100 + copy: {3, 7, 20, 21} for copy in range(30)}
     counts = Counter(
         subset
         for items in baskets.values()
