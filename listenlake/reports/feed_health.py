@@ -41,7 +41,7 @@ def late_event_audit(
     A row is late if a row received strictly earlier happened more than the delay after it.
     """
     arrivals = deliveries.groupBy("received_at").agg(F.max("event_ts").alias("newest"))
-    block = floor_time("received_at", "10 minutes")
+    block = floor_time("received_at", "1 minute")
     marks = running(arrivals, [], block, ["received_at"], high_water=max_before("newest"))
     lags = lookup(deliveries.select("received_at", "event_ts"), marks, "received_at").select(
         F.to_date("received_at").alias("received_date"),

@@ -2,7 +2,7 @@
 
 They are plain partitioned folders. Changing several partitions is not atomic, so a batch is first
 written aside and only then published. If the job dies in between, the next run publishes the same
-staged files. One job at a time may write to a table.
+staged files, and until then the table refuses to be read. One job at a time may write to it.
 """
 
 import json
@@ -18,6 +18,10 @@ from listenlake.sources.journal import Journal
 from listenlake.sources.storage import Location
 
 
+class HalfPublishedError(RuntimeError):
+    """A batch is being published, or its job died doing so and must be run again."""
+
+
 class Change(NamedTuple):
     """``rows`` become all that the ``rewritten`` partitions hold, and are added to any other."""
 
@@ -40,6 +44,8 @@ class PartitionedTable:
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """Scan the table, or only some partitions of it."""
+        if note := self._unfinished():
+            raise HalfPublishedError(f"batch {note['batch']} of {self._path}")
         return read_partitions(self._spark, self._path, self._folders(partitions), self._schema)
 
     def is_new(self) -> bool:
@@ -74,15 +80,18 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Finish the batch that an earlier run left half published, if there is one."""
+        if note := self._unfinished():
+            self._publish(note["batch"], note["rewritten"])
+
+    def _unfinished(self) -> dict | None:
         if not self._staged_note.exists():
-            return
+            return None
         try:
             note = json.loads(self._staged_note.read_text())
         except json.JSONDecodeError:
             # A torn note means that publishing never began.
-            return
-        if note["batch"] not in self.applied:
-            self._publish(note["batch"], note["rewritten"])
+            return None
+        return None if note["batch"] in self.applied else note
 
     def _folders(self, partitions: Sequence | None = None) -> list[str]:
         """The folders that exist for these partitions, or for any."""

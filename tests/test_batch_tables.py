@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listenlake.sources import batch_tables
-from listenlake.sources.batch_tables import Change, KeyedTable, PartitionedTable
+from listenlake.sources.batch_tables import Change, HalfPublishedError, KeyedTable, PartitionedTable
 from listenlake.sources.storage import Location
 from tests.comparison import assert_same_rows, data_files, final_plan, frame
 
@@ -61,6 +61,8 @@ def test_a_half_rewritten_table_is_finished_by_the_next_run(spark, tmp_path, cou
         patch.setattr(batch_tables, "write_partitions", lose_rows_and_die)
         counts.upsert("third", batch)
     restarted = KeyedTable(spark, str(tmp_path), COUNTS, summed)
+    with pytest.raises(HalfPublishedError, match="third"):
+        restarted.read()
     restarted.upsert("third", batch)
     assert_same_rows(restarted.read(), [(key, 11 if key < 6 else 1) for key in range(12)])
 
