@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from listenlake.jobs import compaction, star_schema
 from listenlake.jobs.deliveries import DeliveredTable
+from listenlake.jobs.erasure import erase_users
 from listenlake.jobs.incremental import SessionStore
 from listenlake.jobs.loads import CsvSource, run_batch_etl
 from listenlake.operators.entities import ARTIST, ENTITIES, SONG
@@ -19,7 +20,7 @@ from listenlake.operators.events import standardize_events
 from listenlake.plans.index import all_queries
 from listenlake.plans.inputs import EVENTS_SETTING, Inputs
 from listenlake.session import build_session, overridden
-from listenlake.sources.files import read_parquet, write_parquet
+from listenlake.sources.files import read_csv, read_parquet, write_parquet
 from listenlake.sources.tables import SCHEMAS
 from listenlake.sources.warehouse import Warehouse, open_warehouse
 from listenlake.streaming import jobs as stream_jobs
@@ -100,6 +101,14 @@ def merge_activity(args: argparse.Namespace) -> None:
     SessionStore(spark, args.store).apply(args.batch, batch)
 
 
+def erase_activity(args: argparse.Namespace) -> None:
+    """Remove the listed users from the stored events and sessions."""
+    spark = build_session()
+    store, users = SessionStore(spark, args.store), read_csv(spark, args.users, "user_id bigint")
+    for table in (store.events.table, store.table):
+        erase_users(table, args.request, users)
+
+
 def compact_activity(args: argparse.Namespace) -> None:
     """Rewrite a folder of many small activity files into few files per event date."""
     landed = read_parquet(build_session(), args.activity, SCHEMAS["user_activity"])
@@ -201,6 +210,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("merge", merge_activity, activity, batch)
 
+    erase = command("erase", erase_activity)
+    erase.add_argument("--users", required=True, metavar="CSV", help="with the one column user_id")
+    erase.add_argument("--request", required=True, help="a name that no other request has")
+    erase.add_argument("--store", required=True, help="the folder of the stored tables")
+
     compact = command("compact", compact_activity, activity)
     compact.add_argument("--out", required=True, help="replace this folder with the result")
     compact.add_argument("--file-mb", type=int, default=compaction.TARGET_FILE_BYTES // 2**20)

@@ -15,6 +15,7 @@ from listenlake.functions.numbers import whole_number
 from listenlake.operators.entities import USER, Entity
 from listenlake.operators.joins import lookup
 from listenlake.operators.ranking import keep_first
+from listenlake.sources.workspace import materialize
 
 ORIGIN = ("file_name", "line_no")
 
@@ -29,8 +30,10 @@ def _headers(lines: DataFrame, entity: Entity | None = None) -> DataFrame:
 def parse_lines(lines: DataFrame, entity: Entity | None = None) -> DataFrame:
     """Each data line with its ``fields``, its file's ``header`` and whether it is ``ragged``."""
     data = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
+    # Once stored, the headers have a known size. If it is small, no line is shuffled.
+    headers = materialize(_headers(lines, entity), "headers")
     return (
-        lookup(data, _headers(lines, entity), "file_name", "inner")
+        lookup(data, headers, "file_name", "inner")
         .select(*ORIGIN, "line_text", "header", once(split_fields("line_text")).alias("fields"))
         .withColumn("ragged", F.size("fields") != F.size("header"))
     )

@@ -62,14 +62,18 @@ class Inputs:
             return note_hot_keys(self.events, key)
         return clean_activity(self.activity_by(key))
 
+    @cached_property
+    def last_arrival(self) -> date:
+        """The date on which the latest activity was received."""
+        return self.activity.agg(F.to_date(F.max("received_at"))).first()[0] or date(1970, 1, 1)
+
     def history_and_last_week(self) -> dict[date, DataFrame]:
         """The raw activity as two batches, each under its last date of arrival."""
         arrived = F.to_date("received_at")
-        today = self.activity.agg(F.max(arrived)).first()[0] or date(1970, 1, 1)
-        week_ago = today - timedelta(days=7)
+        week_ago = self.last_arrival - timedelta(days=7)
         return {
             week_ago: self.activity.where(arrived <= F.lit(week_ago)),
-            today: self.activity.where(arrived > F.lit(week_ago)),
+            self.last_arrival: self.activity.where(arrived > F.lit(week_ago)),
         }
 
     @cached_property

@@ -167,6 +167,24 @@ WHERE r.place <= 10
 """
 
 
+def listener_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listener's five most played artists, and where they stand among those artists' fans."""
+    inputs = Inputs(spark, data_dir)
+    return charts.listener_top_artists(inputs.events, inputs.songs)
+
+
+LISTENER_TOP_ARTISTS_SQL = f"""{WITH_TABLES}
+SELECT user_id,
+       (row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, artist_id))::INTEGER
+           AS position,
+       artist_id, count(*) AS plays,
+       cume_dist() OVER (PARTITION BY artist_id ORDER BY count(*) DESC) AS top_share
+FROM play_events JOIN songs USING (song_id)
+GROUP BY user_id, artist_id
+QUALIFY position <= 5
+"""
+
+
 def trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's fastest rising songs: the last seven days against the seven before."""
     inputs = Inputs(spark, data_dir)
@@ -251,6 +269,25 @@ FROM monthly
 """
 
 
+def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's monthly share of royalties, pooled over all plays and split per listener."""
+    inputs = Inputs(spark, data_dir)
+    return catalog.artist_payout_shares(inputs.events, inputs.songs)
+
+
+ARTIST_PAYOUT_SHARES_SQL = f"""{WITH_TABLES},
+paid AS (
+    SELECT artist_id, date_trunc('month', event_ts)::DATE AS month_start,
+           count(*) OVER (PARTITION BY month_start) AS all_plays,
+           count(*) OVER (PARTITION BY month_start, user_id) AS own_plays,
+           count(DISTINCT user_id) OVER (PARTITION BY month_start) AS all_listeners
+    FROM play_events JOIN songs USING (song_id) WHERE listened_sec >= 30)
+SELECT artist_id, month_start, count(*) AS paid_plays, count(*) / all_plays AS pooled_share,
+       sum(1 / own_plays) / all_listeners AS listener_share
+FROM paid GROUP BY artist_id, month_start, all_plays, all_listeners
+"""
+
+
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's catalog by length class and genre, and the songs nobody played."""
     inputs = Inputs(spark, data_dir)
@@ -315,6 +352,33 @@ GROUP BY grid.cohort_week, week_offset, cohort_size
 """
 
 
+def audience_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each week's change in active users by new, retained, returning and lapsed ones."""
+    return audience.audience_growth(Inputs(spark, data_dir).events)
+
+
+AUDIENCE_GROWTH_SQL = f"""{WITH_TABLES},
+active AS (
+    SELECT DISTINCT user_id, week_start,
+           week_start = min(week_start) OVER (PARTITION BY user_id) AS is_new
+    FROM events),
+states AS (
+    SELECT week_start, is_new, is_new IS NOT NULL AS is_active, seen IS NOT NULL AS was_active
+    FROM active
+    FULL JOIN (SELECT user_id, week_start + 7 AS week_start, true AS seen FROM active)
+        USING (user_id, week_start)),
+weeks AS (
+    SELECT DISTINCT date_trunc('week', event_date)::DATE AS week_start
+    FROM ({sql.every_date("events")}))
+SELECT week_start, count(*) FILTER (is_active) AS active_users,
+       count(*) FILTER (is_new) AS new_users,
+       count(*) FILTER (is_active AND was_active) AS retained_users,
+       count(*) FILTER (NOT is_new AND NOT was_active) AS returning_users,
+       count(*) FILTER (was_active AND NOT is_active) AS lapsed_users
+FROM weeks LEFT JOIN states USING (week_start) GROUP BY week_start
+"""
+
+
 def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's longest and current run of consecutive days with a play."""
     return audience.listening_streaks(Inputs(spark, data_dir).events)

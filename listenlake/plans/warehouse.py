@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.functions.times import week_start
-from listenlake.jobs import compaction, star_schema
+from listenlake.jobs import compaction, erasure, star_schema
 from listenlake.jobs.incremental import EventStore, SessionStore, land_batches
 from listenlake.operators import dimensions, history
 from listenlake.operators.deliveries import accepted_lines, judged_lines, latest_deliveries
@@ -199,6 +199,23 @@ GROUP BY s.user_id, s.session_start, s.session_end, s.event_count
 """
 
 
+def erase_underage_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the events, then erase those of the users who are too young to have an account."""
+    inputs = Inputs(spark, data_dir)
+    store = EventStore(spark, scratch_folder(spark, "erasure"))
+    store.merge(inputs.last_arrival, inputs.activity)
+    erasure.erase_users(store.table, "underage", erasure.underage_users(inputs.table("raw_users")))
+    return store.read().drop("first_batch", "last_batch")
+
+
+ERASE_UNDERAGE_ACTIVITY_SQL = f"""
+SELECT *, event_ts::DATE AS event_date
+FROM ({CLEAN_ACTIVITY_SQL})
+ANTI JOIN (SELECT user_id FROM raw_users GROUP BY user_id HAVING max(age) BETWEEN 0 AND 12)
+    USING (user_id)
+"""
+
+
 def _history(inputs: Inputs, entity: Entity) -> DataFrame:
     updates = inputs.table(entity.update_table)
     versions = history.version_history(inputs.cleaned(entity), updates, entity)

@@ -86,6 +86,31 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
     )
 
 
+def audience_growth(events: DataFrame) -> DataFrame:
+    """Per week: the active users who are new, retained or returning, and those who lapsed.
+
+    Retained users were active the week before too; lapsed ones were active then but are not now.
+    """
+    by_user = Window.partitionBy("user_id").orderBy("week_start")
+    days_since = F.datediff("week_start", F.lag("week_start").over(by_user))
+    active_before = F.lag("active_users", default=0).over(Window.orderBy("week_start"))
+    return (
+        events.select("user_id", week_start("event_ts").alias("week_start"))
+        .distinct()
+        .withColumn("days_since", days_since)
+        .groupBy("week_start")
+        .agg(
+            F.count("*").alias("active_users"),
+            F.count_if(F.col("days_since").isNull()).alias("new_users"),
+            F.count_if(F.col("days_since") == 7).alias("retained_users"),
+            F.count_if(F.col("days_since") > 7).alias("returning_users"),
+        )
+        .transform(with_quiet_days, "week_start")
+        .where(F.weekday("week_start") == 0)
+        .withColumn("lapsed_users", active_before - F.col("retained_users"))
+    )
+
+
 def listening_streaks(events: DataFrame) -> DataFrame:
     """Per user: runs of consecutive days with a play, the longest, and the one still going."""
     day_no = F.row_number().over(Window.partitionBy("user_id").orderBy("event_date"))

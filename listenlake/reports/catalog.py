@@ -9,7 +9,7 @@ from listenlake.functions.numbers import capped_ratio
 from listenlake.functions.times import month_start
 from listenlake.operators.dimensions import with_song
 from listenlake.operators.events import plays_of
-from listenlake.operators.joins import with_group_total
+from listenlake.operators.joins import lookup, with_group_total
 from listenlake.sources.workspace import materialize
 
 
@@ -62,6 +62,40 @@ def artist_monthly_audience(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
+def artist_payout_shares(events: DataFrame, songs: DataFrame, min_seconds: int = 30) -> DataFrame:
+    """Each artist's share of a month's royalties, from the plays of at least ``min_seconds``.
+
+    ``pooled_share`` weighs all such plays alike. ``listener_share`` weighs all listeners alike and
+    splits each among the artists they played, so an account that loops a song moves little money.
+    """
+    paid = plays_of(events).where(F.col("listened_sec") >= min_seconds)
+    by_listener = (
+        with_song(paid, songs, "artist_id", how="inner")
+        .groupBy("user_id", month_start("event_ts").alias("month_start"), "artist_id")
+        .count()
+    )
+    monthly = materialize(
+        materialize(by_listener, "paid-plays")
+        .transform(with_group_total, ["user_id", "month_start"], "count", "own_plays")
+        .groupBy("artist_id", "month_start")
+        .agg(
+            F.sum("count").alias("paid_plays"),
+            F.sum(F.col("count") / F.col("own_plays")).alias("listeners"),
+        ),
+        "payouts",
+    )
+    totals = monthly.groupBy("month_start").agg(
+        F.sum("paid_plays").alias("all_plays"), F.sum("listeners").alias("all_listeners")
+    )
+    return lookup(monthly, totals, "month_start").select(
+        "artist_id",
+        "month_start",
+        "paid_plays",
+        (F.col("paid_plays") / F.col("all_plays")).alias("pooled_share"),
+        (F.col("listeners") / F.col("all_listeners")).alias("listener_share"),
+    )
+
+
 def catalog_coverage(artists: DataFrame, songs: DataFrame, events: DataFrame) -> DataFrame:
     """Per artist: songs by length class, total duration, unplayed songs and main genre."""
     played = plays_of(events).select("song_id", F.lit(True).alias("played")).distinct()

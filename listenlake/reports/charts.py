@@ -1,6 +1,6 @@
 """Rankings of songs and artists."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlake.functions.measures import listeners
@@ -75,6 +75,31 @@ def weekly_artist_chart(
     )
 
 
+def listener_top_artists(events: DataFrame, songs: DataFrame, size: int = 5) -> DataFrame:
+    """Each user's most played artists, and how keen a fan of each they are.
+
+    ``top_share`` is the share of the artist's listeners who played them at least as often. It is
+    read off a histogram of play counts, so a star's audience is never sorted.
+    """
+    played = materialize(
+        with_song(plays_of(events), songs, "artist_id", how="inner")
+        .groupBy("user_id", "artist_id")
+        .agg(F.count("*").alias("plays")),
+        "artist-plays",
+    )
+    audience = Window.partitionBy("artist_id")
+    as_keen = F.sum("count").over(audience.orderBy(F.desc("plays")))
+    standings = (
+        played.groupBy("artist_id", "plays")
+        .count()
+        .withColumn("top_share", as_keen / F.sum("count").over(audience))
+    )
+    favourites = top_k(played, ["user_id"], [F.desc("plays"), F.asc("artist_id")], size)
+    return lookup(favourites, standings, ["artist_id", "plays"]).select(
+        "user_id", "position", "artist_id", "plays", "top_share"
+    )
+
+
 def trending_songs(
     events: DataFrame, songs: DataFrame, days: int = 7, damping: int = 5, size: int = CHART_SIZE
 ) -> DataFrame:

@@ -36,7 +36,7 @@ class PartitionedTable:
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._column = partition_by
+        self.partition_by = partition_by
         self._staged_path = f"{path}/_batches/staged"
         self._staged_note = Location(spark, f"{path}/_batches/staged.json")
         self._changes = Journal(spark, f"{path}/_batches/changes")
@@ -59,7 +59,7 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into."""
-        return sorted(row[0] for row in rows.select(self._column).distinct().collect())
+        return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
 
     def apply(self, batch: str, plan: Callable[[], Change]) -> bool:
         """Make the change that ``plan`` returns. False if ``batch`` was applied before."""
@@ -67,7 +67,7 @@ class PartitionedTable:
         if batch in self.applied:
             return False
         change = plan()
-        write_partitions(change.rows, self._staged_path, self._column, "static")
+        write_partitions(change.rows, self._staged_path, self.partition_by, "static")
         rewritten = self._folders(change.rewritten)
         self._changes.record(batch, json.dumps(sorted({*self._staged_folders(), *rewritten})))
         self._staged_note.write_text(json.dumps({"batch": batch, "rewritten": rewritten}))
@@ -95,13 +95,13 @@ class PartitionedTable:
 
     def _folders(self, partitions: Sequence | None = None) -> list[str]:
         """The folders that exist for these partitions, or for any."""
-        stored = partition_folders(self._spark, self._path, self._column)
+        stored = partition_folders(self._spark, self._path, self.partition_by)
         if partitions is None:
             return stored
-        return sorted({f"{self._column}={value}" for value in partitions}.intersection(stored))
+        return sorted({f"{self.partition_by}={value}" for value in partitions}.intersection(stored))
 
     def _staged_folders(self) -> list[str]:
-        return partition_folders(self._spark, self._staged_path, self._column)
+        return partition_folders(self._spark, self._staged_path, self.partition_by)
 
     def _publish(self, batch: str, rewritten: Sequence[str]) -> None:
         """Move added files in, but copy rewritten partitions, which a retry may need again."""
@@ -112,9 +112,9 @@ class PartitionedTable:
         refilled = sorted(staged.intersection(rewritten))
         rows = read_partitions(self._spark, self._staged_path, refilled, self._schema)
         if refilled:
-            write_partitions(rows, self._path, self._column, "dynamic")
+            write_partitions(rows, self._path, self.partition_by, "dynamic")
         for folder in sorted(set(rewritten) - staged):
-            no_rows = rows.drop(self._column).limit(0)
+            no_rows = rows.drop(self.partition_by).limit(0)
             no_rows.write.parquet(f"{self._path}/{folder}", mode="overwrite")
         self.applied.record(batch)
 

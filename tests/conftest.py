@@ -41,3 +41,9 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request):
+    """The sample tables, then the odd ones."""
+    return request.getfixturevalue(f"{request.param}_dir")

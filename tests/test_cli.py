@@ -1,5 +1,6 @@
 """The command line."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from listenlake.cli import main
@@ -11,7 +12,7 @@ from listenlake.plans.index import all_queries
 from listenlake.plans.reports import DAILY_ACTIVITY_SQL
 from listenlake.streaming.jobs import MetadataTable, UserStateTable
 from tests import odd_tables
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -61,11 +62,20 @@ def test_star_publishes_dimensions_that_never_multiply_the_fact(spark, odd_dir,
     assert joined.count() == fact.count() > 0
 
 
-def test_merge_stores_events_and_sessions(spark, odd_dir, tmp_path):
+def test_merge_stores_events_and_sessions_and_erase_removes_a_users(spark, odd_dir, tmp_path):
     activity = f"{odd_dir}/user_activity.parquet"
     main(f"merge --activity {activity} --batch 2025-03-17 --store {tmp_path}".split())
     in_sessions = spark.read.parquet(f"{tmp_path}/sessions").groupBy().sum("event_count").first()[0]
     assert in_sessions == spark.read.parquet(f"{tmp_path}/events").count()
+    tables = [f"{tmp_path}/events", f"{tmp_path}/sessions"]
+    others = [spark.read.parquet(path).where("user_id != 1").collect() for path in tables]
+    (tmp_path / "users.csv").write_text("user_id\n1\n1\n404\n")
+    main(f"erase --users {tmp_path}/users.csv --request 17 --store {tmp_path}".split())
+    for path, expected in zip(tables, others):
+        assert_same_rows(spark.read.parquet(path), expected)
+    # No file keeps the user, not even a staged one.
+    for file in tmp_path.rglob("*.parquet"):
+        assert 1 not in pq.ParquetFile(file).read(["user_id"])["user_id"].to_pylist()
 
 
 def test_queries_can_start_from_stored_events(spark, odd_dir, empty_dir, tmp_path):

@@ -1,6 +1,5 @@
 """The sketches against exact answers."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from listenlake.plans import estimates, streams
@@ -10,11 +9,6 @@ from listenlake.reports import sketches
 from tests.comparison import frame, sql_rows
 
 
-@pytest.fixture(params=["sample", "odd"])
-def data_dir(request):
-    return request.getfixturevalue(f"{request.param}_dir")
-
-
 def is_close(estimate: int, exact: int, scale: int | None = None) -> bool:
     return abs(estimate - exact) <= max(2, 0.05 * (exact if scale is None else scale))
 

@@ -7,7 +7,6 @@ from statistics import fmean
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from listenlake.models import churn, forecast, genres, skips
@@ -23,11 +22,6 @@ WITH_AGES = f"""{WITH_TABLES},
     aged AS (SELECT *, (SELECT max(event_date) FROM events) - event_date AS days_ago FROM events)"""
 
 
-@pytest.fixture(params=["sample", "odd"])
-def data_dir(request):
-    return request.getfixturevalue(f"{request.param}_dir")
-
-
 def area_under_roc(scores, labels) -> float:
     ranks, labels = pd.Series(scores).rank().to_numpy(), np.array(labels)
     positives = labels.sum()

@@ -159,25 +159,25 @@ def test_a_stream_can_keep_running(spark, feed):
         query.stop()
 
 
-def test_one_real_delivery_of_every_event_survives(spark, odd_dir):
-    deliveries = {row[:-1] for row in sql_rows(odd_dir, STANDARDIZE_EVENTS_SQL)}
-    survivors = [tuple(row) for row in streams.stream_dedup(spark, odd_dir).collect()]
+def test_one_real_delivery_of_every_event_survives(spark, data_dir):
+    deliveries = {row[:-1] for row in sql_rows(data_dir, STANDARDIZE_EVENTS_SQL)}
+    survivors = [tuple(row) for row in streams.stream_dedup(spark, data_dir).collect()]
     assert set(survivors) <= deliveries
     assert sorted(row[0] for row in survivors) == sorted({row[0] for row in deliveries})
 
 
-def test_bounded_deduplication_repeats_an_id_only_after_an_hour(spark, odd_dir):
-    deliveries = {row[:-1] for row in sql_rows(odd_dir, STANDARDIZE_EVENTS_SQL)}
-    survivors = [tuple(row) for row in streams.stream_dedup_recent(spark, odd_dir).collect()]
+def test_bounded_deduplication_repeats_an_id_only_after_an_hour(spark, data_dir):
+    deliveries = {row[:-1] for row in sql_rows(data_dir, STANDARDIZE_EVENTS_SQL)}
+    survivors = [tuple(row) for row in streams.stream_dedup_recent(spark, data_dir).collect()]
     assert set(survivors) <= deliveries
     assert {row[0] for row in survivors} == {row[0] for row in deliveries}
     in_order = pairwise(sorted(row[:2] for row in survivors))
     assert all(a[0] != b[0] or b[1] - a[1] > HOUR for a, b in in_order)
 
 
-def test_rows_are_dropped_only_behind_the_watermark(spark, odd_dir):
+def test_rows_are_dropped_only_behind_the_watermark(spark, data_dir):
     deliveries = sql_rows(
-        odd_dir,
+        data_dir,
         f"""SELECT date_trunc('week', received_at), date_trunc('hour', event_ts), event_ts
             FROM ({STANDARDIZE_EVENTS_SQL})""",
     )
@@ -189,7 +189,7 @@ def test_rows_are_dropped_only_behind_the_watermark(spark, odd_dir):
         on_time.update(hour for hour, _ in rows if hour + HOUR > watermarks[-1])
         too_late.update(hour for hour, _ in rows if hour + HOUR <= watermarks[-2])
         watermarks.append(max(watermarks[-1], max(time for _, time in rows) - HOUR))
-    result = streams.stream_late_data(spark, odd_dir).collect()
+    result = streams.stream_late_data(spark, data_dir).collect()
     closed = [(hour, count) for hour, count in delivered.items() if hour + HOUR <= watermarks[-1]]
     assert_same_rows([row[:2] for row in result], closed)
     for hour, total, counted, dropped in result:
