@@ -89,7 +89,10 @@ def load_deliveries(args: argparse.Namespace) -> None:
 def publish_star(args: argparse.Namespace) -> None:
     """Store the listening fact table and publish it with its dimensions."""
     inputs = Inputs(build_session(), args.data)
-    fact = star_schema.listening_fact(inputs.events, inputs.songs, args.fact)
+    if args.since:
+        fact = star_schema.extend_fact(inputs.activity, inputs.songs, args.fact, args.since)
+    else:
+        fact = star_schema.listening_fact(inputs.events_by("user_id"), inputs.songs, args.fact)
     dimensions = (inputs.songs, inputs.artists, inputs.users)
     star_schema.publish_star_schema(fact, *dimensions, _warehouse(args))
 
@@ -125,7 +128,9 @@ def route_messages(args: argparse.Namespace) -> None:
 
 def upsert_metadata(args: argparse.Namespace) -> None:
     """Keep the artist or song table current from the updates among broker messages."""
-    entity = _UPDATED_ENTITIES[args.entity]
+    spark, entity = build_session(), _UPDATED_ENTITIES[args.entity]
+    if args.snapshot:
+        stream_jobs.MetadataTable(spark, entity, args.out).seed(read_parquet(spark, args.snapshot))
     stream_jobs.stream_metadata(_messages(args), entity, args.out, _run(args)).awaitTermination()
 
 
@@ -134,7 +139,7 @@ def follow_activity(args: argparse.Namespace) -> None:
     spark = build_session()
     raw = tail_parquet(spark, args.activity, SCHEMAS["user_activity"])
     if args.result == "sessions":
-        query = stream_jobs.summarize_sessions(spark, args.activity, args.out, _run(args))
+        query = stream_jobs.summarize_sessions(raw, args.activity, args.out, _run(args))
     elif args.result == "user_state":
         table = stream_jobs.UserStateTable(spark, args.out)
         query = table.follow(standardize_events(raw), _run(args))
@@ -202,12 +207,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--stop-after", metavar="STEP", help="pause after, say, songs.transform")
     load.add_argument("--fail-on-empty", action="store_true", help="never load an empty table")
 
-    command("deliver", load_deliveries, batch).add_argument(
-        "--lines", required=True, help="Parquet files of delivered lines"
-    )
-    command("star", publish_star, data, warehouse).add_argument(
-        "--fact", required=True, help="the folder of the partitioned fact table"
-    )
+    deliver = command("deliver", load_deliveries, batch)
+    deliver.add_argument("--lines", required=True, help="Parquet files of delivered lines")
+
+    star = command("star", publish_star, data, warehouse)
+    star.add_argument("--fact", required=True, help="the folder of the partitioned fact table")
+    star.add_argument("--since", type=date.fromisoformat, help="keep the fact's earlier dates")
+
     command("merge", merge_activity, activity, batch)
 
     erase = command("erase", erase_activity)
@@ -220,12 +226,13 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--file-mb", type=int, default=compaction.TARGET_FILE_BYTES // 2**20)
 
     command("route", route_messages, messages, stream)
-    command("upsert", upsert_metadata, messages, stream).add_argument(
-        "entity", choices=_UPDATED_ENTITIES
-    )
-    command("follow", follow_activity, activity, stream).add_argument(
-        "result", choices=[*VIEWS, "sessions", "user_state"]
-    )
+
+    upsert = command("upsert", upsert_metadata, messages, stream)
+    upsert.add_argument("entity", choices=_UPDATED_ENTITIES)
+    upsert.add_argument("--snapshot", help="a cleaned Parquet table to start from")
+
+    follow = command("follow", follow_activity, activity, stream)
+    follow.add_argument("result", choices=[*VIEWS, "sessions", "user_state"])
     return parser
 
 

@@ -241,7 +241,7 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit a summary of each listening session once it has closed."""
     replay = _on_time(spark, data_dir)
     path = f"{replay.folder}/sessions"
-    replay.through(partial(jobs.summarize_sessions, spark, replay.inbox, path))
+    replay.through(partial(jobs.summarize_sessions, replay.stream, replay.inbox, path))
     return _read_sink(path, windows.stream_sessions(views.live_events(replay.stream)))
 
 

@@ -16,7 +16,6 @@ from listenlake.sources.files import read_parquet
 from listenlake.sources.tables import EVENT_SCHEMA
 from listenlake.streaming import messages as decoding
 from listenlake.streaming.sinks import Run, fan_out, for_each_batch
-from listenlake.streaming.sources import tail_parquet
 from listenlake.streaming.views import live_events
 from listenlake.streaming.windows import (
     ALLOWED_LATENESS,
@@ -43,14 +42,18 @@ def route_topics(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
 
 
 def summarize_sessions(
-    spark: SparkSession,
+    raw: DataFrame,
     activity_path: str,
     path: str,
     run: Run,
     gap: str = SESSION_GAP,
     delay: str = ALLOWED_LATENESS,
 ) -> StreamingQuery:
-    """Follow a Parquet folder of activity and append a summary of each session as it closes."""
+    """Append a summary of each session of a stream of raw activity as it closes.
+
+    ``activity_path`` is the Parquet folder that the stream follows. It is read again only to count
+    the songs of a session that has too many for the stream's state.
+    """
 
     def summaries(closed: DataFrame) -> DataFrame:
         untracked = closed.where(F.col("distinct_songs").isNull())
@@ -61,8 +64,7 @@ def summarize_sessions(
         recounted = with_distinct_songs(untracked, since, gap)
         return closed.dropna(subset=["distinct_songs"]).unionByName(recounted)
 
-    events = live_events(tail_parquet(spark, activity_path, EVENT_SCHEMA), delay=delay)
-    return fan_out(stream_sessions(events, gap), {path: summaries}, run)
+    return fan_out(stream_sessions(live_events(raw, delay=delay), gap), {path: summaries}, run)
 
 
 class MetadataTable:

@@ -7,12 +7,12 @@ from listenlake.cli import main
 from listenlake.jobs.deliveries import DeliveredTable
 from listenlake.jobs.star_schema import DIMENSION_KEYS
 from listenlake.operators.entities import SONG, USER
-from listenlake.plans import events, loads, streams
+from listenlake.plans import events, loads, streams, warehouse
 from listenlake.plans.index import all_queries
 from listenlake.plans.reports import DAILY_ACTIVITY_SQL
 from listenlake.streaming.jobs import MetadataTable, UserStateTable
 from tests import odd_tables
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, data_files, frame
 
 
 @pytest.fixture
@@ -62,6 +62,16 @@ def test_star_publishes_dimensions_that_never_multiply_the_fact(spark, odd_dir,
     assert joined.count() == fact.count() > 0
 
 
+def test_star_can_keep_the_earlier_dates_of_the_fact(spark, odd_dir, tmp_path):
+    star = f"star --data {odd_dir} --fact {tmp_path}/fact --warehouse {tmp_path}/star"
+    main(star.split())
+    earlier = data_files(tmp_path / "fact/event_date=2025-03-09")
+    main(f"{star} --since 2025-03-10".split())
+    assert earlier and earlier < data_files(tmp_path / "fact")
+    published = spark.read.parquet(f"{tmp_path}/star/fact_listening")
+    assert_matches_sql(published, odd_dir, warehouse.BUILD_LISTENING_FACT_SQL)
+
+
 def test_merge_stores_events_and_sessions_and_erase_removes_a_users(spark, odd_dir, tmp_path):
     activity = f"{odd_dir}/user_activity.parquet"
     main(f"merge --activity {activity} --batch 2025-03-17 --store {tmp_path}".split())
@@ -113,6 +123,15 @@ def test_upsert_builds_the_song_table(spark, odd_dir, inbox, stream_places, tmp_
     assert_matches_sql(songs, odd_dir, streams.STREAM_METADATA_SQL)
 
 
+def test_upsert_can_start_from_a_snapshot(spark, inbox, stream_places, tmp_path):
+    song = (404, "Never Updated", 1, None, 200, "Standard")
+    frame(spark, [song], SONG.schema).write.parquet(f"{tmp_path}/snapshot")
+    sources = f"--snapshot {tmp_path}/snapshot --messages {inbox('topic_messages')}"
+    main(f"upsert songs {sources} {stream_places}".split())
+    songs = MetadataTable(spark, SONG, f"{tmp_path}/out").read()
+    assert_same_rows(songs.where("updated_at IS NULL"), [(*song, None)])
+
+
 @pytest.mark.parametrize(
     ("result", "sql"),
     [

@@ -118,7 +118,8 @@ def test_distinct_songs_are_exact_in_a_session_of_any_size(spark, feed, songs):
     later = [(-1, "05:00", "like"), (-2, "09:00", "play")]
     for batch in (plays[: songs // 2], plays[songs // 2 :] + later):
         feed.send(*batch)
-        jobs.summarize_sessions(spark, str(feed.inbox), feed.sink, feed.run).awaitTermination()
+        query = jobs.summarize_sessions(feed.events, str(feed.inbox), feed.sink, feed.run)
+        query.awaitTermination()
     closed = spark.read.parquet(feed.sink).select("session_start", "plays", "distinct_songs")
     assert_same_rows(closed, [(at("01:00"), songs, songs), (at("05:00"), 0, 1)])
 
