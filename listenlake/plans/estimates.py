@@ -1,8 +1,9 @@
-"""Approximate answers from sketches of bounded size."""
+"""Approximate answers from sketches of bounded size, each with SQL for the exact values."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from listenlake.plans.inputs import Inputs
+from listenlake.plans.reports import WITH_TABLES
 from listenlake.reports import sketches
 from listenlake.sources.workspace import materialize
 
@@ -14,18 +15,45 @@ def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.artist_listeners_by_period(materialize(daily, "artist-days"))
 
 
+EXACT_ARTIST_LISTENERS_SQL = f"""{WITH_TABLES}
+SELECT artist_id, grain, date_trunc(grain, event_ts)::DATE,
+       count(*), count(DISTINCT user_id)
+FROM (SELECT *, unnest(['week', 'month']) AS grain FROM play_events)
+JOIN songs USING (song_id)
+GROUP BY ALL
+"""
+
+
 def approx_listen_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of how long plays last and when skips happen, per genre."""
     inputs = Inputs(spark, data_dir)
     return sketches.listen_percentiles(inputs.events, inputs.songs)
 
 
+LISTENED_SECONDS_SQL = f"""{WITH_TABLES}
+SELECT genre, action, list(listened_sec) FROM events LEFT JOIN songs USING (song_id)
+WHERE action IN ('play', 'skip') AND listened_sec IS NOT NULL GROUP BY ALL
+"""
+
+
 def approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs that make up at least 0.1% of the raw play traffic."""
     return sketches.heavy_songs(Inputs(spark, data_dir).activity)
 
 
+EXACT_PLAY_TRAFFIC_SQL = """
+SELECT song_id, count(*) FROM user_activity
+WHERE song_id IS NOT NULL AND lower(trim(action, ' ')) = 'play' GROUP BY ALL
+"""
+
+
 def approx_genre_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined and the shared audience of every pair of genres."""
     inputs = Inputs(spark, data_dir)
     return sketches.genre_overlap(inputs.events, inputs.songs)
+
+
+GENRE_AUDIENCES_SQL = f"""{WITH_TABLES}
+SELECT genre, list(DISTINCT user_id) FROM play_events JOIN songs USING (song_id)
+WHERE genre IS NOT NULL GROUP BY ALL
+"""

@@ -1,10 +1,18 @@
-"""The models. Those that predict are backtested: the last days are held out of their training."""
+"""The models. Those that predict are backtested: the last days are held out of their training.
+
+No SQL can state a model's output. That beside each gives the facts or the baseline to score it by.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from listenlake.models import churn, embeddings, forecast, genres, recommendations, segments, skips
 from listenlake.models.training import before, hold_out
+from listenlake.plans.events import PLAY_OUTCOMES_SQL
 from listenlake.plans.inputs import Inputs
+from listenlake.plans.reports import WITH_TABLES
+
+_WITH_AGES = f"""{WITH_TABLES},
+aged AS (SELECT *, (SELECT max(event_date) FROM events) - event_date AS days_ago FROM events)"""
 
 
 def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +21,11 @@ def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.recommend_songs(events.where(before(start)))
 
 
+PLAYS_AROUND_HOLD_OUT_SQL = f"""{_WITH_AGES}
+SELECT user_id, song_id, days_ago < 7 AS held_out FROM aged WHERE action = 'play'
+"""
+
+
 def predict_skips(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each play of the last week, the predicted chance of a skip and what happened."""
     inputs = Inputs(spark, data_dir)
@@ -20,6 +33,15 @@ def predict_skips(spark: SparkSession, data_dir: str) -> DataFrame:
     return skips.predict_skips(events, inputs.songs, inputs.users, start)
 
 
+SKIP_RATE_BASELINE_SQL = f"""{_WITH_AGES}
+SELECT event_id, skipped,
+       coalesce(avg(known) OVER (PARTITION BY user_id), avg(known) OVER ())
+FROM (SELECT o.*, if(days_ago >= 7, skipped::INTEGER, NULL) AS known
+      FROM ({PLAY_OUTCOMES_SQL}) o JOIN aged USING (event_id))
+QUALIFY known IS NULL ORDER BY event_id
+"""
+
+
 def predict_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who was predicted to stay away for the last two weeks, and who did."""
     inputs = Inputs(spark, data_dir)
@@ -27,18 +49,34 @@ def predict_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.predict_churn(user_days, inputs.users, start)
 
 
+CHURN_RECENCY_BASELINE_SQL = f"""{_WITH_AGES}
+SELECT user_id, min(days_ago) >= 14, min(days_ago) FILTER (days_ago >= 14) AS idle
+FROM aged GROUP BY user_id HAVING idle < 14 + 28 ORDER BY user_id
+"""
+
+
 def cluster_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight taste segments, learned from the genres that people play."""
     inputs = Inputs(spark, data_dir)
     return segments.cluster_listeners(inputs.events, inputs.songs)
 
 
+PLAYED_GENRES_SQL = f"""{WITH_TABLES}
+SELECT user_id, genre FROM play_events JOIN songs USING (song_id) WHERE genre IS NOT NULL
+"""
+
+
 def infer_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """A genre for every untagged song, and a second opinion on every tagged one."""
     inputs = Inputs(spark, data_dir)
     return genres.infer_genres(inputs.songs, inputs.events_by("user_id"))
 
 
+KNOWN_GENRES_SQL = f"""{WITH_TABLES}
+SELECT song_id, nullif(genre, ''), artist_id FROM songs WHERE song_id IS NOT NULL
+"""
+
+
 def forecast_genre_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's forecast plays for the last week, beside the real ones."""
     inputs = Inputs(spark, data_dir)
@@ -47,6 +85,22 @@ def forecast_genre_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_genre_plays(genre_days, start)
 
 
+LAST_WEEK_BASELINE_SQL = f"""{_WITH_AGES},
+tagged AS (
+    FROM aged JOIN songs USING (song_id) WHERE action = 'play' AND genre IS NOT NULL),
+grid AS (SELECT genre, unnest(range(7)) AS n FROM tagged WHERE days_ago >= 7 GROUP BY genre)
+SELECT genre, (SELECT max(event_date) FROM events) - n::INTEGER,
+       count(*) FILTER (days_ago = n), count(*) FILTER (days_ago = n + 7)
+FROM grid JOIN tagged USING (genre) GROUP BY genre, n
+"""
+
+
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for every played song, learned from the order of plays in sessions."""
     return embeddings.song_embeddings(Inputs(spark, data_dir).events_by("user_id"))
+
+
+PLAYED_SONGS_SQL = f"""{WITH_TABLES}
+SELECT song_id, count(*), genre FROM play_events LEFT JOIN songs USING (song_id)
+GROUP BY ALL ORDER BY song_id
+"""

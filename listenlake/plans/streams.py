@@ -237,6 +237,12 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+DELIVERIES_BY_WEEK_SQL = f"""
+SELECT date_trunc('week', received_at) AS batch, date_trunc('hour', event_ts) AS hour, event_ts
+FROM ({STANDARDIZE_EVENTS_SQL})
+"""
+
+
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit a summary of each listening session once it has closed."""
     replay = _on_time(spark, data_dir)
@@ -341,3 +347,11 @@ FROM events GROUP BY user_id
 def stream_approx_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's distinct listeners and songs with a small, fixed state per day."""
     return _sink(_on_time(spark, data_dir), views.daily_reach)
+
+
+EXACT_DAILY_REACH_SQL = f"""
+WITH events AS ({STANDARDIZE_EVENTS_SQL})
+SELECT event_ts::DATE, count(DISTINCT user_id), count(DISTINCT song_id) FROM events
+WHERE event_ts::DATE + INTERVAL 25 HOUR <= (SELECT max(event_ts) FROM events)
+GROUP BY ALL
+"""

@@ -321,3 +321,13 @@ def compact_activity_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = compaction.land_by_arrival(Inputs(spark, data_dir).activity, f"{folder}/landed")
     compacted = compaction.compact_by_event_date(landed, f"{folder}/landed", f"{folder}/compacted")
     return compaction.describe_partitions(compacted)
+
+
+# The result as long as no date outgrows one file.
+SINGLE_FILE_PARTITIONS_SQL = """
+SELECT event_ts::DATE AS event_date, count(*) AS row_count,
+       count(DISTINCT event_id) AS distinct_events,
+       count(DISTINCT received_at::DATE) AS arrival_days, max(received_at) AS last_received,
+       1::BIGINT AS file_count
+FROM user_activity GROUP BY event_date
+"""

@@ -3,8 +3,6 @@
 from pyspark.sql import functions as F
 
 from listenlake.plans import estimates, streams
-from listenlake.plans.events import STANDARDIZE_EVENTS_SQL
-from listenlake.plans.reports import WITH_TABLES
 from listenlake.reports import sketches
 from tests.comparison import frame, sql_rows
 
@@ -20,13 +18,7 @@ def by_key(rows, width: int) -> dict:
 
 
 def test_artist_listeners(spark, data_dir):
-    sql = f"""{WITH_TABLES}
-        SELECT artist_id, grain, date_trunc(grain, event_ts)::DATE,
-               count(*), count(DISTINCT user_id)
-        FROM (SELECT *, unnest(['week', 'month']) AS grain FROM play_events)
-        JOIN songs USING (song_id)
-        GROUP BY ALL"""
-    exact = by_key(sql_rows(data_dir, sql), 3)
+    exact = by_key(sql_rows(data_dir, estimates.EXACT_ARTIST_LISTENERS_SQL), 3)
     found = by_key(estimates.approx_artist_listeners(spark, data_dir).collect(), 3)
     assert found.keys() == exact.keys()
     for key, (plays, listeners) in found.items():
@@ -34,10 +26,7 @@ def test_artist_listeners(spark, data_dir):
 
 
 def test_listen_percentiles(spark, data_dir):
-    sql = f"""{WITH_TABLES}
-        SELECT genre, action, list(listened_sec) FROM events LEFT JOIN songs USING (song_id)
-        WHERE action IN ('play', 'skip') AND listened_sec IS NOT NULL GROUP BY ALL"""
-    exact = by_key(sql_rows(data_dir, sql), 2)
+    exact = by_key(sql_rows(data_dir, estimates.LISTENED_SECONDS_SQL), 2)
     found = by_key(estimates.approx_listen_percentiles(spark, data_dir).collect(), 2)
     assert found.keys() == exact.keys()
     for key, (count, *percentiles) in found.items():
@@ -58,10 +47,8 @@ def assert_heavy_songs(found, exact: dict[int, int]) -> None:
 
 
 def test_heavy_songs(spark, data_dir):
-    sql = """SELECT song_id, count(*) FROM user_activity
-             WHERE song_id IS NOT NULL AND lower(trim(action, ' ')) = 'play' GROUP BY ALL"""
     found = estimates.approx_heavy_songs(spark, data_dir).collect()
-    assert_heavy_songs(found, dict(sql_rows(data_dir, sql)))
+    assert_heavy_songs(found, dict(sql_rows(data_dir, estimates.EXACT_PLAY_TRAFFIC_SQL)))
 
 
 def test_heavy_songs_among_more_songs_than_the_sketch_holds(spark):
@@ -73,10 +60,8 @@ def test_heavy_songs_among_more_songs_than_the_sketch_holds(spark):
 
 
 def test_genre_overlap(spark, data_dir):
-    sql = f"""{WITH_TABLES}
-        SELECT genre, list(DISTINCT user_id) FROM play_events JOIN songs USING (song_id)
-        WHERE genre IS NOT NULL GROUP BY ALL"""
-    audiences = {genre: set(users) for genre, users in sql_rows(data_dir, sql)}
+    listed = sql_rows(data_dir, estimates.GENRE_AUDIENCES_SQL)
+    audiences = {genre: set(users) for genre, users in listed}
     found = by_key(estimates.approx_genre_overlap(spark, data_dir).collect(), 2)
     assert found.keys() == {(a, b) for a in audiences for b in audiences if a < b}
     for (a, b), (either, both) in found.items():
@@ -103,11 +88,7 @@ def test_audiences_larger_than_their_sketches(spark):
 
 
 def test_streamed_daily_reach(spark, data_dir):
-    sql = f"""WITH events AS ({STANDARDIZE_EVENTS_SQL})
-        SELECT event_ts::DATE, count(DISTINCT user_id), count(DISTINCT song_id) FROM events
-        WHERE event_ts::DATE + INTERVAL 25 HOUR <= (SELECT max(event_ts) FROM events)
-        GROUP BY ALL"""
-    exact = by_key(sql_rows(data_dir, sql), 1)
+    exact = by_key(sql_rows(data_dir, streams.EXACT_DAILY_REACH_SQL), 1)
     found = by_key(streams.stream_approx_listeners(spark, data_dir).collect(), 1)
     assert found.keys() == exact.keys()
     assert all(all(map(is_close, found[day], exact[day])) for day in exact)

@@ -13,14 +13,9 @@ from listenlake.models import churn, forecast, genres, skips
 from listenlake.models.kmeans import k_means
 from listenlake.models.training import before
 from listenlake.plans import models
-from listenlake.plans.events import PLAY_OUTCOMES_SQL
 from listenlake.plans.inputs import Inputs
-from listenlake.plans.reports import WITH_TABLES
 from tests.comparison import assert_same_rows, frame, sql_rows
 
-WITH_AGES = f"""{WITH_TABLES},
-    aged AS (SELECT *, (SELECT max(event_date) FROM events) - event_date AS days_ago FROM events)"""
-
 
 def area_under_roc(scores, labels) -> float:
     ranks, labels = pd.Series(scores).rank().to_numpy(), np.array(labels)
@@ -30,8 +25,7 @@ def area_under_roc(scores, labels) -> float:
 
 def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir):
     heard, later = defaultdict(set), defaultdict(set)
-    sql = f"{WITH_AGES} SELECT user_id, song_id, days_ago < 7 FROM aged WHERE action = 'play'"
-    for user, song, held_out in sql_rows(data_dir, sql):
+    for user, song, held_out in sql_rows(data_dir, models.PLAYS_AROUND_HOLD_OUT_SQL):
         (later if held_out else heard)[user].add(song)
     listeners = Counter(song for songs in heard.values() for song in songs)
     popular = sorted(listeners, key=lambda song: (-listeners[song], song))
@@ -52,13 +46,7 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir):
 
 
 def test_skip_predictions_are_calibrated_and_match_the_users_own_rate(spark, data_dir):
-    sql = f"""{WITH_AGES}
-        SELECT event_id, skipped,
-               coalesce(avg(known) OVER (PARTITION BY user_id), avg(known) OVER ())
-        FROM (SELECT o.*, if(days_ago >= 7, skipped::INTEGER, NULL) AS known
-              FROM ({PLAY_OUTCOMES_SQL}) o JOIN aged USING (event_id))
-        QUALIFY known IS NULL ORDER BY event_id"""
-    ids, labels, baseline = zip(*sql_rows(data_dir, sql))
+    ids, labels, baseline = zip(*sql_rows(data_dir, models.SKIP_RATE_BASELINE_SQL))
     found_ids, found_labels, scores = zip(*sorted(models.predict_skips(spark, data_dir).collect()))
     assert (found_ids, found_labels) == (ids, labels)
     assert all(0 <= score <= 1 for score in scores)
@@ -68,10 +56,7 @@ def test_skip_predictions_are_calibrated_and_match_the_users_own_rate(spark, dat
 
 
 def test_churn_predictions_match_plain_recency(spark, data_dir):
-    sql = f"""{WITH_AGES}
-        SELECT user_id, min(days_ago) >= 14, min(days_ago) FILTER (days_ago >= 14) AS idle
-        FROM aged GROUP BY user_id HAVING idle < 14 + 28 ORDER BY user_id"""
-    users, labels, baseline = zip(*sql_rows(data_dir, sql))
+    users, labels, baseline = zip(*sql_rows(data_dir, models.CHURN_RECENCY_BASELINE_SQL))
     found = sorted(models.predict_churn(spark, data_dir).collect())
     found_users, found_labels, scores = zip(*found)
     assert (found_users, found_labels) == (users, labels)
@@ -81,9 +66,7 @@ def test_churn_predictions_match_plain_recency(spark, data_dir):
 
 
 def test_taste_segments_are_tight_and_their_distances_exact(spark, data_dir):
-    sql = f"""{WITH_TABLES}
-        SELECT user_id, genre FROM play_events JOIN songs USING (song_id) WHERE genre IS NOT NULL"""
-    plays = pd.DataFrame(sql_rows(data_dir, sql), columns=["user", "genre"])
+    plays = pd.DataFrame(sql_rows(data_dir, models.PLAYED_GENRES_SQL), columns=["user", "genre"])
     counts = pd.crosstab(plays.user, plays.genre)
     counts = counts[counts.sum(axis=1) >= 10]
     shares = counts.div(counts.sum(axis=1), axis=0)
@@ -114,9 +97,7 @@ def test_k_means_finds_the_clusters_that_its_start_lacks(spark):
 
 
 def test_inferred_genres_beat_the_artists_usual_genre(spark, data_dir):
-    sql = f"""{WITH_TABLES}
-        SELECT song_id, nullif(genre, ''), artist_id FROM songs WHERE song_id IS NOT NULL"""
-    songs = sql_rows(data_dir, sql)
+    songs = sql_rows(data_dir, models.KNOWN_GENRES_SQL)
     found = models.infer_missing_genres(spark, data_dir).collect()
     assert_same_rows([row[:2] for row in found], [row[:2] for row in songs])
     tagged = [(genre, artist) for _, genre, artist in songs if genre is not None]
@@ -148,15 +129,8 @@ def test_a_songs_own_genre_never_sways_its_prediction(spark, odd_dir):
 
 
 def test_forecast_keeps_up_with_repeating_last_week(spark, data_dir):
-    sql = f"""{WITH_AGES},
-        tagged AS (
-            FROM aged JOIN songs USING (song_id) WHERE action = 'play' AND genre IS NOT NULL),
-        grid AS (SELECT genre, unnest(range(7)) AS n FROM tagged WHERE days_ago >= 7 GROUP BY genre)
-        SELECT genre, (SELECT max(event_date) FROM events) - n::INTEGER,
-               count(*) FILTER (days_ago = n), count(*) FILTER (days_ago = n + 7)
-        FROM grid JOIN tagged USING (genre) GROUP BY genre, n"""
     found = models.forecast_genre_plays(spark, data_dir).collect()
-    assert_same_rows([row[:4] for row in found], sql_rows(data_dir, sql))
+    assert_same_rows([row[:4] for row in found], sql_rows(data_dir, models.LAST_WEEK_BASELINE_SQL))
     actual, baseline, predicted = np.array([row[2:] for row in found]).T
     assert np.isfinite(predicted).all() and (predicted >= 0).all()
     error, baseline_error = abs(predicted - actual).sum(), abs(baseline - actual).sum()
@@ -181,10 +155,7 @@ def test_predictions_ignore_what_happens_after_their_start(spark, odd_dir):
 
 
 def test_embeddings_place_songs_near_their_own_genre(spark, data_dir):
-    sql = f"""{WITH_TABLES}
-        SELECT song_id, count(*), genre FROM play_events LEFT JOIN songs USING (song_id)
-        GROUP BY ALL ORDER BY song_id"""
-    songs = sql_rows(data_dir, sql)
+    songs = sql_rows(data_dir, models.PLAYED_SONGS_SQL)
     found = sorted(models.song_embeddings(spark, data_dir).collect())
     assert [row[:2] for row in found] == [row[:2] for row in songs]
     vectors = np.array([row.embedding for row in found])

@@ -177,11 +177,7 @@ def test_bounded_deduplication_repeats_an_id_only_after_an_hour(spark, data_dir)
 
 
 def test_rows_are_dropped_only_behind_the_watermark(spark, data_dir):
-    deliveries = sql_rows(
-        data_dir,
-        f"""SELECT date_trunc('week', received_at), date_trunc('hour', event_ts), event_ts
-            FROM ({STANDARDIZE_EVENTS_SQL})""",
-    )
+    deliveries = sql_rows(data_dir, streams.DELIVERIES_BY_WEEK_SQL)
     delivered, on_time, too_late = Counter(), Counter(), Counter()
     watermarks = [datetime.min, datetime.min]
     for batch in sorted({week for week, _, _ in deliveries}):

@@ -12,7 +12,7 @@ from listenlake.jobs.incremental import EventStore, SessionStore, land_batches
 from listenlake.operators.events import clean_activity
 from listenlake.operators.sessions import session_spans
 from listenlake.plans.inputs import Inputs
-from listenlake.plans.warehouse import compact_activity_sink
+from listenlake.plans.warehouse import SINGLE_FILE_PARTITIONS_SQL, compact_activity_sink
 from listenlake.sources.tables import SCHEMAS
 from listenlake.sources.warehouse import ParquetWarehouse
 from tests import odd_tables
@@ -171,11 +171,5 @@ def test_compaction_keeps_every_row_and_follows_the_target_size(spark, tmp_path,
     assert_same_rows(compacted.drop("event_date"), raw)
 
 
-def test_compacted_partitions_are_described(spark, odd_dir):
-    expected = """
-        SELECT event_ts::DATE AS event_date, count(*) AS row_count,
-               count(DISTINCT event_id) AS distinct_events,
-               count(DISTINCT received_at::DATE) AS arrival_days, max(received_at) AS last_received,
-               1::BIGINT AS file_count
-        FROM user_activity GROUP BY event_date"""
-    assert_matches_sql(compact_activity_sink(spark, odd_dir), odd_dir, expected)
+def test_compacted_partitions_are_described(spark, data_dir):
+    assert_matches_sql(compact_activity_sink(spark, data_dir), data_dir, SINGLE_FILE_PARTITIONS_SQL)
