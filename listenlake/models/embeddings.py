@@ -18,6 +18,8 @@ def song_embeddings(
 
     They factorize the matrix of which song is played next to which, by implicit ALS. Unlike
     Word2Vec, ALS keeps its vectors partitioned, so the catalog need not fit on one machine.
+
+    ``events`` is scanned several times, so it should be a stored table.
     """
     spark = events.sparkSession
     played = plays_of(events).groupBy("song_id").agg(F.count("*").alias("plays"))

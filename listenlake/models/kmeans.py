@@ -21,15 +21,14 @@ def k_means(
     scan that returns ``k`` means. An empty cluster restarts at the point that fits worst.
     """
     mean = F.array(*[F.avg(F.col("vector")[axis]) for axis in range(size)]).alias("mean")
-    misfit = F.max(F.struct("gap", "vector")).alias("misfit")
     assigned = points.withColumns({"gap": F.lit(0.0), "cluster_id": start})
     means = []
     for _ in range(max_iterations):
-        clusters = sorted(assigned.groupBy("cluster_id").agg(mean, misfit).collect())
+        clusters = sorted(assigned.groupBy("cluster_id").agg(mean).collect())
         previous, means = means, [cluster.mean for cluster in clusters]
-        misfits = [cluster.misfit for cluster in clusters if cluster.misfit.gap > tolerance**2]
-        if misfits and len(means) < k:
-            means.append(max(misfits).vector)
+        if len(means) < k:
+            misfits = assigned.where(F.col("gap") > tolerance**2)
+            means += [row.vector for row in misfits.orderBy(F.desc("gap"), "vector").take(1)]
         assigned = points.select("*", F.inline(F.array(_nearest(means))))
         shifts = map(math.dist, previous, means)
         if len(previous) == len(means) and all(shift < tolerance for shift in shifts):

@@ -43,7 +43,7 @@ def _assignments(shares: DataFrame, k: int) -> DataFrame:
     coordinates = [F.sum(F.when(on, F.col("share")).otherwise(0.0)) for on in on_axis]
     tastes = shares.groupBy("user_id").agg(F.array(*coordinates).alias("vector"))
     most_played = F.slice("vector", 1, k)
-    favourite = F.array_position(most_played, F.array_max(most_played))
+    favourite = F.array_position(most_played, F.array_max(most_played)).cast("int")
     return k_means(materialize(tastes, "tastes"), len(coordinates), k, favourite).drop("vector")
 
 

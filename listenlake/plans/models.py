@@ -10,6 +10,7 @@ from listenlake.models.training import before, hold_out
 from listenlake.plans.events import PLAY_OUTCOMES_SQL
 from listenlake.plans.inputs import Inputs
 from listenlake.plans.reports import WITH_TABLES
+from listenlake.sources.workspace import materialize
 
 _WITH_AGES = f"""{WITH_TABLES},
 aged AS (SELECT *, (SELECT max(event_date) FROM events) - event_date AS days_ago FROM events)"""
@@ -97,7 +98,7 @@ FROM grid JOIN tagged USING (genre) GROUP BY genre, n
 
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for every played song, learned from the order of plays in sessions."""
-    return embeddings.song_embeddings(Inputs(spark, data_dir).events_by("user_id"))
+    return embeddings.song_embeddings(materialize(Inputs(spark, data_dir).events, "events"))
 
 
 PLAYED_SONGS_SQL = f"""{WITH_TABLES}

@@ -7,8 +7,9 @@ import pytest
 from listenlake.operators import skew
 from listenlake.plans.index import all_queries
 from listenlake.plans.inputs import Inputs
+from listenlake.plans.models import recommend_songs
 from tests import odd_tables
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 SPLITTING_QUERIES = (
     "sessionize",
@@ -69,3 +70,9 @@ def test_they_are_found(spark, hot_dir, table, key):
 @pytest.mark.parametrize("name", SPLITTING_QUERIES)
 def test_splitting_them_changes_no_result(results, hot_dir, name):
     assert_matches_sql(results[name].result(), hot_dir, all_queries()[name].sql)
+
+
+def test_splitting_them_changes_no_recommendation(spark, hot_dir, monkeypatch):
+    split = recommend_songs(spark, hot_dir)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10**9)
+    assert_same_rows(split, recommend_songs(spark, hot_dir))

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from listenlake.models import churn, forecast, genres, skips
+from listenlake.models import churn, forecast, genres, segments, skips
 from listenlake.models.kmeans import k_means
 from listenlake.models.training import before
 from listenlake.plans import models
@@ -88,6 +88,16 @@ def test_taste_segments_are_tight_and_their_distances_exact(spark, data_dir):
     assert (distances**2).sum() <= baseline
 
 
+def test_taste_segments_take_more_genres_than_they_have_axes(spark):
+    tags = range(segments.MAX_AXES + 20)
+    songs = frame(spark, [(n, f"genre {n}") for n in tags], "song_id bigint, genre string")
+    plays = [(user, song, "play") for user in tags for song in [user % 2] * 9 + [user]]
+    events = frame(spark, plays, "user_id bigint, song_id bigint, action string")
+    found = segments.cluster_listeners(events, songs, k=2).collect()
+    assert len(found) == len(tags) and all(0 < row.distance < 0.11 for row in found)
+    assert len({(row.user_id % 2, row.cluster_id) for row in found}) == 2
+
+
 def test_k_means_finds_the_clusters_that_its_start_lacks(spark):
     corners = [(0, 0), (0, 9), (9, 0), (9, 9)]
     rows = [(n, [x + step / 10, y + 0.0]) for n, (x, y) in enumerate(corners) for step in range(5)]
