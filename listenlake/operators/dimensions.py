@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.functions.columns import least_row
+from listenlake.functions.columns import least_row, named
 from listenlake.functions.numbers import capped_ratio
 from listenlake.functions.times import is_weekend
 from listenlake.operators.cleaning import USER_ATTRIBUTES
 from listenlake.operators.joins import lookup
 from listenlake.operators.sessions import SESSION_GAP, sessionize
+from listenlake.operators.skew import hot_keys, note_hot_keys
 
 
 def song_dimension(songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -43,9 +44,16 @@ def with_song(rows: DataFrame, songs: DataFrame, *columns: str, how: str = "left
     return lookup(rows, songs.select("song_id", *columns), "song_id", how)
 
 
-def with_user(rows: DataFrame, users: DataFrame, *columns: str) -> DataFrame:
-    """Attach columns of the user dimension, whose country goes by ``user_country``."""
+def with_user(
+    rows: DataFrame, users: DataFrame, *columns: str, partitioned_by_user: bool = False
+) -> DataFrame:
+    """Attach columns of the user dimension, whose country goes by ``user_country``.
+
+    Rows that are already ``partitioned_by_user`` are joined where they are, without a shuffle.
+    """
     details = users.withColumnRenamed("country", "user_country").select("user_id", *columns)
+    if partitioned_by_user:
+        return rows.join(details, "user_id", "left").select(*map(named, rows.columns), *columns)
     return lookup(rows, details, "user_id")
 
 
@@ -57,11 +65,12 @@ def join_song_user_session(
     The wide song columns are attached last, so they are never shuffled with the events.
     """
     song_columns = [name for name in songs.columns if name != "song_id"]
-    return (
-        sessionize(events, gap)
-        .transform(with_user, users, "user_segment", "user_country")
-        .transform(with_song, songs, *song_columns)
+    busy_users = hot_keys(events, "user_id")
+    sessions = sessionize(note_hot_keys(events, "user_id", busy_users), gap)
+    described = with_user(
+        sessions, users, "user_segment", "user_country", partitioned_by_user=not busy_users
     )
+    return with_song(described, songs, *song_columns)
 
 
 def enrich_events(joined: DataFrame) -> DataFrame:

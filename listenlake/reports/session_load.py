@@ -27,7 +27,7 @@ def session_length_percentiles(
         return F.min(F.when(reached, F.col("seconds"))).alias(f"p{percent}_sec")
 
     return (
-        with_user(sessions, users, "user_segment")
+        with_user(sessions, users, "user_segment", partitioned_by_user=True)
         .fillna({"user_segment": UNKNOWN_SEGMENT})
         .groupBy("user_segment", seconds.alias("seconds"))
         .count()

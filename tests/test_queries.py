@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -10,11 +11,14 @@ from tests.comparison import assert_matches_sql, final_plan
 
 QUERIES = all_queries()
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
+CATALOGUE = Path(__file__).parents[1] / "docs/queries.md"
+DOCUMENTED_COLUMNS = dict(re.findall(r"(?m)^\| `(\w+)` \| .+ \| (.+) \|$", CATALOGUE.read_text()))
 
 
 def check(spark, name: str, data_dir: str) -> None:
     query = QUERIES[name]
     result = query.run(spark.newSession(), data_dir)
+    assert ", ".join(result.columns) == DOCUMENTED_COLUMNS[name]
     if query.sql:
         assert_matches_sql(result, data_dir, query.sql)
     else:

@@ -1,6 +1,7 @@
 """The building blocks for hot keys: their results, and the plans that they promise."""
 
 import random
+import re
 from datetime import datetime, timedelta
 from itertools import accumulate
 
@@ -12,7 +13,7 @@ from listenlake.operators.ranking import keep_first
 from listenlake.operators.running import max_before, min_after, numbered, running, sum_before
 from listenlake.operators.sessions import sessionize
 from listenlake.operators.skew import hot_keys, note_hot_keys, without_note
-from listenlake.plans import events, reports
+from listenlake.plans import events, reports, warehouse
 from listenlake.session import overridden
 from tests.comparison import assert_same_rows, final_plan, frame
 
@@ -73,6 +74,14 @@ def test_copies_are_dropped_before_the_shuffle(spark, odd_dir):
     assert plan.index("Exchange") < plan.index("row_number(), 1, Partial")
 
 
+def test_sessions_and_users_share_one_shuffle_of_the_events(spark, odd_dir):
+    with overridden(spark, AS_IF_HUGE):
+        plan = final_plan(warehouse.enrich_activity(spark, odd_dir))
+    # The events are the leftmost branch, which the plan lists first.
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", plan[: plan.index("FileScan")])
+    assert shuffles == ["_key", "user_id", "event_id"]
+
+
 def test_filters_and_projections_reach_the_scans(spark, odd_dir):
     with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(reports.weekly_activity(spark, odd_dir))
