@@ -37,8 +37,7 @@ def drop_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     """``docs`` with the repeats cut from ``text``, less the rows that this leaves without a word."""
     emptied = (F.size("removed") > 0) & (stripped(F.col("remaining")) == "")
     edited = F.col("row").withField("text", F.col("remaining"))
-    # A generator, unlike a filter, does not make Spark cut each text a second time.
-    return _with_cuts(docs, window_lines).select(F.inline(F.when(~emptied, F.array(edited))))
+    return _with_cuts(docs, window_lines).where(~emptied).withColumn("row", edited).select("row.*")
 
 
 def later_occurrences(docs: DataFrame, window_lines: int) -> DataFrame:
