@@ -51,13 +51,14 @@ FORMATS = (
 KINDS = tuple(detector.kind for detector in FORMATS)
 
 # What may be an identifier at all: an address, also spelled out; groups of hexadecimal digits;
-# a code of letters and digits; six or more digits with separators.
+# a code of letters and digits; six or more digits with separators; a shorter dotted quad.
 CANDIDATE = "|".join(
     [
         r"(?<![\w.%+-])[\w.%+-]++(?:@| ?[\[(]at[\])] ?)[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)*+",
         r"(?<![\w:])\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){2,7}",
         r"(?<![\w-])(?=[\w-]*[0-9])(?=[\w-]*[A-Za-z])[\w-]{6,}+",
         r"[+(]?[0-9](?:[ ().-]{0,2}[0-9]){5,}+",
+        r"[0-9]{1,2}(?:\.[0-9]{1,2}){3}",
     ]
 )
 CANDIDATE_HINT = r"[0-9@\[(]"
