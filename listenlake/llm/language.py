@@ -98,7 +98,7 @@ def learn_profiles(docs: DataFrame, dimensions: int = 4096, seed: int = 0) -> Pr
         weighed.mapInArrow(bundled, "lang string, vector array<double>")
         .select("lang", F.posexplode("vector"))
         .groupBy("lang", "pos")
-        .agg(F.sum("col").cast("float").alias("value"))
+        .agg(F.sum("col").alias("value"))
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "value")))["value"].alias("vector"))
         .toArrow()
@@ -178,4 +178,5 @@ def _trigrams(text: bytes, classes: np.ndarray) -> np.ndarray:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-30)
+    precise = vectors.astype(np.float64)
+    return precise / np.maximum(np.linalg.norm(precise, axis=-1, keepdims=True), 1e-30)
