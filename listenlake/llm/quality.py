@@ -33,13 +33,15 @@ LEAST_VALUE = 1e-4
 class Signal(NamedTuple):
     """A ratio of two counts that is suspect when unusually high or, if ``two_sided``, low.
 
-    ``least_spread`` keeps a group of nearly equal documents from rejecting slight differences.
+    Its spread counts as at least ``least_spread`` plus ``least_share`` of its median, so that a
+    group of nearly equal documents does not reject slight differences.
     """
 
     name: str
     count: str
     per: str
     least_spread: float
+    least_share: float = 0.1
     two_sided: bool = False
 
     def value(self) -> Column:
@@ -48,7 +50,7 @@ class Signal(NamedTuple):
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.25, two_sided=True),
+    Signal("word_length", "word_chars", "n_words", 0.0, least_share=0.05, two_sided=True),
     Signal("symbols", "n_symbols", "n_words", 0.015),
     Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.075),
     Signal("repetition", "n_repeat_words", "n_words", 0.055),
@@ -153,7 +155,8 @@ def limits(sketches: DataFrame, rules: Rules) -> DataFrame:
 
     def fences(signal: Signal) -> Column:
         lower, median, upper = (F.coalesce(*levels)[signal.name][i] for i in range(3))
-        spread = F.greatest(F.least(median - lower, upper - median), F.lit(signal.least_spread))
+        floor = signal.least_spread + signal.least_share * median
+        spread = F.greatest(F.least(median - lower, upper - median), floor)
         low = median - rules.spreads * spread if signal.two_sided else F.lit(0.0)
         return F.struct(low.alias("low"), (median + rules.spreads * spread).alias("high"))
 
