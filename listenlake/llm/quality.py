@@ -146,15 +146,16 @@ def quartiles(sketches: DataFrame, by: Sequence[str], min_documents: int) -> Dat
 
 def limits(sketches: DataFrame, rules: Rules) -> DataFrame:
     """For each ``group`` of language and source, every signal's ``low`` and ``high`` limit."""
-    levels = {"own": GROUP, "language": GROUP[:1], "corpus": ()}
-    groups = sketches.select(*GROUP).distinct()
-    for level, by in levels.items():
-        known = quartiles(sketches, by, rules.min_group if by else 0)
-        groups = lookup(groups.withColumn("group", _group(by)), known, "group")
-        groups = groups.withColumnRenamed("quartiles", level)
+    corpus = quartiles(sketches, (), 0).select("quartiles").scalar()
+    groups = sketches.select(*GROUP).distinct().withColumn("chosen", corpus)
+    for by in (GROUP[:1], GROUP):
+        known = quartiles(sketches, by, rules.min_group)
+        groups = lookup(groups.withColumn("group", _group(by)), known, "group").select(
+            *GROUP, F.coalesce("quartiles", "chosen").alias("chosen")
+        )
 
     def fences(signal: Signal) -> Column:
-        lower, median, upper = (F.coalesce(*levels)[signal.name][i] for i in range(3))
+        lower, median, upper = (F.col("chosen")[signal.name][i] for i in range(3))
         floor = signal.least_spread + signal.least_share * median
         spread = F.greatest(F.least(median - lower, upper - median), floor)
         low = median - rules.spreads * spread if signal.two_sided else F.lit(0.0)
