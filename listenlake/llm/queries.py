@@ -1,4 +1,7 @@
-"""Ready-made corpus queries: each applies one operator to a whole table of a data folder."""
+"""Ready-made corpus queries: each applies one operator to a whole table of a data folder.
+
+A constant ``<NAME>_SQL`` states a query's result in plain DuckDB SQL, for the tests to compare.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +25,37 @@ RECIPE = Recipe(ratio=1.5, max_epochs=2)
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that no other one continues, rendered for training."""
-    return format_conversations(read_conversations(spark, data_dir))
+    chats = format_conversations(read_conversations(spark, data_dir))
+    return chats.withColumn("loss_spans", _ranges("loss_spans"))
+
+
+FORMATTED_CHATS_SQL = """
+WITH turns AS (
+    SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text
+    FROM conversations WHERE conv_id IS NOT NULL
+), placed AS (
+    SELECT *, greatest(turn // 1024, 0) AS part,
+           md5(concat_ws(':', length(role), role, text)) AS digest,
+           '<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10) AS rendered,
+           row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, digest) AS place
+    FROM turns
+), different AS (
+    SELECT content, min(conv_id) AS conv_id, count(*) AS n_copies
+    FROM (SELECT conv_id, string_agg(digest ORDER BY place) AS content FROM placed GROUP BY conv_id)
+    GROUP BY content
+), maximal AS (
+    SELECT * FROM different own
+    WHERE NOT EXISTS (FROM different other WHERE starts_with(other.content, own.content || ','))
+), measured AS (
+    SELECT *, sum(length(rendered)) OVER (PARTITION BY conv_id, part ORDER BY place) AS reach
+    FROM placed JOIN maximal USING (conv_id)
+)
+SELECT conv_id, part, count(*) AS n_turns, n_copies,
+       string_agg(rendered, '' ORDER BY place) AS text,
+       coalesce(string_agg((reach - 11 - length(text)) || ':' || reach, ',' ORDER BY place)
+                FILTER (role = 'assistant'), '') AS loss_spans
+FROM measured GROUP BY conv_id, part, n_copies
+"""
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +83,35 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, row_number() OVER () AS row, text FROM documents
+    UNION ALL SELECT true, item_id, 0, text FROM benchmark
+), split AS MATERIALIZED (
+    SELECT is_item, id, row, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts
+), windows AS (
+    SELECT id AS item_id, size, unnest(list_transform(
+        range(len(words) - size + 1), lambda i: array_to_string(words[i + 1:i + size], ' '))) AS run
+    FROM (SELECT *, least(len(words), 13) AS size FROM split WHERE is_item AND len(words) > 0)
+), runs AS (
+    SELECT row, size, unnest(range(len(words) - size + 1)) AS start, unnest(list_transform(
+        range(len(words) - size + 1), lambda i: array_to_string(words[i + 1:i + size], ' '))) AS run
+    FROM split, (SELECT DISTINCT size FROM windows) WHERE NOT is_item
+), hits AS (
+    SELECT row, item_id::VARCHAR AS item, unnest(range(start, start + size)) AS word
+    FROM runs JOIN windows USING (size, run)
+)
+SELECT id AS doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit,
+       count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM split LEFT JOIN hits USING (row) WHERE NOT is_item GROUP BY row, id, len(words)
+"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))
@@ -63,7 +125,43 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three lines that the corpus has had before."""
-    return dedup_lines(read_documents(spark, data_dir))
+    return dedup_lines(read_documents(spark, data_dir)).withColumn("removed", _ranges("removed"))
+
+
+DEDUPLICATED_LINES_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY doc_id NULLS LAST) AS doc, split(text, chr(10)) AS lines
+    FROM (SELECT DISTINCT doc_id, text FROM documents)
+), lines AS (
+    SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content
+    FROM (SELECT doc, unnest(lines) AS line, unnest(range(len(lines))) AS number FROM texts)
+), windows AS (
+    SELECT doc, number AS first, lead(number, 2) OVER own AS last,
+           [content, lead(content, 1) OVER own, lead(content, 2) OVER own] AS contents
+    FROM lines WHERE content <> '' WINDOW own AS (PARTITION BY doc ORDER BY number)
+), later AS (
+    SELECT * FROM windows WHERE last IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY contents ORDER BY doc, first) > 1
+), covered AS (
+    SELECT DISTINCT doc, unnest(range(first, last + 1)) AS number FROM later
+), ranges AS (
+    SELECT doc, min(number) AS start, max(number) + 1 AS stop
+    FROM (SELECT *, number - row_number() OVER (PARTITION BY doc ORDER BY number) AS run FROM covered)
+    GROUP BY doc, run
+), cuts AS (
+    SELECT doc, sum(stop - start) AS n, string_agg(start || ':' || stop, ',' ORDER BY start) AS list
+    FROM ranges GROUP BY doc
+), remains AS (
+    SELECT doc, string_agg(line, chr(10) ORDER BY number) AS remaining
+    FROM lines ANTI JOIN covered USING (doc, number) GROUP BY doc
+)
+SELECT d.doc_id, if(d.text IS NULL, NULL, coalesce(remaining, '')) AS text,
+       coalesce(len(t.lines), 0) AS n_lines, coalesce(n, 0)::BIGINT AS n_removed,
+       coalesce(list, '') AS removed
+FROM (SELECT doc_id, text FROM documents) d
+JOIN texts t ON d.doc_id IS NOT DISTINCT FROM t.doc_id AND d.text IS NOT DISTINCT FROM t.text
+LEFT JOIN cuts USING (doc) LEFT JOIN remains USING (doc)
+"""
 
 
 def leaked_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +192,11 @@ def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
+def _ranges(column: str) -> Column:
+    """Ranges as ``start:end``, joined by commas."""
+    return F.array_join(F.transform(column, lambda r: F.concat_ws(":", r["start"], r["end"])), ",")
+
+
 def _span_report(found: DataFrame, added: str, kinds: tuple, order: list[str]) -> DataFrame:
     return found.select(
         "doc_id",
