@@ -57,7 +57,17 @@ def one_per_key(docs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return packed(docs, also).withColumn("place", place).where("place = 1").drop("place")
 
 
+def with_decisions(
+    docs: DataFrame, decisions: DataFrame, how: str, also: Sequence[str] = ()
+) -> DataFrame:
+    """Join the ``packed`` documents to at most one small row of ``decisions`` per key.
+
+    Decisions grow with the corpus, so they are never broadcast. Each partition holds its share in
+    a hash table and streams the texts past it, which spares sorting these.
+    """
+    return lookup(packed(docs, also), decisions.hint("shuffle_hash"), "key", how)
+
+
 def without(docs: DataFrame, rejected: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The rows of ``docs`` whose key is not in ``rejected``."""
-    keys = rejected.select("key").distinct()
-    return lookup(packed(docs, also), keys, "key", "left_anti").select("row.*")
+    return with_decisions(docs, rejected.select("key").distinct(), "left_anti", also).select("row.*")
