@@ -16,10 +16,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.llm.arrays import quotient, scan, span
+from listenlake.functions.numbers import quotient
+from listenlake.llm.arrays import scan, span
 from listenlake.llm.documents import whole_text
 from listenlake.operators.joins import lookup
-from listenlake.operators.running import Scan, running, sum_before
+from listenlake.operators.running import Scan, range_blocks, running, sum_before
 from listenlake.sources.workspace import materialize
 
 # Two independent 64-bit lanes keep collisions out of reach for any number of conversations.
@@ -46,27 +47,27 @@ def format_conversations(
     """Render the conversations that are not the beginning of a longer one.
 
     Of equal conversations the least ``conv_id`` stays, and ``n_copies`` says how many there were.
-    A conversation takes one row, numbered by ``part``, for every ``turns_per_part`` turn numbers,
-    so an endless one still fits into rows and tasks; its parts concatenate to its whole text.
+    A conversation takes one row, numbered by ``part``, for every ``turns_per_part`` turns, so
+    an endless one still fits into rows and tasks; its parts concatenate to its whole text.
     ``loss_spans`` are the code points of ``text`` that ``trained_role`` wrote, closings included.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
-    content = F.concat_ws(":", F.length(role), role, whole_text())
     tidy = turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.greatest(quotient(F.col("turn").cast("long"), turns_per_part), F.lit(0)).alias("part"),
-        "turn",
-        F.unhex(F.md5(content)).alias("digest"),
-        role.alias("role"),
-        whole_text().alias("text"),
+        "conv_id", F.struct("turn", role.alias("role"), whole_text().alias("text")).alias("said")
+    )
+    prefixes = materialize(prefix_hashes(tidy), "prefixes").withColumn(
+        "part", quotient("position", turns_per_part)
     )
-    prefixes = materialize(prefix_hashes(tidy), "prefixes")
-    parts = prefixes.select("conv_id", "part").distinct()
+    parts = prefixes.where(F.col("position") % turns_per_part == 0).select("conv_id", "part")
     kept = lookup(parts, maximal_conversations(prefixes), "conv_id", "inner")
-    gathered = tidy.groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_set(F.struct("turn", F.hex("digest"), "role", "text"))).alias("turns")
+    # Only the rare turns beyond a first part have to be told where they belong.
+    overflow = materialize(prefixes.where("part > 0").select("conv_id", "place", "part"), "parts")
+    gathered = (
+        lookup(tidy.withColumn("place", _place(F.col("said"))), overflow, ["place", "conv_id"])
+        .groupBy("conv_id", F.zeroifnull("part").alias("part"))
+        .agg(_in_order(F.collect_set("said")).alias("turns"))
     )
-    return gathered.join(kept, ["conv_id", "part"]).select(
+    return gathered.join(kept.hint("shuffle_hash"), ["conv_id", "part"]).select(
         "conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),
@@ -80,18 +81,18 @@ def prefix_hashes(turns: DataFrame) -> DataFrame:
     """For each distinct turn, the hash of the conversation ``before`` it and ``through`` it.
 
     The hash is the exclusive or of the turns' hashes, each taken with its position. That rolls
-    forward and also combines across parts, so no task needs a whole conversation.
+    forward and also combines across blocks of rows, so no task needs a whole conversation.
     """
-    order, part = ["turn", "digest"], F.col("part")
-    distinct = turns.select("conv_id", "part", *order).distinct()
-    placed = running(distinct, ["conv_id"], part, order, position=sum_before(F.lit(1)))
-    hashed = placed.withColumns(
-        {lane: F.xxhash64(F.lit(lane), "position", "digest") for lane in LANES}
+    distinct = turns.select("conv_id", _place(F.col("said")).alias("place")).distinct()
+    blocks, block = range_blocks(distinct, ["conv_id", "place"]), F.col("block")
+    counted = running(blocks, ["conv_id"], block, ["place"], position=sum_before(F.lit(1)))
+    hashed = counted.withColumns(
+        {lane: F.xxhash64(F.lit(lane), "position", "place.digest") for lane in LANES}
     )
     scans = {f"{lane}_before": Scan(F.bit_xor, _xor, lane) for lane in LANES}
-    return running(hashed, ["conv_id"], part, order, **scans).select(
+    return running(hashed, ["conv_id"], block, ["position"], **scans).select(
         "conv_id",
-        "part",
+        "place",
         "position",
         F.array(*scans).alias("before"),
         F.array(*[_xor(F.col(a), F.col(b)) for a, b in zip(scans, LANES)]).alias("through"),
@@ -111,6 +112,17 @@ def maximal_conversations(prefixes: DataFrame) -> DataFrame:
     return distinct.join(continued, "hash", "left_anti").drop("hash")
 
 
+def _place(said: Column) -> Column:
+    """What identifies a turn within its conversation, and orders it there."""
+    content = F.concat_ws(":", F.length(said["role"]), said["role"], said["text"])
+    return F.struct(said["turn"].alias("turn"), F.unhex(F.md5(content)).alias("digest"))
+
+
+def _in_order(turns: Column) -> Column:
+    placed = F.transform(turns, lambda said: F.struct(_place(said), said.alias("said")))
+    return F.sort_array(placed)["said"]
+
+
 def _xor(a: Column, b: Column) -> Column:
     return F.zeroifnull(a).bitwiseXOR(F.zeroifnull(b))
 

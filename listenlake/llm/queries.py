@@ -34,10 +34,10 @@ WITH turns AS (
     SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text
     FROM conversations WHERE conv_id IS NOT NULL
 ), placed AS (
-    SELECT *, greatest(turn // 1024, 0) AS part,
-           md5(concat_ws(':', length(role), role, text)) AS digest,
+    SELECT *, md5(concat_ws(':', length(role), role, text)) AS digest,
            '<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10) AS rendered,
-           row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, digest) AS place
+           row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, digest) AS place,
+           (place - 1) // 1024 AS part
     FROM turns
 ), different AS (
     SELECT content, min(conv_id) AS conv_id, count(*) AS n_copies
@@ -146,7 +146,8 @@ WITH texts AS MATERIALIZED (
     SELECT DISTINCT doc, unnest(range(first, last + 1)) AS number FROM later
 ), ranges AS (
     SELECT doc, min(number) AS start, max(number) + 1 AS stop
-    FROM (SELECT *, number - row_number() OVER (PARTITION BY doc ORDER BY number) AS run FROM covered)
+    FROM (SELECT *, number - row_number() OVER (PARTITION BY doc ORDER BY number) AS run
+          FROM covered)
     GROUP BY doc, run
 ), cuts AS (
     SELECT doc, sum(stop - start) AS n, string_agg(start || ':' || stop, ',' ORDER BY start) AS list

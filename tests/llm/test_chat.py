@@ -64,5 +64,13 @@ def test_nulls_ties_and_repeated_rows(spark):
     assert (tied.conv_id, tied.n_turns, tied.n_copies) == (2, 2, 2)
 
 
+def test_a_crowd_of_turns_with_one_number_is_cut_into_parts_too(spark):
+    rows = [(0, None if n % 2 else 0, "user", str(n)) for n in range(3000)]
+    parts = formatted(spark, rows, template=PLAIN, turns_per_part=100)
+    assert [(part.part, part.n_turns) for part in parts] == [(n, 100) for n in range(30)]
+    said = "".join(part.text for part in parts).split(";")[:-1]
+    assert sorted(said) == sorted(f"[user]{n}" for n in range(3000))
+
+
 def test_no_turns(spark):
     assert formatted(spark, []) == []
