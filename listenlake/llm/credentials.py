@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.llm.arrays import let, quotient, scan
+from listenlake.functions.numbers import quotient
+from listenlake.llm.arrays import let, scan
 from listenlake.llm.documents import keyed_texts
 from listenlake.llm.spans import Detector, detect, finding, of_kinds
 from listenlake.operators.joins import lookup
@@ -44,7 +45,8 @@ WEAK = (
     Detector(
         "account",
         r"(?i:(?<![a-z])(?:user(?:_?name|[_ ]?id)?|uid|login|account(?:_?(?:name|sid|id))?"
-        rf"|(?:client|app|key)_?id){_IS}{_VALUE})|ASIA[A-Z0-9]{{16}}|(?<=://)[^\s:/@]++(?=:[^\s/@]++@)",
+        rf"|(?:client|app|key)_?id){_IS}{_VALUE})"
+        r"|ASIA[A-Z0-9]{16}|(?<=://)[^\s:/@]++(?=:[^\s/@]++@)",
         hints=[*_SIGNS, "ASIA"],
     ),
     Detector(
@@ -148,10 +150,11 @@ def _scoped(findings: Column) -> Column:
 
     def numbered(ordered: Column) -> Column:
         opens = F.transform(ordered, lambda part: (part["kind"] == BOUNDARY.kind).cast("int"))
-        scoped = F.zip_with(ordered, scan(opens, operator.add), lambda p, n: p.withField("scope", n))
+        scopes = scan(opens, operator.add)
+        scoped = F.zip_with(ordered, scopes, lambda part, scope: part.withField("scope", scope))
         return F.filter(scoped, lambda part: part["kind"] != BOUNDARY.kind)
 
-    by_place = F.transform(
-        findings, lambda part: F.struct(*[part[name].alias(name) for name in ("start", "end", "kind")])
-    )
-    return let(F.sort_array(by_place), numbered)
+    def place_first(part: Column) -> Column:
+        return F.struct(*[part[name].alias(name) for name in ("start", "end", "kind")])
+
+    return let(F.sort_array(F.transform(findings, place_first)), numbered)

@@ -29,7 +29,7 @@ from listenlake.sources.workspace import materialize
 
 SHINGLE_WORDS = 3
 
-# The filter has one byte per cell. At its largest it stays selective up to some ten million shingles.
+# The filter has one byte per cell. At its largest it is selective up to some ten million shingles.
 MAX_FILTER_CELLS = 2**24
 CELLS_PER_SHINGLE = 16
 
@@ -120,7 +120,8 @@ def containment_join(passages: DataFrame, windows: DataFrame) -> DataFrame:
         .where(start.between(0, F.col("room") - length))
         .select("passage", "window_id", "start", "length")
     )
-    spelled = lookup(lookup(candidates, windows, "window_id", "inner"), passages, "passage", "inner")
+    spelled = lookup(candidates, windows, "window_id", "inner")
+    spelled = lookup(spelled, passages, "passage", "inner")
     return spelled.where(F.slice(words, start + 1, length) == window).select(*candidates.columns)
 
 
@@ -209,7 +210,8 @@ def _shingle_filter(items: DataFrame, cells: int) -> np.ndarray:
                 _filter_cells(_word_hashes(text.split()), min(length, SHINGLE_WORDS), cells)
                 for text, length in zip(utf8_texts(batch["spaced"]), batch["length"].to_pylist())
             ]
-            yield batch.select(["length"]).append_column("cells", pa.array(found, pa.list_(pa.int32())))
+            lists = pa.array(found, pa.list_(pa.int32()))
+            yield pa.record_batch({"length": batch["length"], "cells": lists})
 
     filled = (
         items.select("spaced", "length")

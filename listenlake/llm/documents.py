@@ -70,4 +70,5 @@ def with_decisions(
 
 def without(docs: DataFrame, rejected: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The rows of ``docs`` whose key is not in ``rejected``."""
-    return with_decisions(docs, rejected.select("key").distinct(), "left_anti", also).select("row.*")
+    keys = rejected.select("key").distinct()
+    return with_decisions(docs, keys, "left_anti", also).select("row.*")

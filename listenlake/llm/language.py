@@ -37,7 +37,7 @@ TRIGRAMS_AT_ONCE = 48
 
 
 class Profiles(NamedTuple):
-    """The learned languages in sorted order, their prototypes as unit rows, and the letters' seed."""
+    """The sorted languages, their prototypes as unit rows, and the letters' seed."""
 
     languages: list[str]
     prototypes: np.ndarray
@@ -125,7 +125,8 @@ def identify_languages(docs: DataFrame, profiles: Profiles, *carried: Column) ->
             trigrams, counts = np.unique(_trigrams(text, classes), return_counts=True)
             if not len(trigrams) or not languages:
                 return UNDETERMINED, 0.0
-            cosines = prototypes @ _unit(encoder.bundle(trigrams, np.sqrt(counts, dtype=np.float32)))
+            profile = encoder.bundle(trigrams, np.sqrt(counts, dtype=np.float32))
+            cosines = prototypes @ _unit(profile)
             return languages[cosines.argmax()], min(max(float(cosines.max()), 0.0), 1.0)
 
         return predict
@@ -145,7 +146,8 @@ def trigram_counts(docs: DataFrame) -> DataFrame:
                 found[lang].append(_trigrams(text, shared.value))
             for lang, parts in found.items():
                 trigrams, n = np.unique(np.concatenate(parts), return_counts=True)
-                yield pa.record_batch({"lang": pa.repeat(lang, len(n)), "trigram": trigrams, "n": n})
+                langs = pa.repeat(lang, len(n))
+                yield pa.record_batch({"lang": langs, "trigram": trigrams, "n": n})
 
     return stored_in_small_batches(
         docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
@@ -166,7 +168,7 @@ def _character_classes() -> np.ndarray:
 
 
 def _trigrams(text: bytes, classes: np.ndarray) -> np.ndarray:
-    """The trigrams of a text's lower-case words, with one space around each; none without letters."""
+    """The trigrams of a text's lower-case words between single spaces; none without letters."""
     points = np.frombuffer(f" {text.decode(errors='replace').lower()} ".encode("utf-32-le"), "<u4")
     own = classes[points]
     if own.max() < LETTER:

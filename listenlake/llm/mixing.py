@@ -17,7 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listenlake.llm.arrays import let, quotient
+from listenlake.functions.numbers import quotient
+from listenlake.llm.arrays import let
 from listenlake.llm.documents import WORD, document_key, one_per_key, whole_text
 from listenlake.operators.joins import lookup, with_group_total
 from listenlake.operators.running import numbered, range_blocks, running, sum_before
@@ -28,7 +29,7 @@ DRAWS_PER_TASK = 5_000_000
 
 
 class Recipe(NamedTuple):
-    """The mix has ``ratio`` times the corpus's words and reads no source over ``max_epochs`` times."""
+    """A mix of ``ratio`` times the corpus's words, with at most ``max_epochs`` of any source."""
 
     ratio: float = 1.0
     max_epochs: int = 2
@@ -45,7 +46,7 @@ class Mix(NamedTuple):
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Each row's ``size``, its source's size and ``target``, and the words ``taken`` from it."""
+        """Each row's ``size``, its source's size and ``target``, and its words ``taken``."""
         place = ["key", "offset"]
         taken = self.pieces.groupBy(*place).agg(F.sum("n_words").alias("taken"))
         return lookup(self.documents.join(taken, place, "left"), self.sources, "stream").select(
@@ -95,11 +96,12 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     sources = docs.select(F.col("source").isNull().alias("unnamed"), "source").distinct()
     turn = ((F.col("place") - 1) % len(cycle)).cast("int")
     weight = F.get(F.lit([float(each) for each in cycle]), turn)
-    return numbered(sources, ["unnamed", "source"], "place").select("source", weight.alias("weight"))
+    placed = numbered(sources, ["unnamed", "source"], "place")
+    return placed.select("source", weight.alias("weight"))
 
 
 def source_quotas(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each source's ``target`` in words, and the ``slots`` it needs, counted on from ``first_slot``.
+    """Each source's ``target`` in words, and the ``slots`` it needs from its ``first_slot``.
 
     Resharing what the full sources cannot give ends at one level of words per unit of weight.
     Taken in the order in which they fill up, each source names the level at which it and the later
@@ -150,7 +152,7 @@ def shard_draws(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """How often each ``shard`` has ``drawn`` each source, with chances in proportion to its slots.
 
     A draw is a uniform ticket, which belongs to the source whose range of slots holds it. Ranges
-    and tickets meet in an equi-join on cells, of which a ticket's has two ranges on average at most.
+    and tickets meet in an equi-join on cells, where a ticket finds about two ranges.
     """
     active = sources.where("slots > 0")
     count, total = active.agg(F.count("*"), F.zeroifnull(F.sum("slots"))).first()

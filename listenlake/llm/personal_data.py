@@ -54,7 +54,8 @@ KINDS = tuple(detector.kind for detector in FORMATS)
 # a code of letters and digits; six or more digits with separators; a shorter dotted quad.
 CANDIDATE = "|".join(
     [
-        r"(?<![\w.%+-])[\w.%+-]++(?:@| ?[\[(]at[\])] ?)[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)*+",
+        r"(?<![\w.%+-])[\w.%+-]++(?:@| ?[\[(]at[\])] ?)[\w-]++"
+        r"(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)*+",
         r"(?<![\w:])\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){2,7}",
         r"(?<![\w-])(?=[\w-]*[0-9])(?=[\w-]*[A-Za-z])[\w-]{6,}+",
         r"[+(]?[0-9](?:[ ().-]{0,2}[0-9]){5,}+",
@@ -155,7 +156,8 @@ def score_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrap) -> D
         .agg(F.count("*").alias("support"), F.sum("confidence").alias("evidence"))
     )
     weight = F.when(F.col("kind").isNull(), settings.unknown_weight).otherwise(1) * F.col("support")
-    weighed = with_group_total(evidence.withColumn("weight", weight), ["pattern"], "weight", "total")
+    weighed = evidence.withColumn("weight", weight)
+    weighed = with_group_total(weighed, ["pattern"], "weight", "total")
     confidence = F.round(F.col("evidence") / (F.col("total") + 1), 9)
     return weighed.where(
         (confidence >= settings.min_confidence) & (F.col("support") >= settings.min_support)

@@ -84,7 +84,7 @@ def listed(findings: ColumnOrName, kinds: Sequence[str], by: Sequence[str]) -> C
     def sortable(found: Column) -> Column:
         place = F.array_position(F.array_append(F.lit(list(kinds)), found["kind"]), found["kind"])
         order = {"rank": F.struct(place, found["kind"]), "start": found["start"]}
-        label = F.concat_ws(":", found["kind"], found["start"], found["end"])
-        return F.struct(*[order[name].alias(name) for name in by], found["end"], label.alias("label"))
+        label = F.concat_ws(":", found["kind"], found["start"], found["end"]).alias("label")
+        return F.struct(*[order[name].alias(name) for name in by], found["end"], label)
 
     return F.array_join(F.sort_array(F.transform(findings, sortable))["label"], ",")

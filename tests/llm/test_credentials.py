@@ -28,7 +28,7 @@ PLAIN_PATTERNS = {
 
 LINKS = {
     "password=short": [],
-    f"user=ann at https://example.org/{'ab12' * 8}\n\n": ["user=ann", "https://example.org/" + "ab12" * 8],
+    f"user=ann at https://example.org {'ab12' * 8}\n\n": ["user=ann", "https://example.org"],
     f"see https://example.org and {'ab12' * 8}": [],
     f"only {OPAQUE} here": [],
     "user=ann host=db.example.org": [],
@@ -87,8 +87,8 @@ def test_the_interval_join_equals_a_comparison_of_all_pairs(spark):
     }
 
     def neighbours(key, scope, _, start, end) -> set[str]:
-        near = [p for p in parts if p[:2] == (key, scope) and max(p[3] - end, start - p[4]) <= reach]
-        return {ROLES[part[2]] for part in near}
+        in_scope = [part[2:] for part in parts if part[:2] == (key, scope)]
+        return {ROLES[kind] for kind, a, b in in_scope if max(a - end, start - b) <= reach}
 
     expected = [
         (part[0], *part[2:])

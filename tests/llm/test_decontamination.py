@@ -41,7 +41,7 @@ def brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
 
 def assert_exact(spark, rows, items, **options):
     found = find_contamination(documents(spark, rows), benchmark(spark, items), **options).collect()
-    spread = [(*row[:3], [word for hit in row.hits for word in range(*hit)], *row[4:]) for row in found]
+    spread = [(*row[:3], [n for hit in row.hits for n in range(*hit)], *row[4:]) for row in found]
     assert_same_rows(spread, brute_force(rows, items))
 
 

@@ -2,10 +2,10 @@
 
 import math
 import os
-import statistics
 from collections import Counter
 from functools import cache
 from pathlib import Path
+from statistics import mean
 
 import numpy as np
 import pytest
@@ -51,7 +51,7 @@ def test_the_forward_recursion_sums_all_segmentations(vocabulary, word):
 @pytest.mark.parametrize("frequent_tokens", [0, 300, 250_000])
 def test_scores_match_plain_sums(spark, sample_dir, vocabulary, frequent_tokens):
     rows = sample_rows(sample_dir)[:60] + odd_rows()
-    split = [(doc_id, doc_id is not None and doc_id % 3 == 0, tokens(text)) for doc_id, text, *_ in rows]
+    split = [(n, n is not None and n % 3 == 0, tokens(text)) for n, text, *_ in rows]
     counts = Counter(token for _, held_out, own in split if not held_out for token in own)
     uses = vocabulary.piece_counts(list(counts), np.array(list(counts.values())))
     weights, total = uses + 10_000 * vocabulary.prior(), counts.total()
@@ -82,7 +82,7 @@ def test_learning_helps_on_held_out_text_and_not_on_scrambled_text(spark, sample
     def per_token(held_out) -> tuple[float, float]:
         scored = score_documents(docs, held_out).where("doc_id < 40").collect()
         return tuple(
-            statistics.mean(row.score / row.n_tokens for row in scored if (row.doc_id < 0) == turned)
+            mean(row.score / row.n_tokens for row in scored if (row.doc_id < 0) == turned)
             for turned in (False, True)
         )
 

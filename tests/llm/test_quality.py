@@ -54,7 +54,7 @@ def test_counts_match_plain_ones(any_mode, sample_dir):
 
 def test_merged_sketches_give_quartiles_within_a_percent(spark, sample_dir):
     rows = sample_rows(sample_dir)
-    one, other = (sketch(measure(documents(spark, half)), SIGNALS) for half in (rows[::2], rows[1::2]))
+    one, other = (sketch(measure(documents(spark, rows[n::2])), SIGNALS) for n in (0, 1))
     merged = quartiles(one.union(other), ["lang"], 1).collect()
     assert len(merged) == len({row[2] for row in rows})
     for (lang,), found in merged:

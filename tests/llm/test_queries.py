@@ -18,6 +18,7 @@ from tests.llm.corpora import documents, odd_rows, prose, rows_of, sample_rows
 from tests.llm.test_mixing import plain_targets
 
 TABLES = ("documents", "benchmark", "conversations")
+WITH_SQL = ("formatted_chats", "benchmark_contamination", "deduplicated_lines")
 
 # Chat turns made up for the tests.
 ODD_TURNS = [
@@ -54,7 +55,7 @@ def corpus_dir(request, spark, sample_dir, tmp_path):
     return write_tables(spark, tmp_path, rows, items, ODD_TURNS)
 
 
-@pytest.mark.parametrize("name", ["formatted_chats", "benchmark_contamination", "deduplicated_lines"])
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(spark, corpus_dir, name):
     connection = duckdb.connect()
     for table in TABLES:
@@ -83,7 +84,8 @@ def test_personal_data_is_listed_by_kind_and_credentials_by_place(spark, tmp_pat
 
 def test_folds_follow_the_checksum_of_the_id(spark, tmp_path):
     folder = write_tables(spark, tmp_path, [*rows_of(["a text"] * 40), (None, "text", "en", "web")])
-    for query, folds, fold in [(queries.document_likelihood, 7, 2), (queries.document_languages, 3, 1)]:
+    splits = [(queries.document_likelihood, 7, 2), (queries.document_languages, 3, 1)]
+    for query, folds, fold in splits:
         expected = [(n, zlib.crc32(str(n).encode()) % folds == fold) for n in range(40)]
         found = query(spark, folder).select("doc_id", "held_out")
         assert_same_rows(found, [*expected, (None, False)])
@@ -96,7 +98,8 @@ def test_fingerprints_are_sixteen_hexadecimal_digits(spark, corpus_dir):
 
 
 def test_the_standard_mix_meets_its_targets(spark, sample_dir):
-    sources = queries.source_mix(spark, sample_dir).groupBy("source", "target").sum("taken").collect()
+    usage = queries.source_mix(spark, sample_dir)
+    sources = usage.groupBy("source", "target").sum("taken").collect()
     assert_same_rows([row[:2] for row in sources], plain_targets(sample_rows(sample_dir)).items())
     assert all(abs(taken - target) <= 0.5 for _, target, taken in sources)
 

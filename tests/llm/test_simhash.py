@@ -85,8 +85,9 @@ def test_groups_match_all_pairs(spark, sample_dir):
     rows = sample_rows(sample_dir) + odd_rows() + edited
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text, *_ in rows]
     groups = plain_groups({value for _, value in prints})
+    named = [(doc_id, value) for doc_id, value in prints if doc_id is not None]
     expected = [
-        (doc_id, own, min((i for i, v in prints if v in groups[own] and i is not None), default=None))
+        (doc_id, own, min((n for n, value in named if value in groups[own]), default=None))
         for doc_id, own in prints
     ]
     assert any(len(group) > 1 for group in groups.values())
