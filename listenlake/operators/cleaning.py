@@ -228,8 +228,11 @@ def age_segment(df: DataFrame) -> DataFrame:
 
 def standardize_users(raw: DataFrame) -> DataFrame:
     """Clean the values of every user row and add its age segment, dropping none."""
+    texts = {name.lower() for name, kind in raw.dtypes if kind == "string"}
     return (
-        raw.transform(split_name)
+        raw.transform(coerce_int, texts & {"user_id"}, "bigint")
+        .transform(coerce_int, texts & {"age"})
+        .transform(split_name)
         .transform(default_last_name)
         .transform(capitalize_name_parts)
         .transform(upper_country)

@@ -1,6 +1,6 @@
 """CSV and Parquet files."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -13,17 +13,27 @@ Schema = StructType | str
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: Schema | None = None, multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: Schema | None = None,
+    multi_line: bool = False,
+    as_text: Collection[str] = (),
 ) -> DataFrame:
     """Read CSV with a header. Spaces are kept and empty fields are null.
 
-    Without ``schema`` the types are inferred, which costs one more scan. With it, a header that
-    names other columns is an error rather than a silent shift. ``multi_line`` allows line breaks
-    inside quotes, at the price of reading each file in one task.
+    Without ``schema``, the columns in ``as_text`` stay text and the types of any others are
+    inferred, which costs one more scan. With it, a header that names other columns is an error
+    rather than a silent shift. ``multi_line`` allows line breaks inside quotes, at the price of
+    reading each file in one task.
     """
     reader = spark.read.options(header=True, multiLine=multi_line)
     if schema is None:
-        return reader.csv(path, inferSchema=True)
+        texts = reader.csv(path)
+        if all(name.lower() in as_text for name in texts.columns):
+            return texts
+        fields = zip(texts.schema, reader.csv(path, inferSchema=True).schema)
+        chosen = [text if text.name.lower() in as_text else inferred for text, inferred in fields]
+        return reader.csv(path, schema=StructType(chosen))
     return reader.csv(path, schema=schema, enforceSchema=False)
 
 
