@@ -20,38 +20,45 @@ def active_days(events: DataFrame) -> DataFrame:
 
 
 def predict_churn(
-    user_days: DataFrame, users: DataFrame, start: date, horizon_days: int = HORIZON_DAYS
+    user_days: DataFrame,
+    users: DataFrame,
+    start: date,
+    horizon_days: int = HORIZON_DAYS,
+    training_dates: int = 8,
 ) -> DataFrame:
     """For users active in the four weeks before ``start``, the chance of silence after it.
 
-    The model is fitted to the same question asked one horizon earlier, and a week before that,
-    whose answers are known by ``start``. ``churned`` is what ``user_days`` shows really happened.
+    The model is fitted to the same question asked on ``training_dates`` earlier dates, a week
+    apart, whose answers are known by ``start``. That bounds the labelled rows per user; each
+    row's features cover all of the user's history before its date. ``churned`` is what
+    ``user_days`` shows really happened.
     """
-    asked_on = [start - timedelta(days) for days in (0, horizon_days, horizon_days + 7)]
+    earlier = [start - timedelta(horizon_days, weeks=n) for n in range(training_dates)]
     age = F.datediff("asked_on", "event_date")
     past = age >= 1
     snapshots = materialize(
-        user_days.withColumn("asked_on", F.explode(F.array(*map(F.lit, asked_on))))
-        .where(age.between(1 - horizon_days, RECENT_DAYS))
+        user_days.withColumn("asked_on", F.explode(F.lit([start, *earlier])))
+        .where(age > -horizon_days)
         .groupBy("user_id", "asked_on")
         .agg(
             F.min(F.when(past, age)).alias("idle_days"),
             F.max(age).alias("seen_since"),
             F.count_if(past).alias("active_days"),
+            F.count_if(age.between(1, RECENT_DAYS)).alias("recent_days"),
             F.bool_and(past).alias("label"),
         )
-        .where(F.col("active_days") > 0)
+        .where(F.col("recent_days") > 0)
         .transform(with_user, users, "age"),
         "churn-snapshots",
     )
-    idle, active = F.col("idle_days"), F.col("active_days")
+    idle = F.col("idle_days")
     # Days of silence say more the more regularly the user listened before them.
-    regularity = active / (F.col("seen_since") - idle + 7)
+    regularity = F.col("active_days") / (F.col("seen_since") - idle + 7)
+    counts = [F.log(name) for name in ("idle_days", "recent_days", "active_days")]
     scored = predict_probability(
         snapshots.where(F.col("asked_on") < F.lit(start)),
         snapshots.where(F.col("asked_on") == F.lit(start)),
-        [F.log(idle), F.log(active), (idle - 1) * regularity, F.col("age").isNull()],
-        fallback=idle / (RECENT_DAYS + 1),
+        [*counts, (idle - 1) * regularity, F.col("age").isNull()],
     )
     return scored.select(
         "user_id", F.col("label").alias("churned"), F.col("probability").alias("churn_probability")

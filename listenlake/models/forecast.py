@@ -19,7 +19,7 @@ def daily_genre_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     return described.groupBy("genre", event_date()).agg(*action_counts("play"))
 
 
-def forecast_genre_plays(genre_days: DataFrame, start: date, history_weeks: int = 8) -> DataFrame:
+def forecast_genre_plays(genre_days: DataFrame, start: date) -> DataFrame:
     """Forecast the seven days from ``start``, beside what happened then and a week before.
 
     The forecast is the service's recent level, times the weekday's factor, times the genre's
@@ -38,7 +38,7 @@ def forecast_genre_plays(genre_days: DataFrame, start: date, history_weeks: int
         .withColumn("share", F.try_divide("recent", history.agg(recent_plays).scalar()))
         .withColumn("event_date", F.explode(week))
         .withColumn("weekday", F.weekday("event_date"))
-        .join(_expected_totals(history, start, history_weeks), "weekday", "left")
+        .join(_expected_totals(history, start), "weekday", "left")
         .join(daily.withColumnRenamed("plays", "actual"), ["genre", "event_date"], "left")
         .join(week_later.withColumnRenamed("plays", "baseline"), ["genre", "event_date"], "left")
         .select(
@@ -51,10 +51,9 @@ def forecast_genre_plays(genre_days: DataFrame, start: date, history_weeks: int
     )
 
 
-def _expected_totals(history: DataFrame, start: date, weeks: int) -> DataFrame:
-    """The plays of all genres to expect on each weekday. Works on one row per recent day."""
-    first = F.greatest(F.min("event_date"), F.lit(start - timedelta(weeks=weeks)))
-    days = history.agg(F.sequence(first, F.lit(start - timedelta(1))).alias("days"))
+def _expected_totals(history: DataFrame, start: date) -> DataFrame:
+    """The plays of all genres to expect on each weekday. Works on one row per day of history."""
+    days = history.agg(F.sequence(F.min("event_date"), F.lit(start - timedelta(1))).alias("days"))
     weeks_ago = F.floor((F.datediff(F.lit(start), "event_date") - 1) / 7)
     week_mean = F.avg("plays").over(Window.partitionBy("weeks_ago"))
     totals = history.groupBy("event_date").agg(F.sum("plays").alias("plays"))

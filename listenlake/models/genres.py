@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from listenlake.functions.columns import value_with_most
 from listenlake.models.neighbours import song_neighbours
 from listenlake.operators.joins import lookup
-from listenlake.operators.ranking import top_k
 from listenlake.sources.workspace import materialize
 
 # What a genre's vote weighs per square root of its evidence, by where the evidence comes from.
@@ -16,19 +15,16 @@ ARTIST_WEIGHT, LISTENING_WEIGHT, CATALOG_WEIGHT = 1.0, 0.6, 1e-9
 DOUBT = 0.5
 
 
-def infer_genres(songs: DataFrame, events: DataFrame, artist_genres: int = 3) -> DataFrame:
+def infer_genres(songs: DataFrame, events: DataFrame) -> DataFrame:
     """Predict every song's genre, with a confidence, for tagging and for second opinions.
 
-    Votes come from the leading genres among the artist's other songs, from the songs played next
-    to this one, and as a last resort from the whole catalog. The song's own tag is taken out of
-    every count, so changing it never changes its prediction.
+    Votes come from the genres of all the artist's other songs, from the songs played next to this
+    one, and as a last resort from the whole catalog. The song's own tag is taken out of every
+    count, so changing it never changes its prediction.
     """
     catalog = materialize(
         songs.where(F.col("song_id").isNotNull()).select(
-            "song_id",
-            "artist_id",
-            F.lit("all").alias("catalog"),
-            F.nullif("genre", F.lit("")).alias("known_genre"),
+            "song_id", "artist_id", F.nullif("genre", F.lit("")).alias("known_genre")
         ),
         "tags",
     )
@@ -44,8 +40,8 @@ def infer_genres(songs: DataFrame, events: DataFrame, artist_genres: int = 3) ->
 
     predictions = (
         votes(by_listening, LISTENING_WEIGHT)
-        .union(votes(_leading_among_others(catalog, "artist_id", artist_genres), ARTIST_WEIGHT))
-        .union(votes(_leading_among_others(catalog, "catalog", 1), CATALOG_WEIGHT))
+        .union(votes(_artists_other_songs(catalog), ARTIST_WEIGHT))
+        .union(votes(_most_common_elsewhere(catalog), CATALOG_WEIGHT))
         .groupBy("song_id", "genre")
         .agg(F.sum("votes").alias("votes"))
         .groupBy("song_id")
@@ -61,21 +57,34 @@ def infer_genres(songs: DataFrame, events: DataFrame, artist_genres: int = 3) ->
     )
 
 
-def _leading_among_others(catalog: DataFrame, group: str, k: int) -> DataFrame:
-    """For each song, the ``k`` most frequent genres among the other songs of its group.
+def _tag_counts(catalog: DataFrame, *by: str) -> DataFrame:
+    tagged = catalog.where(F.col("known_genre").isNotNull())
+    return tagged.groupBy(*by, F.col("known_genre").alias("genre")).agg(F.count("*").alias("songs"))
 
-    Taking one song out can push only one genre down, so they are among the group's first k + 1.
-    """
-    order = [F.desc("evidence"), F.asc("genre")]
-    counts = (
-        catalog.where(F.col("known_genre").isNotNull())
-        .groupBy(group, F.col("known_genre").alias("genre"))
-        .agg(F.count("*").alias("evidence"))
-    )
+
+def _without_own_tag(counts: DataFrame) -> DataFrame:
     own_tag = F.col("genre").eqNullSafe(F.col("known_genre")).cast("long")
-    others = (
-        lookup(catalog, top_k(counts, [group], order, k + 1), group, "inner")
-        .withColumn("evidence", F.col("evidence") - own_tag)
-        .where(F.col("evidence") > 0)
+    return counts.withColumn("evidence", F.col("songs") - own_tag).where("evidence > 0")
+
+
+def _artists_other_songs(catalog: DataFrame) -> DataFrame:
+    """For each song, every genre among its artist's other songs, and how many have it."""
+    counts = _tag_counts(catalog, "artist_id")
+    return _without_own_tag(lookup(catalog, counts, "artist_id", "inner"))
+
+
+def _most_common_elsewhere(catalog: DataFrame) -> DataFrame:
+    """For each song, the most frequent genre among all others.
+
+    Taking one song out can push only one genre down, so it is one of the catalog's first two.
+    """
+    first_two = _tag_counts(catalog).orderBy(F.desc("songs"), "genre").limit(2)
+    leaders = first_two.agg(F.collect_list(F.struct("genre", "songs"))).scalar()
+    return (
+        catalog.withColumn("leaders", leaders)
+        .select("song_id", "known_genre", F.inline("leaders"))
+        .transform(_without_own_tag)
+        .groupBy("song_id")
+        .agg(value_with_most("genre", "evidence"), F.max("evidence"))
+        .toDF("song_id", "genre", "evidence")
     )
-    return top_k(others, ["song_id"], order, k)

@@ -1,48 +1,79 @@
-"""K-means that improves a given grouping. Spark's own can only start from random centres."""
+"""K-means over sparse points with any number of axes, which improves a given grouping.
+
+Spark's own starts only from random centres, and holds every centre whole on each machine.
+"""
 
 import json
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listenlake.operators.joins import lookup
+from listenlake.sources.workspace import materialize_measured
+
 
 def k_means(
-    points: DataFrame,
-    size: int,
-    k: int,
-    start: Column,
-    max_iterations: int = 40,
-    tolerance: float = 1e-3,
+    points: DataFrame, start: DataFrame, k: int, max_iterations: int = 40, tolerance: float = 5e-4
 ) -> DataFrame:
-    """Add a ``cluster_id`` below ``k`` to stored points that have a ``vector`` of ``size`` numbers.
+    """Give each ``id`` a ``cluster_id`` below ``k``, never looser than those it has in ``start``.
 
-    The clusters are never looser than the at most ``k`` groups of ``start``. An iteration is one
-    scan that returns ``k`` means. An empty cluster restarts at the point that fits worst.
+    ``points`` is a stored table of ``id``, non-null ``axis`` and ``value``; absent axes are 0. The
+    means are a table by axis too, so only their ``k`` sizes and lengths are collected. It ends once
+    the squared error falls by less than the share ``tolerance``. An empty cluster restarts at the
+    point that fits worst.
     """
-    mean = F.array(*[F.avg(F.col("vector")[axis]) for axis in range(size)]).alias("mean")
-    assigned = points.withColumns({"gap": F.lit(0.0), "cluster_id": start})
-    means = []
+    squares = points.agg(F.zeroifnull(F.sum(F.col("value") ** 2))).first()[0]
+    coordinates = F.collect_list(F.struct("axis", "value")).alias("coordinates")
+    assigned = points.groupBy("id").agg(coordinates).join(start, "id")
+    previous_error = float("inf")
     for _ in range(max_iterations):
-        clusters = sorted(assigned.groupBy("cluster_id").agg(mean).collect())
-        previous, means = means, [cluster.mean for cluster in clusters]
-        if len(means) < k:
-            misfits = assigned.where(F.col("gap") > tolerance**2)
-            means += [row.vector for row in misfits.orderBy(F.desc("gap"), "vector").take(1)]
-        assigned = points.select("*", F.inline(F.array(_nearest(means))))
-        shifts = map(math.dist, previous, means)
-        if len(previous) == len(means) and all(shift < tolerance for shift in shifts):
+        sums, sizes, norms = _cluster_sums(assigned, k)
+        error = squares - sum(size * norm for size, norm in zip(sizes, norms))
+        products = F.array(*[F.sum(F.col("value") * F.col("sums")[n]) for n in range(k)])
+        assigned = (
+            lookup(points, sums, "axis", "inner")
+            .groupBy("id")
+            .agg(coordinates, F.sum(F.col("value") ** 2).alias("norm"), products.alias("products"))
+            .transform(_with_nearest, sizes, norms)
+        )
+        misfits = assigned.where("gap > 1e-6").orderBy(F.desc("gap"), "id").select("id")
+        if 0 in sizes and (worst := misfits.first()):
+            restarted = F.when(F.col("id") == worst.id, sizes.index(0))
+            assigned = assigned.withColumn("cluster_id", F.coalesce(restarted, "cluster_id"))
+        elif previous_error - error <= tolerance * abs(error):
             break
-    return assigned.drop("gap")
+        previous_error = error
+    return assigned.select("id", "cluster_id")
+
+
+def _cluster_sums(assigned: DataFrame, k: int) -> tuple[DataFrame, list[float], list[float]]:
+    """The clusters' ``sums`` per ``axis``, their sizes, and the squared lengths of their means."""
+    # Every point has a 1 on the null axis, whose sums are thus the sizes.
+    one = F.struct(F.lit(None).alias("axis"), F.lit(1.0).alias("value"))
+    counted = F.concat("coordinates", F.array(one))
+    own = [F.when(F.col("cluster_id") == n, F.col("value")).otherwise(0.0) for n in range(k)]
+    is_size, each = F.col("axis").isNull(), [F.col("sums")[n] for n in range(k)]
+    sums, found = materialize_measured(
+        assigned.select("cluster_id", F.inline(counted))
+        .groupBy("axis")
+        .agg(F.array(*map(F.sum, own)).alias("sums")),
+        "cluster-sums",
+        sizes=F.array(*[F.zeroifnull(F.sum(F.when(is_size, total))) for total in each]),
+        squares=F.array(*[F.zeroifnull(F.sum(F.when(~is_size, total**2))) for total in each]),
+    )
+    norms = [squares / max(size, 1) ** 2 for size, squares in zip(found["sizes"], found["squares"])]
+    return sums, found["sizes"], norms
 
 
-def _nearest(means: list[list[float]]) -> Column:
-    """The squared ``gap`` to the nearest mean, and that mean's number as ``cluster_id``."""
+def _with_nearest(points: DataFrame, sizes: list[float], norms: list[float]) -> DataFrame:
+    """Add the squared ``gap`` to the nearest mean, and that mean's number as ``cluster_id``."""
+    # As one literal, the numbers leave the generated code the same in every iteration.
+    size, norm = (F.from_json(F.lit(json.dumps(own)), "array<double>") for own in (sizes, norms))
 
-    def candidate(mean: Column, number: Column) -> Column:
-        differences = F.zip_with("vector", mean, lambda a, b: a - b)
-        gap = F.aggregate(differences, F.lit(0.0), lambda total, step: total + step * step)
-        return F.struct(gap.alias("gap"), number.alias("cluster_id"))
+    def candidate(product: Column, n: Column) -> Column:
+        # Rounding keeps ties from depending on the order of the sums.
+        gap = F.rint((F.col("norm") - 2 * product / size[n] + norm[n]) * 1e12) / 1e12
+        return F.when(size[n] > 0, F.struct(gap.alias("gap"), n.alias("cluster_id")))
 
-    literal = F.from_json(F.lit(json.dumps(means)), "array<array<double>>")
-    return F.array_min(F.transform(literal, candidate))
+    nearest = F.array_min(F.transform("products", candidate))
+    return points.select("id", "coordinates", F.inline(F.array(nearest)))

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listenlake.functions.columns import value_with_most
 from listenlake.models.kmeans import k_means
 from listenlake.operators.dimensions import with_song
 from listenlake.operators.events import plays_of
 from listenlake.operators.joins import lookup, with_group_total
 from listenlake.sources.workspace import materialize
 
-# Genres are free text. The most played get an axis each for fitting, and the rest share one.
-MAX_AXES = 100
-
 
 def cluster_listeners(
     events: DataFrame, songs: DataFrame, k: int = 8, min_plays: int = 10
@@ -19,7 +17,7 @@ def cluster_listeners(
     """Assign users to ``k`` segments by k-means on each genre's share of their plays.
 
     Users start out grouped by their favourite among the ``k`` most played genres, so the segments
-    do not depend on luck. ``distance`` is measured to the segment's mean, over all genres.
+    do not depend on luck. Every genre is an axis; ``distance`` is that to the segment's mean.
     """
     counts = materialize(
         with_song(plays_of(events), songs.dropna(subset=["genre"]), "genre", how="inner")
@@ -27,24 +25,27 @@ def cluster_listeners(
         .count(),
         "genre-plays",
     )
-    shares = (
+    shares = materialize(
         with_group_total(counts, ["user_id"], "count", "plays")
         .where(F.col("plays") >= min_plays)
-        .withColumn("share", F.col("count") / F.col("plays"))
+        .withColumn("share", F.col("count") / F.col("plays")),
+        "tastes",
     )
     members = materialize(lookup(shares, _assignments(shares, k), "user_id"), "segments")
     return _with_distance(members)
 
 
 def _assignments(shares: DataFrame, k: int) -> DataFrame:
-    leading = shares.groupBy("genre").sum("count").orderBy(F.desc("sum(count)"), "genre")
-    axes = [row.genre for row in leading.take(MAX_AXES)]
-    on_axis = [F.col("genre") == genre for genre in axes] + [~F.col("genre").isin(axes)]
-    coordinates = [F.sum(F.when(on, F.col("share")).otherwise(0.0)) for on in on_axis]
-    tastes = shares.groupBy("user_id").agg(F.array(*coordinates).alias("vector"))
-    most_played = F.slice("vector", 1, k)
-    favourite = F.array_position(most_played, F.array_max(most_played)).cast("int")
-    return k_means(materialize(tastes, "tastes"), len(coordinates), k, favourite).drop("vector")
+    leading = shares.groupBy("genre").sum("count").orderBy(F.desc("sum(count)"), "genre").take(k)
+    genres = F.lit([row.genre for row in leading]).cast("array<string>")
+    place = F.nullif(F.array_position(genres, F.col("genre")), F.lit(0)) - 1
+    start = (
+        shares.withColumn("place", place.cast("int"))
+        .groupBy(F.col("user_id").alias("id"))
+        .agg(F.zeroifnull(value_with_most("place", "count")).alias("cluster_id"))
+    )
+    points = shares.select("user_id", "genre", "share").toDF("id", "axis", "value")
+    return k_means(points, start, k).withColumnRenamed("id", "user_id")
 
 
 def _with_distance(members: DataFrame) -> DataFrame:

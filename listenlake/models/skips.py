@@ -50,7 +50,6 @@ def predict_skips(
         training.withColumn("label", _skipped_before(start)),
         _with_rates(plays, start),
         [F.log(F.col(name) / (1 - F.col(name))) for name in CONTEXTS],
-        fallback=F.col("user"),
     )
     return scored.select(
         "event_id",

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from listenlake.sources.workspace import materialize_measured
 
-# With fewer examples of either outcome, a fitted model would mostly be noise.
-MIN_EXAMPLES = 10
+# The penalty on the weights that remains however many examples there are.
+LEAST_PENALTY = 0.01
 
 
 def before(day: date, time: str = "event_ts") -> Column:
@@ -26,21 +26,27 @@ def hold_out(history: DataFrame, days: int, time: str = "event_ts") -> tuple[Dat
 
 
 def predict_probability(
-    training: DataFrame, rows: DataFrame, features: Sequence[Column], fallback: Column
+    training: DataFrame, rows: DataFrame, features: Sequence[Column]
 ) -> DataFrame:
     """Fit a logistic regression to ``training.label`` and add its ``probability`` to ``rows``.
 
-    If there is too little to learn from, ``fallback`` is the probability.
+    The prior is one average example of each outcome and a standard normal on each weight. So the
+    same fit serves any number of examples: with few it stays near their smoothed share, and with
+    none at one half.
     """
-    vector = array_to_vector(F.array(*[value.cast("double") for value in features]))
+    values = F.array(*[value.cast("double") for value in features])
+    average = [F.zeroifnull(F.avg(F.col("values")[n])) for n in range(len(features))]
     examples, seen = materialize_measured(
-        training.select(vector.alias("features"), F.col("label").cast("double")),
+        training.select(values.alias("values"), F.col("label").cast("double")),
         "examples",
-        positive=F.count_if(F.col("label") == 1),
-        negative=F.count_if(F.col("label") == 0),
+        count=F.count("*"),
+        average=F.array(*average),
     )
-    if min(seen.values()) < MIN_EXAMPLES:
-        return rows.withColumn("probability", fallback)
-    model = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4).fit(examples)
+    prior = rows.sparkSession.range(0, 2, 1, 1).select(F.lit(seen["average"]), F.col("id") * 1.0)
+    regression = LogisticRegression(
+        regParam=LEAST_PENALTY + 1 / (seen["count"] + 2), maxIter=20, tol=1e-4
+    )
+    model = regression.fit(examples.union(prior).withColumn("features", array_to_vector("values")))
+    vector = array_to_vector(values)
     scored = model.transform(rows.withColumn("features", vector))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))

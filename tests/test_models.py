@@ -2,18 +2,20 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime, timedelta
 from statistics import fmean
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from listenlake.models import churn, forecast, genres, segments, skips
+from listenlake.models import churn, forecast, genres, recommendations, segments, skips
 from listenlake.models.kmeans import k_means
-from listenlake.models.training import before
+from listenlake.models.training import before, predict_probability
 from listenlake.plans import models
 from listenlake.plans.inputs import Inputs
+from listenlake.sources.tables import EVENT_SCHEMA
 from tests.comparison import assert_same_rows, frame, sql_rows
 
 
@@ -88,8 +90,8 @@ def test_taste_segments_are_tight_and_their_distances_exact(spark, data_dir):
     assert (distances**2).sum() <= baseline
 
 
-def test_taste_segments_take_more_genres_than_they_have_axes(spark):
-    tags = range(segments.MAX_AXES + 20)
+def test_taste_segments_take_any_number_of_genres(spark):
+    tags = range(120)
     songs = frame(spark, [(n, f"genre {n}") for n in tags], "song_id bigint, genre string")
     plays = [(user, song, "play") for user in tags for song in [user % 2] * 9 + [user]]
     events = frame(spark, plays, "user_id bigint, song_id bigint, action string")
@@ -98,12 +100,23 @@ def test_taste_segments_take_more_genres_than_they_have_axes(spark):
     assert len({(row.user_id % 2, row.cluster_id) for row in found}) == 2
 
 
+def test_the_least_played_genres_still_tell_segments_apart(spark):
+    songs = frame(spark, [(n, f"genre {n}") for n in range(112)], "song_id bigint, genre string")
+    plays = [(user, song, "play") for user in range(40) for song in range(110)]
+    plays += [(100 + user, 110 + user % 2, "play") for user in range(6)] * 10
+    events = frame(spark, plays, "user_id bigint, song_id bigint, action string")
+    found = segments.cluster_listeners(events, songs, k=3).collect()
+    assert len(found) == 46 and max(row.distance for row in found) < 1e-6
+
+
 def test_k_means_finds_the_clusters_that_its_start_lacks(spark):
     corners = [(0, 0), (0, 9), (9, 0), (9, 9)]
-    rows = [(n, [x + step / 10, y + 0.0]) for n, (x, y) in enumerate(corners) for step in range(5)]
-    points = frame(spark, rows, "corner int, vector array<double>")
-    found = k_means(points, size=2, k=4, start=F.lit(0)).select("corner", "cluster_id").distinct()
-    assert sorted(row.cluster_id for row in found.collect()) == [0, 1, 2, 3]
+    places = [(x + step / 10, y + 0.0) for x, y in corners for step in range(5)]
+    rows = [(n, *coordinate) for n, place in enumerate(places) for coordinate in zip("xy", place)]
+    points = frame(spark, rows, "id int, axis string, value double")
+    start = points.select("id", F.lit(0).alias("cluster_id")).distinct()
+    found = {(row.id // 5, row.cluster_id) for row in k_means(points, start, 4).collect()}
+    assert sorted(cluster for _, cluster in found) == [0, 1, 2, 3]
 
 
 def test_inferred_genres_beat_the_artists_usual_genre(spark, data_dir):
@@ -158,12 +171,92 @@ def test_predictions_ignore_what_happens_after_their_start(spark, odd_dir):
 
     for predict, altered, outcome in (
         (lambda e: skips.predict_skips(e, songs, users, start), no_later_skips, "skipped"),
-        (lambda e: churn.predict_churn(churn.active_days(e), users, start), past, "churned"),
         (forecast_from, past, "actual_plays"),
     ):
         assert_same_rows(predict(altered).drop(outcome), predict(events).drop(outcome))
 
 
+def test_a_fitted_churn_model_uses_all_history_and_nothing_later(spark, sample_dir):
+    inputs, start = Inputs(spark, sample_dir), date(2025, 1, 22)
+    days = churn.active_days(inputs.events)
+
+    def chances(user_days) -> dict[int, float]:
+        return dict(churn.predict_churn(user_days, inputs.users, start).drop("churned").collect())
+
+    known = chances(days)
+    assert min(known.values()) < 0.2 and max(known.values()) > 0.6
+    assert chances(days.where(before(start, "event_date"))) == pytest.approx(known, abs=1e-6)
+    user = max(known, key=known.get)
+    last_year = [(user, start - timedelta(back)) for back in range(200, 300)]
+    longer = chances(days.union(frame(spark, last_year, "user_id bigint, event_date date")))
+    assert longer[user] != pytest.approx(known[user], abs=1e-3)
+
+
+def test_one_regression_serves_any_number_of_examples(spark):
+    rows = frame(spark, [(-1.0,), (1.0,)], "x double")
+
+    def chance_of_positive(pairs: int) -> float:
+        training = frame(spark, [(-1.0, False), (1.0, True)] * pairs, "x double, label boolean")
+        return predict_probability(training, rows, [F.col("x")]).where("x > 0").first().probability
+
+    none, *some = map(chance_of_positive, (0, 1, 9, 10, 200))
+    assert none == pytest.approx(0.5) and none < some[0] < some[1] < some[2] < some[3] < 1
+    assert some[2] - some[1] < 0.02
+
+
+def test_the_forecast_learns_weekdays_from_weeks_long_ago(spark):
+    start = date(2025, 6, 2)
+
+    def monday_forecast(weeks: int) -> float:
+        """Mondays were twice as busy until nine weeks ago."""
+        days = range(1, 7 * weeks + 1)
+        rows = [("Pop", start - timedelta(n), 200 if n % 7 == 0 and n > 63 else 100) for n in days]
+        history = frame(spark, rows, "genre string, event_date date, plays bigint")
+        return forecast.forecast_genre_plays(history, start).orderBy("event_date").first()[-1]
+
+    assert monday_forecast(9) == pytest.approx(100) and monday_forecast(20) == pytest.approx(200)
+
+
+def changes_of_song(spark, pairs):
+    """Events in which each user plays one of the given runs of songs."""
+    noon = datetime(2025, 1, 1, 12)
+    rows = [
+        (10 * user + n, noon + timedelta(minutes=n), user, song, "play", 30)
+        for user, songs in enumerate(pairs)
+        for n, song in enumerate(songs)
+    ]
+    return frame(spark, rows, EVENT_SCHEMA)
+
+
+def test_an_artists_rarest_genre_votes_too(spark):
+    tags = [*"AABBCCDD", "E"]
+    rows = [(0, 1, None), *[(1 + n, 1, tag) for n, tag in enumerate(tags)], (99, 2, "E")]
+    songs = frame(spark, rows, "song_id bigint, artist_id bigint, genre string")
+    found = genres.infer_genres(songs, changes_of_song(spark, [(0, 99)]))
+    assert found.where("song_id = 0").first().predicted_genre == "E"
+
+
+@pytest.mark.parametrize("discount", [0.01, 0.2])
+def test_recommendations_are_the_best_of_the_whole_catalog_by_every_edge(spark, discount):
+    rng = np.random.default_rng(0)
+    pairs = [(0, 1 + n % 59) for n in range(150)]
+    pairs += [rng.choice(60, 2, replace=False).tolist() for _ in range(150)]
+    edges, heard = np.zeros((60, 60)), np.zeros((len(pairs), 60))
+    for user, (a, b) in enumerate(pairs):
+        edges[[a, b], [b, a]] += 1
+        heard[user, [a, b]] = 1
+    totals = edges.sum(axis=1, keepdims=True)
+    pooled = np.minimum(edges, discount * totals)
+    background = pooled.sum(axis=0) + heard.sum(axis=0)
+    scores = heard @ ((edges - pooled) / totals) + background / background.sum()
+    best = -np.sort(-scores * (heard == 0))
+    found = recommendations.recommend_songs(changes_of_song(spark, pairs), 5, discount).collect()
+    assert len(found) == 5 * len(pairs)
+    for user, position, song, score in found:
+        assert score == pytest.approx(scores[user, song], abs=1e-8)
+        assert score == pytest.approx(best[user, position - 1], abs=1e-8)
+
+
 def test_embeddings_place_songs_near_their_own_genre(spark, data_dir):
     songs = sql_rows(data_dir, models.PLAYED_SONGS_SQL)
     found = sorted(models.song_embeddings(spark, data_dir).collect())
