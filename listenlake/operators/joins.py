@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from listenlake.functions.columns import named
-from listenlake.functions.times import floor_time
-from listenlake.operators.running import blocks_of_hot, max_before, running
+from listenlake.operators.running import max_before, running, with_hot_blocks
 from listenlake.operators.skew import hot_keys
 
 
@@ -44,14 +43,12 @@ def with_group_total(df: DataFrame, keys: Sequence[str], value: str, name: str)
     return lookup(df, df.groupBy(*keys).agg(F.sum(value).alias(name)), keys)
 
 
-def as_of_join(
-    rows: DataFrame, versions: DataFrame, key: str, time: str, since: str, block: str = "1 hour"
-) -> DataFrame:
+def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str, since: str) -> DataFrame:
     """Attach to each row the version of its key with the greatest ``since`` at or before ``time``.
 
     A null ``since`` means since always. Rows and versions are merged into one timeline per key,
     so the cost is their sum where a range join would pay their product. The timeline of a hot key
-    is scanned in blocks of time.
+    is scanned in blocks of about equal rows, however these crowd in time.
     """
     hot = sorted({*hot_keys(rows, key), *hot_keys(versions, key)})
     attributes = [name for name in versions.columns if name not in (key, since)]
@@ -62,8 +59,10 @@ def as_of_join(
         F.lit(False).alias("_is_row"),
         F.struct(start.alias(since), *attributes).alias("_version"),
     ).unionByName(rows.withColumn("_is_row", F.lit(True)), allowMissingColumns=True)
-    blocks = blocks_of_hot(key, hot, floor_time(time, block))
-    scanned = running(timeline, [key], blocks, [time, "_is_row"], in_force=max_before("_version"))
+    order, block = [time, "_is_row"], None
+    if hot:
+        timeline, block = with_hot_blocks(timeline, key, hot, order), F.col("_hot_block")
+    scanned = running(timeline, [key], block, order, in_force=max_before("_version"))
     return scanned.where("_is_row").select(
         *rows.columns, *[F.col("in_force")[name].alias(name) for name in attributes]
     )

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listenlake.functions.columns import ColumnOrName
+from listenlake.functions.columns import ColumnOrName, named
 from listenlake.sources.workspace import materialize
 
 
@@ -87,12 +87,23 @@ def running(
     )
 
 
-def range_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``block``: consecutive ranges of about equal size, whatever the values' distribution.
+def with_hot_blocks(df: DataFrame, key: str, hot: Sequence, order: Sequence[str]) -> DataFrame:
+    """Add ``_hot_block``: ranges of about equal rows for the ``hot`` keys, null for the others.
+
+    Rows that tie in ``order`` may fall into different blocks.
+    """
+    rows, is_hot = materialize(df, "timeline"), F.col(key).isin(*hot).eqNullSafe(True)
+    tiebreak = F.xxhash64(*map(named, df.columns))
+    ranged = range_blocks(rows.where(is_hot), [key, *order, tiebreak], "_hot_block")
+    return ranged.unionByName(rows.where(~is_hot), allowMissingColumns=True)
+
+
+def range_blocks(df: DataFrame, order: Sequence[ColumnOrName], name: str = "block") -> DataFrame:
+    """Add ``name``: consecutive ranges of about equal size, whatever the values' distribution.
 
     Spark draws the range bounds from a sample, so the result is stored to keep them fixed.
     """
-    ranged = df.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
+    ranged = df.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
     return materialize(ranged, "ranges")
 
 

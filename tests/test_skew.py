@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from listenlake.operators.joins import as_of_join, lookup
 from listenlake.operators.ranking import keep_first
-from listenlake.operators.running import max_before, min_after, numbered, running, sum_before
+from listenlake.operators.running import (
+    max_before,
+    min_after,
+    numbered,
+    running,
+    sum_before,
+    with_hot_blocks,
+)
 from listenlake.operators.sessions import sessionize
 from listenlake.operators.skew import hot_keys, note_hot_keys, without_note
 from listenlake.plans import events, reports, warehouse
@@ -117,6 +124,14 @@ def test_numbering_spans_range_blocks(spark):
     assert_same_rows(ranked, [(value, n) for n, value in enumerate(sorted(values), 1)])
 
 
+def test_a_burst_at_one_instant_is_cut_into_blocks_of_about_equal_rows(spark):
+    rows = spark.range(9_000).selectExpr("id", "greatest(id - 7999, 0) AS key", "0 AS time")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        cut = with_hot_blocks(rows, "key", [0], ["time"])
+    blocks = dict(cut.groupBy("_hot_block").count().collect())
+    assert blocks.pop(None) == 1_000 and len(blocks) == 8 and max(blocks.values()) < 1_500
+
+
 def test_a_version_applies_from_its_very_instant(spark):
     start, tick = datetime(2025, 1, 1), timedelta(microseconds=1)
     versions = [(1, None, "first"), (1, start, None), (2, start, "only")]
