@@ -16,6 +16,9 @@ MAX_SET_ASIDE = 1_000
 # Candidates multiply the rows, so even this few are worth a task of their own.
 ROWS_PER_TASK = 10_000
 
+# A branch is paired in tiles of this many first items, and the tiles of a long one are dealt out.
+TILE_ITEMS = 64
+
 
 def frequent_itemsets(
     members: DataFrame, min_count: int, long_above: int = LONG_ABOVE
@@ -63,7 +66,7 @@ def _mine(members: DataFrame, min_count: int) -> DataFrame:
     )
     levels = []
     while True:
-        candidates = _candidates(materialize(branches.where(F.size("endings") > 1), "branches"))
+        candidates = materialize(pair_up(branches), "candidates")
         frequent, found = materialize_measured(
             candidates.groupBy("prefix", "item")
             .agg(F.sum("weight").alias("baskets"))
@@ -92,9 +95,18 @@ def _spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     return df.repartition(tasks, *keys)
 
 
-def _candidates(branches: DataFrame) -> DataFrame:
-    later_endings = F.slice("endings", F.col("index") + 2, F.size("endings"))
-    return branches.select("*", F.posexplode("endings").alias("index", "first")).select(
+def pair_up(branches: DataFrame) -> DataFrame:
+    """Every two ``endings`` of a branch, as a longer ``prefix`` and a last ``item``."""
+    size, start = F.size("endings"), F.col("start")
+    tiles = (
+        branches.where(size > 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), size - 1, F.lit(TILE_ITEMS))))
+        .withColumn("endings", F.slice("endings", start, size))
+        .repartition(shuffle_partitions(branches.sparkSession), "basket", "prefix", "start")
+    )
+    firsts = F.posexplode(F.slice("endings", 1, TILE_ITEMS)).alias("index", "first")
+    later_endings = F.slice("endings", F.col("index") + 2, size)
+    return tiles.select("*", firsts).select(
         "basket",
         "weight",
         F.concat("prefix", F.array("first")).alias("prefix"),

@@ -4,6 +4,7 @@ Pairing everything that shares a token would be quadratic in the most popular to
 here avoid that without losing a result, and never hold a whole set in one row.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,12 @@ TILE_ROWS = 1_000
 CROWDED_ABOVE = 200
 MAX_CROWDED = 30
 
+# A pair must meet on this many rare tokens before its other tokens are looked up.
+EARLY_MATCHES = 2
+
+# Whether so many shared tokens are enough for two sets of these sizes.
+OverlapRule = Callable[[Column, Column, Column], Column]
+
 
 def set_fingerprint(token: str = "token") -> Column:
     """Aggregate distinct tokens to 128 bits that are the same for equal sets."""
@@ -33,8 +40,11 @@ def _with_degree(members: DataFrame) -> DataFrame:
     return lookup(members, members.groupBy("token").agg(F.count("*").alias("degree")), "token")
 
 
-def _candidates_by_token(rows: DataFrame, tile_rows: int) -> DataFrame:
-    """Join already filtered rows to each other on their token, as structs ``a`` and ``b``."""
+def _candidates_by_token(rows: DataFrame, tile_rows: int, as_a: Column | None = None) -> DataFrame:
+    """Join already filtered rows to each other on their token, as structs ``a`` and ``b``.
+
+    With ``as_a``, only the rows that meet it take the place of ``a``.
+    """
     member = F.struct(*[name for name in rows.columns if name != "token"])
     large = (
         rows.groupBy("token")
@@ -46,7 +56,8 @@ def _candidates_by_token(rows: DataFrame, tile_rows: int) -> DataFrame:
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     # The join returns far more than it reads, so its tasks must not be merged by input size.
     tasks = (shuffle_partitions(rows.sparkSession), "token", "tile")
-    left = tiled.select("token", one_tile.alias("tile"), member.alias("a")).repartition(*tasks)
+    first = tiled if as_a is None else tiled.where(as_a)
+    left = first.select("token", one_tile.alias("tile"), member.alias("a")).repartition(*tasks)
     right = tiled.select("token", every_tile.alias("tile"), member.alias("b")).repartition(*tasks)
     return left.join(right.hint("merge"), ["token", "tile"])
 
@@ -60,64 +71,82 @@ def similar_sets(
 ) -> DataFrame:
     """All pairs ``a < b`` with at least ``min_shared`` tokens and ``threshold`` similarity.
 
-    This is prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity Joins",
-    2006). A set that must share n tokens with any partner can leave its n - 1 most popular tokens
-    out of the join and still meet them all. The tokens left out are counted afterwards, for the
-    few pairs that can still qualify.
+    This is prefix filtering with positional bounds (Xiao et al., "PPJoin", 2008). Two sets that
+    must share n tokens first meet while both still have n to go, from the rarest to the most
+    popular, and meet again while both have n - 1. Later meetings never reach the shuffle. The
+    remaining tokens are counted afterwards, for the few pairs that met early enough.
     """
+    profiled = _ranked_tokens(members, max(min_size, min_shared))
+    qualifies = _overlap_rule(threshold, min_shared)
+    early, sizes = F.col("early"), (F.col("a.size"), F.col("b.size"))
+    candidates = _early_meetings(profiled, qualifies, tile_rows).where(
+        (early >= EARLY_MATCHES) | qualifies(early, *sizes)
+    )
+    own = profiled.select("id", "token", "tier")
+    present = profiled.select("id", "token", F.lit(True).alias("found"))
+    # The tokens of the last tier are counted already, but keep a pair without later ones alive.
+    probes = (
+        lookup(candidates.withColumn("id", F.col("a.id")), own, "id", "inner")
+        .where(F.col("tier") >= F.col("last_tier"))
+        .withColumn("id", F.col("b.id"))
+    )
+    later = F.count_if(F.col("found") & (F.col("tier") > F.col("last_tier")))
+    return (
+        lookup(probes, present, ["id", "token"])
+        .groupBy("a", "b", "early")
+        .agg((early + later).alias("shared"))
+        .where(qualifies(F.col("shared"), *sizes))
+        .select(
+            F.least("a.id", "b.id").alias("a"),
+            F.greatest("a.id", "b.id").alias("b"),
+            "shared",
+            jaccard(F.col("shared"), *sizes).alias("similarity"),
+        )
+    )
+
+
+def _early_meetings(profiled: DataFrame, qualifies: OverlapRule, tile_rows: int) -> DataFrame:
+    """The pairs that share ``early`` tokens, up to ``last_tier``; ``a`` is the smaller set."""
+    size = F.col("size")
+    at_most = F.least(F.col("rest") + (EARLY_MATCHES - 1), size)
+    rows = profiled.select("id", "token", "tier", "size", at_most.alias("at_most"))
+    most, a, b = F.col("at_most"), F.col("a"), F.col("b")
+    # A set does best with a partner that is its subset, or as the smaller one with its equal.
+    prefixes, as_smaller = rows.where(qualifies(most, size, most)), qualifies(most, size, size)
+    a_set, b_set = (F.struct(own["size"].alias("size"), own["id"].alias("id")) for own in (a, b))
+    return (
+        _candidates_by_token(prefixes, tile_rows, as_smaller)
+        .where((a_set < b_set) & qualifies(F.least("a.at_most", "b.at_most"), a["size"], b["size"]))
+        .groupBy(a_set.alias("a"), b_set.alias("b"))
+        .agg(F.count("*").alias("early"), F.max("a.tier").alias("last_tier"))
+    )
+
+
+def _overlap_rule(threshold: float, min_shared: int) -> OverlapRule:
     ratio = Fraction(str(threshold))
 
-    def enough(shared: Column, union: Column) -> Column:
+    def qualifies(shared: Column, size_a: Column, size_b: Column) -> Column:
+        union = size_a + size_b - shared
         return (shared >= min_shared) & (shared * ratio.denominator >= union * ratio.numerator)
 
-    def qualifies(shared: Column) -> Column:
-        return enough(shared, F.col("a.size") + F.col("b.size") - shared)
+    return qualifies
 
+
+def _ranked_tokens(members: DataFrame, min_size: int) -> DataFrame:
+    """Add each token's ``tier``, its set's ``size``, and the ``rest`` in that tier and above."""
     # Tiers order the tokens by popularity in a few thousand steps, so no set is ever sorted.
     tier = F.floor(4 * F.log2("degree")) * 16 + F.pmod(F.xxhash64("token"), F.lit(16))
     tiered = materialize(_with_degree(members).select("id", "token", tier.alias("tier")), "tiers")
     whole_set = Window.partitionBy("id")
-    in_prefix = enough(F.col("this_and_above"), F.col("size"))
-    sets = (
+    tiers = (
         tiered.groupBy("id", "tier")
         .agg(F.count("*").alias("tokens"))
         .withColumn("size", F.sum("tokens").over(whole_set))
-        .withColumn("this_and_above", F.sum("tokens").over(whole_set.orderBy(F.desc("tier"))))
-        .where(F.col("size") >= max(min_size, min_shared))
-        .groupBy("id", "size")
-        .agg(
-            F.max(F.when(in_prefix, F.col("tier"))).alias("cutoff"),
-            F.zeroifnull(F.sum(F.when(~in_prefix, F.col("tokens")))).alias("left_out"),
-        )
-    )
-    profiled = materialize(lookup(tiered, sets, "id", "inner"), "prefixes")
-    prefixes = profiled.where(F.col("tier") <= F.col("cutoff")).drop("tier")
-
-    # The set with the lower cutoff is "a": every shared token up to its cutoff is counted here.
-    a, b = F.col("a"), F.col("b")
-    a_first = (a["cutoff"] < b["cutoff"]) | ((a["cutoff"] == b["cutoff"]) & (a["id"] < b["id"]))
-    candidates = (
-        _candidates_by_token(prefixes, tile_rows)
-        .where(a_first & enough(F.least("a.size", "b.size"), F.greatest("a.size", "b.size")))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("in_prefix"))
-        .where(qualifies(F.col("in_prefix") + a["left_out"]))
-    )
-    left_out = profiled.where(F.col("tier") > F.col("cutoff")).select("id", "token")
-    present = profiled.select("id", "token", F.lit(True).alias("found"))
-    probes = lookup(candidates.withColumn("id", a["id"]), left_out, "id").withColumn("id", b["id"])
-    return (
-        lookup(probes, present, ["id", "token"])
-        .groupBy("a", "b", "in_prefix")
-        .agg((F.col("in_prefix") + F.count("found")).alias("shared"))
-        .where(qualifies(F.col("shared")))
-        .select(
-            F.least("a.id", "b.id").alias("a"),
-            F.greatest("a.id", "b.id").alias("b"),
-            "shared",
-            jaccard(F.col("shared"), a["size"], b["size"]).alias("similarity"),
-        )
+        .withColumn("rest", F.sum("tokens").over(whole_set.orderBy(F.desc("tier"))))
+        .where(F.col("size") >= min_size)
+        .drop("tokens")
     )
+    return materialize(lookup(tiered, tiers, ["id", "tier"], "inner"), "prefixes")
 
 
 def nearest_sets(
@@ -142,7 +171,7 @@ def nearest_sets(
         "set-profiles",
     )
     partners = profiles.toDF("partner", "partner_size", "partner_mask")
-    pairs = _shared_tokens(members.where(bit == 0))
+    pairs = _shared_tokens(lookup(members.where(bit == 0), profiles, "id", "left_semi"))
     shared = F.col("shared")
     if crowded:
         shared += _mask_overlap()
@@ -182,16 +211,28 @@ def _crowded_tokens(members: DataFrame, crowded_above: int) -> list:
 
 
 def _shared_tokens(members: DataFrame) -> DataFrame:
-    """How many tokens each ``id`` has ``shared`` with each ``partner`` that it meets."""
+    """How many tokens each ``id`` has ``shared`` with each ``partner`` that it meets.
+
+    Of tokens that hold the very same ids, one is paired and weighs for all.
+    """
+    members = materialize(members, "paired-members")
+    weights = (
+        members.groupBy("token")
+        .agg(set_fingerprint("id").alias("ids"), F.count("*").alias("degree"))
+        .where(F.col("degree") > 1)
+        .groupBy("ids")
+        .agg(F.min("token").alias("token"), F.count("*").alias("weight"))
+    )
+    weighted = materialize(lookup(members, weights.drop("ids"), "token", "inner"), "weighted")
     both_ways = F.array(
         F.struct(F.col("low").alias("id"), F.col("high").alias("partner")),
         F.struct(F.col("high").alias("id"), F.col("low").alias("partner")),
     )
     return (
-        _candidates_by_token(members, TILE_ROWS)
+        _candidates_by_token(weighted, TILE_ROWS)
         .where(F.col("a.id") < F.col("b.id"))
         .groupBy(F.col("a.id").alias("low"), F.col("b.id").alias("high"))
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("a.weight").alias("shared"))
         .select(F.inline(both_ways), "shared")
     )
 

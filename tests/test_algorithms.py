@@ -6,13 +6,15 @@ from fractions import Fraction
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from listenlake.operators import graph
 from listenlake.operators.graph import pagerank, with_components
-from listenlake.operators.itemsets import frequent_itemsets
+from listenlake.operators.itemsets import frequent_itemsets, pair_up
 from listenlake.operators.set_similarity import nearest_sets, similar_sets
 from listenlake.operators.spelling import one_edit_pairs
 from tests.comparison import assert_same_rows, frame
+from tests.work import shuffled_rows
 
 
 def skewed_sets(seed: int, count: int = 90, tokens: int = 60) -> dict[int, set[int]]:
@@ -62,7 +64,9 @@ def test_pagerank_takes_any_node_ids(spark):
     assert_same_rows(ranked, [(node, 0.25, 1, 1) for node, _, _ in cycle])
 
 
-@pytest.mark.parametrize(("threshold", "min_shared", "min_size"), [(0.2, 3, 1), (0.5, 1, 5)])
+@pytest.mark.parametrize(
+    ("threshold", "min_shared", "min_size"), [(0.2, 3, 1), (0.5, 1, 5), (0.1, 1, 1)]
+)
 def test_similar_sets_misses_no_pair(spark, threshold, min_shared, min_size):
     sets = skewed_sets(1)
     expected = []
@@ -100,6 +104,38 @@ def test_frequent_itemsets_count_long_baskets_too(spark, long_above):
     assert_same_rows(found, [(items, count) for items, count in counts.items() if count >= 10])
 
 
+def test_many_long_baskets_stay_exact(spark):
+    rng = random.Random(6)
+    baskets = {n: set(rng.sample(range(1500), 210)) for n in range(40)}
+    holders = {item: {n for n in baskets if item in baskets[n]} for item in range(1500)}
+    level, expected = {(item,): own for item, own in holders.items() if len(own) >= 6}, []
+    while level := {
+        (*items, item): both
+        for items, own in level.items()
+        for item in range(items[-1] + 1, 1500)
+        if len(both := own & holders[item]) >= 6
+    }:
+        expected += [(items, len(own)) for items, own in level.items()]
+    assert expected
+    rows = members(spark, baskets, "basket int, item bigint")
+    assert_same_rows(frequent_itemsets(rows, 6, long_above=100), expected)
+
+
+def test_the_pairs_of_one_long_basket_are_spread_over_tasks(spark):
+    schema = "basket int, weight int, prefix array<int>, endings array<int>"
+    pairs = pair_up(frame(spark, [(1, 1, [], list(range(2000)))], schema))
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000 * 1999 // 2 and max(per_task) < sum(per_task) / 3
+
+
+def test_copies_of_a_long_session_are_paired_once(spark):
+    rows = members(spark, {song: range(60) for song in range(150)})
+    found = []
+    shuffled = shuffled_rows(spark, lambda: found.extend(nearest_sets(rows, 1, 2).collect()))
+    assert_same_rows(found, [(song, 1, int(song == 0), 60, 1.0) for song in range(150)])
+    assert shuffled < 3 * 150**2
+
+
 def test_one_edit_pairs(spark):
     rng = random.Random(4)
     texts = {("x", "".join(rng.choices("abc", k=rng.randint(0, 5)))) for _ in range(120)}
