@@ -54,6 +54,9 @@ def event_date() -> Column:
     return F.to_date("event_ts").alias("event_date")
 
 
-def last_event_date(events: DataFrame) -> Column:
-    """The date of the latest event, as a subquery."""
-    return events.agg(F.to_date(F.max("event_ts"))).scalar()
+def last_date(summary: DataFrame, column: str = "event_date") -> Column:
+    """The latest date in a summary of the events, as a subquery.
+
+    A subquery computes its table anew, so the summary should be a stored one.
+    """
+    return summary.agg(F.max(column)).scalar()

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlake.functions.columns import value_with_most
-from listenlake.functions.measures import action_counts
+from listenlake.functions.measures import action_counts, is_action
 from listenlake.functions.times import MICROS_PER_SECOND, floor_time, micros_between, week_start
 from listenlake.operators.calendar import with_quiet_days
 from listenlake.operators.dimensions import with_song
-from listenlake.operators.events import event_date, last_event_date, plays_of
+from listenlake.operators.events import event_date, last_date, plays_of
 from listenlake.operators.joins import lookup
 from listenlake.operators.running import max_before, running
 from listenlake.operators.sessions import SESSION_GAP, session_slices
@@ -65,15 +65,18 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
     offset = (F.datediff("week", "cohort_week") / 7).cast("int")
     active = F.zeroifnull(F.try_element_at("active", "week"))
     size = F.try_element_at("active", "cohort_week")
-    return (
+    counts = materialize(
         events.select("user_id", week_start("event_ts").alias("week"))
         .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
         .groupBy("cohort_week", "week")
-        .count()
-        .groupBy("cohort_week")
+        .count(),
+        "cohort-weeks",
+    )
+    return (
+        counts.groupBy("cohort_week")
         .agg(F.map_from_entries(F.collect_list(F.struct("week", "count"))).alias("active"))
-        .withColumn("last_day", last_event_date(events))
+        .withColumn("last_day", last_date(counts, "week"))
         .withColumn("week", F.explode(F.sequence("cohort_week", "last_day")))
         .where(F.weekday("week") == 0)
         .select(
@@ -114,11 +117,11 @@ def audience_growth(events: DataFrame) -> DataFrame:
 def listening_streaks(events: DataFrame) -> DataFrame:
     """Per user: runs of consecutive days with a play, the longest, and the one still going."""
     day_no = F.row_number().over(Window.partitionBy("user_id").orderBy("event_date"))
-    ongoing = F.when(F.col("last_day") == last_event_date(events), F.col("days")).otherwise(0)
+    played = F.bool_or(is_action("play")).alias("played")
+    user_days = materialize(events.groupBy("user_id", event_date()).agg(played), "user-days")
+    ongoing = F.when(F.col("last_day") == last_date(user_days), F.col("days")).otherwise(0)
     return (
-        plays_of(events)
-        .select("user_id", event_date())
-        .distinct()
+        user_days.where("played")
         .withColumn("streak", F.date_sub("event_date", day_no))
         .groupBy("user_id", "streak")
         .agg(
@@ -142,7 +145,7 @@ def user_features(events: DataFrame, songs: DataFrame, users: DataFrame) -> Data
     """A behaviour profile of every user in the dimension, also of those without events."""
     counts = ["plays", "skips", "likes"]
     # Half-hour slices never cross midnight, so they give the active days as well.
-    activity = (
+    activity = materialize(
         session_slices(events, SESSION_GAP, *action_counts("play", "skip", "like"))
         .groupBy("user_id")
         .agg(
@@ -150,7 +153,8 @@ def user_features(events: DataFrame, songs: DataFrame, users: DataFrame) -> Data
             F.count_distinct(F.to_date("slice")).alias("active_days"),
             *[F.sum(name).alias(name) for name in counts],
             F.to_date(F.max("last_ts")).alias("last_day"),
-        )
+        ),
+        "user-activity",
     )
     taste = (
         with_song(plays_of(events), songs, "artist_id", "genre", how="inner")
@@ -174,7 +178,7 @@ def user_features(events: DataFrame, songs: DataFrame, users: DataFrame) -> Data
             *[F.zeroifnull(name).alias(name) for name in totals],
             "top_genre",
             F.try_divide("skips", "plays").alias("skip_rate"),
-            F.datediff(last_event_date(events), "last_day").alias("idle_days"),
+            F.datediff(last_date(activity, "last_day"), "last_day").alias("idle_days"),
         )
     )
 

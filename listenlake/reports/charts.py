@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listenlake.functions.measures import listeners
+from listenlake.functions.measures import action_counts, listeners
 from listenlake.functions.times import week_start
 from listenlake.operators.cleaning import UNKNOWN_COUNTRY
 from listenlake.operators.dimensions import with_song, with_user
-from listenlake.operators.events import event_date, last_event_date, plays_of
+from listenlake.operators.events import event_date, last_date, plays_of
 from listenlake.operators.joins import lookup
 from listenlake.operators.ranking import top_k
 from listenlake.operators.running import range_blocks, running, sum_before
@@ -109,14 +109,15 @@ def trending_songs(
     """
     age = F.col("age")
     recent, earlier = F.col("recent_plays"), F.col("earlier_plays")
+    daily = events.groupBy("song_id", event_date()).agg(*action_counts("play"))
+    song_days = materialize(daily, "song-days")
     return (
-        plays_of(events)
-        .withColumn("age", F.datediff(last_event_date(events), F.to_date("event_ts")))
+        song_days.withColumn("age", F.datediff(last_date(song_days), "event_date"))
         .where(age < 2 * days)
         .groupBy("song_id")
         .agg(
-            F.count_if(age < days).alias("recent_plays"),
-            F.count_if(age >= days).alias("earlier_plays"),
+            F.sum(F.when(age < days, F.col("plays")).otherwise(0)).alias("recent_plays"),
+            F.sum(F.when(age >= days, F.col("plays")).otherwise(0)).alias("earlier_plays"),
         )
         .where(recent > earlier)
         .join(songs.select("song_id", "genre").dropna(), "song_id")
