@@ -10,9 +10,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from listenlake.jobs import compaction, star_schema
+from listenlake.jobs import compaction, fact_table, star_schema
 from listenlake.jobs.deliveries import DeliveredTable
-from listenlake.jobs.erasure import erase_users
+from listenlake.jobs.erasure import erase_from_table, erase_users
 from listenlake.jobs.incremental import SessionStore
 from listenlake.jobs.loads import CsvSource, run_batch_etl
 from listenlake.operators.entities import ARTIST, ENTITIES, SONG
@@ -57,7 +57,7 @@ def load_exports(args: argparse.Namespace) -> None:
     """Load artist, song and user CSV exports into a warehouse."""
     paths = {entity: getattr(args, entity.plural) for entity in ENTITIES}
     sources = {
-        entity: CsvSource(path, multi_line=args.multi_line)
+        entity: CsvSource(path, getattr(args, f"{entity.plural}_schema"), args.multi_line)
         for entity, path in paths.items()
         if path
     }
@@ -88,13 +88,15 @@ def load_deliveries(args: argparse.Namespace) -> None:
 
 def publish_star(args: argparse.Namespace) -> None:
     """Store the listening fact table and publish it with its dimensions."""
-    inputs = Inputs(build_session(), args.data)
+    spark = build_session()
+    inputs = Inputs(spark, args.data)
     if args.since:
-        fact = star_schema.extend_fact(inputs.activity, inputs.songs, args.fact, args.since)
+        fact = fact_table.extend_fact(inputs.activity, inputs.songs, args.fact, args.since)
     else:
-        fact = star_schema.listening_fact(inputs.events_by("user_id"), inputs.songs, args.fact)
+        fact = fact_table.listening_fact(inputs.events_by("user_id"), inputs.songs, args.fact)
     dimensions = (inputs.songs, inputs.artists, inputs.users)
-    star_schema.publish_star_schema(fact, *dimensions, _warehouse(args))
+    partitions = fact_table.fact_partitions(spark, args.fact)
+    star_schema.publish_star_schema(fact, *dimensions, _warehouse(args), partitions)
 
 
 def merge_activity(args: argparse.Namespace) -> None:
@@ -105,11 +107,17 @@ def merge_activity(args: argparse.Namespace) -> None:
 
 
 def erase_activity(args: argparse.Namespace) -> None:
-    """Remove the listed users from the stored events and sessions."""
+    """Remove the listed users from stored tables and from their earlier versions."""
+    if not (args.store or args.tables):
+        raise SystemExit("name at least one of --store and --tables")
     spark = build_session()
-    store, users = SessionStore(spark, args.store), read_csv(spark, args.users, "user_id bigint")
-    for table in (store.events.table, store.table):
-        erase_users(table, args.request, users)
+    users = read_csv(spark, args.users, "user_id bigint")
+    if args.store:
+        store = SessionStore(spark, args.store)
+        for table in (store.events.table, store.table):
+            erase_users(table, args.request, users)
+    for path in args.tables:
+        erase_from_table(path, args.request, users)
 
 
 def compact_activity(args: argparse.Namespace) -> None:
@@ -139,7 +147,7 @@ def follow_activity(args: argparse.Namespace) -> None:
     spark = build_session()
     raw = tail_parquet(spark, args.activity, SCHEMAS["user_activity"])
     if args.result == "sessions":
-        query = stream_jobs.summarize_sessions(raw, args.activity, args.out, _run(args))
+        query = stream_jobs.summarize_sessions(raw, args.out, _run(args))
     elif args.result == "user_state":
         table = stream_jobs.UserStateTable(spark, args.out)
         query = table.follow(standardize_events(raw), _run(args))
@@ -201,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", load_exports, warehouse)
     for entity in ENTITIES:
         load.add_argument(f"--{entity.plural}", metavar="CSV")
+        load.add_argument(f"--{entity.plural}-schema", metavar="DDL", help="its columns and types")
     load.add_argument("--multi-line", action="store_true", help="allow line breaks inside quotes")
     load.add_argument("--stage", required=True, help="the folder for staged and cleaned tables")
     load.add_argument("--run-id", help="resume the run with this id")
@@ -212,14 +221,15 @@ def _parser() -> argparse.ArgumentParser:
 
     star = command("star", publish_star, data, warehouse)
     star.add_argument("--fact", required=True, help="the folder of the partitioned fact table")
-    star.add_argument("--since", type=date.fromisoformat, help="keep the fact's earlier dates")
+    star.add_argument("--since", type=date.fromisoformat, help="add what arrived from then on")
 
     command("merge", merge_activity, activity, batch)
 
     erase = command("erase", erase_activity)
     erase.add_argument("--users", required=True, metavar="CSV", help="with the one column user_id")
     erase.add_argument("--request", required=True, help="a name that no other request has")
-    erase.add_argument("--store", required=True, help="the folder of the stored tables")
+    erase.add_argument("--store", help="the folder of the stored events and sessions")
+    erase.add_argument("--tables", nargs="+", default=[], help="other tables with a user_id")
 
     compact = command("compact", compact_activity, activity)
     compact.add_argument("--out", required=True, help="replace this folder with the result")

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from listenlake.operators.events import event_date
 from listenlake.session import overridden
-from listenlake.sources.files import read_parquet, write_parquet, write_partitions
+from listenlake.sources.files import read_parquet, write_partitions
+from listenlake.sources.publishing import publish
 from listenlake.sources.storage import Location
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
 class CompactionError(RuntimeError):
-    """The compacted table does not hold as many rows as were landed, and must not be used."""
+    """The compacted table does not hold as many rows as were landed, and was not published."""
 
 
 def land_by_arrival(raw: DataFrame, path: str) -> DataFrame:
@@ -25,7 +26,7 @@ def land_by_arrival(raw: DataFrame, path: str) -> DataFrame:
 def compact_by_event_date(
     landed: DataFrame, landed_path: str, path: str, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Replace ``path`` with the landed rows by event date, and return it once it is verified.
+    """Replace ``path`` with the landed rows by event date, once their count is verified.
 
     A small date becomes one file. A large one is split over as many tasks and files as it needs
     to stay near ``target_file_bytes``, judged by the bytes per row at ``landed_path``.
@@ -39,12 +40,14 @@ def compact_by_event_date(
             max(target_file_bytes * expected // landed_bytes, 1)
         ),
     }
+
+    def verify(compacted: DataFrame) -> None:
+        if (found := compacted.count()) != expected:
+            raise CompactionError(f"{found} rows were compacted, but {expected} were landed")
+
     with overridden(spark, sizing):
         rows = landed.drop("received_date").withColumn("event_date", event_date())
-        compacted = write_parquet(rows, path, "event_date")
-    if (found := compacted.count()) != expected:
-        raise CompactionError(f"{path} holds {found} rows, but {expected} were landed")
-    return compacted
+        return publish(rows, path, "event_date", verify)
 
 
 def describe_partitions(compacted: DataFrame) -> DataFrame:

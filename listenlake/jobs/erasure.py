@@ -1,12 +1,18 @@
-"""Removing users from the stored events and sessions, on request or because they are children."""
+"""Removing users from stored tables, on request or because they are children."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.operators.cleaning import MIN_AGE
+from listenlake.operators.cleaning import MIN_AGE, coerce_int
 from listenlake.operators.joins import lookup
+from listenlake.session import side_by_side
 from listenlake.sources.batch_tables import Change, PartitionedTable
-from listenlake.sources.files import in_few_files
+from listenlake.sources.files import in_few_files, read_parquet, write_parquet
+from listenlake.sources.publishing import earlier_versions, publish
+from listenlake.sources.storage import Location
+from listenlake.sources.workspace import materialize
 
 
 def underage_users(raw_users: DataFrame) -> DataFrame:
@@ -21,13 +27,61 @@ def underage_users(raw_users: DataFrame) -> DataFrame:
 def erase_users(table: PartitionedTable, request: str, users: DataFrame) -> None:
     """Rewrite, without the rows of ``users``, those partitions that hold any.
 
-    A ``request`` is carried out once. Rows that arrive afterwards need a request of another name.
+    The table's earlier versions and side tables are rewritten too. A ``request`` is carried out
+    once. Rows that arrive afterwards need a request of another name.
     """
-    ids = users.select("user_id").distinct()
 
     def without_them() -> Change:
-        partitions = table.partitions_of(lookup(table.read(), ids, "user_id", "left_semi"))
-        kept = lookup(table.read(partitions), ids, "user_id", "left_anti")
+        partitions = table.partitions_of(_matched(table.read(), users, "left_semi"))
+        kept = _matched(table.read(partitions), users, "left_anti")
         return Change(in_few_files(kept, table.partition_by), partitions)
 
     table.apply(f"erase-{request}", without_them)
+    _erase_from_copies(table.path, users)
+
+
+def erase_from_table(path: str, request: str, users: DataFrame) -> None:
+    """Do the same for any Parquet table with a ``user_id``, plain or partitioned by one column.
+
+    That covers the fact table, the warehouse's and the loads' tables, and the live user state.
+    """
+    spark = users.sparkSession
+    names = Location(spark, path).children()
+    if "_spark_metadata" in names:
+        raise ValueError(f"{path} is a stream's file sink, whose log forbids rewriting its files")
+    rows = read_parquet(spark, path)
+    if column := next((name.partition("=")[0] for name in names if "=" in name), None):
+        erase_users(PartitionedTable(spark, path, rows.schema.toDDL(), column), request, users)
+    else:
+        publish(_matched(rows, users, "left_anti"), path)
+        _erase_from_copies(path, users)
+
+
+def _matched(rows: DataFrame, users: DataFrame, how: str) -> DataFrame:
+    """Semi- or anti-join by user. Staged exports hold their ids as text."""
+    ids = users.select(F.col("user_id").alias("_user")).distinct()
+    numbered = coerce_int(rows.withColumn("_user", F.col("user_id")), ["_user"], "bigint")
+    return lookup(numbered, ids, "_user", how).drop("_user")
+
+
+def _erase_from_copies(path: str, users: DataFrame) -> None:
+    """Rewrite in place what readers of the table do not see, so that no new copy is left."""
+    spark = users.sparkSession
+
+    def rewrite(folder: str) -> None:
+        rows = read_parquet(spark, f"{folder}/*.parquet")
+        if "user_id" in rows.columns and not _matched(rows, users, "left_semi").isEmpty():
+            write_parquet(materialize(_matched(rows, users, "left_anti"), "erased"), folder)
+
+    hidden = [f"{path}/{name}" for name in Location(spark, path).folders() if name.startswith("_")]
+    roots = [*hidden, earlier_versions(path)]
+    side_by_side(spark, rewrite, [leaf for root in roots for leaf in _data_folders(spark, root)])
+
+
+def _data_folders(spark: SparkSession, path: str) -> Iterator[str]:
+    folder = Location(spark, path)
+    below = folder.folders()
+    if any(name.endswith(".parquet") for name in set(folder.children()).difference(below)):
+        yield path
+    for name in below:
+        yield from _data_folders(spark, f"{path}/{name}")

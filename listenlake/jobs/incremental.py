@@ -1,7 +1,8 @@
 """Event and session tables that absorb activity batch by batch, however late it is."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from listenlake.operators.events import (
     EVENT_COLUMNS,
     clean_activity,
     event_date,
-    standardize_events,
 )
 from listenlake.operators.sessions import (
     SESSION_GAP,
@@ -23,12 +23,15 @@ from listenlake.operators.sessions import (
     with_slice,
 )
 from listenlake.sources.batch_tables import Change, PartitionedTable
+from listenlake.sources.event_index import EventIndex
 from listenlake.sources.files import (
     in_few_files,
     partition_folders,
     read_parquet,
     write_partitions,
 )
+from listenlake.sources.journal import Journal
+from listenlake.sources.storage import Location
 from listenlake.sources.tables import EVENT_SCHEMA, SCHEMAS
 from listenlake.sources.workspace import materialize
 
@@ -40,6 +43,24 @@ def land_batches(raw: DataFrame, batch: Column, path: str) -> None:
     write_partitions(raw.withColumn("batch", batch), path, "batch", "static")
 
 
+class Arrivals:
+    """A batch's events and the stored versions of them, each found once and only if needed."""
+
+    def __init__(self, raw: DataFrame, index: EventIndex):
+        self._raw = raw
+        self._index = index
+
+    @cached_property
+    def incoming(self) -> DataFrame:
+        """One row per event id of the batch."""
+        return materialize(clean_activity(self._raw).select("*", event_date()), "incoming")
+
+    @cached_property
+    def stored(self) -> DataFrame:
+        """The rows that the table had for these ids before the batch."""
+        return self._index.stored_versions(self.incoming)
+
+
 class EventStore:
     """Deduplicated events by date, with the first and the last batch that delivered each."""
 
@@ -47,38 +68,47 @@ class EventStore:
         schema = f"{EVENT_SCHEMA}, first_batch date, last_batch date, event_date date"
         self._spark = spark
         self.table = PartitionedTable(spark, path, schema, "event_date")
+        self.index = EventIndex(spark, self.table)
 
     def read(self) -> DataFrame:
         """All stored events."""
         return self.table.read().select(*EVENT_COLUMNS, "event_date", "first_batch", "last_batch")
 
     def catch_up(self, landed_path: str, at_most: int | None = None) -> list[date]:
-        """Merge the landed batches that are not finished yet, oldest first, and name them."""
-        folders = partition_folders(self._spark, landed_path, "batch")
-        landed = {folder.removeprefix("batch=") for folder in folders}
-        pending = sorted(map(date.fromisoformat, landed - set(self.table.applied.steps())))
-        for batch in pending[:at_most]:
-            log.info("merging batch %s", batch)
-            path = f"{landed_path}/batch={batch}"
-            self.merge(batch, read_parquet(self._spark, path, SCHEMAS["user_activity"]))
-        return pending[:at_most]
-
-    def merge(self, batch: date, raw: DataFrame) -> None:
-        """Merge a batch of raw activity, unless it was merged before.
+        """Merge the landed batches that are not finished yet, oldest first, and name them.
+
+        A batch is known by its date and its files, so one that has grown is merged again.
+        """
+        finished, merged = set(self.table.applied.steps()), []
+        for folder in partition_folders(self._spark, landed_path, "batch"):
+            batch = date.fromisoformat(folder.removeprefix("batch="))
+            path = f"{landed_path}/{folder}"
+            name = f"{batch}.{Location(self._spark, path).version()}"
+            if name not in finished and len(merged) != at_most:
+                log.info("merging batch %s", batch)
+                self.merge(batch, read_parquet(self._spark, path, SCHEMAS["user_activity"]), name)
+                merged.append(batch)
+        return merged
+
+    def merge(self, batch: date, raw: DataFrame | Arrivals, name: str | None = None) -> None:
+        """Merge raw activity, unless a batch of that ``name``, by default its date, was merged.
 
         New events are added to their dates, however old. Only a date that already holds one of
-        the batch's events is rewritten.
+        the batch's events is rewritten, and its other rows pass through as they are.
         """
-        self.table.apply(batch.isoformat(), lambda: self._merged(batch, raw))
+        arrivals = raw if isinstance(raw, Arrivals) else Arrivals(raw, self.index)
+        self.table.apply(name or batch.isoformat(), lambda: self._merged(batch, arrivals))
 
-    def _merged(self, batch: date, raw: DataFrame) -> Change:
+    def _merged(self, batch: date, arrivals: Arrivals) -> Change:
         stamps = {"first_batch": F.lit(batch), "last_batch": F.lit(batch)}
-        incoming = standardize_events(raw).select(*EVENT_COLUMNS).withColumns(stamps)
-        dates = [] if self.table.is_new() else self._dates_holding(incoming)
-        merged = (
-            self.table.read(dates)
-            .drop("event_date")
-            .unionByName(incoming)
+        incoming, stored = arrivals.incoming.withColumns(stamps), arrivals.stored
+        self.index.add(incoming)
+        dates = self.table.partitions_of(stored)
+        if not dates:
+            return Change(in_few_files(incoming, "event_date"))
+        repeated = (
+            incoming.join(stored, "event_id", "left_semi")
+            .unionByName(stored)
             .groupBy("event_id")
             .agg(
                 least_row(EVENT_ATTRIBUTES).alias("event"),
@@ -86,14 +116,11 @@ class EventStore:
                 F.max("last_batch").alias("last_batch"),
             )
             .select("*", "event.*")
-            .select(*incoming.columns, event_date())
+            .select(*EVENT_COLUMNS, event_date(), *stamps)
         )
-        return Change(in_few_files(merged, "event_date"), dates)
-
-    def _dates_holding(self, events: DataFrame) -> list[date]:
-        # A retry may carry any time, so the id column of the whole history is searched for it.
-        ids = events.select("event_id").distinct()
-        return self.table.partitions_of(self.table.read().join(ids, "event_id", "left_semi"))
+        merged = incoming.join(stored, "event_id", "left_anti").unionByName(repeated)
+        others = self.table.read(dates).join(stored, "event_id", "left_anti")
+        return Change(others.unionByName(in_few_files(merged, "event_date")), dates)
 
 
 class SessionStore:
@@ -113,6 +140,7 @@ class SessionStore:
         self.events = EventStore(spark, f"{folder}/events")
         self.table = PartitionedTable(spark, f"{folder}/sessions", self._SCHEMA, "start_date")
         self._gap = gap
+        self._long_spans = Journal(spark, f"{folder}/sessions/_long_spans")
 
     def read(self) -> DataFrame:
         """All stored sessions."""
@@ -138,34 +166,40 @@ class SessionStore:
         unfinished = set(self.table.applied.steps()) - set(self.events.table.applied.steps())
         if unfinished - {batch.isoformat()}:
             raise RuntimeError(f"batch {min(unfinished)} was interrupted; apply it again first")
+        arrivals = Arrivals(raw, self.events.index)
         if self.table.is_new():
-            self.events.merge(batch, raw)
+            self.events.merge(batch, arrivals)
             self.table.apply(batch.isoformat(), lambda: self._from_scratch(batch))
         else:
             # The repair compares the batch with the events as they were before it.
-            self.table.apply(batch.isoformat(), lambda: self._repaired(batch, raw))
-            self.events.merge(batch, raw)
+            self.table.apply(batch.isoformat(), lambda: self._repaired(batch, arrivals))
+            self.events.merge(batch, arrivals)
 
-    @staticmethod
-    def _stamped(sessions: DataFrame, batch: date) -> DataFrame:
+    def _stamped(self, sessions: DataFrame, batch: date) -> DataFrame:
+        """Sessions ready to be stored. Dates with one that outlasts the next day are noted."""
         stamps = {"batch": F.lit(batch), "start_date": F.to_date("session_start")}
-        return sessions.withColumns(stamps)
+        stamped = materialize(sessions.withColumns(stamps), "sessions")
+        spans = stamped.groupBy("start_date").agg(F.to_date(F.max("session_end")).alias("end_date"))
+        for start, end in spans.where(F.datediff("end_date", "start_date") > 1).collect():
+            self._long_spans.record(f"{start} {end}")
+        return in_few_files(stamped, "start_date")
 
     def _from_scratch(self, batch: date) -> Change:
         sessions = session_spans(self.events.read(), self._gap).select(
             *self._SPAN, F.lit(0).cast("long").alias("replaces"), F.lit("new").alias("status")
         )
-        return Change(in_few_files(self._stamped(sessions, batch), "start_date"))
+        return Change(self._stamped(sessions, batch))
 
-    def _repaired(self, batch: date, raw: DataFrame) -> Change:
-        changes = materialize(self._event_changes(raw), "event-changes")
+    def _repaired(self, batch: date, arrivals: Arrivals) -> Change:
+        changes = materialize(self._event_changes(arrivals), "event-changes")
         outdated = materialize(self._sessions_near(changes), "outdated-sessions")
         rebuilt = self._stamped(self._compared(self._rebuilt(outdated, changes), outdated), batch)
         dates = self.table.partitions_of(outdated)
         kept = self.table.read(dates).join(outdated, ["user_id", "session_start"], "left_anti")
-        return Change(in_few_files(kept.unionByName(rebuilt), "start_date"), dates)
+        return Change(kept.unionByName(rebuilt), dates)
 
-    def _event_changes(self, raw: DataFrame) -> DataFrame:
+    @staticmethod
+    def _event_changes(arrivals: Arrivals) -> DataFrame:
         """The instants at which a user gains an event (weight 1) or loses one (weight -1)."""
         place = F.struct("event_ts", "user_id")
         new, old = F.col("new"), F.col("old")
@@ -174,9 +208,8 @@ class SessionStore:
             return F.struct(side["user_id"], side["event_ts"], F.lit(weight))
 
         return (
-            clean_activity(raw)
-            .select("event_id", place.alias("new"))
-            .join(self.events.read().select("event_id", place.alias("old")), "event_id", "left")
+            arrivals.incoming.select("event_id", place.alias("new"))
+            .join(arrivals.stored.select("event_id", place.alias("old")), "event_id", "left")
             .where(old.isNull() | (new < old))
             .select(F.inline(F.array(change(new, 1), change(old, -1))))
             .toDF("user_id", "event_ts", "weight")
@@ -187,19 +220,27 @@ class SessionStore:
         """The stored sessions that a change may reach, and whether they may lose an event."""
         gap = interval(self._gap)
         around = F.sequence(F.col("slice") - gap, F.col("slice") + gap, gap)
-        reach = (
+        reach = materialize(
             with_slice(changes, self._gap)
             .withColumn("slice", F.explode(around))
             .groupBy(*SLICE_KEYS)
-            .agg((F.min("weight") < 0).alias("loses"))
+            .agg((F.min("weight") < 0).alias("loses")),
+            "reach",
         )
         return (
-            covered_slices(self.table.read(), self._gap)
+            covered_slices(self.table.read(self._start_dates_reaching(reach)), self._gap)
             .join(reach, SLICE_KEYS)
             .groupBy(*self._SPAN, "start_date")
             .agg(F.bool_or("loses").alias("loses"))
         )
 
+    def _start_dates_reaching(self, slices: DataFrame) -> set[date]:
+        """The possible start dates of the stored sessions that last into one of the slices."""
+        days = self.table.partitions_of(slices.select(F.to_date("slice").alias("start_date")))
+        spans = [map(date.fromisoformat, span.split()) for span in self._long_spans.steps()]
+        long_ago = {start for start, end in spans if any(start <= day <= end for day in days)}
+        return long_ago | {day - timedelta(back) for day in days for back in (0, 1)}
+
     def _rebuilt(self, outdated: DataFrame, changes: DataFrame) -> DataFrame:
         """Sessionize the outdated sessions together with the changes.
 

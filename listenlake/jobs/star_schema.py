@@ -1,30 +1,18 @@
-"""The listening fact table and the dimensions around it."""
+"""The dimensions around the listening fact table, and publishing them with it."""
 
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from listenlake.functions.times import interval, is_weekend, month_start, week_start
+from listenlake.functions.times import is_weekend, month_start, week_start
 from listenlake.operators.calendar import date_range
-from listenlake.operators.dimensions import enrich_events, with_song
-from listenlake.operators.events import EVENT_COLUMNS, clean_activity
-from listenlake.operators.joins import lookup
-from listenlake.operators.sessions import SESSION_GAP, sessionize
 from listenlake.session import side_by_side
-from listenlake.sources.files import read_parquet, replace_partitions, write_parquet
-from listenlake.sources.tables import EVENT_SCHEMA
-from listenlake.sources.warehouse import Warehouse
+from listenlake.sources.warehouse import Partitions, Warehouse
 from listenlake.sources.workspace import materialize
 
 FACT_TABLE = "fact_listening"
-FACT_SCHEMA = (
-    f"{EVENT_SCHEMA}, artist_id bigint, session_no bigint, event_date date, event_hour int, "
-    "is_weekend boolean, completion double"
-)
 DIMENSION_KEYS = {
     "dim_song": "song_id",
     "dim_user": "user_id",
@@ -37,62 +25,6 @@ class IntegrityError(RuntimeError):
     """The tables do not form a sound star, so none of them was published."""
 
 
-def fact_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """One row per event with its dimension keys, session and derived measures."""
-    joined = with_song(sessionize(events), songs, "artist_id", "duration_sec")
-    derived = ("event_date", "event_hour", "is_weekend", "completion")
-    return enrich_events(joined).select(*EVENT_COLUMNS, "artist_id", "session_no", *derived)
-
-
-def listening_fact(
-    events: DataFrame, songs: DataFrame, path: str, dates: Sequence[date] | None = None
-) -> DataFrame:
-    """Store the fact table, partitioned by date, and return it.
-
-    With ``dates`` only those partitions are rewritten. ``events`` must be the whole history even
-    then, because sessions are numbered from each user's first; ``extend_fact`` does without it.
-    """
-    rows = fact_rows(events, songs)
-    if dates is None:
-        return write_parquet(rows, path, "event_date")
-    replace_partitions(rows.where(F.col("event_date").isin(*dates)), path, "event_date")
-    return read_fact(events.sparkSession, path)
-
-
-def extend_fact(raw: DataFrame, songs: DataFrame, path: str, since: date) -> DataFrame:
-    """Write the dates from ``since`` on into the stored fact table, and return the table.
-
-    This is the daily job: it cleans and sorts only the raw activity of those dates. The stored
-    earlier dates, which stay untouched, tell which rows are retries of older events and where each
-    user's session numbers go on. Events that arrived late for them need an earlier ``since``.
-    """
-    spark = raw.sparkSession
-    earlier = read_fact(spark, path).where(F.col("event_date") < F.lit(since))
-    recent = clean_activity(raw.where(F.col("event_ts") >= F.lit(since).cast("timestamp_ntz")))
-    retries = earlier.join(recent, "event_id", "left_semi")
-    events = materialize(recent.join(retries, "event_id", "left_anti"), "recent-events")
-    goes_on = F.col("first_ts") <= F.col("last_ts") + interval(SESSION_GAP)
-    numbering = (
-        earlier.groupBy("user_id")
-        .agg(F.max("event_ts").alias("last_ts"), F.max("session_no").alias("sessions"))
-        .join(events.groupBy("user_id").agg(F.min("event_ts").alias("first_ts")), "user_id")
-        .select("user_id", (F.col("sessions") - goes_on.cast("long")).alias("closed_sessions"))
-    )
-    rows = (
-        lookup(fact_rows(events, songs), numbering, "user_id")
-        .withColumn("session_no", F.col("session_no") + F.zeroifnull("closed_sessions"))
-        .drop("closed_sessions")
-    )
-    replace_partitions(rows, path, "event_date")
-    return read_fact(spark, path)
-
-
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """Scan the stored fact table."""
-    schema = StructType.fromDDL(FACT_SCHEMA)
-    return read_parquet(spark, path, schema).select(*schema.names)
-
-
 def with_placeholders(dimension: DataFrame, users_of_it: DataFrame, key: str) -> DataFrame:
     """Add a row with null attributes for each key that is used but not listed."""
     listed = dimension.where(F.col(key).isNotNull())
@@ -175,11 +107,17 @@ def validate_star(tables: Mapping[str, DataFrame]) -> None:
 
 
 def publish_star_schema(
-    fact: DataFrame, songs: DataFrame, artists: DataFrame, users: DataFrame, warehouse: Warehouse
+    fact: DataFrame,
+    songs: DataFrame,
+    artists: DataFrame,
+    users: DataFrame,
+    warehouse: Warehouse,
+    partitions: Partitions | None = None,
 ) -> None:
     """Complete the dimensions with placeholders, validate the star, then replace its five tables.
 
-    ``fact`` is scanned several times, so it should be a stored table.
+    ``fact`` is scanned several times, so it should be a stored table. With its ``partitions``, a
+    Parquet warehouse copies only the dates that have changed.
     """
     spark = fact.sparkSession
     completed = {
@@ -194,7 +132,7 @@ def publish_star_schema(
     validate_star({**dimensions, FACT_TABLE: fact})
     # The fact goes last, so that a reader never meets a key that its dimension still lacks.
     side_by_side(spark, lambda name: warehouse.replace(dimensions[name], name), dimensions)
-    warehouse.replace(fact, FACT_TABLE)
+    warehouse.replace(fact, FACT_TABLE, partitions)
 
 
 def read_star(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -47,6 +47,11 @@ def note_hot_keys(df: DataFrame, column: str, keys: Sequence | None = None) -> D
     return df.withMetadata(column, {_NOTE: found})
 
 
+def has_note(df: DataFrame, column: str) -> bool:
+    """Whether the column's hot values are noted, be it that there are none."""
+    return _NOTE in df.schema[column].metadata
+
+
 def without_note(df: DataFrame, column: str) -> DataFrame:
     """Remove the note, so that it does not end up in the schema of a stored table."""
-    return df.withMetadata(column, {}) if _NOTE in df.schema[column].metadata else df
+    return df.withMetadata(column, {}) if has_note(df, column) else df

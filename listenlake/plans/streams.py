@@ -175,9 +175,8 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the repeats that happen within an hour of each other, keeping bounded state."""
-    replay = Replay.in_order_of(Inputs(spark, data_dir).activity_by("event_id"), "event_ts")
-    return _sink(replay, views.recently_unique_events)
+    """Drop the repeats that arrive within an hour of each other, keeping bounded state."""
+    return _sink(_as_arrived(spark, data_dir), views.recently_unique_events)
 
 
 _WITH_LIVE_EVENTS = f"""
@@ -247,8 +246,9 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit a summary of each listening session once it has closed."""
     replay = _on_time(spark, data_dir)
     path = f"{replay.folder}/sessions"
-    replay.through(partial(jobs.summarize_sessions, replay.stream, replay.inbox, path))
-    return _read_sink(path, windows.stream_sessions(views.live_events(replay.stream)))
+    replay.through(partial(jobs.summarize_sessions, replay.stream, path))
+    closed = windows.stream_sessions(views.live_events(replay.stream))
+    return _read_sink(path, closed.withColumn("distinct_songs", F.lit(0).cast("long")))
 
 
 STREAM_SESSIONS_SQL = f"""{_WITH_LIVE_EVENTS}

@@ -1,14 +1,17 @@
 """Dimensions, facts and their incremental upkeep."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.functions.times import week_start
-from listenlake.jobs import compaction, erasure, star_schema
+from listenlake.jobs import compaction, erasure, fact_table, star_schema
 from listenlake.jobs.incremental import EventStore, SessionStore, land_batches
 from listenlake.operators import dimensions, history
 from listenlake.operators.deliveries import accepted_lines, judged_lines, latest_deliveries
 from listenlake.operators.entities import ARTIST, SONG, Entity
+from listenlake.operators.events import clean_activity
 from listenlake.plans import sql_terms as sql
 from listenlake.plans.events import CLEAN_ACTIVITY_SQL, SESSION_EVENTS, STANDARDIZE_EVENTS_SQL
 from listenlake.plans.inputs import Inputs
@@ -91,11 +94,11 @@ def build_listening_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table by date, refresh its latest date, and copy it to a warehouse."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "fact")
     songs, path = materialize(inputs.songs, "songs"), f"{folder}/fact"
-    fact = star_schema.listening_fact(inputs.events_by("user_id"), songs, path)
-    latest = fact.agg(F.max("event_date")).first()[0]
-    if latest is not None:
-        fact = star_schema.extend_fact(inputs.activity, songs, path, since=latest)
-    ParquetWarehouse(f"{folder}/warehouse").replace(fact, star_schema.FACT_TABLE)
+    fact_table.listening_fact(inputs.events_by("user_id"), songs, path)
+    latest = fact_table.stored_fact(spark, path).partitions()[-1:]
+    fact = fact_table.refresh_dates(songs, path, [date.fromisoformat(day) for day in latest])
+    warehouse = ParquetWarehouse(f"{folder}/warehouse")
+    warehouse.replace(fact, star_schema.FACT_TABLE, fact_table.fact_partitions(spark, path))
     return fact
 
 
@@ -105,12 +108,24 @@ FROM ({SESSION_EVENTS}) LEFT JOIN ({INGEST_SONGS_SQL}) USING (song_id)
 """
 
 
+def incremental_listening_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact table as it stood yesterday, then add today's arrivals, late ones included."""
+    inputs, path = Inputs(spark, data_dir), f"{scratch_folder(spark, 'fact')}/fact"
+    songs, today = materialize(inputs.songs, "songs"), inputs.last_arrival
+    earlier = inputs.activity_by("user_id").where(F.to_date("received_at") < F.lit(today))
+    fact_table.listening_fact(clean_activity(earlier), songs, path)
+    return fact_table.extend_fact(inputs.activity, songs, path, since=today)
+
+
+INCREMENTAL_LISTENING_FACT_SQL = BUILD_LISTENING_FACT_SQL
+
+
 def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact table and four dimensions in which every key resolves, and count them."""
     inputs = Inputs(spark, data_dir)
     warehouse = ParquetWarehouse(scratch_folder(spark, "star"))
     songs = materialize(inputs.songs, "songs")
-    fact = materialize(star_schema.fact_rows(inputs.events_by("user_id"), songs), "fact")
+    fact = materialize(fact_table.fact_rows(inputs.events_by("user_id"), songs), "fact")
     star_schema.publish_star_schema(fact, songs, inputs.artists, inputs.users, warehouse)
     audit = star_schema.audit_star(star_schema.read_star(spark, warehouse))
     return audit.select("table_name", "row_count", "placeholder_rows", "unused_rows")

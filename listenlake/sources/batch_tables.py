@@ -3,11 +3,15 @@
 They are plain partitioned folders. Changing several partitions is not atomic, so a batch is first
 written aside and only then published. If the job dies in between, the next run publishes the same
 staged files, and until then the table refuses to be read. One job at a time may write to it.
+
+Publishing only renames, so every row is written once. As with whole tables, what a batch replaces
+is kept below ``_replaced``.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from listenlake.sources.files import partition_folders, read_partitions, write_partitions
 from listenlake.sources.journal import Journal
+from listenlake.sources.publishing import REPLACED
 from listenlake.sources.storage import Location
 
 
@@ -34,7 +39,7 @@ class PartitionedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str):
         self._spark = spark
-        self._path = path
+        self.path = path
         self._schema = schema
         self.partition_by = partition_by
         self._staged_path = f"{path}/_batches/staged"
@@ -42,19 +47,28 @@ class PartitionedTable:
         self._changes = Journal(spark, f"{path}/_batches/changes")
         self.applied = Journal(spark, f"{path}/_batches/applied")
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
+    def read(self, partitions: Collection | None = None) -> DataFrame:
         """Scan the table, or only some partitions of it."""
         if note := self._unfinished():
-            raise HalfPublishedError(f"batch {note['batch']} of {self._path}")
-        return read_partitions(self._spark, self._path, self._folders(partitions), self._schema)
+            raise HalfPublishedError(f"batch {note['batch']} of {self.path}")
+        return read_partitions(self._spark, self.path, self._folders(partitions), self._schema)
 
     def is_new(self) -> bool:
-        """Whether no row was ever stored, so that a batch has nothing to be merged with."""
+        """Whether no row is stored, so that a batch has nothing to be merged with."""
         return not self._folders()
 
+    def partitions(self) -> list[str]:
+        """The stored partitions, as text."""
+        return [folder.partition("=")[2] for folder in self._folders()]
+
+    def versions(self) -> dict[str, str]:
+        """For each of them, a text that changes whenever its rows may have."""
+        table = Location(self._spark, self.path)
+        return {own: (table / f"{self.partition_by}={own}").version() for own in self.partitions()}
+
     def size(self, partition: object) -> int:
         """The bytes that a partition takes."""
-        table = Location(self._spark, self._path)
+        table = Location(self._spark, self.path)
         return sum((table / folder).size() for folder in self._folders([partition]))
 
     def partitions_of(self, rows: DataFrame) -> list:
@@ -93,9 +107,9 @@ class PartitionedTable:
             return None
         return None if note["batch"] in self.applied else note
 
-    def _folders(self, partitions: Sequence | None = None) -> list[str]:
+    def _folders(self, partitions: Collection | None = None) -> list[str]:
         """The folders that exist for these partitions, or for any."""
-        stored = partition_folders(self._spark, self._path, self.partition_by)
+        stored = partition_folders(self._spark, self.path, self.partition_by)
         if partitions is None:
             return stored
         return sorted({f"{self.partition_by}={value}" for value in partitions}.intersection(stored))
@@ -104,18 +118,14 @@ class PartitionedTable:
         return partition_folders(self._spark, self._staged_path, self.partition_by)
 
     def _publish(self, batch: str, rewritten: Sequence[str]) -> None:
-        """Move added files in, but copy rewritten partitions, which a retry may need again."""
-        table, staging = Location(self._spark, self._path), Location(self._spark, self._staged_path)
-        staged = set(self._staged_folders())
-        for folder in sorted(staged.difference(rewritten)):
+        """Move rewritten partitions aside and staged files in. A retry skips what is done."""
+        table, staging = Location(self._spark, self.path), Location(self._spark, self._staged_path)
+        replaced = table / REPLACED / quote(batch, safe="")
+        for folder in rewritten:
+            if not (replaced / folder).exists():
+                (table / folder).move_to(replaced / folder)
+        for folder in self._staged_folders():
             (staging / folder).move_files_to(table / folder)
-        refilled = sorted(staged.intersection(rewritten))
-        rows = read_partitions(self._spark, self._staged_path, refilled, self._schema)
-        if refilled:
-            write_partitions(rows, self._path, self.partition_by, "dynamic")
-        for folder in sorted(set(rewritten) - staged):
-            no_rows = rows.drop(self.partition_by).limit(0)
-            no_rows.write.parquet(f"{self._path}/{folder}", mode="overwrite")
         self.applied.record(batch)
 
 

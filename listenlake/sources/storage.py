@@ -1,6 +1,7 @@
 """Small metadata operations on whichever file system a path names (HDFS, S3, local, ...)."""
 
 import copy
+import hashlib
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,10 @@ class Location:
         child._path = self._path.suffix(f"/{name}")
         return child
 
+    def address(self) -> str:
+        """The absolute path, with its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._fs.exists(self._path)
@@ -31,6 +36,19 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def folders(self) -> list[str]:
+        """Those of the children that are folders themselves."""
+        found = self._fs.listStatus(self._path) if self.exists() else []
+        return sorted(status.getPath().getName() for status in found if status.isDirectory())
+
+    def version(self) -> str:
+        """A short text that changes when a file in this folder is added, removed or rewritten."""
+        files = sorted(
+            (status.getPath().getName(), status.getLen(), status.getModificationTime())
+            for status in self._fs.listStatus(self._path)
+        )
+        return hashlib.sha256(repr(files).encode()).hexdigest()[:16]
+
     def size(self) -> int:
         """The bytes stored here and below."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -47,7 +65,8 @@ class Location:
         self._fs.deleteOnExit(self._path)
 
     def move_to(self, target: "Location") -> None:
-        """Rename to a path that is still free."""
+        """Rename to a path that is still free, whose parent need not exist yet."""
+        self._fs.mkdirs(self._fs.makeQualified(target._path).getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self._path.toString()} to {target._path.toString()}")
 

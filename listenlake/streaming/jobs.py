@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listenlake.functions.measures import ACTIONS, action_counts, is_action
+from listenlake.functions.times import to_utc
 from listenlake.operators.entities import Entity
-from listenlake.operators.events import standardize_events
+from listenlake.operators.events import event_date
 from listenlake.operators.history import first_versions, latest_versions, usable_updates
 from listenlake.operators.sessions import SESSION_GAP
-from listenlake.sources.batch_tables import KeyedTable
-from listenlake.sources.files import read_parquet
-from listenlake.sources.tables import EVENT_SCHEMA
+from listenlake.sources.batch_tables import Change, KeyedTable, PartitionedTable
+from listenlake.sources.files import in_few_files
 from listenlake.streaming import messages as decoding
-from listenlake.streaming.sinks import Run, fan_out, for_each_batch
+from listenlake.streaming.sinks import (
+    Run,
+    append_once,
+    fan_out,
+    for_each_batch,
+    for_each_cached_batch,
+)
 from listenlake.streaming.views import live_events
 from listenlake.streaming.windows import (
     ALLOWED_LATENESS,
@@ -42,29 +48,30 @@ def route_topics(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
 
 
 def summarize_sessions(
-    raw: DataFrame,
-    activity_path: str,
-    path: str,
-    run: Run,
-    gap: str = SESSION_GAP,
-    delay: str = ALLOWED_LATENESS,
+    raw: DataFrame, path: str, run: Run, gap: str = SESSION_GAP, delay: str = ALLOWED_LATENESS
 ) -> StreamingQuery:
     """Append a summary of each session of a stream of raw activity as it closes.
 
-    ``activity_path`` is the Parquet folder that the stream follows. It is read again only to count
-    the songs of a session that has too many for the stream's state.
+    Every micro-batch brings the events it accepted and the sessions it closed. The events go to a
+    table by date in ``<path>/_events``, from which the sessions' songs are counted. So the count
+    is exact for any size and covers just the events that the session does.
     """
-
-    def summaries(closed: DataFrame) -> DataFrame:
-        untracked = closed.where(F.col("distinct_songs").isNull())
-        if untracked.isEmpty():
-            return closed
-        stored = standardize_events(read_parquet(closed.sparkSession, activity_path, EVENT_SCHEMA))
-        since = stored.where(F.col("event_ts") >= untracked.agg(F.min("session_start")).scalar())
-        recounted = with_distinct_songs(untracked, since, gap)
-        return closed.dropna(subset=["distinct_songs"]).unionByName(recounted)
-
-    return fan_out(stream_sessions(live_events(raw, delay=delay), gap), {path: summaries}, run)
+    events = live_events(raw, delay=delay)
+    sessions = stream_sessions(events, gap)
+    accepted = events.select("user_id", "song_id", to_utc("event_ts").alias("event_ts"))
+    schema = "user_id bigint, song_id bigint, event_ts timestamp_ntz, event_date date"
+
+    def summarize(name: str, batch: DataFrame) -> None:
+        table = PartitionedTable(batch.sparkSession, f"{path}/_events", schema, "event_date")
+        new = batch.dropna(subset="event_ts").select(*accepted.columns, event_date())
+        table.apply(name, lambda: Change(in_few_files(new, "event_date")))
+        closed = batch.dropna(subset="session_start").select(*sessions.columns)
+        days = F.sequence(F.to_date("session_start"), F.to_date("session_end"))
+        stored = table.read(table.partitions_of(closed.select(F.explode(days).alias("event_date"))))
+        append_once(with_distinct_songs(closed, stored, gap), path, name)
+
+    both = sessions.unionByName(accepted, allowMissingColumns=True)
+    return for_each_cached_batch(both, summarize, run)
 
 
 class MetadataTable:

@@ -102,28 +102,46 @@ def for_each_batch(
     return run.start(df, df.writeStream.foreachBatch(handle))
 
 
-def fan_out(
-    df: DataFrame, outputs: Mapping[str, Callable[[DataFrame], DataFrame]], run: Run
+def for_each_cached_batch(
+    df: DataFrame, store: Callable[[str, DataFrame], None], run: Run
 ) -> StreamingQuery:
-    """Write a view of each micro-batch to each path, as the partition ``batch=<name>``.
-
-    The batch is computed once for all views. A replay overwrites its own partitions, so nothing
-    repeats.
-    """
-
-    def write_all(name: str, batch: DataFrame) -> bool:
-        def write(path: str) -> None:
-            parquet_writer(outputs[path](batch)).parquet(f"{path}/batch={name}")
+    """The same for a ``store`` that scans the rows any number of times. They are computed once."""
 
+    def cached(name: str, batch: DataFrame) -> bool:
         batch.persist()
         try:
             _compute(batch)
-            side_by_side(batch.sparkSession, write, outputs)
+            store(name, batch)
         finally:
             batch.unpersist()
         return True
 
-    return for_each_batch(df, write_all, run)
+    return for_each_batch(df, cached, run)
+
+
+def append_once(rows: DataFrame, path: str, name: str) -> None:
+    """Add the partition ``batch=<name>`` to a folder, unless it is there from an earlier try.
+
+    It is written aside and appears by rename, so a reader never sees half of it.
+    """
+    sink = Location(rows.sparkSession, path)
+    if not (sink / f"batch={name}").exists():
+        parquet_writer(rows).parquet(f"{path}/_staged")
+        (sink / "_staged").move_to(sink / f"batch={name}")
+
+
+def fan_out(
+    df: DataFrame, outputs: Mapping[str, Callable[[DataFrame], DataFrame]], run: Run
+) -> StreamingQuery:
+    """Append a view of each micro-batch to each path, exactly once."""
+
+    def write_all(name: str, batch: DataFrame) -> None:
+        def write(path: str) -> None:
+            append_once(outputs[path](batch), path, name)
+
+        side_by_side(batch.sparkSession, write, outputs)
+
+    return for_each_cached_batch(df, write_all, run)
 
 
 def _compute(batch: DataFrame) -> None:

@@ -29,8 +29,8 @@ def unique_events(raw: DataFrame) -> DataFrame:
 
 
 def recently_unique_events(raw: DataFrame) -> DataFrame:
-    """The same with bounded state: an id is forgotten, and a row is too late, after an hour."""
-    return windows.stream_dedup(standardize_events(raw).select(*EVENT_COLUMNS), ALLOWED_LATENESS)
+    """The same with bounded state: an id may be forgotten an hour after it was received."""
+    return windows.stream_dedup(standardize_events(raw), ALLOWED_LATENESS).select(*EVENT_COLUMNS)
 
 
 def hourly_activity(raw: DataFrame) -> DataFrame:

@@ -13,18 +13,13 @@ from listenlake.functions.measures import ACTIONS, action_counts, distinct_sketc
 from listenlake.functions.times import interval, to_instant, to_utc
 from listenlake.operators.joins import lookup
 from listenlake.operators.sessions import SESSION_GAP, SLICE_KEYS, covered_slices, with_slice
-from listenlake.operators.skew import hot_keys, without_note
+from listenlake.operators.skew import has_note, hot_keys, without_note
 
 ALLOWED_LATENESS = "1 hour"
 
 # Rows that agree in these columns are copies of one delivery.
 COPY_COLUMNS = ["event_id", "event_ts", "user_id", "song_id", "action"]
 
-# A session's state holds a theta sketch of its songs. It lists up to 1,024 of them in full, and
-# errs by a few percent beyond that, so a result of at most half as many is an exact count.
-SESSION_SKETCH_BITS = 10
-MAX_TRACKED_SONGS = 512
-
 
 def stream_watermark(events: DataFrame, delay: str = ALLOWED_LATENESS) -> DataFrame:
     """Bound lateness: later operators release closed state and drop rows that arrive for it."""
@@ -34,8 +29,9 @@ def stream_watermark(events: DataFrame, delay: str = ALLOWED_LATENESS) -> DataFr
 def _first_of(events: DataFrame, keys: list[str], within_watermark: bool = False) -> DataFrame:
     """Let one row per ``keys`` through.
 
-    A stream shuffles all copies of a row to one task before it drops them. If event ids are noted
-    as hot, a first pass therefore thins out their copies per input partition.
+    A stream shuffles all copies of a row to one task before it drops them, so a first pass thins
+    them out per input partition. That doubles the state. If the hot event ids are noted, as a
+    backfill can do, the pass is made only if there are any.
     """
 
     def distinct(rows: DataFrame, by: list[str]) -> DataFrame:
@@ -43,11 +39,11 @@ def _first_of(events: DataFrame, keys: list[str], within_watermark: bool = False
             return rows.dropDuplicatesWithinWatermark(by)
         return rows.dropDuplicates(by)
 
-    flooding = hot_keys(events, "event_id")
+    may_flood = not has_note(events, "event_id") or hot_keys(events, "event_id")
     events = without_note(events, "event_id")
-    if flooding:
-        lane = F.when(F.col("event_id").isin(flooding), F.spark_partition_id())
-        events = distinct(events.withColumn("lane", lane), [*keys, "lane"]).drop("lane")
+    if may_flood:
+        in_lanes = events.withColumn("lane", F.spark_partition_id())
+        events = distinct(in_lanes, [*keys, "lane"]).drop("lane")
     return distinct(events, keys)
 
 
@@ -59,13 +55,16 @@ def drop_copies(events: DataFrame) -> DataFrame:
 def stream_dedup(events: DataFrame, delay: str | None = None) -> DataFrame:
     """Let one row per ``event_id`` through.
 
-    With ``delay`` the state is bounded, but rows later than that are dropped. Without it every id
-    is remembered for good, so no row is lost or repeated however late it comes.
+    Without ``delay`` every id is remembered for good. With it the state is bounded: an id is
+    remembered for at least that long after its ``received_at``, so a later repeat may pass. As that
+    is the broker's time, an event is kept however long ago it happened. The stream must only bring
+    rows in their order of arrival, give or take ``delay``.
     """
     if delay is None:
         return _first_of(events, ["event_id"])
-    unique = _first_of(stream_watermark(events, delay), ["event_id"], within_watermark=True)
-    return unique.withColumn("event_ts", to_utc("event_ts"))
+    timed = events.withColumn("arrival", to_instant("received_at"))
+    arriving = timed.withWatermark("arrival", delay)
+    return _first_of(arriving, ["event_id"], within_watermark=True).drop("arrival")
 
 
 def stream_window_activity(
@@ -97,21 +96,19 @@ def stream_daily_reach(events: DataFrame) -> DataFrame:
 
 
 def stream_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Emit a summary of each session of watermarked events once it has closed.
+    """Emit the span and the action counts of each session of watermarked events once it has closed.
 
-    A session's state is bounded, however long it lasts. So ``distinct_songs`` is null for the rare
-    session with too many songs to keep track of; ``with_distinct_songs`` fills it in.
+    A session's state is one row, however long it lasts. Its songs are not kept there:
+    ``with_distinct_songs`` counts them from the stored events.
     """
-    songs = F.theta_sketch_estimate(F.theta_sketch_agg("song_id", SESSION_SKETCH_BITS))
     return (
         events.groupBy(F.session_window("event_ts", gap), "user_id")
-        .agg(*action_counts(), songs.alias("songs"))
+        .agg(*action_counts())
         .select(
             "user_id",
             to_utc("session_window.start").alias("session_start"),
             (to_utc("session_window.end") - interval(gap)).alias("session_end"),
             *[f"{action}s" for action in ACTIONS],
-            F.when(F.col("songs") <= MAX_TRACKED_SONGS, F.col("songs")).alias("distinct_songs"),
         )
     )
 
@@ -120,7 +117,6 @@ def with_distinct_songs(
     sessions: DataFrame, events: DataFrame, gap: str = SESSION_GAP
 ) -> DataFrame:
     """Count the ``distinct_songs`` of a batch of closed sessions from the stored events."""
-    sessions = sessions.drop("distinct_songs")
     songs = with_slice(events, gap).select(*SLICE_KEYS, "event_ts", "song_id")
     return (
         lookup(songs, covered_slices(sessions, gap), SLICE_KEYS, "inner")

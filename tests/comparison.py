@@ -53,8 +53,9 @@ def final_plan(df: DataFrame) -> str:
 
 
 def data_files(folder: Path) -> set[Path]:
-    """The Parquet files of the tables below a folder. A rewritten file gets a new name."""
-    return {path for path in folder.rglob("*.parquet") if "_batches" not in path.parts}
+    """The Parquet files that readers see below a folder. A rewritten file gets a new name."""
+    files = folder.rglob("*.parquet")
+    return {path for path in files if "/_" not in f"/{path.relative_to(folder)}"}
 
 
 def in_order(rows) -> list[tuple]:

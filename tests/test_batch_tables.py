@@ -46,19 +46,26 @@ def test_recent_rows_are_settled_once_they_have_grown(spark, tmp_path, counts):
     assert "Exchange" not in final_plan(counts.read())
 
 
-def test_a_half_rewritten_table_is_finished_by_the_next_run(spark, tmp_path, counts, monkeypatch):
-    write = batch_tables.write_partitions
+def dying_after(moves: int):
+    """A stand-in for ``Location.move_to`` that fails once it has made so many moves."""
+    move, allowed = Location.move_to, iter(range(moves))
 
-    def lose_rows_and_die(rows, path, column, mode):
-        if mode == "static":
-            return write(rows, path, column, mode)
-        write(rows.where("key < 2"), path, column, mode)
-        raise ConnectionError
+    def move_or_die(source, target):
+        if next(allowed, None) is None:
+            raise ConnectionError
+        move(source, target)
 
+    return move_or_die
+
+
+@pytest.mark.parametrize("moves_before_the_crash", [0, 1, 2])
+def test_a_half_rewritten_table_is_finished_by_the_next_run(
+    spark, tmp_path, counts, monkeypatch, moves_before_the_crash
+):
     batch = frame(spark, [(key, 5) for key in range(6)], COUNTS)
     counts.upsert("second", batch)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(batch_tables, "write_partitions", lose_rows_and_die)
+        patch.setattr(Location, "move_to", dying_after(moves_before_the_crash))
         counts.upsert("third", batch)
     restarted = KeyedTable(spark, str(tmp_path), COUNTS, summed)
     with pytest.raises(HalfPublishedError, match="third"):
@@ -69,22 +76,23 @@ def test_a_half_rewritten_table_is_finished_by_the_next_run(spark, tmp_path, cou
 
 @pytest.mark.parametrize("moves_before_the_crash", [0, 1, 2])
 def test_half_added_files_are_added_once(spark, names, monkeypatch, moves_before_the_crash):
-    move, allowed = Location.move_to, iter(range(moves_before_the_crash))
-
-    def move_or_die(source, target):
-        if next(allowed, None) is None:
-            raise ConnectionError
-        move(source, target)
-
     added = [("c", 1), ("d", 2), ("e", 3)]
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Location, "move_to", move_or_die)
+        patch.setattr(Location, "move_to", dying_after(moves_before_the_crash))
         names.apply("second", lambda: Change(frame(spark, added, NAMES)))
     names.apply("third", lambda: Change(frame(spark, [("f", 3)], NAMES)))
     assert_same_rows(names.read(), [("a", 1), ("b", 2), *added, ("f", 3)])
     assert names.applied.steps() == ["first", "second", "third"]
 
 
+def test_a_rewritten_partition_is_written_once(spark, names, monkeypatch):
+    write, writes = batch_tables.write_partitions, []
+    monkeypatch.setattr(batch_tables, "write_partitions", lambda *args: writes.append(write(*args)))
+    names.apply("second", lambda: Change(frame(spark, [("c", 1)], NAMES), rewritten=[1]))
+    assert_same_rows(names.read(), [("c", 1), ("b", 2)])
+    assert len(writes) == 1
+
+
 def test_a_torn_note_is_ignored(spark, tmp_path, counts):
     Location(spark, f"{tmp_path}/_batches/staged.json").write_text('{"batch": "sec')
     counts.upsert("second", frame(spark, [(0, 1)], COUNTS))

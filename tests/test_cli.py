@@ -1,5 +1,7 @@
 """The command line."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,6 +12,7 @@ from listenlake.operators.entities import SONG, USER
 from listenlake.plans import events, loads, streams, warehouse
 from listenlake.plans.index import all_queries
 from listenlake.plans.reports import DAILY_ACTIVITY_SQL
+from listenlake.sources.warehouse import ParquetWarehouse
 from listenlake.streaming.jobs import MetadataTable, UserStateTable
 from tests import odd_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, data_files, frame
@@ -62,16 +65,57 @@ def test_star_publishes_dimensions_that_never_multiply_the_fact(spark, odd_dir,
     assert joined.count() == fact.count() > 0
 
 
-def test_star_can_keep_the_earlier_dates_of_the_fact(spark, odd_dir, tmp_path):
-    star = f"star --data {odd_dir} --fact {tmp_path}/fact --warehouse {tmp_path}/star"
-    main(star.split())
-    earlier = data_files(tmp_path / "fact/event_date=2025-03-09")
-    main(f"{star} --since 2025-03-10".split())
-    assert earlier and earlier < data_files(tmp_path / "fact")
-    published = spark.read.parquet(f"{tmp_path}/star/fact_listening")
+def test_star_adds_late_arrivals_and_copies_only_changed_dates(spark, odd_dir, tmp_path):
+    tables, since = odd_tables.build(), datetime(2025, 3, 14)
+    arrived = [row for row in tables["user_activity"] if row[-1] < since]
+    (tmp_path / "earlier").mkdir()
+    earlier_dir = odd_tables.write(tmp_path / "earlier", tables | {"user_activity": arrived})
+    star = f"star --fact {tmp_path}/fact --warehouse {tmp_path}/star"
+    main(f"{star} --data {earlier_dir}".split())
+    folders = (tmp_path / "fact", tmp_path / "star/fact_listening")
+    before = [data_files(folder) for folder in folders]
+    main(f"{star} --data {odd_dir} --since {since.date()}".split())
+    for folder, files in zip(folders, before):
+        assert files & data_files(folder) and data_files(folder) - files
+    published = ParquetWarehouse(f"{tmp_path}/star").read(spark, "fact_listening")
     assert_matches_sql(published, odd_dir, warehouse.BUILD_LISTENING_FACT_SQL)
 
 
+def test_load_reads_ids_and_durations_as_they_are_written(spark, tmp_path):
+    ids = [2**53, 2**53 + 1]
+    lines = ["song_id,song_title,artist_id,genre,duration_sec,rating", "8,Exponent,1,pop,2e2,1"]
+    lines += [f"{song_id},Title,1,pop,200.5,4.5" for song_id in (*ids, 7.9)]
+    (tmp_path / "s.csv").write_text("\n".join(lines))
+    (tmp_path / "u.csv").write_text(f"user_id,name,age,country,zip\n{ids[1]},a b,30,uk,01234\n")
+    load = f"load --songs {tmp_path}/s.csv --users {tmp_path}/u.csv --stage {tmp_path}/stage"
+    schema = "user_id string, name string, age string, country string, zip string"
+    main([*load.split(), "--warehouse", f"{tmp_path}/tables", "--users-schema", schema])
+    songs, users = (spark.read.parquet(f"{tmp_path}/tables/{n}_data") for n in ("songs", "users"))
+    expected = [(song_id, 200, 4.5) for song_id in (*ids, 7)]
+    assert_same_rows(songs.select("song_id", "duration_sec", "rating"), expected)
+    assert_same_rows(users.select("user_id", "age", "zip"), [(ids[1], 30, "01234")])
+
+
+def test_erase_reaches_every_table_and_its_earlier_versions(spark, odd_dir, inbox, tmp_path):
+    lake = tmp_path / "lake"
+    (tmp_path / "u.csv").write_text("user_id,name,age,country\n1,a,30,uk\n2,b,30,uk\nn/a,c,30,uk\n")
+    for _ in range(2):
+        main(f"load --users {tmp_path}/u.csv --stage {lake}/stage --warehouse {lake}/star".split())
+    main(f"star --data {odd_dir} --fact {lake}/fact --warehouse {lake}/star".split())
+    follow = f"follow user_state --activity {inbox('user_activity')} --out {lake}/state"
+    main(f"{follow} --checkpoint {tmp_path}/checkpoint".split())
+    names = "fact state star/fact_listening star/dim_user star/users_data stage/users/cleaned"
+    tables = [f"{lake}/{name}" for name in names.split()]
+    others = [spark.read.parquet(path).where("NOT user_id <=> 1").collect() for path in tables]
+    (tmp_path / "users.csv").write_text("user_id\n1\n")
+    erase = f"erase --users {tmp_path}/users.csv --request 18 --tables {lake}/stage/users/staged"
+    main([*erase.split(), *tables])
+    for path, expected in zip(tables, others):
+        assert_same_rows(spark.read.parquet(path), expected)
+    for file in lake.rglob("*.parquet"):
+        assert not {1, "1"} & set(pq.ParquetFile(file).read().to_pydict().get("user_id", []))
+
+
 def test_merge_stores_events_and_sessions_and_erase_removes_a_users(spark, odd_dir, tmp_path):
     activity = f"{odd_dir}/user_activity.parquet"
     main(f"merge --activity {activity} --batch 2025-03-17 --store {tmp_path}".split())
@@ -85,7 +129,7 @@ def test_merge_stores_events_and_sessions_and_erase_removes_a_users(spark, odd_d
         assert_same_rows(spark.read.parquet(path), expected)
     # No file keeps the user, not even a staged one.
     for file in tmp_path.rglob("*.parquet"):
-        assert 1 not in pq.ParquetFile(file).read(["user_id"])["user_id"].to_pylist()
+        assert 1 not in pq.ParquetFile(file).read().to_pydict().get("user_id", [])
 
 
 def test_queries_can_start_from_stored_events(spark, odd_dir, empty_dir, tmp_path):

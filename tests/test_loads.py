@@ -72,7 +72,7 @@ def test_a_failing_load_holds_up_no_other(spark, tmp_path, sources, warehouse):
     run = (spark, sources, f"{tmp_path}/stage", warehouse, "monday")
     with pytest.raises(loads.EmptyTableError):
         loads.run_batch_etl(*run, fail_on_empty=True)
-    published = sorted(path.name for path in (tmp_path / "warehouse").iterdir())
+    published = sorted(path.name for path in (tmp_path / "warehouse").glob("[!_]*"))
     assert published == ["artists_data", "users_data"]
 
 

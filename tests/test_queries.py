@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 
 from listenlake.plans.index import all_queries
+from listenlake.sources.workspace import materialize
 from tests.comparison import assert_matches_sql, final_plan
+from tests.work import PlanLog
 
 QUERIES = all_queries()
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
@@ -26,6 +28,16 @@ def check(spark, name: str, data_dir: str) -> None:
     assert not UNSCALABLE.search(final_plan(result))
 
 
+def assert_scalable_steps(log: PlanLog) -> None:
+    """Check all that has run since the last check. Queries overlap, so it may be another's step."""
+    assert not [plan for plan in log.new_plans() if UNSCALABLE.search(plan)]
+
+
+@pytest.fixture(scope="module")
+def plan_log(spark):
+    return PlanLog(spark)
+
+
 @pytest.fixture(scope="module")
 def outcomes(spark, request):
     """The selected cases, run side by side: on small tables a query mostly waits."""
@@ -44,11 +56,20 @@ def outcomes(spark, request):
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
-def test_query_matches_its_sql(outcomes, name, tables):
+def test_query_matches_its_sql(plan_log, outcomes, name, tables):
     outcomes[name, tables].result()
+    assert_scalable_steps(plan_log)
 
 
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not query.sql])
-def test_query_without_sql_returns_nothing_for_no_input(outcomes, name, tables):
+def test_query_without_sql_returns_nothing_for_no_input(plan_log, outcomes, name, tables):
     outcomes[name, tables].result()
+    assert_scalable_steps(plan_log)
+
+
+def test_the_plans_of_stored_steps_are_checked_too(spark):
+    log = PlanLog(spark)
+    materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "pairs").collect()
+    with pytest.raises(AssertionError):
+        assert_scalable_steps(log)

@@ -5,8 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 
+from listenlake.jobs.fact_table import listening_fact
+from listenlake.jobs.loads import CsvSource, EntityLoad
+from listenlake.jobs.star_schema import publish_star_schema, read_star
+from listenlake.operators.entities import ENTITIES
+from listenlake.plans.inputs import Inputs
 from listenlake.session import overridden
 from listenlake.sources import files, workspace
+from listenlake.sources.storage import Location
 from listenlake.sources.warehouse import (
     JdbcWarehouse,
     LoadMismatchError,
@@ -72,6 +78,48 @@ def test_a_warehouse_table_is_replaced_whole(spark, warehouse):
     assert warehouse.read(spark, "artists_data").isEmpty()
 
 
+def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
+    warehouse = ParquetWarehouse(str(tmp_path))
+    warehouse.replace(spark.range(3), "numbers")
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        warehouse.replace(spark.range(3).selectExpr("bigint(raise_error('no')) AS id"), "numbers")
+    assert_same_rows(warehouse.read(spark, "numbers"), spark.range(3))
+
+
+def test_a_failed_swap_puts_the_earlier_table_back(spark, tmp_path, monkeypatch):
+    warehouse, move = ParquetWarehouse(str(tmp_path)), Location.move_to
+    warehouse.replace(spark.range(3), "numbers")
+
+    def move_unless_staged(source, target):
+        if "/_staged/" in source.address():
+            raise ConnectionError
+        move(source, target)
+
+    monkeypatch.setattr(Location, "move_to", move_unless_staged)
+    with pytest.raises(ConnectionError):
+        warehouse.replace(spark.range(5), "numbers")
+    assert_same_rows(warehouse.read(spark, "numbers"), spark.range(3))
+
+
+@pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.plural)
+def test_a_whole_load_reaches_a_database(spark, database, odd_dir, tmp_path, entity):
+    inputs, path = Inputs(spark, odd_dir), f"{tmp_path}/export"
+    files.write_csv(inputs.table(entity.raw_table), path)
+    source = CsvSource(path, multi_line=True)
+    load = EntityLoad(spark, entity, source, f"{tmp_path}/stage", database)
+    assert_same_rows(load.run(), inputs.cleaned(entity))
+
+
+def test_the_star_schema_reaches_a_database(spark, database, odd_dir, tmp_path):
+    inputs, folder = Inputs(spark, odd_dir), ParquetWarehouse(f"{tmp_path}/star")
+    fact = listening_fact(inputs.events, inputs.songs, f"{tmp_path}/fact")
+    for target in (database, folder):
+        publish_star_schema(fact, inputs.songs, inputs.artists, inputs.users, target)
+    for name, table in read_star(spark, database).items():
+        assert not table.isEmpty()
+        assert_same_rows(table, folder.read(spark, name))
+
+
 def test_a_database_is_read_over_several_connections(spark, database):
     database.replace(spark.range(100), "numbers")
     assert database.read(spark, "numbers").rdd.getNumPartitions() > 1

@@ -1,17 +1,20 @@
 """Lateness, state and restarts of the streaming jobs."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import pairwise
 
 import pytest
 
+from listenlake.functions.times import week_start
 from listenlake.operators.events import standardize_events
 from listenlake.operators.skew import note_hot_keys
 from listenlake.plans import streams
 from listenlake.plans.events import STANDARDIZE_EVENTS_SQL
+from listenlake.plans.inputs import Inputs
+from listenlake.sources.storage import Location
 from listenlake.sources.tables import SCHEMAS
 from listenlake.streaming import jobs, joins, views, windows
+from listenlake.streaming.replay import Replay
 from listenlake.streaming.sinks import Run, fan_out, stream_to_parquet
 from listenlake.streaming.sources import tail_parquet
 from tests import odd_tables
@@ -37,9 +40,9 @@ class Feed:
         self.events = standardize_events(raw)
 
     def send(self, *events) -> None:
-        """Add a file of one user's (event id, time of day, action) rows."""
+        """Add a subfolder with one user's (event id, time of day, action) rows."""
         rows = [(n, at(clock), 1, n, action, 30, at(clock)) for n, clock, action in events]
-        name = f"{len(list(self.inbox.iterdir()))}.parquet"
+        name = f"{len(list(self.inbox.iterdir()))}/activity.parquet"
         odd_tables.write_table(self.inbox / name, "user_activity", rows)
 
     def drain(self, result) -> int:
@@ -70,7 +73,7 @@ def test_a_closed_window_is_emitted_once_and_never_revised(spark, feed):
 
 
 def test_deduplication_within_a_watermark_forgets_old_ids(spark, feed):
-    unique = windows.stream_dedup(feed.events, "1 hour")
+    unique = windows.stream_dedup(note_hot_keys(feed.events, "event_id", []), "1 hour")
     feed.send((1, "02:30", "play"), (2, "02:40", "play"))
     assert feed.drain(unique) == 2
     feed.send((1, "02:45", "play"), (3, "09:00", "play"))
@@ -102,28 +105,50 @@ def test_a_lull_in_skips_does_not_hold_back_confirmed_plays(spark, feed):
 
 
 @pytest.mark.parametrize("delay", [None, "1 hour"])
-def test_a_flood_of_copies_is_thinned_out_in_a_first_pass(spark, feed, delay):
+def test_a_flood_of_copies_is_thinned_out_without_a_prior_scan(spark, feed, delay):
     for _ in range(3):
         feed.send(*[(1, "01:00", "play")] * 50, (2, "01:01", "play"))
-    unique = windows.stream_dedup(note_hot_keys(feed.events, "event_id", [1]), delay)
+    unique = windows.stream_dedup(feed.events, delay)
     query = stream_to_parquet(unique, feed.sink, feed.run)
     query.awaitTermination()
-    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [2, 3 + 1]
+    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [2, 2 * 3]
     assert_same_rows(spark.read.parquet(feed.sink).select("event_id"), [(1,), (2,)])
 
 
-@pytest.mark.parametrize("songs", [windows.MAX_TRACKED_SONGS, 5_000])
+@pytest.mark.parametrize("songs", [120, 513, 5_000])
 def test_distinct_songs_are_exact_in_a_session_of_any_size(spark, feed, songs):
     plays = [(n, f"{1 + n * 2 // songs:02}:{n % 60:02}", "play") for n in range(songs)]
     later = [(-1, "05:00", "like"), (-2, "09:00", "play")]
     for batch in (plays[: songs // 2], plays[songs // 2 :] + later):
         feed.send(*batch)
-        query = jobs.summarize_sessions(feed.events, str(feed.inbox), feed.sink, feed.run)
+        query = jobs.summarize_sessions(feed.events, feed.sink, feed.run)
         query.awaitTermination()
     closed = spark.read.parquet(feed.sink).select("session_start", "plays", "distinct_songs")
     assert_same_rows(closed, [(at("01:00"), songs, songs), (at("05:00"), 0, 1)])
 
 
+def test_rows_behind_the_watermark_add_no_songs_to_a_long_session(spark, feed):
+    plays = [(n, f"{1 + n // 120:02}:{n % 60:02}", "play") for n in range(600)]
+    too_late = [(1000 + n, "01:30", "play") for n in range(50)]
+    for batch in (plays, [(600, "06:00", "play")], [*too_late, (-1, "12:00", "play")]):
+        feed.send(*batch)
+        jobs.summarize_sessions(feed.events, feed.sink, feed.run).awaitTermination()
+    assert_same_rows(spark.read.parquet(feed.sink).select("plays", "distinct_songs"), [(601, 601)])
+
+
+def test_a_reader_never_sees_an_unfinished_batch(spark, feed, monkeypatch):
+    outputs = {feed.sink: lambda rows: rows.select("event_id")}
+    feed.send((1, "01:00", "play"))
+    fan_out(feed.events, outputs, feed.run).awaitTermination()
+    feed.send((2, "01:01", "play"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="division by zero"):
+        patch.setattr(Location, "move_to", lambda *_: 1 / 0)
+        fan_out(feed.events, outputs, feed.run).awaitTermination()
+    assert spark.read.parquet(feed.sink, recursiveFileLookup=True).count() == 1
+    fan_out(feed.events, outputs, feed.run).awaitTermination()
+    assert_same_rows(spark.read.parquet(feed.sink).select("event_id"), [(1,), (2,)])
+
+
 def test_a_replayed_batch_repeats_nothing_in_any_sink(spark, feed):
     outputs = {
         f"{feed.sink}/all": lambda rows: rows,
@@ -168,12 +193,25 @@ def test_one_real_delivery_of_every_event_survives(spark, data_dir):
 
 
 def test_bounded_deduplication_repeats_an_id_only_after_an_hour(spark, data_dir):
-    deliveries = {row[:-1] for row in sql_rows(data_dir, STANDARDIZE_EVENTS_SQL)}
+    deliveries, arrivals = sql_rows(data_dir, STANDARDIZE_EVENTS_SQL), defaultdict(list)
+    for row in deliveries:
+        arrivals[row[0]].append(row[-1])
     survivors = [tuple(row) for row in streams.stream_dedup_recent(spark, data_dir).collect()]
-    assert set(survivors) <= deliveries
-    assert {row[0] for row in survivors} == {row[0] for row in deliveries}
-    in_order = pairwise(sorted(row[:2] for row in survivors))
-    assert all(a[0] != b[0] or b[1] - a[1] > HOUR for a, b in in_order)
+    assert set(survivors) <= {row[:-1] for row in deliveries}
+    copies = Counter(row[0] for row in survivors)
+    for event_id, times in arrivals.items():
+        an_hour_apart = [min(times)]
+        for time in sorted(times):
+            an_hour_apart += [time] * (time - an_hour_apart[-1] > HOUR)
+        assert 1 <= copies[event_id] <= len(an_hour_apart)
+
+
+def test_bounded_deduplication_keeps_every_id_in_weekly_batches(spark, sample_dir, tmp_path):
+    replay = Replay(Inputs(spark, sample_dir).activity, week_start("received_at"))
+    unique = views.recently_unique_events(replay.stream)
+    replay.through(lambda run: stream_to_parquet(unique, str(tmp_path), run))
+    expected = sql_rows(sample_dir, f"SELECT DISTINCT event_id FROM ({STANDARDIZE_EVENTS_SQL})")
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("event_id").distinct(), expected)
 
 
 def test_rows_are_dropped_only_behind_the_watermark(spark, data_dir):

@@ -6,17 +6,22 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from listenlake.jobs import compaction, star_schema
+from listenlake.jobs import compaction, fact_table, star_schema
 from listenlake.jobs.daily_totals import DailyTotals
 from listenlake.jobs.incremental import EventStore, SessionStore, land_batches
 from listenlake.operators.events import clean_activity
 from listenlake.operators.sessions import session_spans
 from listenlake.plans.inputs import Inputs
 from listenlake.plans.warehouse import SINGLE_FILE_PARTITIONS_SQL, compact_activity_sink
+from listenlake.session import overridden
+from listenlake.sources import publishing
+from listenlake.sources.batch_tables import PartitionedTable
+from listenlake.sources.files import write_parquet
 from listenlake.sources.tables import SCHEMAS
 from listenlake.sources.warehouse import ParquetWarehouse
 from tests import odd_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, data_files, frame
+from tests.work import shuffled_rows
 
 NOON = datetime(2025, 1, 1, 12)
 FIRST, SECOND, THIRD = date(2025, 1, 6), date(2025, 1, 13), date(2025, 1, 20)
@@ -33,28 +38,78 @@ def plays(spark, *events):
 
 
 def test_rewriting_a_date_of_the_fact_changes_no_row_and_no_other_date(spark, tmp_path, odd_dir):
-    inputs = Inputs(spark, odd_dir)
-    job = (inputs.events, inputs.songs, str(tmp_path))
-    rows = star_schema.listening_fact(*job).collect()
+    inputs, path = Inputs(spark, odd_dir), f"{tmp_path}/fact"
+    rows = fact_table.listening_fact(inputs.events, inputs.songs, path).collect()
     before = data_files(tmp_path)
-    assert_same_rows(star_schema.listening_fact(*job, dates=[date(2025, 3, 9)]), rows)
+    assert_same_rows(fact_table.refresh_dates(inputs.songs, path, [date(2025, 3, 9)]), rows)
     assert {path.parent.name for path in before - data_files(tmp_path)} == {"event_date=2025-03-09"}
 
 
-@pytest.mark.parametrize("since", [date(2025, 2, 20), date(2025, 3, 10)])
-def test_extending_the_fact_equals_building_it_whole(spark, tmp_path, odd_dir, since):
-    inputs = Inputs(spark, odd_dir)
-    earlier = inputs.events.where(F.to_date("event_ts") < F.lit(since))
-    star_schema.listening_fact(earlier, inputs.songs, str(tmp_path))
+def test_extending_the_fact_by_days_of_arrival_equals_building_it_whole(spark, tmp_path, data_dir):
+    inputs, path = Inputs(spark, data_dir), f"{tmp_path}/fact"
+    first, *later = (inputs.last_arrival - timedelta(back) for back in (3, 2, 1, 0))
+
+    def known_on(day: date):
+        return inputs.activity.where(F.to_date("received_at") <= F.lit(day))
+
+    fact_table.listening_fact(clean_activity(known_on(first)), inputs.songs, path)
+    for day in later:
+        extended = fact_table.extend_fact(known_on(day), inputs.songs, path, day)
+    assert_same_rows(extended, fact_table.fact_rows(inputs.events, inputs.songs))
     before = data_files(tmp_path)
-    extended = star_schema.extend_fact(inputs.activity, inputs.songs, str(tmp_path), since)
-    assert_same_rows(extended, star_schema.fact_rows(inputs.events, inputs.songs))
-    assert before < data_files(tmp_path)
+    fact_table.extend_fact(inputs.activity, inputs.songs, path, first)
+    assert data_files(tmp_path) == before
+
+
+def test_late_events_renumber_sessions_even_after_a_failed_run(spark, tmp_path, monkeypatch):
+    path, day = f"{tmp_path}/fact", 24 * 60
+    songs = frame(spark, [(1, 1, 100)], "song_id bigint, artist_id bigint, duration_sec int")
+
+    def numbers_after(*events) -> list[int]:
+        fact = fact_table.extend_fact(plays(spark, *events), songs, path, NOON.date())
+        return [row.session_no for row in fact.orderBy("event_id").collect()]
+
+    assert numbers_after((1, 0), (2, 5 * day + 710), (3, 9 * day)) == [1, 2, 3]
+    untouched = data_files(tmp_path / "fact/event_date=2025-01-01")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(PartitionedTable, "apply", lambda *_: 1 / 0)
+        numbers_after((4, 20 * day))
+    assert numbers_after((4, 20 * day)) == [1, 2, 3, 4]
+    assert numbers_after((5, 5 * day + 730)) == [1, 2, 3, 4, 2]
+    assert numbers_after((3, 10)) == [1, 2, 1, 3, 2]
+    assert numbers_after((6, 30 * day)) == [1, 2, 1, 3, 2, 4]
+    assert untouched and untouched < data_files(tmp_path)
+
+
+@pytest.mark.parametrize("job", ["sessions", "fact"])
+def test_a_batch_shuffles_no_more_against_ten_times_the_history(spark, tmp_path, job):
+    songs = frame(spark, [(1, 1, 100)], "song_id bigint, artist_id bigint, duration_sec int")
+
+    def activity(first: int, last: int):
+        """Two hundred events a day, the later ones with the lower ids."""
+        rows = [(n, at(-7 * n), n % 20, 1, "play", 30, NOON) for n in range(first, last)]
+        return frame(spark, rows, SCHEMAS["user_activity"])
+
+    def cost(history: int) -> int:
+        path = f"{tmp_path}/{history}"
+
+        def add(batch: date, raw) -> None:
+            if job == "sessions":
+                SessionStore(spark, path).apply(batch, raw)
+            else:
+                fact_table.extend_fact(raw, songs, path, NOON.date())
+
+        add(FIRST, activity(0, history))
+        # Without broadcasts, as with batches too large for them.
+        with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            return shuffled_rows(spark, lambda: add(SECOND, activity(-100, 5)))
+
+    assert 0 < cost(10_000) <= 1.05 * cost(1_000)
 
 
 def test_an_unsound_star_is_not_published(spark, tmp_path, odd_dir):
     inputs = Inputs(spark, odd_dir)
-    fact = star_schema.listening_fact(inputs.events, inputs.songs, f"{tmp_path}/fact")
+    fact = fact_table.listening_fact(inputs.events, inputs.songs, f"{tmp_path}/fact")
     stray = fact.withColumn("artist_id", F.lit(12345).cast("long"))
     warehouse = ParquetWarehouse(f"{tmp_path}/star")
     with pytest.raises(star_schema.IntegrityError) as error:
@@ -106,6 +161,14 @@ def test_catching_up_replays_an_interrupted_batch_and_skips_finished_ones(
     )
 
 
+def test_catching_up_merges_the_rest_of_a_week_that_was_still_open(spark, tmp_path):
+    landed, store = f"{tmp_path}/landed", EventStore(spark, f"{tmp_path}/events")
+    for event in [(1, 0), (2, 3 * 24 * 60)]:
+        plays(spark, event).write.parquet(f"{landed}/batch={FIRST}", mode="append")
+        assert [store.catch_up(landed) for _ in range(2)] == [[FIRST], []]
+    assert_same_rows(store.read().select("event_id", "last_batch"), [(1, FIRST), (2, FIRST)])
+
+
 def test_daily_totals_follow_only_the_dates_that_changed(spark, tmp_path):
     events, totals = EventStore(spark, f"{tmp_path}/events"), DailyTotals(spark, f"{tmp_path}/days")
     songs = frame(spark, [(1, "Pop")], "song_id bigint, genre string")
@@ -171,5 +234,15 @@ def test_compaction_keeps_every_row_and_follows_the_target_size(spark, tmp_path,
     assert_same_rows(compacted.drop("event_date"), raw)
 
 
+def test_a_compaction_that_loses_rows_leaves_the_earlier_table(spark, tmp_path, monkeypatch):
+    landed = compaction.land_by_arrival(plays(spark, (1, 0), (2, 1)), f"{tmp_path}/landed")
+    job = (landed, f"{tmp_path}/landed", f"{tmp_path}/compacted")
+    rows = compaction.compact_by_event_date(*job).collect()
+    monkeypatch.setattr(publishing, "write_parquet", lambda d, *to: write_parquet(d.limit(1), *to))
+    with pytest.raises(compaction.CompactionError):
+        compaction.compact_by_event_date(*job)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/compacted"), rows)
+
+
 def test_compacted_partitions_are_described(spark, data_dir):
     assert_matches_sql(compact_activity_sink(spark, data_dir), data_dir, SINGLE_FILE_PARTITIONS_SQL)
