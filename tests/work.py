@@ -39,7 +39,8 @@ class PlanLog:
             if run.executionId() in self._seen:
                 return
             self._seen.add(run.executionId())
-            yield run.physicalPlanDescription()
+            # A late event for a finished run leaves an entry without a plan.
+            yield run.physicalPlanDescription() or ""
 
     def _runs(self) -> Iterator:
         newest_first = self._store.executionsList().reverseIterator()
