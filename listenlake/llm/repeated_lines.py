@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.llm.arrays import let, merge_spans, span, total_length
-from listenlake.llm.documents import keyed_texts, packed, stripped
+from listenlake.llm.documents import keyed_texts, stripped, with_decisions
 from listenlake.operators.joins import lookup
 from listenlake.sources.workspace import materialize
 
@@ -34,7 +34,7 @@ def dedup_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
-    """``docs`` with the repeats cut from ``text``, less the rows that this leaves without a word."""
+    """``docs`` with the repeats cut from ``text``, less the rows left without a word."""
     emptied = (F.size("removed") > 0) & (stripped(F.col("remaining")) == "")
     edited = F.col("row").withField("text", F.col("remaining"))
     return _with_cuts(docs, window_lines).where(~emptied).withColumn("row", edited).select("row.*")
@@ -98,6 +98,6 @@ def _with_cuts(docs: DataFrame, window_lines: int) -> DataFrame:
         return F.array_join(F.flatten(stretches), "\n")
 
     remaining = F.when(removed.isNull(), text).otherwise(let(F.split(text, "\n"), between_cuts))
-    return lookup(packed(docs), cuts, "key").select(
+    return with_decisions(docs, cuts, "left").select(
         "row", remaining.alias("remaining"), F.coalesce(removed, F.array()).alias("removed")
     )
