@@ -12,7 +12,7 @@ from listenlake.sources.batch_tables import Change, PartitionedTable
 from listenlake.sources.files import in_few_files, read_parquet, write_parquet
 from listenlake.sources.publishing import earlier_versions, publish
 from listenlake.sources.storage import Location
-from listenlake.sources.workspace import materialize
+from listenlake.sources.workspace import materialize, scratch_scope
 
 
 def underage_users(raw_users: DataFrame) -> DataFrame:
@@ -68,6 +68,7 @@ def _erase_from_copies(path: str, users: DataFrame) -> None:
     """Rewrite in place what readers of the table do not see, so that no new copy is left."""
     spark = users.sparkSession
 
+    @scratch_scope()
     def rewrite(folder: str) -> None:
         rows = read_parquet(spark, f"{folder}/*.parquet")
         if "user_id" in rows.columns and not _matched(rows, users, "left_semi").isEmpty():

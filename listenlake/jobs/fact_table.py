@@ -18,7 +18,7 @@ from listenlake.sources.files import in_few_files, read_parquet, write_parquet
 from listenlake.sources.publishing import publish
 from listenlake.sources.tables import EVENT_SCHEMA
 from listenlake.sources.warehouse import Partitions
-from listenlake.sources.workspace import materialize, materialize_measured
+from listenlake.sources.workspace import materialize, materialize_measured, scratch_scope
 
 FACT_SCHEMA = (
     f"{EVENT_SCHEMA}, artist_id bigint, session_no bigint, event_date date, event_hour int, "
@@ -59,6 +59,7 @@ def refresh_dates(songs: DataFrame, path: str, dates: Sequence[date]) -> DataFra
     return read_fact(songs.sparkSession, path)
 
 
+@scratch_scope()
 def extend_fact(raw: DataFrame, songs: DataFrame, path: str, since: date) -> DataFrame:
     """Add the activity that was received from ``since`` on, and return the table.
 

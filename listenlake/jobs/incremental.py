@@ -33,7 +33,7 @@ from listenlake.sources.files import (
 from listenlake.sources.journal import Journal
 from listenlake.sources.storage import Location
 from listenlake.sources.tables import EVENT_SCHEMA, SCHEMAS
-from listenlake.sources.workspace import materialize
+from listenlake.sources.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -90,6 +90,7 @@ class EventStore:
                 merged.append(batch)
         return merged
 
+    @scratch_scope()
     def merge(self, batch: date, raw: DataFrame | Arrivals, name: str | None = None) -> None:
         """Merge raw activity, unless a batch of that ``name``, by default its date, was merged.
 
@@ -159,6 +160,7 @@ class SessionStore:
             F.when(touched, F.col("status")).otherwise("unchanged").alias("status"),
         )
 
+    @scratch_scope()
     def apply(self, batch: date, raw: DataFrame) -> None:
         """Apply a batch of raw activity. After a failure, apply the same batch again first."""
         self.table.recover()

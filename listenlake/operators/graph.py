@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.operators.joins import lookup, with_group_total
-from listenlake.sources.workspace import materialize, materialize_measured
+from listenlake.sources.workspace import Relay, materialize, materialize_measured
 
 # Iterations that run as one plan, sharing one shuffle of the edges, before the lineage is cut.
 ITERATIONS_PER_PLAN = 5
@@ -28,8 +28,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     oriented = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
-    links, progress = materialize_measured(oriented, "components", moves=F.count("*"))
-    while progress["moves"]:
+    relay = Relay(edges.sparkSession, "components")
+    links = moved = relay.store(oriented)
+    while moved.count():
         large_star = with_least_neighbour(links, of="root").select(
             "node",
             F.coalesce("least", "root").alias("root"),
@@ -44,7 +45,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
             )
             .agg(F.bool_or(detour | F.col("moved")).alias("moved"))
         )
-        links, progress = materialize_measured(small_star, "components", moves=F.count_if("moved"))
+        links = relay.store(small_star)
+        moved = links.where("moved")
     return links.select("node", "root")
 
 
@@ -87,6 +89,7 @@ def pagerank(
         "links",
     )
     values = hub_row.select(hub.alias("node"), F.lit(share).alias("value"))
+    relay = Relay(nodes.sparkSession, "ranks")
     for done in range(1, iterations + 1):
         values = (
             _with_values(links, values, totals["nodes"])
@@ -94,7 +97,7 @@ def pagerank(
             .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
         )
         if done % ITERATIONS_PER_PLAN == 0 or done == iterations:
-            values = materialize(values, "ranks")
+            values = relay.store(values)
     base = values.where(node == hub).agg(F.sum("value")).scalar()
     return degrees.join(values, "node", "left").select(
         "node", (F.zeroifnull("value") + base).alias("score"), "in_degree", "out_degree"

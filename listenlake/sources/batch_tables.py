@@ -22,6 +22,8 @@ from listenlake.sources.journal import Journal
 from listenlake.sources.publishing import REPLACED
 from listenlake.sources.storage import Location
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class HalfPublishedError(RuntimeError):
     """A batch is being published, or its job died doing so and must be run again."""
@@ -35,7 +37,7 @@ class Change(NamedTuple):
 
 
 class PartitionedTable:
-    """A table partitioned by a non-null date, integer or word with a modest number of values."""
+    """A table partitioned by a date, integer or word with a modest number of values."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str):
         self._spark = spark
@@ -73,7 +75,7 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into."""
-        return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
+        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
     def apply(self, batch: str, plan: Callable[[], Change]) -> bool:
         """Make the change that ``plan`` returns. False if ``batch`` was applied before."""
@@ -112,7 +114,8 @@ class PartitionedTable:
         stored = partition_folders(self._spark, self.path, self.partition_by)
         if partitions is None:
             return stored
-        return sorted({f"{self.partition_by}={value}" for value in partitions}.intersection(stored))
+        names = (_NULL_PARTITION if value is None else value for value in partitions)
+        return sorted({f"{self.partition_by}={name}" for name in names}.intersection(stored))
 
     def _staged_folders(self) -> list[str]:
         return partition_folders(self._spark, self._staged_path, self.partition_by)

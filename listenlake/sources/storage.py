@@ -2,6 +2,7 @@
 
 import copy
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -57,13 +58,19 @@ class Location:
         """Create this folder and its parents, if they are missing."""
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that lasts until the application ends."""
+    def make_temporary_folder(self) -> Callable[[], None]:
+        """Create a new folder that lasts until the application ends or the result is called."""
         if self.exists():
             raise FileExistsError(self._path.toString())
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+        def remove() -> None:
+            if self._fs.cancelDeleteOnExit(self._path):
+                self._fs.delete(self._path, True)
+
+        return remove
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that is still free, whose parent need not exist yet."""
         self._fs.mkdirs(self._fs.makeQualified(target._path).getParent())

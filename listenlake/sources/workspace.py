@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from listenlake.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_REMOVALS: ContextVar[list[Callable[[], None]]] = ContextVar("removals")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -24,12 +29,45 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder in the shared one. It is removed when the application ends."""
+    """Make a new, empty folder in the shared one.
+
+    It is removed when the surrounding ``scratch_scope`` ends, or else with the application.
+    """
     path = f"{shared_folder(spark)}/listenlake-{label}-{uuid.uuid4().hex}"
-    Location(spark, path).make_temporary_folder()
+    _REMOVALS.get([]).append(Location(spark, path).make_temporary_folder())
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in a ``with`` block when the block ends.
+
+    The block must store its result somewhere else. A job of many batches then needs scratch space
+    for only one of them.
+    """
+    removals = []
+    outer = _REMOVALS.set(removals)
+    try:
+        yield
+    finally:
+        _REMOVALS.reset(outer)
+        for remove in removals:
+            remove()
+
+
+class Relay:
+    """Stores a chain of tables, each computed from the one before, in two folders in turn."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = scratch_folder(spark, label)
+        self._steps = 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Materialize ``df`` in the place of the last table but one."""
+        self._steps += 1
+        return write_parquet(df, f"{self._folder}/{self._steps % 2}")
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once and continue from a Parquet copy in the shared folder.
 

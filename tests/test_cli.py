@@ -152,6 +152,16 @@ def test_compact_keeps_every_row(spark, inbox, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").count() == spark.read.parquet(landed).count()
 
 
+def test_erase_reaches_compacted_rows_without_a_date(spark, tmp_path):
+    now = datetime(2025, 1, 1)
+    rows = [(1, time, user, 1, "play", 1, now) for time in (now, None) for user in (1, 2)]
+    odd_tables.write_table(tmp_path / "in/0.parquet", "user_activity", rows)
+    (tmp_path / "users.csv").write_text("user_id\n1\n")
+    main(f"compact --activity {tmp_path}/in --out {tmp_path}/out".split())
+    main(f"erase --users {tmp_path}/users.csv --request 19 --tables {tmp_path}/out".split())
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").drop("event_date"), rows[1::2])
+
+
 def test_route_delivers_each_message_once(spark, inbox, stream_places, tmp_path):
     messages = inbox("topic_messages")
     for _ in range(2):

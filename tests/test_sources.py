@@ -165,6 +165,17 @@ def test_only_a_local_session_falls_back_on_a_temporary_folder():
         workspace.shared_folder(session_stub("yarn", None))
 
 
+def test_a_scope_removes_just_the_scratch_folders_made_in_it(spark):
+    before = workspace.scratch_folder(spark, "before")
+    with workspace.scratch_scope():
+        outer = workspace.scratch_folder(spark, "outer")
+        with pytest.raises(ZeroDivisionError), workspace.scratch_scope():
+            inner = workspace.scratch_folder(spark, "inner")
+            raise ZeroDivisionError
+        assert [Location(spark, path).exists() for path in (outer, inner)] == [True, False]
+    assert [Location(spark, path).exists() for path in (before, outer)] == [True, False]
+
+
 def test_overridden_settings_are_restored(spark):
     settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "5"}
     before = [spark.conf.get(key) for key in settings]
