@@ -22,6 +22,7 @@ from listenlake.llm.arrays import let
 from listenlake.llm.documents import WORD, document_key, one_per_key, whole_text
 from listenlake.operators.joins import lookup, with_group_total
 from listenlake.operators.running import numbered, range_blocks, running, sum_before
+from listenlake.operators.skew import hot_keys
 from listenlake.sources.workspace import materialize, materialize_measured
 
 PERMUTATION_ROUNDS = 96
@@ -49,7 +50,7 @@ class Mix(NamedTuple):
         """Each row's ``size``, its source's size and ``target``, and its words ``taken``."""
         place = ["key", "offset"]
         taken = self.pieces.groupBy(*place).agg(F.sum("n_words").alias("taken"))
-        return lookup(self.documents.join(taken, place, "left"), self.sources, "stream").select(
+        return lookup(lookup(self.documents, taken, place), self.sources, "stream").select(
             "key.doc_id",
             "size",
             "source_size",
@@ -71,7 +72,10 @@ class Mix(NamedTuple):
         )
         texts = one_per_key(docs.select("doc_id", "text", "source"), ["source"])
         cut = _with_text(F.col("pieces"), F.col("row.text"), F.col("size"))
-        return texts.join(wanted, "key").select("key.doc_id", "key.source", F.inline(cut))
+        # The plain join finds the texts in place. A flood of equal rows needs one that splits.
+        flooded = hot_keys(self.documents.select(F.xxhash64("key").alias("row")), "row")
+        joined = lookup(wanted, texts, "key", "inner") if flooded else texts.join(wanted, "key")
+        return joined.select("key.doc_id", "key.source", F.inline(cut))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> Mix:
@@ -80,13 +84,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     Each source gives its target, rounded to whole words. One without a positive weight gives none.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    sizes, corpus = materialize_measured(
-        docs.select(document_key(["source"]), _stream(), size.alias("size")),
-        "sizes",
-        rows=F.count("*"),
+    # The number only lets equal rows, which are interchangeable, be dealt to several tasks.
+    number = F.monotonically_increasing_id().alias("number")
+    sizes = materialize(
+        docs.select(document_key(["source"]), _stream(), size.alias("size"), number), "sizes"
     )
     sources = materialize(source_quotas(sizes, weights, recipe), "quotas")
-    documents = materialize(pack(sizes, corpus["rows"], recipe.seed), "packed")
+    documents = materialize(pack(sizes, recipe.seed), "packed")
     slots = fill_slots(shard_draws(sources, recipe), sources, recipe)
     return Mix(sources, documents, _pieces(documents, slots, recipe.block_words))
 
@@ -137,15 +141,16 @@ def source_quotas(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataF
     )
 
 
-def pack(sizes: DataFrame, rows: int, seed: int) -> DataFrame:
+def pack(sizes: DataFrame, seed: int) -> DataFrame:
     """Add ``offset``, the words of the source that come before the document in a shuffled order.
 
-    The sums run in stretches, about as many as they have rows, so no task gets a whole source.
+    The sums run in ranges of about equal rows, so no task gets a whole source.
     """
-    stretch = F.shiftright("turn", 63 - rows.bit_length() // 2)
+    order = ["turn", "key", "number"]
     shuffled = sizes.withColumn("turn", F.xxhash64(F.lit(seed), "key"))
-    placed = running(shuffled, ["stream"], stretch, ["turn", "key"], offset=sum_before("size"))
-    return placed.drop("turn")
+    ranged = range_blocks(shuffled, ["stream", *order])
+    placed = running(ranged, ["stream"], F.col("block"), order, offset=sum_before("size"))
+    return placed.select("key", "stream", "size", "offset")
 
 
 def shard_draws(sources: DataFrame, recipe: Recipe) -> DataFrame:

@@ -104,6 +104,14 @@ def test_reruns_agree_whatever_the_order_of_the_rows(spark, mixed):
     assert_same_rows(again.texts(docs), mixed[1])
 
 
+def test_a_flood_of_equal_rows_is_mixed_like_any_documents(spark):
+    docs = documents(spark, [(None, "the same row", "en", "web")] * 30_000)
+    mix = mix_sources(docs, cyclic_weights(docs, [1]), Recipe(ratio=1.5))
+    totals = mix.usage().agg(F.count("*"), F.sum("taken"), F.max("taken")).first()
+    assert totals == (30_000, 135_000, 6)
+    assert sum(len(words(piece.text)) for piece in mix.texts(docs).collect()) == 135_000
+
+
 def test_unweighted_sources_give_nothing_and_the_rest_stop_at_their_epochs(spark):
     rows = [(n, prose(n, 100), "en", source) for n, source in enumerate("abcd")]
     weights = frame(spark, [("a", 0.3), ("b", 0.0), ("c", None)], "source string, weight double")
