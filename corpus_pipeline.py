@@ -14,7 +14,7 @@ from listenlake.llm.queries import standard_mix
 from listenlake.llm.repeated_lines import drop_repeated_lines
 from listenlake.llm.simhash import drop_near_duplicates
 from listenlake.llm.tables import read_benchmark, read_documents
-from listenlake.sources.workspace import materialize
+from listenlake.sources.workspace import Relay, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents, storing each result as Parquet in the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    """Apply all stages to the documents, storing each result as Parquet in the shared folder.
+
+    That folder never holds more than a stage's input, working tables and output.
+    """
+    docs, relay = read_documents(spark, sf_dir), Relay(spark, "corpus")
+    for _, stage in STAGES:
+        with scratch_scope():
+            docs = relay.store(stage(spark, docs, sf_dir))
     return docs
