@@ -47,7 +47,9 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
 
 def packed(docs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Each row's ``key``, and all its columns in the struct ``row``, where no name can clash."""
-    return docs.select(document_key(also), F.struct("*").alias("row"))
+    rows = docs.select(document_key(also), F.struct("*").alias("row"))
+    # Stored keys have nullable fields. If a join had to cast to these, it would shuffle once more.
+    return rows.withColumn("key", F.col("key").cast(rows.schema["key"].dataType.toNullable()))
 
 
 def one_per_key(docs: DataFrame, also: Sequence[str] = ()) -> DataFrame:

@@ -16,7 +16,7 @@ from listenlake.llm.simhash import (
     near_duplicate_groups,
 )
 from listenlake.session import overridden
-from tests.comparison import assert_same_rows, frame
+from tests.comparison import assert_same_rows, final_plan, frame
 from tests.llm.corpora import documents, odd_rows, prose, rows_of, sample_rows
 
 
@@ -110,5 +110,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "lang", "source"), expected)
 
 
+def test_the_texts_are_shuffled_once(spark):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(documents(spark, rows_of(["a", "b"])))
+        above_the_window = final_plan(kept).partition("Window")[0]
+    assert "Join" in above_the_window and "Exchange" not in above_the_window
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
