@@ -203,5 +203,5 @@ def _span_report(found: DataFrame, added: str, kinds: tuple, order: list[str]) -
         "doc_id",
         *[F.size(of_kinds("base", kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
         F.sha2(listed("base", kinds, order), 256).alias("base_sha256"),
-        listed(F.array_union("base", added), kinds, order).alias("spans"),
+        listed(F.concat("base", added), kinds, order).alias("spans"),
     )

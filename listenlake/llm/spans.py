@@ -75,7 +75,7 @@ def of_kinds(findings: ColumnOrName, *kinds: str) -> Column:
 
 
 def listed(findings: ColumnOrName, kinds: Sequence[str], by: Sequence[str]) -> Column:
-    """Findings as ``kind:start:end``, joined by commas.
+    """The distinct findings as ``kind:start:end``, joined by commas.
 
     ``by`` names ``rank`` and ``start`` in the order to sort by. The rank is the place of the kind
     in ``kinds``; other kinds follow alphabetically.
@@ -87,4 +87,6 @@ def listed(findings: ColumnOrName, kinds: Sequence[str], by: Sequence[str]) -> C
         label = F.concat_ws(":", found["kind"], found["start"], found["end"]).alias("label")
         return F.struct(*[order[name].alias(name) for name in by], found["end"], label)
 
-    return F.array_join(F.sort_array(F.transform(findings, sortable))["label"], ",")
+    # Spark tells strings apart by hashing, but structs only by comparing all pairs.
+    labels = F.sort_array(F.transform(findings, sortable))["label"]
+    return F.array_join(F.array_distinct(labels), ",")

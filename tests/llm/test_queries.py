@@ -82,6 +82,14 @@ def test_personal_data_is_listed_by_kind_and_credentials_by_place(spark, tmp_pat
         assert empty[1:] == (*[0] * len(counts), digest([]), "")
 
 
+def test_a_dump_with_a_hundred_thousand_findings_is_listed_whole(spark, tmp_path):
+    # Made up for the test.
+    dump = " ".join(f"{n:016x}" for n in range(100_000))
+    folder = write_tables(spark, tmp_path, rows_of([dump]))
+    (row,) = queries.leaked_credentials(spark, folder).collect()
+    assert row.n_hex == len(row.spans.split(",")) == 100_000
+
+
 def test_folds_follow_the_checksum_of_the_id(spark, tmp_path):
     folder = write_tables(spark, tmp_path, [*rows_of(["a text"] * 40), (None, "text", "en", "web")])
     splits = [(queries.document_likelihood, 7, 2), (queries.document_languages, 3, 1)]
