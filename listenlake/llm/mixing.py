@@ -25,7 +25,7 @@ from listenlake.operators.running import numbered, range_blocks, running, sum_be
 from listenlake.operators.skew import hot_keys
 from listenlake.sources.workspace import materialize, materialize_measured
 
-PERMUTATION_ROUNDS = 96
+PERMUTATION_STEPS = 96
 DRAWS_PER_TASK = 5_000_000
 
 
@@ -230,7 +230,7 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - own, size)
         return F.when(F.xxhash64(key, step, F.greatest(own, partner)) < 0, partner).otherwise(own)
 
-    steps = F.sequence(F.lit(1), F.lit(PERMUTATION_ROUNDS))
+    steps = F.sequence(F.lit(1), F.lit(PERMUTATION_STEPS))
     return F.aggregate(steps, index.cast("long"), swap_or_not)
 
 

@@ -85,7 +85,7 @@ class Bootstrap(NamedTuple):
     confidence of its best pattern times ``decay``, so trust fades with the distance from a seed.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_confidence: float = 0.7
     min_support: int = 3
     unknown_weight: float = 0.25
@@ -136,7 +136,7 @@ def bootstrap(mentions: DataFrame, seeds: DataFrame, settings: Bootstrap) -> Dat
     )
     known = certain = materialize(certain, "seeds")
     discovered = 0
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         scored = score_instances(edges, score_patterns(edges, known, settings), settings)
         found, progress = materialize_measured(
             scored.join(certain, "instance", "left_anti"), "instances", rows=F.count("*")

@@ -68,9 +68,9 @@ def test_discovered_values_teach_further_patterns(spark):
     local = [f"555-01{n:02}" for n in range(8)]
     texts = [f"call +1 202 555 01{n:02}" for n in range(40)]
     texts += [f"{verb} {number}" for number in local for verb in ("call", "fax")] + ["fax 555-0199"]
-    first_round = {("phone", number) for number in local}
-    assert discovered(spark, texts, settings=Bootstrap(rounds=1)) == first_round
-    assert discovered(spark, texts) == first_round | {("phone", "555-0199")}
+    from_seeds = {("phone", number) for number in local}
+    assert discovered(spark, texts, settings=Bootstrap(iterations=1)) == from_seeds
+    assert discovered(spark, texts) == from_seeds | {("phone", "555-0199")}
 
 
 def test_copies_and_mixed_contexts_are_no_evidence(spark):
