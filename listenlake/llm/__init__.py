@@ -3,7 +3,8 @@
 The operators take documents with a ``doc_id`` and a ``text``; some also need ``lang`` or
 ``source``. Unless one says otherwise, all of these hold:
 
-- A null text counts as an empty one, and a text of any length is processed whole.
+- A null text counts as an empty one, and a text of any length is processed whole. Bytes that are
+  no UTF-8 are read as the replacement character.
 - There is one result row per input row. Ids may be null or repeated: rows are told apart by id
   and text together, and rows that agree in both get the same result.
 - Other columns never affect a result, whatever their names. Functions that return documents

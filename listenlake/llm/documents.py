@@ -12,8 +12,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text() -> Column:
-    """The ``text`` column, empty where it is null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The ``text`` column, empty where it is null and with U+FFFD for bytes that are no UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def words_of(text: Column) -> Column:

@@ -169,7 +169,7 @@ def _character_classes() -> np.ndarray:
 
 def _trigrams(text: bytes, classes: np.ndarray) -> np.ndarray:
     """The trigrams of a text's lower-case words between single spaces; none without letters."""
-    points = np.frombuffer(f" {text.decode(errors='replace').lower()} ".encode("utf-32-le"), "<u4")
+    points = np.frombuffer(f" {text.decode().lower()} ".encode("utf-32-le"), "<u4")
     own = classes[points]
     if own.max() < LETTER:
         return np.empty(0, np.int64)

@@ -49,7 +49,7 @@ class Vocabulary:
 
     def piece_counts(self, tokens: Sequence[bytes], counts: np.ndarray) -> np.ndarray:
         """How often the tokenizer uses each piece for tokens that occur ``counts`` times."""
-        encoded = self.tokenizer.encode([_decoded(token) for token in tokens], num_threads=1)
+        encoded = self.tokenizer.encode([token.decode() for token in tokens], num_threads=1)
         split = [[self.end] if token == END else ids for token, ids in zip(tokens, encoded)]
         numbers = np.fromiter(chain.from_iterable(split), np.int64)
         weights = np.repeat(counts, [len(ids) for ids in split])
@@ -71,7 +71,7 @@ class Lattice:
         """The forward recursion in log space. A character without a piece is spelled in bytes."""
         if token == END:
             return self._end / math.log(10)
-        word, arcs = WORD_START + _decoded(token), self._arcs
+        word, arcs = WORD_START + token.decode(), self._arcs
         forward = [0.0] + [-math.inf] * len(word)
         for start, character in enumerate(word):
             arc = arcs.get(character)
@@ -85,7 +85,3 @@ class Lattice:
                 end += 1
                 arc = arcs.get(word[start:end]) if end <= len(word) else None
         return forward[-1] / math.log(10)
-
-
-def _decoded(token: bytes) -> str:
-    return token.decode(errors="replace")

@@ -16,6 +16,7 @@ from tests.comparison import assert_same_rows, frame
 from tests.llm import test_credentials, test_personal_data
 from tests.llm.corpora import documents, odd_rows, prose, rows_of, sample_rows
 from tests.llm.test_mixing import plain_targets
+from tests.work import PlanLog
 
 TABLES = ("documents", "benchmark", "conversations")
 WITH_SQL = ("formatted_chats", "benchmark_contamination", "deduplicated_lines")
@@ -29,6 +30,13 @@ ODD_TURNS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def no_step_pairs_all_rows(spark):
+    log = PlanLog(spark)
+    yield
+    assert not [plan for plan in log.new_plans() if re.search("Cartesian|NestedLoop", plan)]
+
+
 def write_tables(spark, folder, docs, items=(), turns=()) -> str:
     tables = (
         documents(spark, docs).withColumn("n_chars", F.length("text").cast("long")),
@@ -90,6 +98,20 @@ def test_a_dump_with_a_hundred_thousand_findings_is_listed_whole(spark, tmp_path
     assert row.n_hex == len(row.spans.split(",")) == 100_000
 
 
+def test_bytes_that_are_no_utf8_are_read_as_the_replacement_character(spark, tmp_path):
+    # Deliberately corrupted text, made up for the test.
+    for name, content in [("broken", b"caf\xe9 au lait"), ("mended", "caf\ufffd au lait".encode())]:
+        text = F.lit(content).cast("string")
+        docs = documents(spark, rows_of([""])).withColumn("text", text)
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        docs.select(F.lit(1).alias("item_id"), "text").write.parquet(
+            f"{tmp_path}/{name}/benchmark.parquet"
+        )
+    in_python = "benchmark_contamination near_duplicates document_likelihood document_languages"
+    for query in (getattr(queries, name) for name in in_python.split()):
+        assert_same_rows(query(spark, f"{tmp_path}/broken"), query(spark, f"{tmp_path}/mended"))
+
+
 def test_folds_follow_the_checksum_of_the_id(spark, tmp_path):
     folder = write_tables(spark, tmp_path, [*rows_of(["a text"] * 40), (None, "text", "en", "web")])
     splits = [(queries.document_likelihood, 7, 2), (queries.document_languages, 3, 1)]
