@@ -88,8 +88,9 @@ def pagerank(
         .toDF("node", "target", "weight"),
         "links",
     )
-    values = hub_row.select(hub.alias("node"), F.lit(share).alias("value"))
     relay = Relay(nodes.sparkSession, "ranks")
+    # Stored, because Spark turns a join on a constant into a nested loop.
+    values = relay.store(hub_row.select(hub.alias("node"), F.lit(share).alias("value")))
     for done in range(1, iterations + 1):
         values = (
             _with_values(links, values, totals["nodes"])
