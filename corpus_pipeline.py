@@ -5,6 +5,9 @@ but the last return the columns of ``docs``, any extra ones included. Every stag
 any column and repeated rows, and returns no rows for no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from listenlake.llm.queries import standard_mix
 from listenlake.llm.repeated_lines import drop_repeated_lines
 from listenlake.llm.simhash import drop_near_duplicates
 from listenlake.llm.tables import read_benchmark, read_documents
+from listenlake.session import build_session
+from listenlake.sources.publishing import publish
 from listenlake.sources.workspace import Relay, scratch_scope
 
 
@@ -61,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope():
             docs = relay.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build the training mix and store it, each shard whole and in order within one file."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder of the input tables")
+    parser.add_argument("--out", required=True, help="replace this Parquet folder with the mix")
+    args = parser.parse_args(argv)
+    shards = run(build_session("corpus-pipeline"), args.data).repartition("shard")
+    publish(shards.sortWithinPartitions("shard", "slot", "position"), args.out)
+
+
+if __name__ == "__main__":
+    main()
