@@ -163,3 +163,10 @@ def test_each_filtering_stage_takes_odd_rows(spark, tmp_path, number, kept):
 
 def test_the_pipeline_returns_nothing_for_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
+
+
+def test_the_command_stores_the_mix_in_training_order(spark, sample_dir, tmp_path):
+    corpus_pipeline.main(["--data", sample_dir, "--out", f"{tmp_path}/mix"])
+    files = [duckdb.read_parquet(str(path)) for path in tmp_path.glob("mix/*.parquet")]
+    places = [file.select("shard, slot, position").fetchall() for file in files]
+    assert any(places) and all(own == sorted(set(own)) for own in places)
