@@ -68,7 +68,8 @@ def summarize_sessions(
         closed = batch.dropna(subset="session_start").select(*sessions.columns)
         days = F.sequence(F.to_date("session_start"), F.to_date("session_end"))
         stored = table.read(table.partitions_of(closed.select(F.explode(days).alias("event_date"))))
-        append_once(with_distinct_songs(closed, stored, gap), path, name)
+        since = stored.where(F.col("event_ts") >= closed.agg(F.min("session_start")).scalar())
+        append_once(with_distinct_songs(closed, since, gap), path, name)
 
     both = sessions.unionByName(accepted, allowMissingColumns=True)
     return for_each_cached_batch(both, summarize, run)
