@@ -105,9 +105,9 @@ def maximal_conversations(prefixes: DataFrame) -> DataFrame:
     Both sides of the anti-join have one row per hash, however common an opening is.
     """
     whole = prefixes.groupBy("conv_id").agg(F.max_by("through", "position").alias("hash"))
-    distinct = whole.groupBy("hash").agg(
-        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
-    )
+    copies = (F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    # Stored, or Spark would join before it reduces the copies, and send them all to one task.
+    distinct = materialize(whole.groupBy("hash").agg(*copies), "conversations")
     continued = prefixes.where("position > 0").select(F.col("before").alias("hash")).distinct()
     return distinct.join(continued, "hash", "left_anti").drop("hash")
 
