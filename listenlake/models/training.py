@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +47,7 @@ def predict_probability(
         regParam=LEAST_PENALTY + 1 / (seen["count"] + 2), maxIter=20, tol=1e-4
     )
     model = regression.fit(examples.union(prior).withColumn("features", array_to_vector("values")))
-    vector = array_to_vector(values)
-    scored = model.transform(rows.withColumn("features", vector))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+    # The model's own transform would ship its training summary, and with it the whole session.
+    terms = zip(model.coefficients.toArray().tolist(), features)
+    logit = sum((weight * value.cast("double") for weight, value in terms), F.lit(model.intercept))
+    return rows.withColumn("probability", 1 / (1 + F.exp(-logit)))

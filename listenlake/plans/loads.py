@@ -1,6 +1,6 @@
 """Loading artists, songs and users from CSV."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.jobs import deliveries, loads
@@ -18,10 +18,10 @@ def _export_csv(spark: SparkSession, data_dir: str, entity: Entity, folder: str)
     """Write an entity's raw table as the CSV files that its load starts from."""
     raw = read_table(spark, data_dir, entity.raw_table)
     path = f"{folder}/exports/{entity.plural}"
+    files.write_csv(raw, path)
     # Files can be split over tasks unless a value has a line break.
-    written, breaks = Observation(), F.count_if(F.concat_ws("", *raw.columns).rlike(r"[\r\n]"))
-    files.write_csv(raw.observe(written, breaks.alias("breaks")), path)
-    return loads.CsvSource(path, raw.schema, multi_line=written.get["breaks"] > 0)
+    with_breaks = raw.where(F.concat_ws("", *raw.columns).rlike(r"[\r\n]"))
+    return loads.CsvSource(path, raw.schema, multi_line=not with_breaks.isEmpty())
 
 
 def _ingest(spark: SparkSession, data_dir: str, entity: Entity, job) -> DataFrame:

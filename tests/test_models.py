@@ -8,6 +8,7 @@ from statistics import fmean
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from listenlake.models import churn, forecast, genres, recommendations, segments, skips
@@ -204,6 +205,14 @@ def test_one_regression_serves_any_number_of_examples(spark):
     assert some[2] - some[1] < 0.02
 
 
+def test_predictions_work_in_a_session_that_has_observed_metrics(spark):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    examples = session.range(4).selectExpr("id AS x", "id > 1 AS label")
+    scored = predict_probability(examples, examples, [F.col("x")]).collect()
+    assert all((row.probability > 0.5) == row.label for row in scored)
+
+
 def test_the_forecast_learns_weekdays_from_weeks_long_ago(spark):
     start = date(2025, 6, 2)
 
