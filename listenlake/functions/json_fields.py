@@ -66,7 +66,7 @@ def _only_string(variant: Column) -> Column:
 
 def _number_or_string(variant: Column) -> Column:
     kind = F.schema_of_variant(variant)
-    return F.when(kind.rlike(r"\A(STRING|BIGINT|DECIMAL|DOUBLE)"), variant.cast("string"))
+    return F.when(kind.rlike(r"\A(STRING|BIGINT|DECIMAL)"), variant.cast("string"))
 
 
 def _utc_time(text: Column) -> Column:
@@ -83,7 +83,8 @@ LONG, INT = JsonType("bigint"), JsonType("int")
 # A JSON string. Parsed as a Spark string, any other value would come through as its source text.
 STRING = JsonType("variant", _only_string)
 
-# A number or a string as text, for values that senders write either way.
+# A number or a string as text, for values that senders write either way. A number with an exponent
+# or over 38 digits is null: the parser forgets how it was written, and ``2e2`` is not ``200.0``.
 NUMBER_TEXT = JsonType("variant", _number_or_string)
 
 # An ISO 8601 string with ``Z`` or an offset, as a zone-less UTC timestamp.

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 from itertools import product
 
+from listenlake.operators.entities import SONG
 from listenlake.sources.tables import SCHEMAS
 from listenlake.streaming import messages
 from listenlake.streaming.sources import kafka_messages
@@ -42,6 +43,16 @@ def test_strings(any_mode):
     assert decoded(any_mode, "action", ['" \\u0050lay"', "7", '["play"]']) == [" Play", None, None]
 
 
+def test_a_duration_means_the_same_as_a_number_and_as_a_string(any_mode):
+    seconds = {"200": 200, "240.9": 240, "-5": -5, "2e2": None, "1.5E2": None, "true": None}
+    forms = [(form, n) for text, n in seconds.items() for form in (text, f'"{text}"')]
+    expected = [(f'{{"duration_sec": {form}}}', n) for form, n in forms]
+    rows = [(0, "song_metadata", NOW, value) for value, _ in expected]
+    sent = frame(any_mode, rows, SCHEMAS["topic_messages"])
+    songs = SONG.standardize(messages.decode_topic(sent, messages.SONG_METADATA))
+    assert_same_rows(songs.select("value", "duration_sec"), expected)
+
+
 def test_times(any_mode):
     cases = {
         "2025-03-09T02:30:00Z": datetime(2025, 3, 9, 2, 30),
