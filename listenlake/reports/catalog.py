@@ -8,7 +8,7 @@ from listenlake.functions.measures import action_counts, is_action, seconds_play
 from listenlake.functions.numbers import capped_ratio
 from listenlake.functions.times import month_start
 from listenlake.operators.dimensions import with_song
-from listenlake.operators.events import plays_of
+from listenlake.operators.events import event_date, plays_of
 from listenlake.operators.joins import lookup, with_group_total
 from listenlake.sources.workspace import materialize
 
@@ -62,6 +62,38 @@ def artist_monthly_audience(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
+def artist_fan_funnel(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Per artist: the users who played a song, then liked one, then played one on a later date.
+
+    A like counts from the instant of the user's first play of the artist on. Some like of a date
+    counts if its last one does, so the window runs over a user's dates and not over their events.
+    """
+    time, day, listener = F.col("event_ts"), F.col("event_date"), ["artist_id", "user_id"]
+    plays_and_likes = events.where(is_action("play") | is_action("like"))
+    return (
+        with_song(plays_and_likes, songs, "artist_id", how="inner")
+        .groupBy(*listener, event_date())
+        .agg(
+            F.min(F.when(is_action("play"), time)).alias("first_play"),
+            F.max(F.when(is_action("like"), time)).alias("last_like"),
+        )
+        .withColumn("since", F.min("first_play").over(Window.partitionBy(*listener)))
+        .dropna(subset="since")
+        .groupBy(*listener)
+        .agg(
+            F.min(F.when(F.col("last_like") >= F.col("since"), day)).alias("liked_on"),
+            F.to_date(F.max("first_play")).alias("last_played_on"),
+        )
+        .groupBy("artist_id")
+        .agg(
+            F.count("*").alias("listeners"),
+            F.count("liked_on").alias("likers"),
+            F.count_if(F.col("last_played_on") > F.col("liked_on")).alias("fans"),
+        )
+        .withColumn("conversion", F.col("fans") / F.col("listeners"))
+    )
+
+
 def artist_payout_shares(events: DataFrame, songs: DataFrame, min_seconds: int = 30) -> DataFrame:
     """Each artist's share of a month's royalties, from the plays of at least ``min_seconds``.
 
