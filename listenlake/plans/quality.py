@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from listenlake.functions.measures import ACTIONS
 from listenlake.jobs import deliveries
+from listenlake.jobs.gate import ActivityGate
 from listenlake.operators import quality
 from listenlake.operators.entities import ARTIST, ENTITIES, SONG, USER
 from listenlake.operators.events import standardize_events, validity_rules
@@ -342,3 +343,32 @@ SELECT topic, field,
 FROM (SELECT *, unnest(json_keys(body)) AS field FROM bodies)
 GROUP BY ALL
 """
+
+
+def gate_activity_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each day's arrivals if they pass their checks, and else hold them back whole."""
+    gate = ActivityGate(spark, scratch_folder(spark, "gate"))
+    gate.admit(Inputs(spark, data_dir).activity)
+    return gate.report()
+
+
+GATE_ACTIVITY_BATCHES_SQL = f"""
+WITH valid AS (
+    SELECT received_at::DATE AS received_date, count(*) AS deliveries,
+           count(DISTINCT event_id) AS events
+    FROM ({STANDARDIZE_EVENTS_SQL}) GROUP BY ALL),
+measured AS (
+    SELECT received_date, row_count, row_count - coalesce(deliveries, 0) AS invalid_rows,
+           coalesce(deliveries - events, 0) AS repeated_rows,
+           median(row_count) OVER (
+               ORDER BY received_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS baseline_rows
+    FROM (SELECT received_at::DATE AS received_date, count(*) AS row_count
+          FROM user_activity GROUP BY ALL)
+    LEFT JOIN valid USING (received_date))
+SELECT *, concat_ws(',', if(10 * invalid_rows > row_count, 'invalid', NULL),
+                    if(10 * repeated_rows > row_count, 'repeats', NULL),
+                    if(2 * row_count < baseline_rows, 'volume', NULL)) AS failed_checks,
+       if(failed_checks = '', row_count - invalid_rows, 0) AS published_rows,
+       if(failed_checks = '', 0, row_count) AS held_rows
+FROM measured
+"""

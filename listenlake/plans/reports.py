@@ -269,6 +269,28 @@ FROM monthly
 """
 
 
+def artist_fan_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each artist's listeners go on to a like, and then come back on another day."""
+    inputs = Inputs(spark, data_dir)
+    return catalog.artist_fan_funnel(inputs.events, inputs.songs)
+
+
+ARTIST_FAN_FUNNEL_SQL = f"""{WITH_TABLES},
+credited AS (SELECT events.*, artist_id FROM events JOIN songs USING (song_id)),
+listened AS (
+    SELECT artist_id, user_id, min(event_ts) AS first_play, max(event_date) AS last_played_on
+    FROM credited WHERE action = 'play' GROUP BY ALL),
+liked AS (
+    SELECT artist_id, user_id, min(event_ts) AS first_like
+    FROM credited JOIN listened USING (artist_id, user_id)
+    WHERE action = 'like' AND event_ts >= first_play GROUP BY ALL)
+SELECT artist_id, count(*) AS listeners, count(first_like) AS likers,
+       count(*) FILTER (last_played_on > first_like::DATE) AS fans, fans / listeners AS conversion
+FROM listened LEFT JOIN liked USING (artist_id, user_id)
+GROUP BY artist_id
+"""
+
+
 def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's monthly share of royalties, pooled over all plays and split per listener."""
     inputs = Inputs(spark, data_dir)

@@ -17,13 +17,15 @@ from listenlake.operators.events import standardize_events
 from listenlake.plans import sql_terms as sql
 from listenlake.plans.events import STANDARDIZE_EVENTS_SQL
 from listenlake.plans.inputs import Inputs
-from listenlake.plans.loads import INGEST_SONGS_SQL
+from listenlake.plans.loads import INGEST_ARTISTS_SQL, INGEST_SONGS_SQL
 from listenlake.plans.warehouse import ARTIST_VERSIONS, SONG_VERSIONS, USER_DIMENSION_SQL
+from listenlake.session import side_by_side
 from listenlake.sources.files import read_parquet
 from listenlake.sources.storage import Location
 from listenlake.sources.tables import read_table
 from listenlake.sources.workspace import materialize
 from listenlake.streaming import jobs, joins, messages, views, windows
+from listenlake.streaming.etl import LiveTables
 from listenlake.streaming.replay import Replay
 from listenlake.streaming.sinks import stream_to_parquet
 
@@ -169,6 +171,43 @@ QUALIFY row_number() OVER (
 """
 
 
+def run_streaming_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the catalog, the events and a daily artist summary current from all three topics."""
+    inputs, replay = Inputs(spark, data_dir), _replay(spark, data_dir, "topic_messages")
+    tables = LiveTables(spark, f"{replay.folder}/tables")
+    side_by_side(spark, lambda entity: tables.seed(entity, inputs.cleaned(entity)), (SONG, ARTIST))
+    replay.through(partial(tables.follow, replay.stream))
+    return tables.summary.read()
+
+
+RUN_STREAMING_ETL_SQL = f"""{sql.WITH_BODIES},
+artist_updates AS (
+    SELECT {sql.json_integer("'artist_id'")} AS artist_id,
+           {sql.json_string("'artist_name'")} AS artist_name,
+           {sql.json_string("'country'")} AS country, {sql.json_time("'updated_at'")} AS updated_at
+    FROM bodies WHERE topic = 'artist_metadata'),
+artists AS (
+    FROM (FROM ({sql.standard_artists("artist_updates")})
+          WHERE artist_id > 0 AND updated_at IS NOT NULL
+          UNION ALL BY NAME FROM ({INGEST_ARTISTS_SQL}))
+    QUALIFY row_number() OVER (
+        PARTITION BY artist_id
+        ORDER BY updated_at DESC NULLS LAST, artist_name NULLS LAST, country) = 1),
+songs AS (
+    FROM (FROM ({STREAM_METADATA_SQL}) UNION ALL BY NAME FROM ({INGEST_SONGS_SQL}))
+    QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY updated_at DESC NULLS LAST) = 1),
+events AS (
+    FROM ({STREAM_ACTIVITY_INGEST_SQL})
+    QUALIFY row_number() OVER (
+        PARTITION BY event_id
+        ORDER BY event_ts, user_id, song_id, action, listened_sec NULLS LAST) = 1)
+SELECT event_ts::DATE AS event_date, artist_id, artist_name, country AS artist_country,
+       {sql.ACTION_COUNTS}, count(DISTINCT user_id) AS listeners, {sql.SECONDS_PLAYED}
+FROM events LEFT JOIN songs USING (song_id) LEFT JOIN artists USING (artist_id)
+GROUP BY ALL
+"""
+
+
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let one delivery of each event through, however late its repeats arrive."""
     return _sink(_as_arrived(spark, data_dir), views.unique_events)

@@ -153,6 +153,7 @@ class KeyedTable:
         self._columns = StructType.fromDDL(schema).names
         self._reduce = reduce
         self._recent_share = recent_share
+        self.applied = self._table.applied
 
     def read(self) -> DataFrame:
         """The current row of every key."""

@@ -91,9 +91,17 @@ class MetadataTable:
         """Store a cleaned snapshot, once. Any update beats it."""
         self._table.upsert("snapshot", first_versions(snapshot, self._entity))
 
+    def is_seeded(self) -> bool:
+        """Whether a snapshot was stored."""
+        return "snapshot" in self._table.applied
+
+    def upsert(self, batch: str, usable: DataFrame) -> bool:
+        """Apply cleaned and validated updates. False if ``batch`` was applied before."""
+        return self._table.upsert(batch, usable)
+
     def follow(self, updates: DataFrame, run: Run) -> StreamingQuery:
         """Upsert each micro-batch. The latest version wins, in whatever order they arrive."""
-        return for_each_batch(usable_updates(updates, self._entity), self._table.upsert, run)
+        return for_each_batch(usable_updates(updates, self._entity), self.upsert, run)
 
 
 def stream_metadata(messages: DataFrame, entity: Entity, path: str, run: Run) -> StreamingQuery:

@@ -6,7 +6,7 @@ Everything here is stateless, and works on stored messages as well as on streams
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions.columns import names_of_true, once
@@ -102,11 +102,16 @@ def decode_topic(messages: DataFrame, topic: Topic) -> DataFrame:
     return decoded.select(*messages.columns, is_object, f"{topic.name}.*")
 
 
-def judged_activity(messages: DataFrame) -> DataFrame:
-    """The activity messages, decoded and standardized; ``reason`` is null for valid events."""
-    broken = names_of_true(
+def broken_rules() -> Column:
+    """The validity rules that an activity record breaks, joined by commas; empty if none."""
+    return names_of_true(
         {f"not_{name}": ~holds.eqNullSafe(True) for name, holds in validity_rules().items()}
     )
+
+
+def judged_activity(messages: DataFrame) -> DataFrame:
+    """The activity messages, decoded and standardized; ``reason`` is null for valid events."""
+    broken = broken_rules()
     reason = F.when(~F.col("is_object"), "not_an_object").when(broken != "", broken)
     return decode_topic(messages, USER_ACTIVITY).withColumns(
         {"reason": reason, "action": folded("action")}
@@ -142,7 +147,9 @@ def routed_messages(messages: DataFrame, topics: Sequence[Topic] = TOPICS) -> Da
     return with_records(messages, topics).withColumn("reason", reason)
 
 
-def topic_records(routed: DataFrame, topic: Topic) -> DataFrame:
-    """The typed records of one topic among routed messages."""
+def topic_records(
+    routed: DataFrame, topic: Topic, carry: Sequence[str] = ("message_id", "received_at")
+) -> DataFrame:
+    """The typed records of one topic among routed messages, after the columns in ``carry``."""
     accepted = routed.where(F.col("reason").isNull() & (F.col("topic") == topic.name))
-    return accepted.select("message_id", "received_at", f"{topic.name}.*")
+    return accepted.select(*carry, f"{topic.name}.*")
