@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from listenlake.jobs import compaction, fact_table, star_schema
 from listenlake.jobs.deliveries import DeliveredTable
 from listenlake.jobs.erasure import erase_from_table, erase_users
+from listenlake.jobs.gate import ActivityGate, Limits
 from listenlake.jobs.incremental import SessionStore
 from listenlake.jobs.loads import CsvSource, run_batch_etl
 from listenlake.operators.entities import ARTIST, ENTITIES, SONG
@@ -24,6 +25,7 @@ from listenlake.sources.files import read_csv, read_parquet, write_parquet
 from listenlake.sources.tables import SCHEMAS
 from listenlake.sources.warehouse import Warehouse, open_warehouse
 from listenlake.streaming import jobs as stream_jobs
+from listenlake.streaming.etl import LiveTables
 from listenlake.streaming.messages import TOPICS
 from listenlake.streaming.sinks import Run, stream_to_parquet
 from listenlake.streaming.sources import read_kafka, tail_parquet
@@ -99,6 +101,15 @@ def publish_star(args: argparse.Namespace) -> None:
     star_schema.publish_star_schema(fact, *dimensions, _warehouse(args), partitions)
 
 
+def gate_activity(args: argparse.Namespace) -> None:
+    """Check each day's arrivals; publish those that pass and hold back the others."""
+    spark, limits = build_session(), Limits(*[getattr(args, name) for name in Limits._fields])
+    gate = ActivityGate(spark, args.out, limits)
+    days = gate.admit(read_parquet(spark, args.activity, SCHEMAS["user_activity"]))
+    report = gate.report()
+    report.where(report.received_date.isin(days)).orderBy("received_date").show(len(days), False)
+
+
 def merge_activity(args: argparse.Namespace) -> None:
     """Merge one batch of raw activity into the stored events and sessions."""
     spark = build_session()
@@ -142,6 +153,16 @@ def upsert_metadata(args: argparse.Namespace) -> None:
     stream_jobs.stream_metadata(_messages(args), entity, args.out, _run(args)).awaitTermination()
 
 
+def run_live(args: argparse.Namespace) -> None:
+    """Keep the catalog, the events and a daily artist summary current from broker messages."""
+    spark = build_session()
+    tables = LiveTables(spark, args.out)
+    for name, entity in _UPDATED_ENTITIES.items():
+        if snapshot := getattr(args, name):
+            tables.seed(entity, read_parquet(spark, snapshot))
+    tables.follow(_messages(args), _run(args)).awaitTermination()
+
+
 def follow_activity(args: argparse.Namespace) -> None:
     """Keep a live result current from a folder in which activity files appear."""
     spark = build_session()
@@ -223,6 +244,12 @@ def _parser() -> argparse.ArgumentParser:
     star.add_argument("--fact", required=True, help="the folder of the partitioned fact table")
     star.add_argument("--since", type=date.fromisoformat, help="add what arrived from then on")
 
+    gate = command("gate", gate_activity, activity)
+    gate.add_argument("--out", required=True, help="the folder of the three tables")
+    for name, default in Limits._field_defaults.items():
+        option = f"--{name.replace('_', '-')}"
+        gate.add_argument(option, type=type(default), default=default, help=f"default {default}")
+
     command("merge", merge_activity, activity, batch)
 
     erase = command("erase", erase_activity)
@@ -241,6 +268,10 @@ def _parser() -> argparse.ArgumentParser:
     upsert.add_argument("entity", choices=_UPDATED_ENTITIES)
     upsert.add_argument("--snapshot", help="a cleaned Parquet table to start from")
 
+    live = command("live", run_live, messages, stream)
+    for name in _UPDATED_ENTITIES:
+        live.add_argument(f"--{name}", help="a cleaned Parquet table to start from")
+
     follow = command("follow", follow_activity, activity, stream)
     follow.add_argument("result", choices=[*VIEWS, "sessions", "user_state"])
     return parser

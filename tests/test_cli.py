@@ -8,9 +8,11 @@ import pytest
 from listenlake.cli import main
 from listenlake.jobs.deliveries import DeliveredTable
 from listenlake.jobs.star_schema import DIMENSION_KEYS
-from listenlake.operators.entities import SONG, USER
+from listenlake.operators.entities import ARTIST, SONG, USER
+from listenlake.operators.events import is_valid_event
 from listenlake.plans import events, loads, streams, warehouse
 from listenlake.plans.index import all_queries
+from listenlake.plans.inputs import Inputs
 from listenlake.plans.reports import DAILY_ACTIVITY_SQL
 from listenlake.sources.warehouse import ParquetWarehouse
 from listenlake.streaming.jobs import MetadataTable, UserStateTable
@@ -203,3 +205,26 @@ def test_follow_keeps_the_user_table(spark, odd_dir, inbox, stream_places, tmp_p
     main(f"follow user_state --activity {inbox('user_activity')} {stream_places}".split())
     users = UserStateTable(spark, f"{tmp_path}/out").read()
     assert_matches_sql(users, odd_dir, streams.STREAM_USER_STATE_SQL)
+
+
+def test_gate_takes_its_limits_and_can_be_run_again(spark, inbox, tmp_path):
+    limits = "--max-invalid-percent 100 --max-repeated-percent 100 --min-volume-percent 0"
+    landed = inbox("user_activity")
+    for _ in range(2):
+        main(f"gate --activity {landed} --out {tmp_path}/out {limits}".split())
+    valid = spark.read.parquet(landed).where(is_valid_event())
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/published").drop("received_date"), valid)
+
+
+def test_live_resumes_a_batch_that_was_not_committed(spark, odd_dir, inbox, tmp_path):
+    live = f"live --messages {inbox('topic_messages')} --out {tmp_path}/out"
+    for entity in (ARTIST, SONG):
+        Inputs(spark, odd_dir).cleaned(entity).write.parquet(f"{tmp_path}/{entity.plural}")
+        live += f" --{entity.plural} {tmp_path}/{entity.plural}"
+    for _ in range(2):
+        main(f"{live} --checkpoint {tmp_path}/checkpoint".split())
+        for commit in (tmp_path / "checkpoint/commits").iterdir():
+            commit.unlink()
+    stored = spark.read.parquet(f"{tmp_path}/out/artist_days")
+    summary = stored.select("event_date", *stored.drop("event_date").columns)
+    assert_matches_sql(summary, odd_dir, streams.RUN_STREAMING_ETL_SQL)
