@@ -2,6 +2,7 @@
 
 import math
 import os
+import struct
 from collections import Counter
 from functools import cache
 from pathlib import Path
@@ -48,6 +49,30 @@ def test_the_forward_recursion_sums_all_segmentations(vocabulary, word):
     assert score == pytest.approx(math.log10(sum(paths)), rel=1e-12)
 
 
+def unigram_model(probabilities: dict[str, float]) -> bytes:
+    """The protocol buffer of a SentencePiece unigram model with these pieces and an unknown one."""
+
+    def entry(piece: str, score: float, kind: int) -> bytes:
+        text = piece.encode()
+        fields = struct.pack(f"<BB{len(text)}sBfBB", 0x0A, len(text), text, 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    normal = [entry(piece, math.log(share), kind=1) for piece, share in probabilities.items()]
+    return b"".join([entry("<unk>", 0, kind=2), *normal])
+
+
+def test_the_scores_of_a_unigram_model_weigh_the_segmentations(spark, tmp_path):
+    # A vocabulary made up for the test. The unknown piece and the end get its least share.
+    shares = {WORD_START: 0.1, "a": 0.2, "b": 0.3, "ab": 0.15, f"{WORD_START}a": 0.25}
+    (tmp_path / "unigram.model").write_bytes(unigram_model(shares))
+    start, a, b, ab, start_a = np.array(list(shares.values())) / 1.2
+    end = unknown = start
+    expected = [start * a * b + start * ab + start_a * b, start * unknown]
+    docs = documents(spark, [(0, "AB", "en", "web"), (1, "z", "en", "web")])
+    scored = score_documents(docs, F.lit(True), f"{tmp_path}/unigram.model").collect()
+    assert [10**row.score / end for row in sorted(scored)] == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("frequent_tokens", [0, 300, 250_000])
 def test_scores_match_plain_sums(spark, sample_dir, vocabulary, frequent_tokens):
     rows = sample_rows(sample_dir)[:60] + odd_rows()
