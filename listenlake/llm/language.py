@@ -33,7 +33,10 @@ SHIFTS = np.array([[42], [21], [0]])
 SPACE, MARK, LETTER = range(3)
 
 CACHED_LETTERS = 16_384
-TRIGRAMS_AT_ONCE = 48
+TRIGRAMS_AT_ONCE = 192
+
+# So many unpacked vectors stay in the processor's cache, and the counts of their signs fit a byte.
+TRIGRAMS_PER_COUNT = 64
 
 
 class Profiles(NamedTuple):
@@ -56,7 +59,13 @@ class Encoder:
         return np.random.default_rng([self.seed, code_point]).integers(0, 2, self.dimensions)
 
     def bundle(self, trigrams: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The weighted sum of the vectors of one or more trigrams."""
+        """The weighted sum of the vectors of one or more trigrams.
+
+        A text's trigrams have few different weights. The negative signs of those that share one
+        are counted in bytes, and only these counts are multiplied.
+        """
+        order = np.argsort(weights)
+        trigrams, weights = trigrams[order], weights[order]
         letters, places = np.unique(trigrams >> SHIFTS & (2**21 - 1), return_inverse=True)
         first, second, third = np.stack([*map(self.rotations, letters.tolist())], axis=1)
         places = places.reshape(3, -1)
@@ -64,10 +73,19 @@ class Encoder:
         for done in range(0, len(trigrams), TRIGRAMS_AT_ONCE):
             some = slice(done, done + TRIGRAMS_AT_ONCE)
             a, b, c = places[:, some]
-            bound = np.unpackbits(first[a] ^ second[b] ^ third[c], axis=1, count=self.dimensions)
-            negative += weights[some] @ bound.astype(weights.dtype)
+            negative += self._weighed_bits(first[a] ^ second[b] ^ third[c], weights[some])
         return weights.sum() - 2 * negative
 
+    def _weighed_bits(self, packed: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        opens = np.concatenate([[True], weights[1:] != weights[:-1]])
+        opens[::TRIGRAMS_PER_COUNT] = True
+        starts = np.flatnonzero(opens).tolist()
+        counts = np.empty((len(starts), self.dimensions), np.uint8)
+        for row, start, end in zip(counts, starts, [*starts[1:], len(weights)]):
+            bits = np.unpackbits(packed[start:end], axis=1, count=self.dimensions)
+            np.add.reduce(bits, dtype=np.uint8, out=row)
+        return weights[opens] @ counts.astype(weights.dtype)
+
     def _rotations(self, code_point: int) -> np.ndarray:
         signs = self.letter(code_point)
         return np.packbits([np.roll(signs, steps) for steps in (2, 1, 0)], axis=1)

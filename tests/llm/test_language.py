@@ -14,9 +14,17 @@ def predictions(spark, profiles, texts) -> list[tuple]:
     return [(row.lang_pred, row.score) for row in sorted(found)]
 
 
-def test_a_bundle_is_the_sum_of_products_of_rotated_letters():
+def test_many_equal_trigrams_overflow_no_count():
+    encoder, trigram = Encoder(64, seed=0), np.array([97])
+    many = encoder.bundle(trigram.repeat(1000), np.ones(1000))
+    assert many.tolist() == encoder.bundle(trigram, np.array([1000.0])).tolist()
+
+
+@pytest.mark.parametrize("different_weights", [1, 7, 100_000])
+def test_a_bundle_is_the_sum_of_products_of_rotated_letters(different_weights):
     encoder, rng = Encoder(250, seed=3), np.random.default_rng(0)
-    trigrams, weights = rng.choice([32, 97, 98, 233, 0x20000], (130, 3)), rng.random(130)
+    trigrams = rng.choice([32, 97, 98, 233, 0x20000], (700, 3))
+    weights = rng.choice(rng.random(different_weights), 700)
     signs = {point: 1 - 2 * encoder.letter(point) for point in set(trigrams.flat)}
     bound = [np.roll(signs[a], 2) * np.roll(signs[b], 1) * signs[c] for a, b, c in trigrams]
     packed = trigrams @ [2**42, 2**21, 1]
