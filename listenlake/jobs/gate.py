@@ -109,7 +109,7 @@ class ActivityGate:
         whole. A batch that has grown since its verdict is judged anew, and its earlier version
         moves below ``_replaced``. Any number of batches share the same few scans.
         """
-        dated = raw.withColumn(BATCH, F.to_date("received_at"))
+        dated = raw.select(*_columns(PUBLISHED), F.to_date("received_at").alias(BATCH))
         days = self._pending(dated)
         if not days:
             return []
@@ -122,10 +122,16 @@ class ActivityGate:
                 failed[verdict[BATCH]] = verdict.row_count
             else:
                 passed[verdict[BATCH]] = verdict.row_count - verdict.invalid_rows
-        self._stage(PUBLISHED, dated.where(is_valid_event()), passed)
-        self._stage(HELD, lookup(dated, verdicts.select(BATCH, "failed_checks"), BATCH), failed)
-        self._stage(VERDICTS, verdicts, dict.fromkeys(days, 1))
-        self._release(days)
+        explained = lookup(dated, verdicts.select(BATCH, "failed_checks"), BATCH)
+        staging = f"{self._folder}/_staged-{uuid.uuid4().hex}"
+        remove_staging = Location(self._spark, staging).make_temporary_folder()
+        try:
+            self._stage(staging, PUBLISHED, dated.where(is_valid_event()), passed)
+            self._stage(staging, HELD, explained, failed)
+            self._stage(staging, VERDICTS, verdicts, dict.fromkeys(days, 1))
+            self._release(staging, days)
+        finally:
+            remove_staging()
         return days
 
     def _pending(self, dated: DataFrame) -> list[date]:
@@ -137,31 +143,34 @@ class ActivityGate:
             raise ValueError(f"batch {min(partial)} was judged with more rows; pass whole days")
         return sorted(day for day, size in sizes.items() if size != judged.get(day))
 
-    def _stage(self, table: str, rows: DataFrame, expected: Mapping[date, int]) -> None:
+    def _stage(self, staging: str, table: str, rows: DataFrame, sizes: Mapping[date, int]) -> None:
         """Write some batches aside. Activity lands in order of arrival, so it is not shuffled."""
-        path = f"{self._folder}/{table}/_staged"
-        columns = StructType.fromDDL(_SCHEMAS[table]).names
-        write_partitions(_on(rows, expected).select(*columns, BATCH), path, BATCH, "static")
-        if _sizes(self._scan(table, path)) != {day: n for day, n in expected.items() if n}:
+        path = f"{staging}/{table}"
+        write_partitions(_on(rows, sizes).select(*_columns(table), BATCH), path, BATCH, "static")
+        if _sizes(self._scan(table, path)) != {day: n for day, n in sizes.items() if n}:
             raise RuntimeError(f"the rows staged for {table} are not those that were checked")
 
-    def _release(self, days: Collection[date]) -> None:
-        tables = [Location(self._spark, f"{self._folder}/{table}") for table in _SCHEMAS]
+    def _release(self, staging: str, days: Collection[date]) -> None:
+        source, target = Location(self._spark, staging), Location(self._spark, self._folder)
         replaced = f"{REPLACED}/{uuid.uuid4().hex}"
         for batch in (f"{BATCH}={day}" for day in days):
             # An earlier verdict leaves first, and the new one comes last.
-            for table in reversed(tables):
-                if (current := table / batch).exists():
-                    current.move_to(table / replaced / batch)
-            for table in tables:
-                if (staged := table / f"_staged/{batch}").exists():
-                    staged.move_to(table / batch)
+            for table in (VERDICTS, PUBLISHED, HELD):
+                if (current := target / f"{table}/{batch}").exists():
+                    current.move_to(target / f"{table}/{replaced}/{batch}")
+            for table in (PUBLISHED, HELD, VERDICTS):
+                if (staged := source / f"{table}/{batch}").exists():
+                    staged.move_to(target / f"{table}/{batch}")
 
     def _scan(self, table: str, path: str) -> DataFrame:
         Location(self._spark, path).make_folder()
         return read_parquet(self._spark, path, f"{_SCHEMAS[table]}, {BATCH} date")
 
 
+def _columns(table: str) -> list[str]:
+    return StructType.fromDDL(_SCHEMAS[table]).names
+
+
 def _sizes(rows: DataFrame) -> dict[date, int]:
     return dict(rows.groupBy(BATCH).count().collect())
 
