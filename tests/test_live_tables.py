@@ -13,6 +13,7 @@ from listenlake.streaming.etl import LiveTables, unusable
 from listenlake.streaming.messages import routed_messages
 from tests import odd_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, data_files, frame
+from tests.work import shuffled_rows
 
 
 def play(event_id, day, song, user=1, action="play") -> tuple[str, str]:
@@ -102,6 +103,17 @@ def test_a_crash_while_any_table_is_published_loses_and_repeats_nothing(
     assert spark.read.parquet(tables.rejects_path).count() == 1
 
 
+def test_a_batch_shuffles_no_more_for_other_artists_history(spark, tmp_path):
+    def cost(history: int) -> int:
+        tables = LiveTables(spark, f"{tmp_path}/{history}")
+        hit = [play(100 + n, 1 + n % 6, 40, user=n) for n in range(history)]
+        tables.apply("history", routed(spark, BATCHES["start"] + hit))
+        batch = routed(spark, BATCHES["restatements"])
+        return shuffled_rows(spark, lambda: tables.apply("batch", batch))
+
+    assert cost(6000) <= 1.05 * cost(600)
+
+
 def test_every_unusable_message_is_kept_with_its_reason_and_value(spark):
     rejected = {
         ("Song_Metadata", song(1, 1)[1]): "unknown_topic",
