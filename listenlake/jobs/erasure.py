@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.operators.cleaning import MIN_AGE, coerce_int
@@ -14,6 +14,9 @@ from listenlake.sources.publishing import earlier_versions, publish
 from listenlake.sources.storage import Location
 from listenlake.sources.workspace import materialize, scratch_scope
 
+# A rejected message may be cut off or mistyped, so its user is sought in the text, not parsed.
+_USER_IN_MESSAGE = r'"user_id"\s*:\s*"?(-?[0-9]+)'
+
 
 def underage_users(raw_users: DataFrame) -> DataFrame:
     """The ids whose greatest stated age is a child's.
@@ -43,7 +46,8 @@ def erase_users(table: PartitionedTable, request: str, users: DataFrame) -> None
 def erase_from_table(path: str, request: str, users: DataFrame) -> None:
     """Do the same for any Parquet table with a ``user_id``, plain or partitioned by one column.
 
-    That covers the fact table, the warehouse's and the loads' tables, and the live user state.
+    That covers the fact table, the tables of the warehouse, the loads and the gate, and the live
+    user state. From a table of rejected messages, those go whose raw value names one of the users.
     """
     spark = users.sparkSession
     names = Location(spark, path).children()
@@ -57,10 +61,20 @@ def erase_from_table(path: str, request: str, users: DataFrame) -> None:
         _erase_from_copies(path, users)
 
 
+def _is_raw_messages(rows: DataFrame) -> bool:
+    return "user_id" not in rows.columns and {"message_id", "value"} <= set(rows.columns)
+
+
+def _user_of(rows: DataFrame) -> Column:
+    if _is_raw_messages(rows):
+        return F.regexp_extract("value", _USER_IN_MESSAGE, 1)
+    return F.col("user_id")
+
+
 def _matched(rows: DataFrame, users: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join by user. Staged exports hold their ids as text."""
     ids = users.select(F.col("user_id").alias("_user")).distinct()
-    numbered = coerce_int(rows.withColumn("_user", F.col("user_id")), ["_user"], "bigint")
+    numbered = coerce_int(rows.withColumn("_user", _user_of(rows)), ["_user"], "bigint")
     return lookup(numbered, ids, "_user", how).drop("_user")
 
 
@@ -71,7 +85,8 @@ def _erase_from_copies(path: str, users: DataFrame) -> None:
     @scratch_scope()
     def rewrite(folder: str) -> None:
         rows = read_parquet(spark, f"{folder}/*.parquet")
-        if "user_id" in rows.columns and not _matched(rows, users, "left_semi").isEmpty():
+        names_users = "user_id" in rows.columns or _is_raw_messages(rows)
+        if names_users and not _matched(rows, users, "left_semi").isEmpty():
             write_parquet(materialize(_matched(rows, users, "left_anti"), "erased"), folder)
 
     hidden = [f"{path}/{name}" for name in Location(spark, path).folders() if name.startswith("_")]

@@ -173,6 +173,22 @@ def test_route_delivers_each_message_once(spark, inbox, stream_places, tmp_path)
     assert sum(sink.count() for sink in sinks) == spark.read.parquet(messages).count()
 
 
+def test_erase_reaches_the_raw_values_of_dead_letters(spark, stream_places, tmp_path):
+    # Deliberately corrupted messages, made up for the test.
+    theirs = ['{"user_id": 7}', '{"user_id" : "7", "song_id": 1}', '{"user_id":7,"event_']
+    others = ['{"user_id": 77}', '{"song_id": 7}', "", None]
+    now = datetime(2025, 1, 1)
+    rows = [(n, "user_activity", now, value) for n, value in enumerate(theirs + others)]
+    odd_tables.write_table(tmp_path / "in/0.parquet", "topic_messages", rows)
+    (tmp_path / "users.csv").write_text("user_id\n7\n")
+    dead = tmp_path / "out/dead_letter"
+    main(f"route --messages {tmp_path}/in {stream_places}".split())
+    main(f"erase --users {tmp_path}/users.csv --request 20 --tables {dead}".split())
+    assert_same_rows(spark.read.parquet(str(dead)).select("value"), zip(others))
+    every_copy = spark.read.parquet(*map(str, dead.rglob("*.parquet")))
+    assert {row.value for row in every_copy.collect()} == set(others)
+
+
 def test_upsert_builds_the_song_table(spark, odd_dir, inbox, stream_places, tmp_path):
     main(f"upsert songs --messages {inbox('topic_messages')} {stream_places}".split())
     songs = MetadataTable(spark, SONG, f"{tmp_path}/out").read()
