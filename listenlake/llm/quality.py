@@ -24,6 +24,9 @@ SYMBOLS = "[#*$%&|<>]"
 PHRASE_WORDS = 3
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# Any position in an array fits into this many bits.
+START_BITS = 31
+
 # Bucket bounds grow by this factor from the least value on, which puts a quantile within 1% of the
 # truth and keeps a sketch under 2,000 buckets.
 BUCKET_GROWTH = 1.02
@@ -98,11 +101,12 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(words, F.col("phrases")),
     }
     return (
         docs.select(document_key(GROUP), whole_text().alias("text"))
         .withColumn("words", words_of(text))
+        .withColumn("phrases", _sorted_phrases(words))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: stripped(line) != ""))
         .select("key", *[count.cast("long").alias(name) for name, count in counts.items()])
     )
@@ -192,20 +196,39 @@ def _group(names: Sequence[str]) -> Column:
     return F.array(*[F.col(name).cast("string") for name in names]).cast("array<string>")
 
 
-def _repeated_words(words: Column) -> Column:
-    """The number of words in phrases that occur more than once, found by sorting their hashes."""
+def _sorted_phrases(words: Column) -> Column:
+    """A number for each phrase, with its hash above its start. Plain numbers sort fast."""
+
+    def phrase(first: Column, start: Column) -> Column:
+        rest = [F.get(words, start + step) for step in range(1, PHRASE_WORDS)]
+        return F.shiftleft(F.xxhash64(first, *rest), START_BITS).bitwiseOR(start)
+
+    openers = F.slice(words, 1, F.greatest(F.size(words) - PHRASE_WORDS + 1, F.lit(0)))
+    return F.sort_array(F.transform(openers, phrase))
+
+
+def _repeated_words(words: Column, phrases: Column) -> Column:
+    """The number of words in phrases that occur more than once.
+
+    Only the phrases that share their hash are spelled out, and then compared exactly.
+    """
 
-    def phrase(first: Column, i: Column) -> Column:
-        rest = [F.get(words, i + step) for step in range(1, PHRASE_WORDS)]
-        return F.struct(F.xxhash64(first, *rest).alias("hash"), i.alias("start"))
+    def shares_hash(own: Column, i: Column) -> Column:
+        neighbours = [F.shiftright(F.get(phrases, i + step), START_BITS) for step in (-1, 1)]
+        return F.shiftright(own, START_BITS).isin(*neighbours)
+
+    def spelled(phrase: Column) -> Column:
+        start = phrase.bitwiseAND(2**START_BITS - 1).cast("int")
+        text = F.concat_ws(" ", *[F.get(words, start + step) for step in range(PHRASE_WORDS)])
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def starts_of_repeats(ordered: Column) -> Column:
         def repeats(own: Column, i: Column) -> Column:
-            return own["hash"].isin(F.get(ordered, i - 1)["hash"], F.get(ordered, i + 1)["hash"])
+            return own["text"].isin(F.get(ordered, i - 1)["text"], F.get(ordered, i + 1)["text"])
 
         return F.filter(ordered, repeats)["start"]
 
-    openers = F.slice(words, 1, F.greatest(F.size(words) - PHRASE_WORDS + 1, F.lit(0)))
-    starts = let(F.sort_array(F.transform(openers, phrase)), starts_of_repeats)
+    suspects = F.transform(F.filter(phrases, shares_hash), spelled)
+    starts = let(F.sort_array(suspects), starts_of_repeats)
     covered = F.transform(starts, lambda start: F.sequence(start, start + PHRASE_WORDS - 1))
     return F.size(F.array_distinct(F.flatten(covered)))

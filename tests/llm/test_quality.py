@@ -52,6 +52,13 @@ def test_counts_match_plain_ones(any_mode, sample_dir):
     assert all(row.kept is (not row.base_failed and not row.outliers) for row in found)
 
 
+def test_different_phrases_with_one_hash_are_no_repeats(spark):
+    # Among this many phrases, about twenty pairs share their 33-bit hash.
+    text = " ".join(map(str, range(600_000)))
+    found = measure(documents(spark, rows_of([text, f"{text} 5 6 7 8"])))
+    assert_same_rows(found.select("n_repeat_words"), [(0,), (8,)])
+
+
 def test_merged_sketches_give_quartiles_within_a_percent(spark, sample_dir):
     rows = sample_rows(sample_dir)
     one, other = (sketch(measure(documents(spark, rows[n::2])), SIGNALS) for n in (0, 1))
