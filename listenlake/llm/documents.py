@@ -1,15 +1,22 @@
 """What the operators share about documents: their words, their identity, and choosing rows."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlake.operators.joins import lookup
+from listenlake.sources.workspace import materialize
 
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The bitmap of decided ids is broadcast. It takes at most 128 MB, and at that size still spares
+# most texts the shuffle when half a billion documents have a decision.
+MAX_BITMAP_BITS = 2**30
+BITS_PER_DECISION = 64
+
 
 def whole_text() -> Column:
     """The ``text`` column, empty where it is null and with U+FFFD for bytes that are no UTF-8."""
@@ -59,18 +66,48 @@ def one_per_key(docs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return packed(docs, also).withColumn("place", place).where("place = 1").drop("place")
 
 
+def split_by_decision(docs: DataFrame, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a ``key`` in the stored ``decisions``, and those that surely do not.
+
+    A bitmap of hashed ids tells them apart where they are read, so the latter need no shuffle. It
+    errs only by naming too many: a full bitmap costs time and changes no result.
+    """
+    bits = min(BITS_PER_DECISION * decisions.count() + 1, MAX_BITMAP_BITS)
+
+    def place(doc_id: str) -> list[Column]:
+        number = F.pmod(F.xxhash64(doc_id), F.lit(bits)) + 1
+        bucket, bit = F.bitmap_bucket_number(number), F.bitmap_bit_position(number)
+        return [bucket.alias("bucket"), bit.cast("int").alias("bit")]
+
+    bitmaps = (
+        decisions.select(*place("key.doc_id"))
+        .groupBy("bucket")
+        .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    )
+    rows = docs.select(F.struct("*").alias("row"), *place("doc_id"))
+    probed = rows.join(F.broadcast(bitmaps), "bucket", "left")
+    byte = F.conv(F.hex(F.substring("bitmap", F.shiftright("bit", 3) + 1, 1)), 16, 10).cast("int")
+    is_set = F.getbit(byte, F.col("bit") % 8).eqNullSafe(1)
+    return probed.where(is_set).select("row.*"), probed.where(~is_set).select("row.*")
+
+
 def with_decisions(
-    docs: DataFrame, decisions: DataFrame, how: str, also: Sequence[str] = ()
+    docs: DataFrame,
+    decisions: DataFrame,
+    how: Literal["left", "left_anti"],
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """Join the ``packed`` documents to at most one small row of ``decisions`` per key.
+    """Join the ``packed`` documents to at most one small row of the stored ``decisions`` per key.
 
     Decisions grow with the corpus, so they are never broadcast. Each partition holds its share in
-    a hash table and streams the texts past it, which spares sorting these.
+    a hash table and streams the texts concerned past it, which spares sorting these.
     """
-    return lookup(packed(docs, also), decisions.hint("shuffle_hash"), "key", how)
+    concerned, others = split_by_decision(docs, decisions)
+    joined = lookup(packed(concerned, also), decisions.hint("shuffle_hash"), "key", how)
+    return joined.unionByName(packed(others, also), allowMissingColumns=True)
 
 
 def without(docs: DataFrame, rejected: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The rows of ``docs`` whose key is not in ``rejected``."""
-    keys = rejected.select("key").distinct()
+    keys = materialize(rejected.select("key").distinct(), "rejected")
     return with_decisions(docs, keys, "left_anti", also).select("row.*")

@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from listenlake.llm.batches import summarize_texts
 from listenlake.llm.bit_slices import link_buckets
-from listenlake.llm.documents import keyed_texts, one_per_key
+from listenlake.llm.documents import keyed_texts, one_per_key, split_by_decision
 from listenlake.operators.graph import component_roots
 from listenlake.operators.joins import lookup
 from listenlake.sources.workspace import materialize, materialize_measured
@@ -47,9 +47,17 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, radius: int = 3, bucket_size: int = 4096
 ) -> DataFrame:
     """Exactly one row of each group, also of repeated rows: that with the least id, null last."""
-    leaders = _leaders(fingerprints(docs, shingle_words), radius, bucket_size)
-    kept = leaders.where("first = leader").select(F.col("leader").alias("key"))
-    return one_per_key(docs).join(kept, "key", "left_semi").select("row.*")
+    prints = fingerprints(docs, shingle_words)
+    counted = prints.groupBy("key", "fingerprint").agg(F.count("*").alias("copies"))
+    surplus = materialize(
+        lookup(counted, _leaders(prints, radius, bucket_size), "fingerprint")
+        .select("key", "copies", (F.col("key") == F.col("leader")).alias("leads"))
+        .where("copies > 1 OR NOT leads"),
+        "surplus",
+    )
+    concerned, others = split_by_decision(docs, surplus)
+    kept = one_per_key(concerned).join(surplus.where("NOT leads"), "key", "left_anti")
+    return kept.select("row.*").union(others)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
