@@ -12,14 +12,7 @@ from listenlake.functions.numbers import quotient
 from listenlake.functions.times import MICROS_PER_MILLI, micros_between
 from listenlake.operators.events import plays_of
 from listenlake.operators.joins import with_group_total
-from listenlake.operators.sessions import (
-    LANE_KEYS,
-    SESSION_GAP,
-    in_lanes,
-    lane_order,
-    session_slices,
-    so_far,
-)
+from listenlake.operators.sessions import LANE_KEYS, SESSION_GAP, in_lanes, lane_order, so_far
 from listenlake.operators.skew import hot_keys
 from listenlake.sources.workspace import materialize
 
@@ -100,23 +93,23 @@ def _steps(events: DataFrame, gap: str) -> DataFrame:
     """Every two consecutive plays of a session; one that opens it comes from a null song."""
     busy_users = hot_keys(events, "user_id")
     same_session = F.lag("session_no").over(lane_order()) == F.col("session_no")
-    steps = plays_of(in_lanes(events, busy_users, gap)).select(
+    plays = plays_of(in_lanes(events, busy_users, gap))
+    steps = plays.select(
         "user_id",
         F.when(same_session, F.lag("song_id").over(lane_order())).alias("from_song_id"),
         F.col("song_id").alias("to_song_id"),
     )
     if not busy_users:
         return steps
-    busy_events = events.where(F.col("user_id").isin(busy_users))
-    return steps.unionByName(_steps_across_lanes(busy_events, gap))
+    return steps.unionByName(_steps_across_lanes(plays.where("lane IS NOT NULL")))
 
 
-def _steps_across_lanes(events: DataFrame, gap: str) -> DataFrame:
-    play = F.when(is_action("play"), F.struct("event_ts", "event_id", "song_id"))
-    in_session = Window.partitionBy("user_id", "session_no").orderBy("slice")
+def _steps_across_lanes(plays: DataFrame) -> DataFrame:
+    play = F.struct("event_ts", "event_id", "song_id")
+    in_session = Window.partitionBy("user_id", "session_no").orderBy("lane")
     return (
-        session_slices(events, gap, F.min(play).alias("first"), F.max(play).alias("last"))
-        .where(F.col("first").isNotNull())
+        plays.groupBy(*LANE_KEYS, "session_no")
+        .agg(F.min(play).alias("first"), F.max(play).alias("last"))
         .select(
             "user_id",
             F.lag("last.song_id").over(in_session).alias("from_song_id"),

@@ -5,8 +5,9 @@ session. Sessions can then be found from one summary per user and slice, at most
 default gap, without sorting the events.
 
 Work that does need the events in order sorts them per *lane*. An ordinary user is one lane. A busy
-account, such as a bot or a shared login, has a lane for each slice and so is spread over many
-tasks; its slice summaries tell each lane which session it continues.
+account, such as a bot or a shared login, is cut into blocks of about equal rows and has a lane for
+each slice of each block. Even a burst at one instant is thus spread over many tasks. One summary
+per lane tells it which session it continues.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from listenlake.functions.measures import action_counts, seconds_played
 from listenlake.functions.times import floor_time, interval
 from listenlake.operators.events import plays_of
+from listenlake.operators.running import with_hot_blocks
 from listenlake.operators.skew import hot_keys, without_note
 
 SESSION_GAP = "30 minutes"
@@ -39,8 +41,8 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _slice_order() -> WindowSpec:
-    return Window.partitionBy("user_id").orderBy("slice")
+def _piece_order(piece: str) -> WindowSpec:
+    return Window.partitionBy("user_id").orderBy(piece)
 
 
 def _opens_session(start: str, end: str, window: WindowSpec, gap: str) -> Column:
@@ -55,47 +57,54 @@ def _at_opening(value: str, window: WindowSpec) -> Column:
 
 def session_slices(events: DataFrame, gap: str = SESSION_GAP, *measures: Column) -> DataFrame:
     """One row per user and slice: ``first_ts``, ``last_ts``, the measures and ``session_no``."""
+    return _session_pieces(with_slice(events, gap), "slice", gap, *measures)
+
+
+def _session_pieces(events: DataFrame, piece: str, gap: str, *measures: Column) -> DataFrame:
+    """The same for any column that cuts a user's events, in order, at least as finely as slices."""
+    order = _piece_order(piece)
     return (
-        with_slice(events, gap)
-        .groupBy(*SLICE_KEYS)
+        events.groupBy("user_id", piece)
         .agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"), *measures)
-        .withColumn("opens_session", _opens_session("first_ts", "last_ts", _slice_order(), gap))
-        .withColumn("session_no", F.count_if("opens_session").over(so_far(_slice_order())))
+        .withColumn("opens_session", _opens_session("first_ts", "last_ts", order, gap))
+        .withColumn("session_no", F.count_if("opens_session").over(so_far(order)))
     )
 
 
+def _with_lane(events: DataFrame, busy_users: Sequence[int], gap: str) -> DataFrame:
+    if not busy_users:
+        return events.withColumn("lane", F.lit(None))
+    blocks = with_hot_blocks(events, "user_id", busy_users, ["event_ts", "event_id"])
+    block = F.col("_hot_block")
+    lane = F.struct(block.alias("block"), floor_time("event_ts", gap).alias("slice"))
+    return blocks.withColumn("lane", F.when(block.isNotNull(), lane)).drop("_hot_block")
+
+
 def in_lanes(events: DataFrame, busy_users: Sequence[int], gap: str = SESSION_GAP) -> DataFrame:
     """Add ``lane``, ``session_no``, ``session_start``, ``event_no`` and ``session_key``.
 
-    ``lane`` is the slice for ``busy_users`` and null for the others. ``session_key`` is the id of
-    one of the session's events, which tells sessions apart in a single number.
+    ``lane`` sorts like the events for ``busy_users`` and is null for the others. ``session_key`` is
+    the id of one of the session's events, which tells sessions apart in a single number.
     """
-    is_busy = F.col("user_id").isin(*busy_users)
-    lane = F.when(is_busy, floor_time("event_ts", gap)) if busy_users else F.lit(None)
-    order = lane_order()
-    numbered = (
-        without_note(events, "user_id")
-        .withColumn("lane", lane)
-        .withColumns(
-            {
-                "opens_session": _opens_session("event_ts", "event_ts", order, gap),
-                "place": F.row_number().over(order).cast("long"),
-            }
-        )
-        .select(
-            *events.columns,
-            "lane",
-            F.count_if("opens_session").over(so_far(order)).alias("session_no"),
-            _at_opening("event_ts", order).alias("session_start"),
-            (F.col("place") - _at_opening("place", order) + 1).alias("event_no"),
-            _at_opening("event_id", order).alias("session_key"),
-        )
+    laned, order = _with_lane(without_note(events, "user_id"), busy_users, gap), lane_order()
+    marked = laned.withColumns(
+        {
+            "opens_session": _opens_session("event_ts", "event_ts", order, gap),
+            "place": F.row_number().over(order).cast("long"),
+        }
+    )
+    numbered = marked.select(
+        *laned.columns,
+        F.count_if("opens_session").over(so_far(order)).alias("session_no"),
+        _at_opening("event_ts", order).alias("session_start"),
+        (F.col("place") - _at_opening("place", order) + 1).alias("event_no"),
+        _at_opening("event_id", order).alias("session_key"),
     )
     if not busy_users:
         return numbered
     inherited = ("session_no", "session_start", "session_key")
     return (
-        numbered.join(_continued_sessions(events.where(is_busy), gap), LANE_KEYS, "left")
+        numbered.join(_continued_sessions(laned.where("lane IS NOT NULL"), gap), LANE_KEYS, "left")
         .withColumns({name: F.coalesce(f"continued.{name}", name) for name in inherited})
         .withColumn("event_no", F.col("event_no") + F.zeroifnull("continued.earlier_events"))
         .select(*numbered.columns)
@@ -104,7 +113,7 @@ def in_lanes(events: DataFrame, busy_users: Sequence[int], gap: str = SESSION_GA
 
 def _continued_sessions(events: DataFrame, gap: str) -> DataFrame:
     """Per lane of a busy user: the session that it is part of, and its earlier events."""
-    order = _slice_order()
+    order = _piece_order("lane")
     measures = (F.count("*").alias("events"), F.min("event_id").alias("any_event_id"))
     continued = F.struct(
         "session_no",
@@ -113,9 +122,9 @@ def _continued_sessions(events: DataFrame, gap: str) -> DataFrame:
         (F.col("earlier") - _at_opening("earlier", order)).alias("earlier_events"),
     )
     return (
-        session_slices(events, gap, *measures)
+        _session_pieces(events, "lane", gap, *measures)
         .withColumn("earlier", F.sum("events").over(so_far(order)) - F.col("events"))
-        .select("user_id", F.col("slice").alias("lane"), continued.alias("continued"))
+        .select(*LANE_KEYS, continued.alias("continued"))
     )
 
 

@@ -18,7 +18,8 @@ from listenlake.operators.running import (
     sum_before,
     with_hot_blocks,
 )
-from listenlake.operators.sessions import sessionize
+from listenlake.operators.sequences import play_outcomes, song_changes
+from listenlake.operators.sessions import in_lanes, sessionize
 from listenlake.operators.skew import hot_keys, note_hot_keys, without_note
 from listenlake.plans import events, reports, warehouse
 from listenlake.session import overridden
@@ -168,3 +169,28 @@ def test_sessions_equal_a_plain_walk_for_any_gap(spark, minutes, busy_users):
     rows = frame(spark, [row[:3] for row in expected], schema).repartition(5)
     noted = note_hot_keys(rows, "user_id", busy_users)
     assert_same_rows(sessionize(noted, f"{minutes} minutes"), expected)
+
+
+@pytest.fixture
+def bursts(spark):
+    """Events at three instants, a third of them from user 0, in a session that merges no blocks."""
+    rng, start = random.Random(5), datetime(2025, 1, 1)
+    instants = [start + timedelta(minutes=minutes) for minutes in (0, 30, 61)]
+    times = rng.choices(instants, [18, 1, 1], k=6_000)
+    actions = rng.choices(["play", "pause", "skip", "like"], k=len(times))
+    rows = [(n, times[n], n % 3, rng.randrange(90), actions[n]) for n in range(len(times))]
+    schema = "event_id long, event_ts timestamp_ntz, user_id long, song_id long, action string"
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield frame(spark, rows, schema)
+
+
+def test_a_burst_of_a_busy_account_is_spread_over_lanes(bursts):
+    lanes = in_lanes(bursts, [0]).where("user_id = 0").groupBy("lane").count()
+    events, largest = lanes.agg(F.sum("count"), F.max("count")).first()
+    assert events == 2_000 and largest < 400
+
+
+@pytest.mark.parametrize("operator", [sessionize, play_outcomes, song_changes])
+def test_cutting_through_a_burst_changes_no_result(bursts, operator):
+    cut, whole = (operator(note_hot_keys(bursts, "user_id", busy)) for busy in ([0, 1], []))
+    assert_same_rows(cut, whole)
