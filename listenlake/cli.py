@@ -21,7 +21,8 @@ from listenlake.operators.events import standardize_events
 from listenlake.plans.index import all_queries
 from listenlake.plans.inputs import EVENTS_SETTING, Inputs
 from listenlake.session import build_session, overridden
-from listenlake.sources.files import read_csv, read_parquet, write_parquet
+from listenlake.sources.files import read_csv, read_parquet
+from listenlake.sources.publishing import publish
 from listenlake.sources.tables import SCHEMAS
 from listenlake.sources.warehouse import Warehouse, open_warehouse
 from listenlake.streaming import jobs as stream_jobs
@@ -50,7 +51,7 @@ def run_query(args: argparse.Namespace) -> None:
     if args.explain:
         result.explain("formatted")
     elif args.out:
-        write_parquet(result, args.out)
+        publish(result, args.out)
     else:
         result.show(truncate=False)
 

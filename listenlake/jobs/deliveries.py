@@ -15,17 +15,18 @@ from listenlake.operators.entities import Entity
 from listenlake.operators.quality import rejected_rows
 from listenlake.sources.batch_tables import KeyedTable
 from listenlake.sources.files import write_parquet
+from listenlake.sources.publishing import publish
 from listenlake.sources.workspace import materialize
 
 
 def quarantine_rejects(raw: DataFrame, entity: Entity, folder: str) -> DataFrame:
     """Replace ``<folder>/<entity>`` with the whole rejected rows and their reasons."""
-    return write_parquet(rejected_rows(raw, entity), f"{folder}/{entity.plural}")
+    return publish(rejected_rows(raw, entity), f"{folder}/{entity.plural}")
 
 
 def stage_user_deliveries(lines: DataFrame, path: str) -> DataFrame:
     """Replace the staged table of all delivered user lines."""
-    return write_parquet(user_lines(lines), path)
+    return publish(user_lines(lines), path)
 
 
 class DeliveredTable:

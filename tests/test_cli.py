@@ -46,6 +46,14 @@ def test_query_stores_its_result(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), odd_dir, DAILY_ACTIVITY_SQL)
 
 
+def test_query_keeps_what_its_result_replaces(spark, odd_dir, tmp_path):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out/notes.txt").write_text("mine")
+    main(f"query valid_age --data {odd_dir} --out {tmp_path}/out".split())
+    assert data_files(tmp_path / "out")
+    assert [kept.read_text() for kept in tmp_path.glob("_replaced/out/*/notes.txt")] == ["mine"]
+
+
 def test_load_accounts_for_its_rows(spark, tmp_path, capsys):
     (tmp_path / "a.csv").write_text("artist_id,artist_name,country\n1,abe,uk\n0,nobody,uk\n")
     places = f"--stage {tmp_path}/stage --warehouse {tmp_path}/tables"
