@@ -27,6 +27,7 @@ from listenlake.sources.tables import SCHEMAS
 from listenlake.sources.warehouse import Warehouse, open_warehouse
 from listenlake.streaming import jobs as stream_jobs
 from listenlake.streaming.etl import LiveTables
+from listenlake.streaming.joins import with_busy_users
 from listenlake.streaming.messages import TOPICS
 from listenlake.streaming.sinks import Run, stream_to_parquet
 from listenlake.streaming.sources import read_kafka, tail_parquet
@@ -174,7 +175,8 @@ def follow_activity(args: argparse.Namespace) -> None:
         table = stream_jobs.UserStateTable(spark, args.out)
         query = table.follow(standardize_events(raw), _run(args))
     else:
-        query = stream_to_parquet(VIEWS[args.result](raw), args.out, _run(args))
+        noted = with_busy_users(raw, args.busy_users, args.checkpoint)
+        query = stream_to_parquet(VIEWS[args.result](noted), args.out, _run(args))
     query.awaitTermination()
 
 
@@ -275,6 +277,9 @@ def _parser() -> argparse.ArgumentParser:
 
     follow = command("follow", follow_activity, activity, stream)
     follow.add_argument("result", choices=[*VIEWS, "sessions", "user_state"])
+    follow.add_argument(
+        "--busy-users", nargs="+", type=int, default=[], help="accounts that joins should spread"
+    )
     return parser
 
 

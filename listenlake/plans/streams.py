@@ -14,6 +14,7 @@ from listenlake.functions.measures import ACTIONS, is_action
 from listenlake.functions.times import floor_time, interval, week_start
 from listenlake.operators.entities import ARTIST, SONG, Entity
 from listenlake.operators.events import standardize_events
+from listenlake.operators.skew import note_hot_keys
 from listenlake.plans import sql_terms as sql
 from listenlake.plans.events import STANDARDIZE_EVENTS_SQL
 from listenlake.plans.inputs import Inputs
@@ -40,9 +41,9 @@ def _as_arrived(spark: SparkSession, data_dir: str) -> Replay:
     return Replay.in_order_of(Inputs(spark, data_dir).activity_by("event_id"), "received_at")
 
 
-def _on_time(spark: SparkSession, data_dir: str) -> Replay:
-    """The activity in the order in which it happened, so that nothing is late."""
-    activity = Inputs(spark, data_dir).activity_by("event_id")
+def _on_time(spark: SparkSession, data_dir: str, *keys: str) -> Replay:
+    """The activity in the order in which it happened, with the hot values of ``keys`` noted."""
+    activity = reduce(note_hot_keys, keys, Inputs(spark, data_dir).activity_by("event_id"))
     return Replay.in_order_of(activity.select(*windows.COPY_COLUMNS), "event_ts")
 
 
@@ -315,7 +316,7 @@ LEFT JOIN ({INGEST_SONGS_SQL}) USING (song_id) LEFT JOIN ({USER_DIMENSION_SQL})
 
 def stream_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each user's plays and likes that fall in the same quarter of an hour."""
-    return _sink(_on_time(spark, data_dir), views.plays_with_likes)
+    return _sink(_on_time(spark, data_dir, "user_id"), views.plays_with_likes)
 
 
 STREAM_WINDOW_JOIN_SQL = f"""{_WITH_LIVE_EVENTS},
@@ -329,7 +330,7 @@ WHERE p.action = 'play' AND l.action = 'like'
 
 def stream_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each play with the same user's skips in the following five minutes."""
-    return _sink(_on_time(spark, data_dir), views.plays_with_skips)
+    return _sink(_on_time(spark, data_dir, "user_id"), views.plays_with_skips)
 
 
 STREAM_INTERVAL_JOIN_SQL = f"""{_WITH_LIVE_EVENTS}
@@ -348,7 +349,7 @@ def stream_unskipped_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     It is complete up to 61 minutes before the play stream or the skip stream ends, whichever is
     first: the allowed lateness, plus a minute that covers the wait for a skip.
     """
-    plays = _sink(_on_time(spark, data_dir), views.unskipped_plays)
+    plays = _sink(_on_time(spark, data_dir, "user_id"), views.unskipped_plays)
     last_play = F.max(F.when(is_action("play"), F.col("event_ts")))
     last_skip = F.max(F.when(is_action("skip"), F.col("event_ts")))
     both_until = F.when(last_skip.isNotNull(), F.least(last_play, last_skip))

@@ -1,10 +1,14 @@
 """Joining live events to dimensions and to each other.
 
-Each join of two streams has a piece of time among its keys. An account that sends a large share
-of all events is thus spread over the state partitions, and a row is only compared with rows near
-it instead of with all that the watermark still holds.
+Each join of two streams has a piece of time among its keys, so a row is only compared with rows
+near it instead of with all that the watermark still holds. A live micro-batch spans few pieces,
+though. The plays of an account that is noted as hot are therefore dealt into lanes as well, and
+every lane gets a copy of the account's reactions.
 """
 
+import json
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +16,10 @@ from listenlake.functions.measures import is_action
 from listenlake.functions.numbers import capped_ratio, quotient
 from listenlake.functions.times import MICROS_PER_MILLI, interval, length_in_micros, to_utc
 from listenlake.operators.dimensions import with_song, with_user
+from listenlake.operators.skew import hot_keys, note_hot_keys, without_note
+from listenlake.sources.storage import Location
+
+BUSY_LANES = 32
 
 
 def stream_enrich(events: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
@@ -38,9 +46,35 @@ def stream_enrich(events: DataFrame, songs: DataFrame, users: DataFrame) -> Data
     )
 
 
-def _side(events: DataFrame, action: str, piece: Column) -> DataFrame:
+def with_busy_users(events: DataFrame, users: Collection[int], checkpoint: str) -> DataFrame:
+    """Name the accounts that the joins of a live stream deal into lanes.
+
+    Stored reactions lie only in the lanes that their account had when they came. The first run
+    thus fixes the accounts for its ``checkpoint``, and naming others later is an error.
+    """
+    busy, note = sorted(set(users)), Location(events.sparkSession, f"{checkpoint}/busy_users.json")
+    if not (note.exists() and note.read_text()):
+        note.write_text(json.dumps(busy))
+    if (fixed := json.loads(note.read_text())) != busy:
+        raise ValueError(f"{checkpoint} was started with the busy users {fixed}, not {busy}")
+    return note_hot_keys(events, "user_id", busy) if busy else events
+
+
+def _lanes(action: str, busy_users: Collection[int]) -> Column:
+    """One lane for a play, and each of its account's lanes for a reaction."""
+    if not busy_users:
+        return F.lit(0)
+    count = F.when(F.col("user_id").isin(*busy_users), BUSY_LANES).otherwise(1)
+    if action == "play":
+        return F.pmod(F.hash("event_id"), count)
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _side(events: DataFrame, action: str, piece: Column, busy_users: Collection[int]) -> DataFrame:
     """One action's events, with all columns named after the action."""
-    return events.where(is_action(action)).select(
+    own = without_note(events, "user_id").where(is_action(action))
+    return own.withColumn(f"{action}_lane", _lanes(action, busy_users)).select(
+        f"{action}_lane",
         F.col("user_id").alias(f"{action}_user_id"),
         F.col("song_id").alias(f"{action}_song_id"),
         F.col("event_id").alias(f"{action}_event_id"),
@@ -53,6 +87,10 @@ def _same(column: str, reaction: str) -> Column:
     return F.col(f"play_{column}") == F.col(f"{reaction}_{column}")
 
 
+def _meets(reaction: str) -> Column:
+    return _same("user_id", reaction) & _same("piece", reaction) & _same("lane", reaction)
+
+
 def _pair_columns(reaction: str) -> list[Column]:
     return [
         F.col("play_event_id"),
@@ -68,12 +106,12 @@ def stream_window_join(plays: DataFrame, likes: DataFrame, size: str = "15 minut
 
     def side(events: DataFrame, action: str) -> DataFrame:
         # The window takes over as the event time that the join's state expires by.
-        windowed = _side(events, action, F.window("event_ts", size))
+        windowed = _side(events, action, F.window("event_ts", size), hot_keys(plays, "user_id"))
         return windowed.withMetadata(f"{action}_ts", {})
 
     return (
         side(plays, "play")
-        .join(side(likes, "like"), _same("user_id", "like") & _same("piece", "like"))
+        .join(side(likes, "like"), _meets("like"))
         .select(
             F.col("play_user_id").alias("user_id"),
             to_utc("play_piece.start").alias("window_start"),
@@ -93,9 +131,10 @@ def _plays_with_skips(
     micros, length = F.unix_micros("event_ts"), length_in_micros(within)
     piece = micros - F.pmod(micros, length)
     soon_after = F.col("skip_ts").between(F.col("play_ts"), F.col("play_ts") + interval(within))
-    return _side(plays, "play", piece).join(
-        _side(skips, "skip", F.explode(F.array(piece - length, piece))),
-        _same("user_id", "skip") & _same("piece", "skip") & soon_after & condition,
+    busy_users = hot_keys(plays, "user_id")
+    return _side(plays, "play", piece, busy_users).join(
+        _side(skips, "skip", F.explode(F.array(piece - length, piece)), busy_users),
+        _meets("skip") & soon_after & condition,
         how,
     )
 

@@ -17,7 +17,7 @@ from listenlake.plans.reports import DAILY_ACTIVITY_SQL
 from listenlake.sources.warehouse import ParquetWarehouse
 from listenlake.streaming.jobs import MetadataTable, UserStateTable
 from tests import odd_tables
-from tests.comparison import assert_matches_sql, assert_same_rows, data_files, frame
+from tests.comparison import assert_matches_sql, assert_same_rows, data_files, frame, sql_rows
 
 
 @pytest.fixture
@@ -225,6 +225,16 @@ def test_follow_appends_a_live_result(spark, odd_dir, inbox, stream_places, tmp_
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out").drop("batch"), odd_dir, sql)
 
 
+def test_follow_keeps_to_its_first_busy_users(spark, odd_dir, inbox, stream_places, tmp_path):
+    follow = f"follow plays_with_likes --activity {inbox('user_activity')} {stream_places}"
+    user = sql_rows(odd_dir, streams.STREAM_WINDOW_JOIN_SQL)[0][0]
+    main(f"{follow} --busy-users {user}".split())
+    with pytest.raises(ValueError, match="busy users"):
+        main(follow.split())
+    pairs = spark.read.parquet(f"{tmp_path}/out")
+    assert_matches_sql(pairs, odd_dir, streams.STREAM_WINDOW_JOIN_SQL)
+
+
 def test_follow_keeps_the_user_table(spark, odd_dir, inbox, stream_places, tmp_path):
     main(f"follow user_state --activity {inbox('user_activity')} {stream_places}".split())
     users = UserStateTable(spark, f"{tmp_path}/out").read()

@@ -26,7 +26,9 @@ SPLITTING_QUERIES = (
     "frequent_artist_sets",
     "stream_hourly_activity",
     "stream_sessions",
+    "stream_window_join",
     "stream_interval_join",
+    "stream_unskipped_plays",
     "stream_user_state",
 )
 

@@ -230,3 +230,16 @@ def test_rows_are_dropped_only_behind_the_watermark(spark, data_dir):
     for hour, total, counted, dropped in result:
         assert counted >= on_time[hour] and dropped >= too_late[hour] and counted + dropped == total
     assert too_late
+
+
+@pytest.mark.parametrize(
+    ("view", "reaction"), [(views.plays_with_likes, "like"), (views.plays_with_skips, "skip")]
+)
+def test_one_minute_of_a_busy_account_is_paired_in_several_tasks(spark, feed, view, reaction):
+    for batch in ([(-1, "01:01:30", reaction)], [(n, "01:01", "play") for n in range(400)]):
+        feed.send(*batch)
+        pairs = view(joins.with_busy_users(feed.events, [1], str(feed.checkpoint)))
+        feed.drain(pairs.selectExpr("play_event_id", "spark_partition_id() AS task"))
+    stored = spark.read.parquet(feed.sink).collect()
+    assert sorted(row.play_event_id for row in stored) == list(range(400))
+    assert max(Counter(row.task for row in stored).values()) < 300
