@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from listenlake.llm.documents import document_key, split_by_decision, without
 from listenlake.llm.repeated_lines import drop_repeated_lines
 from listenlake.llm.simhash import drop_near_duplicates
+from listenlake.session import overridden
 from listenlake.sources.workspace import materialize
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, final_plan
 from tests.llm.corpora import documents, odd_rows, prose, rows_of
+from tests.test_skew import AS_IF_HUGE
 from tests.work import shuffled_rows
 
 BITMAP_BOUND = "listenlake.llm.documents.MAX_BITMAP_BITS"
@@ -31,6 +33,14 @@ def test_rows_without_a_decision_stay_out_of_the_shuffle(spark):
     assert shuffled_rows(spark, lambda: materialize(without(docs, rejected), "kept")) < 2_000
 
 
+def test_a_flood_of_one_rejected_row_is_split_over_tasks(spark):
+    docs = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "'a' AS text")
+    with overridden(spark, AS_IF_HUGE):
+        kept = without(docs, docs.where("doc_id = 0").select(document_key()))
+        assert len(kept.collect()) == 40_000
+        assert "skew=true" in final_plan(kept)
+
+
 @pytest.mark.parametrize("bits", [1, 5, 2**30])
 def test_only_the_rejected_text_of_a_shared_or_missing_id_goes(spark, monkeypatch, bits):
     monkeypatch.setattr(BITMAP_BOUND, bits)

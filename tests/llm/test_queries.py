@@ -20,6 +20,14 @@ from tests.work import PlanLog
 
 TABLES = ("documents", "benchmark", "conversations")
 WITH_SQL = ("formatted_chats", "benchmark_contamination", "deduplicated_lines")
+WITHOUT_PYTHON = (
+    "formatted_chats",
+    "personal_data",
+    "source_mix",
+    "deduplicated_lines",
+    "leaked_credentials",
+    "document_quality",
+)
 
 # Chat turns made up for the tests.
 ODD_TURNS = [
@@ -74,6 +82,14 @@ def test_query_matches_its_sql(spark, corpus_dir, name):
     assert_same_rows(result, expected.fetchall())
 
 
+@pytest.mark.parametrize("name", WITHOUT_PYTHON)
+def test_query_sends_no_row_to_python(spark, tmp_path, name):
+    folder = write_tables(spark, tmp_path, rows_of([prose(0, 60)] * 2), turns=ODD_TURNS)
+    log = PlanLog(spark)
+    assert getattr(queries, name)(spark, folder).collect()
+    assert not [plan for plan in log.new_plans() if re.search("EvalPython|InArrow|InPandas", plan)]
+
+
 def test_personal_data_is_listed_by_kind_and_credentials_by_place(spark, tmp_path):
     # Made up for the test.
     text = f"+1 202 555 0100, 10.0.0.1 {'ab12' * 4} a@example.org token={'0f' * 8} b@example.org"
