@@ -255,7 +255,7 @@ def test_recommendations_are_the_best_of_the_whole_catalog_by_every_edge(spark,
         edges[[a, b], [b, a]] += 1
         heard[user, [a, b]] = 1
     totals = edges.sum(axis=1, keepdims=True)
-    pooled = np.minimum(edges, discount * totals)
+    pooled = discount * edges
     background = pooled.sum(axis=0) + heard.sum(axis=0)
     scores = heard @ ((edges - pooled) / totals) + background / background.sum()
     best = -np.sort(-scores * (heard == 0))
@@ -266,6 +266,35 @@ def test_recommendations_are_the_best_of_the_whole_catalog_by_every_edge(spark,
         assert score == pytest.approx(best[user, position - 1], abs=1e-8)
 
 
+def test_a_hit_lifts_its_many_equal_neighbours_above_equally_popular_songs(spark):
+    hit, other_hit, neighbours = 1000, 2000, range(200, 350)
+    runs = [(hit,), *[(hit, song) for song in neighbours]]
+    runs += [(other_hit, song) for song in range(150)]
+    found = recommendations.recommend_songs(changes_of_song(spark, runs), 301).where("user_id = 0")
+    scores = {row.song_id: row.score for row in found.collect()}
+    assert min(scores[song] for song in neighbours) > max(scores[song] for song in range(150))
+
+
+def test_recommendations_stay_exact_with_several_hits_and_repeated_plays(spark):
+    rng, songs = np.random.default_rng(0), 300
+    odds = 1 / np.arange(1, songs + 1)
+    runs = [rng.choice(songs, 1 + n % 9, p=odds / odds.sum()).tolist() for n in range(600)]
+    edges, plays = np.zeros((songs, songs)), np.zeros((len(runs), songs))
+    for user, run in enumerate(runs):
+        np.add.at(plays[user], run, 1)
+        for a, b in {(min(a, b), max(a, b)) for a, b in zip(run, run[1:]) if a != b}:
+            edges[[a, b], [b, a]] += 1
+    background = 0.01 * edges.sum(axis=0) + (plays > 0).sum(axis=0)
+    shares = 0.99 * edges / edges.sum(axis=1, keepdims=True).clip(1)
+    scores = (np.sqrt(plays) @ shares + background / background.sum()) * (plays == 0)
+    best = -np.sort(-scores)
+    found = recommendations.recommend_songs(changes_of_song(spark, runs), 5).collect()
+    assert len(found) == 5 * len(runs)
+    for user, position, song, score in found:
+        assert score == pytest.approx(scores[user, song], abs=1e-8)
+        assert score == pytest.approx(best[user, position - 1], abs=1e-8)
+
+
 def test_embeddings_place_songs_near_their_own_genre(spark, data_dir):
     songs = sql_rows(data_dir, models.PLAYED_SONGS_SQL)
     found = sorted(models.song_embeddings(spark, data_dir).collect())
