@@ -8,6 +8,7 @@ their counts, so they cover all rows and do not depend on how these are partitio
 
 import math
 from collections.abc import Sequence
+from statistics import NormalDist
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,31 +33,44 @@ START_BITS = 31
 BUCKET_GROWTH = 1.02
 LEAST_VALUE = 1e-4
 
+# The quantile that marks a group's tail, and the factor that turns its distance from the median
+# into that of a quartile, as in a normal distribution.
+TAIL_PERCENT = 99
+TAIL_TO_SPREAD = NormalDist().inv_cdf(0.75) / NormalDist().inv_cdf(TAIL_PERCENT / 100)
+
 
 class Signal(NamedTuple):
     """A ratio of two counts that is suspect when unusually high or, if ``two_sided``, low.
 
-    Its spread counts as at least ``least_spread`` plus ``least_share`` of its median, so that a
-    group of nearly equal documents does not reject slight differences.
+    Its spread counts as at least ``least_share`` of its median, and a text may exceed its limit by
+    a count of ``slight``, so that a group of nearly equal documents does not reject slight
+    differences. A group's tail can add at most ``tail_allowance`` to that least spread.
     """
 
     name: str
     count: str
     per: str
-    least_spread: float
+    tail_allowance: float
     least_share: float = 0.1
     two_sided: bool = False
+    slight: int = 0
 
     def value(self) -> Column:
         """The ratio, which is 0 for a text without words."""
         return F.col(self.count) / F.greatest(F.col(self.per), F.lit(1))
 
+    def beyond(self, fences: Column) -> Column:
+        """Whether the ratio is outside the ``fences`` that ``limits`` gives for this signal."""
+        high = fences.high + self.slight / F.greatest(F.col(self.per), F.lit(1))
+        return ~self.value().between(fences.low, F.least(high, fences.ceiling))
+
 
+# Slight are a few symbols, one line said twice, and one phrase said twice.
 SIGNALS = (
     Signal("word_length", "word_chars", "n_words", 0.0, least_share=0.05, two_sided=True),
-    Signal("symbols", "n_symbols", "n_words", 0.015),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.075),
-    Signal("repetition", "n_repeat_words", "n_words", 0.055),
+    Signal("symbols", "n_symbols", "n_words", 0.015, slight=7),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.075, slight=1),
+    Signal("repetition", "n_repeat_words", "n_words", 0.055, slight=2 * PHRASE_WORDS),
 )
 
 
@@ -64,9 +78,11 @@ class Rules(NamedTuple):
     """The two rules for all documents, and how the limits of a group follow from its quartiles.
 
     A limit lies ``spreads`` times the spread from the median, which for a symmetric signal is
-    Tukey's outer fence. The spread is the distance to the nearer quartile, so junk does not widen
-    its own limits until it is half of the group. A group of under ``min_group`` documents takes
-    the limits of its language, and failing that those of the corpus.
+    Tukey's outer fence. The spread is the distance to the nearer quartile. A signal that most
+    texts lack has equal quartiles, so the spread is also at least what the group's tail implies.
+    Values above the highest limit that a tail could set, the ceiling, are no part of the tail, so
+    such junk does not widen its own limits until it is half of the group. A group of under
+    ``min_group`` documents takes the limits of its language, and failing that those of the corpus.
     """
 
     min_words: int = 50
@@ -128,48 +144,94 @@ def quartiles(sketches: DataFrame, by: Sequence[str], min_documents: int) -> Dat
 
     The sketches may also be a union of those of several batches of documents.
     """
-    merged = sketches.groupBy(_group(by).alias("group"), "signal", "bucket").agg(
-        F.sum("n").alias("n")
-    )
-    whole = Window.partitionBy("group", "signal")
-    ranked = merged.withColumns(
-        {"rank": F.sum("n").over(whole.orderBy("bucket")), "total": F.sum("n").over(whole)}
-    )
     buckets = [
         F.min(F.when(4 * F.col("rank") >= quarter * F.col("total"), F.col("bucket")))
         for quarter in (1, 2, 3)
     ]
-    return (
-        ranked.where(F.col("total") >= min_documents)
+    return _by_signal(
+        _ranked(_merged(sketches, by))
+        .where(F.col("total") >= min_documents)
         .groupBy("group", "signal")
         .agg(F.array(*[F.pow(BUCKET_GROWTH, bucket) for bucket in buckets]).alias("values"))
-        .groupBy("group")
-        .agg(F.map_from_entries(F.collect_list(F.struct("signal", "values"))).alias("quartiles"))
     )
 
 
 def limits(sketches: DataFrame, rules: Rules) -> DataFrame:
-    """For each ``group`` of language and source, every signal's ``low`` and ``high`` limit."""
-    corpus = quartiles(sketches, (), 0).select("quartiles").scalar()
+    """Per ``group`` of language and source, every signal's ``low``, ``high`` and ``ceiling``."""
+    corpus = _with_tails(sketches, (), 0, rules).select("quartiles").scalar()
     groups = sketches.select(*GROUP).distinct().withColumn("chosen", corpus)
     for by in (GROUP[:1], GROUP):
-        known = quartiles(sketches, by, rules.min_group)
+        known = _with_tails(sketches, by, rules.min_group, rules)
         groups = lookup(groups.withColumn("group", _group(by)), known, "group").select(
             *GROUP, F.coalesce("quartiles", "chosen").alias("chosen")
         )
 
     def fences(signal: Signal) -> Column:
-        lower, median, upper = (F.col("chosen")[signal.name][i] for i in range(3))
-        floor = signal.least_spread + signal.least_share * median
-        spread = F.greatest(F.least(median - lower, upper - median), floor)
+        values = F.col("chosen")[signal.name]
+        median, tail = values[1], values[3]
+        spread = _spread(values, signal.least_share * median)
         low = median - rules.spreads * spread if signal.two_sided else F.lit(0.0)
-        return F.struct(low.alias("low"), (median + rules.spreads * spread).alias("high"))
+        high = median + rules.spreads * F.greatest(spread, TAIL_TO_SPREAD * (tail - median))
+        ceiling = _ceiling(values, signal, rules)
+        return F.struct(
+            low.alias("low"), F.least(high, ceiling).alias("high"), ceiling.alias("ceiling")
+        )
 
     return groups.select(
         _group(GROUP).alias("group"), *[fences(each).alias(each.name) for each in rules.signals]
     )
 
 
+def _with_tails(
+    sketches: DataFrame, by: Sequence[str], min_documents: int, rules: Rules
+) -> DataFrame:
+    """The ``quartiles``, followed by the tail quantile of the values up to the ceiling.
+
+    Its rank is rounded down, so that even in a small group the worst text never sets its own limit.
+    """
+    known = quartiles(sketches, by, min_documents).select(
+        "group", F.explode("quartiles").alias("signal", "values")
+    )
+    value = F.pow(BUCKET_GROWTH, F.col("bucket"))
+    ceilings = [
+        F.when(F.col("signal") == each.name, _ceiling(F.col("values"), each, rules))
+        for each in rules.signals
+    ]
+    buckets = _merged(sketches, by).join(known, ["group", "signal"])
+    tail = F.min(F.when(100 * (F.col("rank") + 1) > TAIL_PERCENT * F.col("total"), value))
+    return _by_signal(
+        _ranked(buckets.where(value <= F.coalesce(*ceilings)))
+        .groupBy("group", "signal")
+        .agg(F.array_append(F.first("values"), tail).alias("values"))
+    )
+
+
+def _spread(values: Column, least: Column) -> Column:
+    return F.greatest(F.least(values[1] - values[0], values[2] - values[1]), least)
+
+
+def _ceiling(values: Column, signal: Signal, rules: Rules) -> Column:
+    widest = signal.tail_allowance + signal.least_share * values[1]
+    return values[1] + rules.spreads * _spread(values, widest)
+
+
+def _merged(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
+    buckets = sketches.groupBy(_group(by).alias("group"), "signal", "bucket")
+    return buckets.agg(F.sum("n").alias("n"))
+
+
+def _ranked(buckets: DataFrame) -> DataFrame:
+    whole = Window.partitionBy("group", "signal")
+    return buckets.withColumns(
+        {"rank": F.sum("n").over(whole.orderBy("bucket")), "total": F.sum("n").over(whole)}
+    )
+
+
+def _by_signal(summaries: DataFrame) -> DataFrame:
+    entries = F.collect_list(F.struct("signal", "values"))
+    return summaries.groupBy("group").agg(F.map_from_entries(entries).alias("quartiles"))
+
+
 def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:
     words, failed = F.col("n_words"), F.col("base_failed")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
@@ -180,10 +242,7 @@ def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:
         }
     )
     sketches = materialize(sketch(measured.where(~failed), rules.signals), "sketches")
-    beyond = {
-        each.name: ~failed & ~each.value().between(F.col(each.name).low, F.col(each.name).high)
-        for each in rules.signals
-    }
+    beyond = {each.name: ~failed & each.beyond(F.col(each.name)) for each in rules.signals}
     return (
         lookup(measured, materialize(limits(sketches, rules), "limits"), "group")
         .withColumn("outliers", names_of_true(beyond))

@@ -42,6 +42,16 @@ def code(seed: int) -> str:
     return prose(seed, 120).replace("a ", "a& ").replace("e ", "e> ")
 
 
+# The next two spoil a text on purpose; both kinds of damage are made up for the tests.
+def with_duplicate_lines(seed: int, copies: int) -> str:
+    return prose(seed, 120).replace("\n", "\nmenu\n", copies + 1)
+
+
+def with_repetition(seed: int, words: int) -> str:
+    text = prose(seed, 120 - words)
+    return " ".join([text, *text.split()[:words]])
+
+
 def test_counts_match_plain_ones(any_mode, sample_dir):
     rng = random.Random(0)
     parts = ["a ", "A ", "ab ", "b\n", "é\U0001f600 ", "\n", " \n", "#|", "\v", " "]
@@ -91,6 +101,23 @@ def test_a_flood_of_junk_does_not_widen_its_own_limits(spark):
     assert_same_rows(drop_low_quality(docs), docs.where("doc_id < 100"))
 
 
+def test_moderate_repeats_are_outliers_only_where_they_are_unusual(spark):
+    clean = [prose(n, 120) for n in range(100)]
+    moderate = [with_duplicate_lines(200, 6), with_repetition(201, 18)]
+    slight = [with_duplicate_lines(202, 1), with_repetition(203, 3), f"{prose(204, 120)} $5 & up"]
+    usual = [with_duplicate_lines(n, 4) for n in range(300, 305)]
+    usual += [with_repetition(n, 12) for n in range(305, 310)]
+    groups = {"web": moderate, "books": slight, "forum": moderate + usual}
+    rows = [
+        (1000 * group + n, text, "en", source)
+        for group, (source, texts) in enumerate(groups.items())
+        for n, text in enumerate(texts + clean)
+    ]
+    rejected = assess_quality(documents(spark, rows)).where("NOT kept")
+    expected = [(0, "duplicate_lines"), (1, "repetition")]
+    assert_same_rows(rejected.select("doc_id", "outliers"), expected)
+
+
 def test_verdicts_agree_with_the_labels(spark, sample_dir):
     labels = {doc_id: bool(good) for doc_id, good, _ in sample_rows(sample_dir, "labels")}
     judged = assess_quality(documents(spark, sample_rows(sample_dir))).where("NOT base_failed")
