@@ -1,8 +1,8 @@
 """Finding leaked credentials, including those that only their parts together give away.
 
 A user name, a short password, a random-looking string or a server address means little alone.
-Such weak candidates are reported only if an interval join finds a complementary part close by
-and in the same scope, which is a paragraph or a section of a configuration file.
+Such weak candidates are reported only if an interval join finds a complementary part in the
+same scope, which is a paragraph or a section of a configuration file.
 """
 
 import operator
@@ -88,12 +88,12 @@ COMPLEMENTS = {
 }
 
 
-def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
+def find_credentials(docs: DataFrame, reach: int | None = None) -> DataFrame:
     """Each row's ``doc_id``, its strong ``base`` findings, and the weak ones that are ``linked``.
 
     A finding has a ``kind``, a ``start`` and an ``end``; that of an assignment includes the name.
-    Two parts are neighbours if at most ``reach`` code points lie between them. A null or empty
-    text has two empty arrays.
+    All parts of a scope are neighbours, unless ``reach`` narrows this to those with at most so
+    many code points between them. A null or empty text has two empty arrays.
     """
     parts = _scoped(detect(F.col("text"), (*STRONG, *WEAK, BOUNDARY)))
     scanned = materialize(keyed_texts(docs).select("key", parts.alias("parts")), "credential-parts")
@@ -110,38 +110,53 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     )
 
 
-def linked_parts(parts: DataFrame, reach: int) -> DataFrame:
-    """The weak parts that their neighbours complete.
+def linked_parts(parts: DataFrame, reach: int | None = None) -> DataFrame:
+    """The weak parts that their neighbours complete."""
+    weak = parts.where(~F.col("kind").isin(*STRONG_KINDS))
+    met = _in_scope(weak, parts) if reach is None else _in_reach(weak, parts, reach)
+    completed = [
+        (_role() == own) & (F.size(F.array_except(F.lit(needed), "neighbours")) == 0)
+        for own, choices in COMPLEMENTS.items()
+        for needed in choices
+    ]
+    return met.where(reduce(operator.or_, completed))
+
+
+def _role() -> Column:
+    return F.create_map(*[F.lit(name) for pair in ROLES.items() for name in pair])[F.col("kind")]
+
+
+def _in_scope(weak: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each weak part with the roles in its scope as ``neighbours``, from one row per scope."""
+    roles = parts.groupBy("key", "scope").agg(F.collect_set(_role()).alias("neighbours"))
+    return weak.join(roles, ["key", "scope"]).select("key", "kind", "start", "end", "neighbours")
+
+
+def _in_reach(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
+    """Each weak part with the roles in its scope and within ``reach`` as ``neighbours``.
 
     The interval join is an equi-join on cells of ``reach + 1`` positions. A part's surroundings
     cover at least one end of any cell they touch, so the extent of each role in the cell tells
     whether it is near, and a crowded text costs no more per part than a sparse one.
     """
     start, end = F.col("start"), F.col("end")
-    role = F.create_map(*[F.lit(name) for pair in ROLES.items() for name in pair])[F.col("kind")]
 
     def cells(first: Column, last: Column) -> Column:
         return F.explode(F.sequence(quotient(first, reach + 1), quotient(last, reach + 1)))
 
     extents = (
         parts.withColumn("cell", cells(start, end))
-        .groupBy("key", "scope", "cell", role.alias("neighbour"))
+        .groupBy("key", "scope", "cell", _role().alias("neighbour"))
         .agg(F.min(start).alias("first"), F.max(end).alias("last"))
     )
-    surroundings = parts.where(~F.col("kind").isin(*STRONG_KINDS)).withColumn(
+    surroundings = weak.withColumn(
         "cell", cells(F.greatest(start - reach, F.lit(0)), end + reach)
     )
-    completed = [
-        (role == own) & (F.size(F.array_except(F.lit(needed), "neighbours")) == 0)
-        for own, choices in COMPLEMENTS.items()
-        for needed in choices
-    ]
     return (
         surroundings.join(extents, ["key", "scope", "cell"])
         .where((F.col("first") <= end + reach) & (F.col("last") >= start - reach))
         .groupBy("key", "kind", "start", "end")
         .agg(F.collect_set("neighbour").alias("neighbours"))
-        .where(reduce(operator.or_, completed))
     )
 
 

@@ -15,6 +15,7 @@ from tests.llm.corpora import documents, findings, odd_rows, rows_of, sample_row
 
 ACCESS = "AKIA" + "EXAMPLE0" * 2
 OPAQUE = "madeUpForTests0" * 2
+COMMENTS = "# a remark between two settings\n" * 500
 
 PLAIN_PATTERNS = {
     "assign": (
@@ -40,7 +41,9 @@ LINKS = {
     "user=ann\n \r\npassword=short": [],
     "[first]\nuser=ann\n[second]\npassword=short": [],
     f"user=ann{' ' * 200}pwd=short": ["user=ann", "pwd=short"],
-    f"user=ann{' ' * 201}pwd=short": [],
+    f"user=ann{' ' * 201}pwd=short": ["user=ann", "pwd=short"],
+    f"[first]\nuser=ann\n{COMMENTS}pwd=short": ["user=ann", "pwd=short"],
+    f"[first]\nuser=ann\n{COMMENTS}[second]\npwd=short": [],
 }
 
 
@@ -64,7 +67,7 @@ def test_strong_findings_match_their_plain_patterns(any_mode, sample_dir):
     assert_same_rows([(row.doc_id, findings(row.base)) for row in found], expected)
 
 
-def test_weak_parts_need_a_complement_in_reach_and_scope(spark):
+def test_weak_parts_need_a_complement_in_their_scope(spark):
     texts = list(LINKS)
     found = find_credentials(documents(spark, rows_of(texts) * 2)).collect()
     assert len(found) == 2 * len(texts)
@@ -73,6 +76,13 @@ def test_weak_parts_need_a_complement_in_reach_and_scope(spark):
         assert sorted(text[start:end] for _, start, end in row.linked) == sorted(LINKS[text])
 
 
+def test_a_reach_narrows_the_scope(spark):
+    # The account and its password are made up for the test.
+    rows = rows_of([f"user=ann{' ' * gap}pwd=short" for gap in (200, 201)])
+    found = find_credentials(documents(spark, rows), reach=200).collect()
+    assert {row.doc_id: len(row.linked) for row in found} == {0: 2, 1: 0}
+
+
 def test_texts_that_share_an_id_do_not_complete_each_other(spark):
     rows = [(doc_id, text, "en", "web") for doc_id in (1, None) for text in ("user=a", "pwd=b")]
     assert [row.linked for row in find_credentials(documents(spark, rows)).collect()] == [[]] * 4
