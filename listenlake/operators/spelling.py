@@ -21,10 +21,12 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     gaps = texts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
         "id", F.explode(F.array(around_gap(0), around_gap(1))).alias("gap")
     )
-    spelled = texts.select("id", "text")
+    # Spark judges the gaps by the size of the stored texts, and would broadcast them although
+    # there are two for every character. Merge joins keep them and the texts on the executors.
+    spelled = texts.select("id", "text").hint("merge")
     return (
         gaps.toDF("a", "gap")
-        .join(gaps.toDF("b", "gap"), "gap")
+        .join(gaps.toDF("b", "gap").hint("merge"), "gap")
         .where(F.col("a") < F.col("b"))
         .select("a", "b")
         .distinct()

@@ -55,7 +55,7 @@ def artist_identity_clusters(artists: DataFrame, min_letters: int = 6) -> DataFr
     )
     comparable = keyed.where(F.length("text") >= min_letters)
     names = comparable.groupBy("scope", "text").agg(F.min("artist_id").alias("id"))
-    namesakes = lookup(comparable, names, ["scope", "text"]).select("artist_id", "id")
+    namesakes = lookup(comparable, names.hint("merge"), ["scope", "text"]).select("artist_id", "id")
     return with_components(keyed, "artist_id", one_edit_pairs(names).union(namesakes)).select(
         "artist_id",
         F.col("text").alias("name_key"),

@@ -13,7 +13,8 @@ from listenlake.operators.graph import pagerank, with_components
 from listenlake.operators.itemsets import frequent_itemsets, pair_up
 from listenlake.operators.set_similarity import nearest_sets, similar_sets
 from listenlake.operators.spelling import one_edit_pairs
-from tests.comparison import assert_same_rows, frame
+from listenlake.sources.workspace import materialize
+from tests.comparison import assert_same_rows, final_plan, frame
 from tests.work import shuffled_rows
 
 
@@ -154,3 +155,11 @@ def test_one_edit_pairs(spark):
     ]
     found = one_edit_pairs(frame(spark, rows, "id int, scope string, text string"))
     assert_same_rows(found, expected)
+
+
+def test_the_gaps_of_a_small_stored_table_are_not_broadcast(spark):
+    rows = [(1, "x", "abcdef"), (2, "x", "abcdeg"), (3, "x", "uvwxyz")]
+    stored = materialize(frame(spark, rows, "id int, scope string, text string"), "texts")
+    pairs = one_edit_pairs(stored)
+    assert pairs.collect() == [(1, 2)]
+    assert "Broadcast" not in final_plan(pairs)
