@@ -44,7 +44,7 @@ def _as_arrived(spark: SparkSession, data_dir: str) -> Replay:
 def _on_time(spark: SparkSession, data_dir: str, *keys: str) -> Replay:
     """The activity in the order in which it happened, with the hot values of ``keys`` noted."""
     activity = reduce(note_hot_keys, keys, Inputs(spark, data_dir).activity_by("event_id"))
-    return Replay.in_order_of(activity.select(*windows.COPY_COLUMNS), "event_ts")
+    return Replay.with_state_per_task(activity.select(*windows.COPY_COLUMNS), "event_ts")
 
 
 def _read_sink(path: str, like: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listenlake.functions.times import epoch_hours
-from listenlake.session import executor_heap_bytes, shuffle_partitions
+from listenlake.session import executor_heap_bytes, shuffle_partitions, tasks_per_executor
 from listenlake.sources.files import parquet_writer, partition_folders
 from listenlake.sources.storage import Location
 from listenlake.sources.workspace import scratch_folder
@@ -30,6 +30,11 @@ MIN_ROWS_PER_FILE = 5_000
 HEAP_BYTES_PER_ROW = 2_048
 HEAP_BYTES_FOR_SPARK = 768 * 2**20
 
+# State that is loaded task by task: the most rows of a partition, and the most partitions. Spark
+# has every task report on all partitions, so their number costs its square.
+MAX_ROWS_PER_LOAD = 750_000
+MAX_LOADED_PARTITIONS = 1_000
+
 # Periods are cut by the row counts of this many of the busiest hours, which cover ten years.
 MAX_COUNTED_HOURS = 100_000
 
@@ -68,15 +73,40 @@ class Replay:
     @classmethod
     def in_order_of(cls, rows: DataFrame, time: str, min_periods: int = 2) -> "Replay":
         """Cut a timestamp at whole hours into periods of about equal rows and bounded size."""
-        hour = epoch_hours(time)
-        counts = rows.groupBy(F.zeroifnull(hour)).count()
-        hours = sorted(counts.orderBy(F.desc("count")).take(MAX_COUNTED_HOURS))
+        hours = _hour_counts(rows, time)
+        return cls._cut(rows, time, hours, max(min_periods, _bounded_periods(rows, hours)))
+
+    @classmethod
+    def with_state_per_task(cls, rows: DataFrame, time: str) -> "Replay":
+        """The same order for a job that puts every row into its state and takes it out again.
+
+        A store on disk pays several random reads for each of those steps. Here the state is cut
+        into partitions that fit a task's share of the heap instead. A task loads its partition from
+        the checkpoint and lets go of it when it ends, so all of them together need not fit. Each
+        load reads all earlier changes, which is why there are only two periods. A table that would
+        take too many partitions is replayed as by ``in_order_of``.
+        """
+        spark, hours = rows.sparkSession, _hour_counts(rows, time)
+        task_heap = (executor_heap_bytes(spark) - HEAP_BYTES_FOR_SPARK) // tasks_per_executor(spark)
+        fitting = min(max(task_heap // HEAP_BYTES_PER_ROW, 1), MAX_ROWS_PER_LOAD)
+        needed = math.ceil(sum(count for _, count in hours) / fitting)
+        if needed > MAX_LOADED_PARTITIONS:
+            return cls._cut(rows, time, hours, max(2, _bounded_periods(rows, hours)))
+        replay, cores = cls._cut(rows, time, hours, 2), spark.sparkContext.defaultParallelism
+        replay._run = replace(
+            replay._run,
+            state_partitions=max(needed, min(replay._run.state_partitions, cores)),
+            state_in_memory=True,
+            cache_state=replay._run.state_in_memory,
+        )
+        return replay
+
+    @classmethod
+    def _cut(cls, rows: DataFrame, time: str, hours: list, periods: int) -> "Replay":
         through = list(accumulate(count for _, count in hours))
-        total = through[-1] if hours else 0
-        batch_rows = MAX_ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        periods = max(min_periods, math.ceil(total / batch_rows)) if hours else 1
-        ends = {hours[bisect_left(through, total * n / periods)][0] for n in range(1, periods)}
-        return cls(rows, _period_name(hour, sorted(ends)), total)
+        total, cuts = (through[-1], range(1, periods)) if hours else (0, ())
+        ends = {hours[bisect_left(through, total * n / periods)][0] for n in cuts}
+        return cls(rows, _period_name(epoch_hours(time), sorted(ends)), total)
 
     def through(self, start: Callable[[Run], StreamingQuery]) -> None:
         """Release the periods one by one, and run the job that ``start`` starts after each."""
@@ -90,6 +120,17 @@ class Replay:
                 query.stop()
 
 
+def _hour_counts(rows: DataFrame, time: str) -> list:
+    """The busiest hours in ascending order, each with its number of rows."""
+    counts = rows.groupBy(F.zeroifnull(epoch_hours(time))).count()
+    return sorted(counts.orderBy(F.desc("count")).take(MAX_COUNTED_HOURS))
+
+
+def _bounded_periods(rows: DataFrame, hours: list) -> int:
+    batch_rows = MAX_ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return math.ceil(sum(count for _, count in hours) / batch_rows)
+
+
 def _period_name(hour: Column, ends: list[int], first: int = 0) -> Column:
     """The zero-padded number of ``ends`` before ``hour``, found by bisection."""
     if not ends:

@@ -4,9 +4,12 @@ from datetime import datetime, timedelta
 from functools import partial
 from itertools import pairwise
 
+import pytest
+
+from listenlake.plans.index import all_queries
 from listenlake.streaming import replay
-from listenlake.streaming.sinks import for_each_batch
-from tests.comparison import frame
+from listenlake.streaming.sinks import Run, for_each_batch
+from tests.comparison import assert_matches_sql, frame
 
 START = datetime(1969, 12, 31, 12)
 
@@ -36,3 +39,22 @@ def test_periods_are_whole_ordered_and_bounded(spark, monkeypatch):
 def test_rows_without_a_time_are_delivered_too(spark):
     times = [None, START, START, START + timedelta(days=1), None, START + timedelta(days=2)]
     assert sum(map(len, batches_of(spark, times))) == len(times)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_interval_join",
+    ],
+)
+def test_state_beyond_the_heap_is_loaded_task_by_task(spark, odd_dir, monkeypatch, name):
+    rows = spark.read.parquet(f"{odd_dir}/user_activity.parquet").count()
+    heap = replay.HEAP_BYTES_FOR_SPARK + (rows // 3 + 1) * 2 * replay.HEAP_BYTES_PER_ROW
+    monkeypatch.setattr(replay, "executor_heap_bytes", lambda _: heap)
+    monkeypatch.setattr(replay, "tasks_per_executor", lambda _: 2, raising=False)
+    runs, start = [], Run.start
+    monkeypatch.setattr(Run, "start", lambda run, *rest: runs.append(run) or start(run, *rest))
+    query = all_queries()[name]
+    assert_matches_sql(query.run(spark, odd_dir), odd_dir, query.sql)
+    assert [(run.state_in_memory, run.state_partitions) for run in runs] == [(True, 3)] * 2
+    assert not any(run.cache_state for run in runs)
