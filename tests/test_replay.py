@@ -47,6 +47,7 @@ def test_rows_without_a_time_are_delivered_too(spark):
         "stream_interval_join",
         "stream_unskipped_plays",
         "stream_window_join",
+        "stream_sliding_song_plays",
     ],
 )
 def test_state_beyond_the_heap_is_loaded_task_by_task(spark, odd_dir, monkeypatch, name):
