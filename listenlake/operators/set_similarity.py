@@ -17,6 +17,7 @@ from listenlake.session import shuffle_partitions
 from listenlake.sources.workspace import materialize
 
 # Candidates of one token are compared in tiles of this many rows, each tile in a task of its own.
+# Every tile takes a copy of the token's rows, so the tiles grow once there is one for each core.
 TILE_ROWS = 1_000
 
 # Only tokens with more ids than this can count as crowded, and only so many of them.
@@ -26,6 +27,11 @@ MAX_CROWDED = 30
 # A pair must meet on this many rare tokens before its other tokens are looked up.
 EARLY_MATCHES = 2
 
+# Sets up to this size carry a bitmap of their hashed tokens, in so many words of 64 bits. A larger
+# set would fill it too far to rule out a partner.
+MAX_BITMAP_TOKENS = 128
+BITMAP_WORDS = [f"word_{n}" for n in range(8)]
+
 # Whether so many shared tokens are enough for two sets of these sizes.
 OverlapRule = Callable[[Column, Column, Column], Column]
 
@@ -46,9 +52,10 @@ def _candidates_by_token(rows: DataFrame, tile_rows: int, as_a: Column | None =
     With ``as_a``, only the rows that meet it take the place of ``a``.
     """
     member = F.struct(*[name for name in rows.columns if name != "token"])
+    cores = F.lit(rows.sparkSession.sparkContext.defaultParallelism)
     large = (
         rows.groupBy("token")
-        .agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+        .agg(F.least(F.ceil(F.count("*") / tile_rows), cores).alias("tiles"))
         .where(F.col("tiles") > 1)
     )
     tiled = lookup(rows, large, "token").fillna({"tiles": 1})
@@ -75,6 +82,9 @@ def similar_sets(
     must share n tokens first meet while both still have n to go, from the rarest to the most
     popular, and meet again while both have n - 1. Later meetings never reach the shuffle. The
     remaining tokens are counted afterwards, for the few pairs that met early enough.
+
+    Small sets meet even on popular tokens, and nearly always in vain. Their bitmaps rule those
+    meetings out where they happen (Sandes et al., "Bitmap Filter", 2020), which loses no pair.
     """
     profiled = _ranked_tokens(members, max(min_size, min_shared))
     qualifies = _overlap_rule(threshold, min_shared)
@@ -109,7 +119,7 @@ def _early_meetings(profiled: DataFrame, qualifies: OverlapRule, tile_rows: int)
     """The pairs that share ``early`` tokens, up to ``last_tier``; ``a`` is the smaller set."""
     size = F.col("size")
     at_most = F.least(F.col("rest") + (EARLY_MATCHES - 1), size)
-    rows = profiled.select("id", "token", "tier", "size", at_most.alias("at_most"))
+    rows = profiled.select("id", "token", "tier", "size", at_most.alias("at_most"), "bitmap")
     most, a, b = F.col("at_most"), F.col("a"), F.col("b")
     # A set does best with a partner that is its subset, or as the smaller one with its equal.
     prefixes, as_smaller = rows.where(qualifies(most, size, most)), qualifies(most, size, size)
@@ -117,11 +127,29 @@ def _early_meetings(profiled: DataFrame, qualifies: OverlapRule, tile_rows: int)
     return (
         _candidates_by_token(prefixes, tile_rows, as_smaller)
         .where((a_set < b_set) & qualifies(F.least("a.at_most", "b.at_most"), a["size"], b["size"]))
+        .where(qualifies(_shared_at_most(a, b), a["size"], b["size"]))
         .groupBy(a_set.alias("a"), b_set.alias("b"))
         .agg(F.count("*").alias("early"), F.max("a.tier").alias("last_tier"))
     )
 
 
+def _bitmap() -> Column:
+    """Aggregate a set's tokens to the bits that they hash to; null for a large set."""
+    place = F.pmod(F.hash("token"), F.lit(64 * len(BITMAP_WORDS)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    words = [
+        F.bit_or(F.when(F.shiftright(place, 6) == n, bit).otherwise(0)).alias(word)
+        for n, word in enumerate(BITMAP_WORDS)
+    ]
+    return F.when(F.count("*") <= MAX_BITMAP_TOKENS, F.struct(*words))
+
+
+def _shared_at_most(a: Column, b: Column) -> Column:
+    """Each bit in which two bitmaps differ stands for a token that only one of the sets has."""
+    apart = sum(F.bit_count(a["bitmap"][n].bitwiseXOR(b["bitmap"][n])) for n in BITMAP_WORDS)
+    return F.shiftright(a["size"] + b["size"] - F.zeroifnull(apart), 1)
+
+
 def _overlap_rule(threshold: float, min_shared: int) -> OverlapRule:
     ratio = Fraction(str(threshold))
 
@@ -133,7 +161,7 @@ def _overlap_rule(threshold: float, min_shared: int) -> OverlapRule:
 
 
 def _ranked_tokens(members: DataFrame, min_size: int) -> DataFrame:
-    """Add each token's ``tier``, its set's ``size``, and the ``rest`` in that tier and above."""
+    """Add a token's ``tier``, its set's ``size`` and ``bitmap``, and the ``rest`` from there."""
     # Tiers order the tokens by popularity in a few thousand steps, so no set is ever sorted.
     tier = F.floor(4 * F.log2("degree")) * 16 + F.pmod(F.xxhash64("token"), F.lit(16))
     tiered = materialize(_with_degree(members).select("id", "token", tier.alias("tier")), "tiers")
@@ -146,7 +174,9 @@ def _ranked_tokens(members: DataFrame, min_size: int) -> DataFrame:
         .where(F.col("size") >= min_size)
         .drop("tokens")
     )
-    return materialize(lookup(tiered, tiers, ["id", "tier"], "inner"), "prefixes")
+    bitmaps = tiered.groupBy("id").agg(_bitmap().alias("bitmap")).dropna().hint("merge")
+    ranked = lookup(tiered, tiers, ["id", "tier"], "inner")
+    return materialize(lookup(ranked, bitmaps, "id"), "prefixes")
 
 
 def nearest_sets(

@@ -163,3 +163,14 @@ def test_the_gaps_of_a_small_stored_table_are_not_broadcast(spark):
     pairs = one_edit_pairs(stored)
     assert pairs.collect() == [(1, 2)]
     assert "Broadcast" not in final_plan(pairs)
+
+
+def test_small_sets_that_meet_in_vain_are_not_shuffled(spark):
+    rng = random.Random(7)
+    sets = {n: set(rng.sample(range(100), 10)) for n in range(1_500)}
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
+    expected = [(a, b, shared, shared / (20 - shared)) for a, b, shared in overlaps if shared >= 5]
+    rows, found = members(spark, sets), []
+    shuffled = shuffled_rows(spark, lambda: found.extend(similar_sets(rows, 0.3).collect()))
+    assert_same_rows(found, expected)
+    assert shuffled < 15 * 10 * len(sets)
