@@ -20,7 +20,7 @@ from listenlake.streaming.sinks import (
     append_once,
     fan_out,
     for_each_batch,
-    for_each_cached_batch,
+    for_each_stored_batch,
 )
 from listenlake.streaming.views import live_events
 from listenlake.streaming.windows import (
@@ -72,7 +72,7 @@ def summarize_sessions(
         append_once(with_distinct_songs(closed, since, gap), path, name)
 
     both = sessions.unionByName(accepted, allowMissingColumns=True)
-    return for_each_cached_batch(both, summarize, run)
+    return for_each_stored_batch(both, summarize, run)
 
 
 class MetadataTable:

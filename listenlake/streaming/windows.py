@@ -118,8 +118,10 @@ def with_distinct_songs(
 ) -> DataFrame:
     """Count the ``distinct_songs`` of a batch of closed sessions from the stored events."""
     songs = with_slice(events, gap).select(*SLICE_KEYS, "event_ts", "song_id")
+    # Both sides grow with the batch, and are far larger in memory than stored.
+    slices = covered_slices(sessions, gap).hint("merge")
     return (
-        lookup(songs, covered_slices(sessions, gap), SLICE_KEYS, "inner")
+        lookup(songs, slices, SLICE_KEYS, "inner")
         .where(F.col("event_ts").between(F.col("session_start"), F.col("session_end")))
         .groupBy(*sessions.columns)
         .agg(F.count_distinct("song_id").alias("distinct_songs"))

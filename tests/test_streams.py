@@ -19,6 +19,7 @@ from listenlake.streaming.sinks import Run, fan_out, stream_to_parquet
 from listenlake.streaming.sources import tail_parquet
 from tests import odd_tables
 from tests.comparison import assert_same_rows, sql_rows
+from tests.work import PlanLog
 
 HOUR = timedelta(hours=1)
 
@@ -243,3 +244,12 @@ def test_one_minute_of_a_busy_account_is_paired_in_several_tasks(spark, feed, vi
     stored = spark.read.parquet(feed.sink).collect()
     assert sorted(row.play_event_id for row in stored) == list(range(400))
     assert max(Counter(row.task for row in stored).values()) < 300
+
+
+def test_closed_sessions_are_neither_cached_nor_broadcast(spark, feed):
+    log = PlanLog(spark)
+    feed.send((1, "01:00", "play"), (2, "01:05", "play"), (3, "09:00", "play"))
+    jobs.summarize_sessions(feed.events, feed.sink, feed.run).awaitTermination()
+    plans = "".join(log.new_plans())
+    assert "InMemoryRelation" not in plans and "BroadcastExchange" not in plans
+    assert_same_rows(spark.read.parquet(feed.sink).select("plays", "distinct_songs"), [(2, 2)])
