@@ -1,5 +1,7 @@
 """The plans that keep tasks small on large inputs, with small tables that count as large."""
 
+import re
+
 import pytest
 
 from listenlake.operators import sizing
@@ -29,3 +31,9 @@ def checked_plans(spark, data_dir: str, name: str) -> str:
 
 def test_a_larger_input_is_sorted_in_more_tasks(spark, odd_dir, tasks):
     assert f", {tasks}), REPARTITION_BY_NUM" in checked_plans(spark, odd_dir, "play_outcomes")
+
+
+def test_stored_events_are_sorted_in_small_tasks_too(spark, odd_dir, tasks, monkeypatch):
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", sizing.STORED_BYTES_PER_TASK // 3)
+    plans = checked_plans(spark, odd_dir, "predict_skips")
+    assert re.search(r"hashpartitioning\(user_id#\w+, \d+\), REPARTITION_BY_NUM", plans)
