@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from listenlake.operators import sizing
+from listenlake.operators import dimensions, sizing
 from listenlake.plans.index import all_queries
 from listenlake.plans.inputs import Inputs
 from tests.comparison import assert_matches_sql
@@ -37,3 +37,15 @@ def test_stored_events_are_sorted_in_small_tasks_too(spark, odd_dir, tasks, monk
     monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", sizing.STORED_BYTES_PER_TASK // 3)
     plans = checked_plans(spark, odd_dir, "predict_skips")
     assert re.search(r"hashpartitioning\(user_id#\w+, \d+\), REPARTITION_BY_NUM", plans)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "publish_star_schema",
+    ],
+)
+def test_events_stream_past_a_large_dimension_unsorted(spark, odd_dir, tasks, monkeypatch, name):
+    monkeypatch.setattr(dimensions, "LARGE_DIMENSION_BYTES", 0)
+    plans = checked_plans(spark, odd_dir, name)
+    assert re.search(r"ShuffledHashJoin.*\nLeft keys \[1\]: \[_key#", plans)
