@@ -46,6 +46,7 @@ def test_stored_events_are_sorted_in_small_tasks_too(spark, odd_dir, tasks, monk
         "weekly_activity",
         "daily_activity",
         "enrich_events",
+        "incremental_daily_activity",
     ],
 )
 def test_events_stream_past_a_large_dimension_unsorted(spark, odd_dir, tasks, monkeypatch, name):
