@@ -38,6 +38,9 @@ LEAST_VALUE = 1e-4
 TAIL_PERCENT = 99
 TAIL_TO_SPREAD = NormalDist().inv_cdf(0.75) / NormalDist().inv_cdf(TAIL_PERCENT / 100)
 
+# Chance repeats add up in a long text, so it is allowed a slight count per so many words or lines.
+SLIGHT_PER = 5_000
+
 
 class Signal(NamedTuple):
     """A ratio of two counts that is suspect when unusually high or, if ``two_sided``, low.
@@ -61,7 +64,8 @@ class Signal(NamedTuple):
 
     def beyond(self, fences: Column) -> Column:
         """Whether the ratio is outside the ``fences`` that ``limits`` gives for this signal."""
-        high = fences.high + self.slight / F.greatest(F.col(self.per), F.lit(1))
+        length = F.least(F.greatest(F.col(self.per), F.lit(1)), F.lit(SLIGHT_PER))
+        high = fences.high + self.slight / length
         return ~self.value().between(fences.low, F.least(high, fences.ceiling))
 
 
