@@ -21,6 +21,9 @@ from listenlake.sources.storage import Location
 
 BUSY_LANES = 32
 
+# A user has few events of one song close together, so their pieces of time can be this many waits.
+WAITS_PER_SONG_PIECE = 10
+
 
 def stream_enrich(events: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     """Attach song and user attributes and completion to live events.
@@ -121,19 +124,22 @@ def stream_window_join(plays: DataFrame, likes: DataFrame, size: str = "15 minut
 
 
 def _plays_with_skips(
-    plays: DataFrame, skips: DataFrame, within: str, condition: Column, how: str
+    plays: DataFrame, skips: DataFrame, within: str, condition: Column, how: str, waits: int = 1
 ) -> DataFrame:
     """Join plays to the user's skips up to ``within`` later.
 
-    Time is cut into pieces of that length; a skip can only follow a play of its own piece or of
-    the one before.
+    Time is cut into pieces of ``waits`` times that length. A skip is stored in its own piece, and
+    in the one before only if it is early enough to follow a play there.
     """
-    micros, length = F.unix_micros("event_ts"), length_in_micros(within)
+    micros, wait = F.unix_micros("event_ts"), length_in_micros(within)
+    length = waits * wait
     piece = micros - F.pmod(micros, length)
+    is_early = micros - wait < piece
+    reached = F.when(is_early, F.array(piece - length, piece)).otherwise(F.array(piece))
     soon_after = F.col("skip_ts").between(F.col("play_ts"), F.col("play_ts") + interval(within))
     busy_users = hot_keys(plays, "user_id")
     return _side(plays, "play", piece, busy_users).join(
-        _side(skips, "skip", F.explode(F.array(piece - length, piece)), busy_users),
+        _side(skips, "skip", F.explode(reached), busy_users),
         _meets("skip") & soon_after & condition,
         how,
     )
@@ -156,8 +162,9 @@ def stream_unskipped_plays(
     plays: DataFrame, skips: DataFrame, within: str = "30 seconds"
 ) -> DataFrame:
     """Emit each play once the watermark shows that no skip of its song came ``within`` of it."""
+    same_song = _same("song_id", "skip")
     return (
-        _plays_with_skips(plays, skips, within, _same("song_id", "skip"), "left")
+        _plays_with_skips(plays, skips, within, same_song, "left", WAITS_PER_SONG_PIECE)
         .where(F.col("skip_ts").isNull())
         .select(
             F.col("play_event_id").alias("event_id"),

@@ -253,3 +253,17 @@ def test_closed_sessions_are_neither_cached_nor_broadcast(spark, feed):
     plans = "".join(log.new_plans())
     assert "InMemoryRelation" not in plans and "BroadcastExchange" not in plans
     assert_same_rows(spark.read.parquet(feed.sink).select("plays", "distinct_songs"), [(2, 2)])
+
+
+def test_a_skip_is_stored_twice_only_at_the_start_of_a_piece_of_time(feed):
+    live = windows.stream_watermark(feed.events)
+    feed.send((1, "01:00:29", "skip"), (2, "01:00:30", "skip"), (3, "01:04:59", "skip"))
+    assert feed.drain(joins.stream_unskipped_plays(live, live)) == 4
+
+
+def test_a_skip_cancels_plays_across_the_start_of_a_piece_of_time(spark, feed):
+    plays = ["01:04:59.999998", "01:04:59.999999", "01:05:00", "01:05:30", "01:10:00"]
+    skips = [(10, "01:05:29.999999", "skip"), (11, "01:10:30", "skip")]
+    feed.send(*[(n, clock, "play") for n, clock in enumerate(plays)], *skips, (12, "09:00", "like"))
+    feed.drain(views.unskipped_plays(feed.events.withColumn("song_id", feed.events.user_id)))
+    assert_same_rows(spark.read.parquet(feed.sink).select("event_id"), [(0,), (3,)])
