@@ -108,16 +108,19 @@ def stream_window_join(plays: DataFrame, likes: DataFrame, size: str = "15 minut
     """Pair a user's plays and likes, both watermarked, that share a tumbling window."""
 
     def side(events: DataFrame, action: str) -> DataFrame:
-        # The window takes over as the event time that the join's state expires by.
+        # The window's last instant takes over as the event time that the join's state expires by.
+        # It is stored three times per row, in a quarter of the space that the window would take.
         windowed = _side(events, action, F.window("event_ts", size), hot_keys(plays, "user_id"))
-        return windowed.withMetadata(f"{action}_ts", {})
+        timed = windowed.withColumn(f"{action}_piece", F.window_time(f"{action}_piece"))
+        return timed.withMetadata(f"{action}_ts", {})
 
+    start = F.timestamp_micros(F.unix_micros("play_piece") + 1 - length_in_micros(size))
     return (
         side(plays, "play")
         .join(side(likes, "like"), _meets("like"))
         .select(
             F.col("play_user_id").alias("user_id"),
-            to_utc("play_piece.start").alias("window_start"),
+            to_utc(start).alias("window_start"),
             *_pair_columns("like"),
         )
     )

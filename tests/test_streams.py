@@ -267,3 +267,13 @@ def test_a_skip_cancels_plays_across_the_start_of_a_piece_of_time(spark, feed):
     feed.send(*[(n, clock, "play") for n, clock in enumerate(plays)], *skips, (12, "09:00", "like"))
     feed.drain(views.unskipped_plays(feed.events.withColumn("song_id", feed.events.user_id)))
     assert_same_rows(spark.read.parquet(feed.sink).select("event_id"), [(0,), (3,)])
+
+
+def test_the_window_join_stores_one_instant_for_a_window(spark, feed):
+    live = windows.stream_watermark(feed.events)
+    feed.send((1, "01:00", "play"), (2, "01:14:59.999999", "like"), (3, "01:15", "like"))
+    feed.drain(joins.stream_window_join(live, live))
+    pairs = spark.read.parquet(feed.sink).select("window_start", "like_event_id")
+    assert_same_rows(pairs, [(at("01:00"), 2)])
+    state = spark.read.load(str(feed.checkpoint), format="statestore", joinSide="left")
+    assert not [kind for _, kind in state.select("key.*", "value.*").dtypes if "struct" in kind]
