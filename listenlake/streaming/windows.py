@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions.measures import ACTIONS, action_counts, distinct_sketch
-from listenlake.functions.times import interval, to_instant, to_utc
+from listenlake.functions.times import interval, length_in_micros, to_instant, to_utc
 from listenlake.operators.joins import lookup
 from listenlake.operators.sessions import SESSION_GAP, SLICE_KEYS, covered_slices, with_slice
 from listenlake.operators.skew import has_note, hot_keys, without_note
@@ -71,10 +71,18 @@ def stream_window_activity(
     events: DataFrame, size: str, slide: str | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """Count the actions of watermarked events per group and tumbling or sliding window."""
-    counted = events.groupBy(F.window("event_ts", size, slide), *by).agg(*action_counts())
+    window = F.window("event_ts", size, slide)
+    if slide is None:
+        groups, start, end = events.groupBy(window, *by), "window.start", "window.end"
+    else:
+        # An event makes several rows of state, so their key is only the window's last instant.
+        timed = events.withColumn("window", window).withColumn("event_ts", F.window_time("window"))
+        groups, micros = timed.groupBy("event_ts", *by), F.unix_micros("event_ts") + 1
+        start, end = F.timestamp_micros(micros - length_in_micros(size)), F.timestamp_micros(micros)
+    counted = groups.agg(*action_counts())
     return counted.select(
-        to_utc("window.start").alias("window_start"),
-        to_utc("window.end").alias("window_end"),
+        to_utc(start).alias("window_start"),
+        to_utc(end).alias("window_end"),
         *counted.columns[1:],
     )
 

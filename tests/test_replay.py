@@ -3,10 +3,12 @@
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 
 from listenlake.plans.index import all_queries
+from listenlake.session import tasks_per_executor
 from listenlake.streaming import replay
 from listenlake.streaming.sinks import Run, for_each_batch
 from tests.comparison import assert_matches_sql, frame
@@ -61,3 +63,14 @@ def test_state_beyond_the_heap_is_loaded_task_by_task(spark, odd_dir, monkeypatc
     assert_matches_sql(query.run(spark, odd_dir), odd_dir, query.sql)
     assert [(run.state_in_memory, run.state_partitions) for run in runs] == [(True, 3)] * 2
     assert not any(run.cache_state for run in runs)
+
+
+@pytest.mark.parametrize(
+    ("executors", "settings", "tasks"),
+    [(3, {}, 4), (5, {}, 3), (0, {}, 12), (3, {"spark.executor.cores": "2"}, 2)],
+)
+def test_a_heap_is_shared_only_by_the_tasks_of_its_executor(executors, settings, tasks):
+    context = Mock(defaultParallelism=12, getConf=lambda: settings)
+    context._jsc.sc().isLocal.return_value = False
+    context._jsc.sc().getExecutorMemoryStatus().size.return_value = executors + 1
+    assert tasks_per_executor(Mock(sparkContext=context)) == tasks

@@ -277,3 +277,14 @@ def test_the_window_join_stores_one_instant_for_a_window(spark, feed):
     assert_same_rows(pairs, [(at("01:00"), 2)])
     state = spark.read.load(str(feed.checkpoint), format="statestore", joinSide="left")
     assert not [kind for _, kind in state.select("key.*", "value.*").dtypes if "struct" in kind]
+
+
+def test_sliding_windows_close_on_time_and_are_keyed_by_one_instant(spark, feed):
+    hot = views.hot_songs(feed.events, min_plays=1)
+    for clock, ends in (("02:14:59.999", []), ("02:15", [(at("00:15"), at("01:15"))])):
+        feed.send((1, "01:14:59.999999", "play"), (2, clock, "pause"))
+        feed.drain(hot)
+        emitted = spark.read.schema(hot.schema).parquet(feed.sink)
+        assert [row[:2] for row in emitted.collect()] == ends
+    state = spark.read.format("statestore").load(str(feed.checkpoint))
+    assert [kind for _, kind in state.select("key.*").dtypes] == ["timestamp", "bigint"]
