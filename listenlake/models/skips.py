@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.models.training import before, predict_probability
-from listenlake.operators.dimensions import with_song, with_user
+from listenlake.operators.dimensions import as_hash_table, with_song, with_user
 from listenlake.operators.joins import lookup
 from listenlake.operators.sequences import play_outcomes
 from listenlake.sources.workspace import materialize
@@ -74,8 +74,11 @@ def _with_rates(plays: DataFrame, day: date) -> DataFrame:
         "skip-rates",
     )
     rows = plays.where(~before(day))
-    for name in CONTEXTS:
+    for name, keys in CONTEXTS.items():
         known = rates.where(F.col("context") == name).select(F.col("key").alias(name), "rate")
+        # Without an id a context has only a few groups, whose rates are left to be broadcast.
+        if any(key.endswith("_id") for key in keys):
+            known = as_hash_table(known)
         rows = lookup(rows, known, name).withColumn(name, F.coalesce("rate", F.lit(overall)))
         rows = rows.drop("rate")
     return rows

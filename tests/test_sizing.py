@@ -7,7 +7,8 @@ import pytest
 from listenlake.operators import dimensions, sizing
 from listenlake.plans.index import all_queries
 from listenlake.plans.inputs import Inputs
-from tests.comparison import assert_matches_sql
+from listenlake.session import overridden
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.work import PlanLog
 
 
@@ -54,3 +55,15 @@ def test_events_stream_past_a_large_dimension_unsorted(spark, odd_dir, tasks, mo
     monkeypatch.setattr(dimensions, "LARGE_DIMENSION_BYTES", 0)
     plans = checked_plans(spark, odd_dir, name)
     assert re.search(r"ShuffledHashJoin.*\nLeft keys \[1\]: \[_key#", plans)
+
+
+def test_plays_stream_past_their_skip_rates_unsorted(spark, odd_dir, monkeypatch):
+    predict = all_queries()["predict_skips"].run
+    expected = predict(spark, odd_dir).collect()
+    monkeypatch.setattr(dimensions, "LARGE_DIMENSION_BYTES", 0)
+    log = PlanLog(spark)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(predict(spark, odd_dir), expected)
+    # The last plan scores the plays, and meets the rates of four contexts with an id.
+    final = next(log.new_plans()).partition("== Initial Plan ==")[0]
+    assert final.count("ShuffledHashJoin") == 4
