@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from listenlake.operators import dimensions, sizing
+from listenlake.operators import dimensions, ranking, sizing
 from listenlake.plans.index import all_queries
 from listenlake.plans.inputs import Inputs
 from listenlake.session import overridden
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.work import PlanLog
+from tests.work import PlanLog, shuffled_rows
 
 
 @pytest.fixture
@@ -67,3 +67,23 @@ def test_plays_stream_past_their_skip_rates_unsorted(spark, odd_dir, monkeypatch
     # The last plan scores the plays, and meets the rates of four contexts with an id.
     final = next(log.new_plans()).partition("== Initial Plan ==")[0]
     assert final.count("ShuffledHashJoin") == 4
+
+
+def test_a_larger_input_drops_its_copies_in_more_tasks(spark, odd_dir, tasks):
+    plans = checked_plans(spark, odd_dir, "weekly_activity")
+    assert re.search(rf"hashpartitioning\(event_id#\w+, {tasks}\), REPARTITION_BY_NUM", plans)
+
+
+def test_hot_ids_of_a_large_table_are_thinned_out_before_the_shuffle(spark, monkeypatch):
+    key = "CASE WHEN id < 100 THEN id WHEN id % 2 = 0 THEN -1 END AS key"
+    rows = spark.range(0, 100_000, 1, 4).selectExpr(key, "id")
+    tasks = spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", sizing.stored_bytes(rows) // tasks)
+    first = ranking.keep_first_by_id(rows, "key", ["id"])
+    assert shuffled_rows(spark, first.collect) == 100 + 2 * 4
+    assert_same_rows(first, [(-1, 100), (None, 101), *[(n, n) for n in range(100)]])
+
+
+def test_the_guessed_size_of_computed_rows_makes_no_tasks(spark):
+    guessed = spark.range(100_000).join(spark.range(100_000), "id").localCheckpoint()
+    assert sizing.stored_bytes(guessed) == 0
