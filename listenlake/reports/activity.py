@@ -10,13 +10,19 @@ from listenlake.functions.text import market
 from listenlake.functions.times import week_start
 from listenlake.operators.dimensions import with_song, with_user
 from listenlake.operators.events import event_date, plays_of
+from listenlake.operators.sizing import in_small_tasks
 
 UNKNOWN_SEGMENT = "Unknown"
 UNMATCHED = "Unmatched"
 
 
 def _activity(events: DataFrame, period: Column, by: Sequence[str]) -> DataFrame:
-    return events.groupBy(period, *by).agg(*action_counts(), listeners(), seconds_played())
+    """An exact count holds every listener of every group, so these are dealt into small tasks."""
+    measured = [name for name in ("user_id", "action", "listened_sec") if name not in by]
+    rows = events.select(period, *by, *measured)
+    groups = rows.columns[: 1 + len(by)]
+    dealt = in_small_tasks(rows, *groups, "user_id")
+    return dealt.groupBy(*groups).agg(*action_counts(), listeners(), seconds_played())
 
 
 def daily_activity(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:

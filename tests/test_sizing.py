@@ -87,3 +87,9 @@ def test_hot_ids_of_a_large_table_are_thinned_out_before_the_shuffle(spark, monk
 def test_the_guessed_size_of_computed_rows_makes_no_tasks(spark):
     guessed = spark.range(100_000).join(spark.range(100_000), "id").localCheckpoint()
     assert sizing.stored_bytes(guessed) == 0
+
+
+@pytest.mark.parametrize("name", ["daily_activity", "weekly_activity"])
+def test_a_larger_input_counts_its_listeners_in_more_tasks(spark, odd_dir, tasks, name):
+    plans = checked_plans(spark, odd_dir, name)
+    assert re.search(rf"genre#\w+, user_id#\w+, {tasks}\), REPARTITION_BY_NUM", plans)
