@@ -93,3 +93,10 @@ def test_the_guessed_size_of_computed_rows_makes_no_tasks(spark):
 def test_a_larger_input_counts_its_listeners_in_more_tasks(spark, odd_dir, tasks, name):
     plans = checked_plans(spark, odd_dir, name)
     assert re.search(rf"genre#\w+, user_id#\w+, {tasks}\), REPARTITION_BY_NUM", plans)
+
+
+def test_a_larger_catalog_drops_its_copies_in_more_tasks(spark, odd_dir, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr(sizing, "stored_bytes", lambda _: tasks * sizing.STORED_BYTES_PER_TASK)
+    plans = checked_plans(spark, odd_dir, "enrich_events")
+    assert re.search(rf"hashpartitioning\(song_id#\w+, {tasks}\), REPARTITION_BY_NUM", plans)
