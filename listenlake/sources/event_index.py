@@ -11,11 +11,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listenlake.operators.sizing import small_tasks
 from listenlake.session import shuffle_partitions
 from listenlake.sources.batch_tables import PartitionedTable
 from listenlake.sources.storage import Location
 from listenlake.sources.workspace import materialize
 
+# The most buckets that Spark allows a table by default.
+MAX_BUCKETS = 100_000
+
 
 class EventIndex:
     """The ids in a table of events by ``event_date``.
@@ -32,7 +36,7 @@ class EventIndex:
 
     def add(self, events: DataFrame) -> None:
         """Note the ``event_id`` and ``event_date`` of events that are about to be stored."""
-        self._write(events, self._bucket_count(), overwrite=False)
+        self._write(events, self._bucket_count(events), overwrite=False)
 
     def stored_versions(self, events: DataFrame) -> DataFrame:
         """The table's rows that have the id of one of ``events``, as a stored copy."""
@@ -40,16 +44,20 @@ class EventIndex:
             return self._table.read()
         # With the asked ids as its hash table, the join streams the index and sorts nothing.
         asked = events.select("event_id").hint("shuffle_hash")
-        with self._registered(self._bucket_count()) as name:
+        with self._registered(self._bucket_count(events)) as name:
             entries = self._spark.table(name).join(asked, "event_id", "left_semi")
             entries = materialize(entries, "known-events")
         rows = self._table.read(self._table.partitions_of(entries))
         return materialize(rows.join(entries, "event_id", "left_semi"), "stored-events")
 
-    def _bucket_count(self) -> int:
-        """It is fixed on first use, which also indexes whatever the table holds by then."""
+    def _bucket_count(self, events: DataFrame) -> int:
+        """It is fixed on first use, which also indexes whatever the table holds by then.
+
+        One task sorts all that is written to a bucket, so a larger first load makes more buckets.
+        """
         if not (self._buckets.exists() and self._buckets.read_text()):
-            count = shuffle_partitions(self._spark)
+            needed = max(small_tasks(events), small_tasks(self._table.read()))
+            count = max(shuffle_partitions(self._spark), min(needed, MAX_BUCKETS))
             if not self._table.is_new():
                 self._write(self._table.read(), count, overwrite=True)
             self._buckets.write_text(str(count))

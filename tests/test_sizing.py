@@ -7,7 +7,7 @@ import pytest
 from listenlake.operators import dimensions, ranking, sizing
 from listenlake.plans.index import all_queries
 from listenlake.plans.inputs import Inputs
-from listenlake.session import overridden
+from listenlake.session import overridden, shuffle_partitions
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.work import PlanLog, shuffled_rows
 
@@ -100,3 +100,10 @@ def test_a_larger_catalog_drops_its_copies_in_more_tasks(spark, odd_dir, monkeyp
     monkeypatch.setattr(sizing, "stored_bytes", lambda _: tasks * sizing.STORED_BYTES_PER_TASK)
     plans = checked_plans(spark, odd_dir, "enrich_events")
     assert re.search(rf"hashpartitioning\(song_id#\w+, {tasks}\), REPARTITION_BY_NUM", plans)
+
+
+def test_a_larger_first_load_is_indexed_in_more_buckets(spark, odd_dir, monkeypatch):
+    buckets = shuffle_partitions(spark) + 3
+    monkeypatch.setattr(sizing, "stored_bytes", lambda _: buckets * sizing.STORED_BYTES_PER_TASK)
+    plans = checked_plans(spark, odd_dir, "incremental_daily_activity")
+    assert f"SelectedBucketsCount: {buckets} out of {buckets}" in plans
