@@ -4,11 +4,15 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.models.neighbours import song_neighbours
+from listenlake.models.neighbours import both_ways, neighbour_pairs
 from listenlake.operators.events import plays_of
 from listenlake.operators.joins import lookup
 from listenlake.operators.running import numbered
-from listenlake.sources.workspace import materialize_measured, shared_folder
+from listenlake.sources.workspace import materialize, materialize_measured, shared_folder
+
+# Every iteration shuffles a context's vector to each block of songs that needs it, so larger blocks
+# take fewer copies. They change no vector: the random start follows only the blocks of contexts.
+CORES_PER_SONG_BLOCK = 4
 
 
 def song_embeddings(
@@ -19,10 +23,13 @@ def song_embeddings(
     They factorize the matrix of which song is played next to which, by implicit ALS. Unlike
     Word2Vec, ALS keeps its vectors partitioned, so the catalog need not fit on one machine.
 
-    ``events`` is scanned several times, so it should be a stored table.
+    One job reads ``events``, after a scan for its busy users unless these are noted.
     """
     spark = events.sparkSession
     played = plays_of(events).groupBy("song_id").agg(F.count("*").alias("plays"))
+    counts = neighbour_pairs(events).unionByName(played, allowMissingColumns=True)
+    counts = materialize(counts, "song-counts")
+    played = counts.where(F.col("neighbour").isNull()).select("song_id", "plays")
     # ALS takes 32-bit ids, so the songs are numbered densely.
     songs, found = materialize_measured(
         numbered(played, ["song_id"], "id").withColumn("id", F.col("id").cast("int")),
@@ -32,10 +39,16 @@ def song_embeddings(
     if not found["songs"]:
         return songs.select("song_id", "plays", F.array().cast("array<float>").alias("embedding"))
     numbers = songs.select("song_id", "id")
-    contexts = (
-        song_neighbours(events)
+    # ALS computes its input twice, so the pairs are numbered and stored before they are mirrored.
+    pairs = materialize(
+        counts.where(F.col("neighbour").isNotNull())
         .transform(lookup, numbers, "song_id")
         .transform(lookup, numbers.toDF("neighbour", "context"), "neighbour")
+        .select("id", "context", "listeners"),
+        "numbered-neighbours",
+    )
+    contexts = (
+        both_ways(pairs)
         .select("id", "context", F.log1p("listeners").alias("strength"))
         # Each song is its own context too, which draws direct neighbours together.
         .union(numbers.select("id", "id", F.lit(1.0)))
@@ -52,7 +65,7 @@ def song_embeddings(
         rank=size,
         maxIter=iterations,
         numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numItemBlocks=max(blocks // CORES_PER_SONG_BLOCK, 2),
         seed=seed,
     ).fit(contexts)
     length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))

@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from listenlake.models import churn, forecast, genres, recommendations, segments, skips
+from listenlake.models import churn, embeddings, forecast, genres, recommendations, segments, skips
 from listenlake.models.kmeans import k_means
 from listenlake.models.training import before, predict_probability
 from listenlake.plans import models
 from listenlake.plans.inputs import Inputs
 from listenlake.sources.tables import EVENT_SCHEMA
 from tests.comparison import assert_same_rows, frame, sql_rows
+from tests.work import PlanLog
 
 
 def area_under_roc(scores, labels) -> float:
@@ -307,3 +308,19 @@ def test_embeddings_place_songs_near_their_own_genre(spark, data_dir):
     closest = (vectors[known] @ vectors[known].T - 2 * np.eye(len(known))).argmax(axis=1)
     by_chance = (tags[:, None] == tags).mean()
     assert len(known) < 300 or (tags[closest] == tags).mean() >= 2 * by_chance
+
+
+def test_embeddings_shuffle_the_raw_activity_once_and_store_no_events(spark, odd_dir):
+    log = PlanLog(spark)
+    models.song_embeddings(spark, odd_dir)
+    (reading,) = [plan for plan in log.new_plans() if "event_id" in plan]
+    assert "ReusedExchange" in reading
+
+
+def test_larger_blocks_of_songs_change_no_embedding(spark, odd_dir, monkeypatch):
+    def vectors() -> list:
+        return [row.embedding for row in sorted(models.song_embeddings(spark, odd_dir).collect())]
+
+    in_large_blocks = vectors()
+    monkeypatch.setattr(embeddings, "CORES_PER_SONG_BLOCK", 1)
+    assert np.allclose(in_large_blocks, vectors(), atol=1e-4)
