@@ -55,7 +55,12 @@ def refresh_dates(songs: DataFrame, path: str, dates: Sequence[date]) -> DataFra
     """Write some dates again with the current catalog, reading no others; return the table."""
     table = stored_fact(songs.sparkSession, path)
     batch = f"refresh-{uuid.uuid4().hex}"
-    table.apply(batch, lambda: Change(_described(table.read(dates), songs), dates))
+
+    def refreshed() -> Change:
+        # The join gathers a hit's events in one task, which would have to sort them to write them.
+        return Change(in_few_files(_described(table.read(dates), songs), "event_date"), dates)
+
+    table.apply(batch, refreshed)
     return read_fact(songs.sparkSession, path)
 
 

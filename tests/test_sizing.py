@@ -107,3 +107,10 @@ def test_a_larger_first_load_is_indexed_in_more_buckets(spark, odd_dir, monkeypa
     monkeypatch.setattr(sizing, "stored_bytes", lambda _: buckets * sizing.STORED_BYTES_PER_TASK)
     plans = checked_plans(spark, odd_dir, "incremental_daily_activity")
     assert f"SelectedBucketsCount: {buckets} out of {buckets}" in plans
+
+
+def test_a_refreshed_date_is_not_written_by_the_tasks_of_the_join(spark, odd_dir):
+    log, query = PlanLog(spark), all_queries()["build_listening_fact"]
+    assert_matches_sql(query.run(spark, odd_dir), odd_dir, query.sql)
+    writes = [plan for plan in log.new_plans() if "WriteFiles" in plan and "completion" in plan]
+    assert len(writes) == 3 and all("REBALANCE_PARTITIONS_BY_COL" in plan for plan in writes)
